@@ -1,0 +1,43 @@
+"""Connected components by alternating star contractions (Kiveris and others, 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from embergrid.sources.workspace import materialise, materialise_with
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("link").alias("node"), F.col("node").alias("link"))
+    return edges.select(F.inline(F.array(F.struct("node", "link"), reverse)))
+
+
+def _link_range(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("link").alias("least"), F.max("link").alias("greatest"))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """For each ``node`` on an edge (``node``, ``link``), the least node of its component: ``root``.
+
+    Each pass hangs nodes onto ever smaller ones, until every component is a star. The number of
+    passes grows with the logarithm of a component's size, not with the length of its chains.
+    """
+    node, link, least = F.col("node"), F.col("link"), F.col("least")
+    edges = edges.where(node != link)
+    while True:
+        edges = materialise(edges.distinct())
+        # In a star, a node that has a smaller neighbour has no other.
+        ranges, found = materialise_with(
+            _link_range(_both_ways(edges)),
+            tangled=F.bool_or((least < node) & (least != F.col("greatest"))),
+        )
+        if not found["tangled"]:
+            return ranges.select("node", F.least(node, least).alias("root"))
+        larger_moved = (
+            _both_ways(edges)
+            .where(link > node)
+            .join(ranges, "node")
+            .select(link.alias("node"), F.least(node, least).alias("link"))
+        )
+        edges = larger_moved.join(_link_range(larger_moved), "node").select(
+            F.when(link == least, node).otherwise(link).alias("node"), least.alias("link")
+        )

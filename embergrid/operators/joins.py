@@ -1,0 +1,73 @@
+"""Joins that stay balanced when one key holds much of the data. Null keys match each other."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+
+from embergrid.sources.workspace import materialise, materialise_with
+
+BROADCAST_BYTES = 64 * 1024 * 1024
+# Any key beyond this many has under 1/100,000 of the rows, which is less than a task's share.
+_SALTED_KEYS = 100_000
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal ``keys``, null included, and keep the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise a table and say whether its measured size allows a broadcast."""
+    row_bytes = F.lit(16 + 8 * len(table.columns))
+    for column in table.schema:
+        if isinstance(column.dataType, (StringType, ArrayType, MapType, StructType)):
+            row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
+    table, totals = materialise_with(table, size=F.sum(row_bytes))
+    return table, (totals["size"] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast only if its measured size allows it."""
+    table, small = measured(table)
+    return F.broadcast(table) if small else table
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = 1_000_000,
+) -> DataFrame:
+    """Inner or left join of possibly skewed ``rows`` to a ``table`` with few rows per key.
+
+    A small table is broadcast. Otherwise both sides are shuffled, with each hot key split into
+    parts of about ``rows_per_salt`` rows.
+    """
+    table, small = measured(table)
+    if small:
+        return join_on(rows, F.broadcast(table), keys, how)
+
+    hot_keys = F.broadcast(
+        materialise(
+            rows.groupBy(*keys)
+            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"))
+            .limit(_SALTED_KEYS)
+        )
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition number parts copies of one row; unlike a random salt it survives a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salted_rows = join_on(rows, hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
+    salted_table = (
+        join_on(table, hot_keys, keys, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_salts")
+    )
+    return join_on(salted_rows, salted_table, [*keys, "_salt"], how).drop("_salt")

@@ -1,0 +1,114 @@
+"""Exact quantiles per group, without ever gathering a group in one task."""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from embergrid.operators.joins import look_up
+from embergrid.sources.workspace import materialise_with
+
+SKETCH_ACCURACY = 10_000
+# Below this many values the sketch's rank error is under one half, so it is exact.
+_EXACT_BELOW = SKETCH_ACCURACY // 2
+_BINS = 16_384
+
+
+class Quantile(NamedTuple):
+    """The value of ``column`` at ascending rank ``ceil(n * percent / 100)``, called ``name``."""
+
+    name: str
+    column: str
+    percent: int = 50
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], quantiles: Sequence[Quantile], *aggregates: Column
+) -> DataFrame:
+    """One row per group, with its ``keys``, ``quantiles`` and further ``aggregates``.
+
+    One pass with a mergeable sketch settles all groups of under 5,000 values. For a larger group
+    the sketch brackets the answer, and a histogram of that bracket narrows it until one value is
+    left, which as a rule takes one more pass. Both combine before the shuffle, so a task's load
+    does not depend on the size of a group.
+
+    Nulls are ignored. The quantiles' columns must have one numeric type.
+    """
+    sketched, found = materialise_with(
+        rows.groupBy(*keys).agg(*map(_bracket, quantiles), *aggregates),
+        unsettled=F.bool_or(F.exists(F.array(*(q.name for q in quantiles)), _is_open)),
+    )
+    if not found["unsettled"]:
+        return sketched.withColumns({q.name: F.col(q.name)["low"] for q in quantiles})
+
+    brackets = F.posexplode(F.array(*(q.name for q in quantiles))).alias("_which", "_bracket")
+    values = rows.select(*keys, F.array(*(q.column for q in quantiles)).alias("_values"))
+    settled = _settle(values, sketched.select(*keys, brackets), keys)
+    answers = settled.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("_which", "_bracket.low"))).alias("_answers")
+    )
+    exact = {
+        q.name: F.coalesce(F.try_element_at("_answers", F.lit(i)), F.col(q.name)["low"])
+        for i, q in enumerate(quantiles)
+    }
+    return look_up(sketched, answers, keys, "left").withColumns(exact).drop("_answers")
+
+
+def _is_open(bracket: Column) -> Column:
+    return bracket["low"] < bracket["high"]
+
+
+def _bracket(quantile: Quantile) -> Column:
+    """Aggregate to the rank sought and two values that the answer lies between."""
+    share, margin = quantile.percent / 100, 2 / SKETCH_ACCURACY
+    # The sketch rounds share * n up; the nudge keeps a rounding error from adding a rank.
+    shares = [min(max(share + offset, 0.0), 1.0) for offset in (-margin, -1e-9, margin)]
+    probes = F.percentile_approx(quantile.column, shares, SKETCH_ACCURACY)
+    n = F.count(quantile.column)
+    spread = (n >= _EXACT_BELOW).cast("int")
+    return F.struct(
+        F.greatest(F.ceil(n * quantile.percent / 100), F.lit(1)).alias("rank"),
+        F.get(probes, 1 - spread).alias("low"),
+        F.get(probes, 1 + spread).alias("high"),
+    ).alias(quantile.name)
+
+
+def _settle(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow the open brackets until each holds a single value."""
+    still_open = _is_open(F.col("_bracket"))
+    closed = []
+    while True:
+        brackets, found = materialise_with(
+            _narrow(values, brackets.where(still_open), keys), unsettled=F.bool_or(still_open)
+        )
+        closed.append(brackets.where(~still_open))
+        if not found["unsettled"]:
+            return reduce(DataFrame.unionByName, closed)
+
+
+def _narrow(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each bracket into bins and shrink it to the values of the bin that holds its rank."""
+    value, low, high = F.col("_value"), F.col("_bracket.low"), F.col("_bracket.high")
+    bin_number = (
+        F.when(value < low, -2)
+        .when(value > high, _BINS + 2)
+        .when(value == low, -1)
+        .when(value == high, _BINS + 1)
+        .otherwise(F.floor((value - low) / (high - low) * _BINS))
+    )
+    bins = (
+        look_up(values, brackets, keys)
+        .withColumn("_value", F.get("_values", F.col("_which")))
+        .where(value.isNotNull())
+        .groupBy(*keys, "_which", F.col("_bracket.rank").alias("_rank"), bin_number.alias("_bin"))
+        .agg(F.count("*").alias("_n"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    )
+    last_rank = F.sum("_n").over(Window.partitionBy(*keys, "_which").orderBy("_bin"))
+    bracket = F.struct(*(F.col(f"_{field}").alias(field) for field in ("rank", "low", "high")))
+    return (
+        bins.withColumn("_last_rank", last_rank)
+        .where(F.col("_rank").between(F.col("_last_rank") - F.col("_n") + 1, F.col("_last_rank")))
+        .select(*keys, "_which", bracket.alias("_bracket"))
+    )

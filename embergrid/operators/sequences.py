@@ -1,0 +1,50 @@
+"""Neighbours in time, for series too long to sort in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from embergrid.functions import clock
+
+SLICE_SECONDS = 10 * clock.MINUTE
+
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``previous`` and ``next``: structs with ``columns`` of the adjacent rows, or null.
+
+    ``order`` starts with a timestamp and must be unique within a series. This is ``lag`` and
+    ``lead`` over ``keys``, but no task sorts a whole series. Rows first find their neighbours
+    within a ten-minute slice. Only the first and last row of each slice then meet, at most 288 a
+    day however fast a station sends; the others stay spread by slice.
+    """
+    own = F.struct(*columns)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
+    is_inner = F.isnotnull("previous") & F.isnotnull("next")
+    return (
+        rows.withColumn("_slice", clock.slot(order[0], SLICE_SECONDS))
+        .withColumns({"previous": F.lag(own).over(in_slice), "next": F.lead(own).over(in_slice)})
+        .withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
+        .withColumns(
+            {
+                "previous": F.coalesce("previous", F.lag(own).over(across_slices)),
+                "next": F.coalesce("next", F.lead(own).over(across_slices)),
+            }
+        )
+        .drop("_slice", "_inner_slice")
+    )
+
+
+def spans(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, *aggregates) -> DataFrame:
+    """Reduce each series to its ``first_time`` and ``last_time`` in every interval of ``seconds``.
+
+    No gap longer than ``seconds`` fits inside a span, so such gaps can be sought among the spans.
+    """
+    return (
+        rows.groupBy(*keys, clock.slot(time, seconds).alias("_slot"))
+        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), *aggregates)
+        .drop("_slot")
+    )

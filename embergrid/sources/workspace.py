@@ -1,0 +1,52 @@
+"""Working storage that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="embergrid-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialise_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialise`, taking numeric or boolean ``aggregates`` in the same pass.
+
+    This avoids ``Observation``: in Spark 4.1, using one makes the session unserialisable, which
+    breaks MLlib classifiers for the rest of the application.
+    """
+    name = uuid.uuid4().hex
+    observed = rows.observe(name, *(column.alias(key) for key, column in aggregates.items()))
+    stored = materialise(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, {key: metrics.get(i) for i, key in enumerate(aggregates)}
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
+    return spark.range(0).select(*columns).limit(0)

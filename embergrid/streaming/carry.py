@@ -1,0 +1,79 @@
+"""Stateful jobs whose state is a table that each micro-batch hands on to the next.
+
+Spark's per-key state operators bring all of a key's rows to one task, which a busy station or
+region would overload. Here a step is an ordinary DataFrame query, free to combine and split.
+"""
+
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from embergrid.functions.clock import MICROS
+from embergrid.sources.files import OwnFolder
+from embergrid.sources.partitioned import PartitionedTable
+from embergrid.sources.workspace import no_rows
+from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, start_batches, wait_for
+
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class CarryJob:
+    """Runs ``step(records, carried, now)`` on every micro-batch of stream records.
+
+    ``now`` is the newest arrival time so far; the wall clock plays no part. The step returns rows
+    of ``schema`` with two flags. Rows marked ``emit`` are appended to ``table`` once, by ``key``.
+    Rows marked ``carry`` are the next step's ``carried``, also after a restart.
+    """
+
+    table: PartitionedTable
+    key: Sequence[str]
+    schema: str
+    step: Callable[[DataFrame, DataFrame, Column], DataFrame]
+
+    def __post_init__(self) -> None:
+        self._ledger = Ledger(self.table.spark, self.table.path)
+        self._snapshots = f"{self.table.path}/_state"
+        self._last_made: OwnFolder | None = None
+
+    def run(self, records: DataFrame, every: str | None) -> DataFrame:
+        """Handle the stream, and return the rows that are still carried at its end."""
+        wait_for(start_batches(records, self._handle, self.table.path, every))
+        return self._flagged(self._ledger.get(self._ledger.last_number()), "carry")
+
+    def _flagged(self, note: dict | None, flag: str) -> DataFrame:
+        if note is None:
+            return no_rows(self.table.spark, self.schema)
+        reader = self.table.spark.read.schema(f"{self.schema}, emit boolean, carry boolean")
+        return reader.parquet(f"{self._snapshots}/{note['snapshot']}").where(flag).drop("emit", "carry")
+
+    def _handle(self, batch: MicroBatch) -> None:
+        if self._ledger.get(batch.number):
+            return
+        before = self._ledger.get(batch.number - 1)
+        snapshot = OwnFolder(self.table.spark, self._snapshots)
+        note = {"snapshot": snapshot.name, "now": self._advance_clock(batch, before and before["now"])}
+        now = F.timestamp_micros(F.lit(note["now"]).cast("long"))
+        rows = self.step(batch.rows, self._flagged(before, "carry"), now)
+        rows.where(F.col("emit") | F.col("carry")).write.parquet(snapshot.path)
+        batch.append_once(self.table, self._flagged(note, "emit"), self.key)
+        self._ledger.put(batch.number, note)
+        if self._last_made:
+            self._last_made.remove()
+        self._last_made = snapshot
+
+    def _advance_clock(self, batch: MicroBatch, before: int | None) -> int | None:
+        micros = F.unix_micros("arrival_time")
+        first, last = batch.rows.agg(F.min(micros), F.max(micros)).first()
+        if before is None or last is None:
+            return before if last is None else last
+        if before - first > MAX_DISORDER * MICROS:
+            log.warning(
+                "micro-batch %d reaches %.0f s back in arrival time; rows already stored are not revised",
+                batch.number,
+                (before - first) / MICROS,
+            )
+        return max(before, last)
