@@ -1,11 +1,33 @@
-"""Ways to make Spark evaluate a costly expression only once per row."""
+"""Ways to build a costly expression only once, and to have Spark evaluate it once per row."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression built for given column names and constants.
+
+    Every operator in an expression costs a dozen calls into the JVM, and a streaming job builds
+    the same expressions for each micro-batch.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def expression(*args, **kwargs) -> Column:
+        given_columns = any(isinstance(arg, Column) for arg in (*args, *kwargs.values()))
+        return (build if given_columns else remembered)(*args, **kwargs)
+
+    return expression
+
+
+def as_column(value: Column | str) -> Column:
+    """A column, given itself or its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from embergrid.functions.binding import as_column, reusable
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -11,15 +13,17 @@ MICROS = 1_000_000
 DATE_PARTS = ("year", "month", "day")
 
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
-_READABLE = rf"^ *+(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?+{_ZONE}?+ *+\z"
+_READABLE = rf"^ *(?!0000)\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}? *\z"
 
 
-def event_time(text: Column) -> Column:
+@reusable
+def event_time(text: Column | str) -> Column:
     """The instant that a sensor's clock shows, or null if the text is unreadable.
 
     Readable is a full ISO date and time, with an optional fraction and offset. Without an offset
     it is UTC. Spark's cast alone would also accept fragments such as a bare year.
     """
+    text = as_column(text)
     utc_session = F.current_timezone().isin("UTC", "Etc/UTC")
     zoned = F.when(utc_session | text.rlike(rf"{_ZONE} *\z"), text).otherwise(
         F.concat(F.rtrim(text), F.lit("Z"))
@@ -27,21 +31,25 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(_READABLE), zoned.try_cast("timestamp"))
 
 
+@reusable
 def slot(time: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned interval of ``seconds`` that holds ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+@reusable
 def slot_start(time: Column | str, seconds: int) -> Column:
     """The start of the epoch-aligned interval of ``seconds`` that holds ``time``."""
     return F.timestamp_seconds(slot(time, seconds) * seconds)
 
 
+@reusable
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+@reusable
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of day of an instant, from 0 to 23."""
     return F.pmod(slot(time, HOUR), F.lit(24)).cast("int")
@@ -52,11 +60,13 @@ def distinct_hours_of_day(time: Column | str) -> Column:
     return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), utc_hour(time))))
 
 
+@reusable
 def day_fraction(time: Column | str) -> Column:
     """The part of its UTC day that has elapsed at an instant, from 0 up to 1."""
     return F.pmod(F.unix_micros(time), F.lit(DAY * MICROS)) / (DAY * MICROS)
 
 
+@reusable
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact time from ``start`` to ``end``, in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

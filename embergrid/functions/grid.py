@@ -3,30 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from embergrid.functions.binding import as_column, reusable
+
 EARTH_RADIUS_M = 6_371_000.0
 
-# Up to this size a double still tells every half of a tenth apart.
-_FINELY_RESOLVED = 1e12
 # From this size on, a double's text form has an exponent.
 _PRINTED_WITH_EXPONENT = 1e7
 
 
-def tenths(degrees: Column) -> Column:
-    """A finite coordinate in whole tenths of a degree, halves away from zero.
+@reusable
+def tenths(degrees: Column | str) -> Column:
+    """A coordinate in whole tenths of a degree, halves away from zero, as a double.
 
     Comparing with the cell border rounds the number as it is written in decimal, like ``round``,
     but without building a decimal for every row.
     """
     size = F.abs(degrees)
-    below = F.floor(size * 10)
-    return F.signum(degrees).cast("long") * (below + (size >= (below + 0.5) / 10).cast("long"))
+    below = F.rint(size * 10 - 0.5)
+    return F.signum(degrees) * (below + (size >= (below + 0.5) / 10).cast("double"))
 
 
-def snap(degrees: Column) -> Column:
-    """Any coordinate, however wrong, rounded to the centre of its grid cell."""
-    return F.when(F.abs(degrees) < _FINELY_RESOLVED, tenths(degrees) / 10).otherwise(
-        F.round(degrees, 1)
-    )
+@reusable
+def snap(degrees: Column | str) -> Column:
+    """A coordinate rounded to the centre of its grid cell; never ``-0.0``."""
+    return tenths(degrees) / 10 + 0.0
 
 
 def _centre_text(centre: Column) -> Column:
@@ -36,34 +36,40 @@ def _centre_text(centre: Column) -> Column:
     return F.coalesce(in_full, centre.cast("string"))
 
 
-def region_name(centre_latitude: Column, centre_longitude: Column) -> Column:
+@reusable
+def region_name(centre_latitude: Column | str, centre_longitude: Column | str) -> Column:
     """The name of the region around a snapped position, such as ``45.6_-78.0``."""
-    return F.concat(_centre_text(centre_latitude), F.lit("_"), _centre_text(centre_longitude))
+    north, east = (_centre_text(as_column(part)) for part in (centre_latitude, centre_longitude))
+    return F.concat(north, F.lit("_"), east)
 
 
-def region(latitude: Column, longitude: Column) -> Column:
+@reusable
+def region(latitude: Column | str, longitude: Column | str) -> Column:
     """The name of the region that holds a position; null if a coordinate is."""
     return region_name(snap(latitude), snap(longitude))
 
 
-def on_globe(latitude: Column, longitude: Column) -> Column:
+@reusable
+def on_globe(latitude: Column | str, longitude: Column | str) -> Column:
     """Whether a position exists on Earth."""
-    return latitude.between(-90, 90) & longitude.between(-180, 180)
+    return as_column(latitude).between(-90, 90) & as_column(longitude).between(-180, 180)
 
 
-def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The great-circle distance in metres, by the haversine formula."""
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
+@reusable
+def distance_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The great-circle distance in metres between two positions, by the haversine formula."""
+    north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
+    east = F.sin(F.radians(F.col(lon_b) - F.col(lon_a)) / 2)
+    haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
-def earth_centred(latitude: Column, longitude: Column) -> dict[str, Column]:
+@reusable
+def earth_centred(latitude: Column | str, longitude: Column | str) -> Column:
     """A position as ``x``, ``y`` and ``z`` in metres, where poles and date line are ordinary."""
     ring = EARTH_RADIUS_M * F.cos(F.radians(latitude))
-    return {
-        "x": ring * F.cos(F.radians(longitude)),
-        "y": ring * F.sin(F.radians(longitude)),
-        "z": EARTH_RADIUS_M * F.sin(F.radians(latitude)),
-    }
+    return F.struct(
+        (ring * F.cos(F.radians(longitude))).alias("x"),
+        (ring * F.sin(F.radians(longitude))).alias("y"),
+        (EARTH_RADIUS_M * F.sin(F.radians(latitude))).alias("z"),
+    )

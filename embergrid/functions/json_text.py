@@ -145,7 +145,7 @@ def with_number(text: Column, key: str, value: Column) -> Column:
     """
     others = F.filter(tagged_members(text), lambda member: member["key"] != f"|{key}")
     rebuilt = F.concat(F.lit("{"), _untag(F.array_join(F.transform(others, _member_json), ",")))
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
     unclosed = F.left(trimmed, F.length(trimmed) - 1)
     may_have_key = text.contains(key) | text.contains("\\u00")
     return F.concat(

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from embergrid.functions import json_text
-from embergrid.functions.binding import bind
+from embergrid.functions.binding import as_column, bind, reusable
 
 # The numeric keys of a payload, and the columns they become.
 _NUMBERS = {
@@ -46,7 +46,8 @@ def _from_tagged(fields: Column) -> Column:
     return F.when(fields.isNotNull(), reading)
 
 
-def decode_payload(payload: Column) -> Column:
+@reusable
+def decode_payload(payload: Column | str) -> Column:
     """The reading in a payload as a struct; null unless the payload is exactly one JSON object.
 
     Beside the six reading columns it has ``clock_is_string``, and ``mistyped``, which is true if
@@ -55,12 +56,14 @@ def decode_payload(payload: Column) -> Column:
     Ordinary payloads take one pass with the declared schema. Only those that fail it get the
     closer look that NaN, repeated keys and wrong types need.
     """
+    payload = as_column(payload)
     return F.coalesce(
         bind(json_text.sole_object(payload, PAYLOAD_SCHEMA), _from_typed),
         bind(json_text.tagged_fields(payload, ["timestamp", *_NUMBERS]), _from_tagged),
     )
 
 
+@reusable
 def encode_payload() -> Column:
     """A row's six reading columns as one line of JSON.
 
@@ -73,7 +76,8 @@ def encode_payload() -> Column:
     return F.concat(*parts, F.lit("}"))
 
 
-def decode_envelope(line: Column) -> Column:
+@reusable
+def decode_envelope(line: Column | str) -> Column:
     """The ``payload`` and ``partition_key`` of a log line, as a struct.
 
     It is null unless the line is exactly one JSON object, and its ``payload`` is null unless
@@ -94,6 +98,7 @@ def decode_envelope(line: Column) -> Column:
         )
         return F.when(fields.isNotNull(), envelope)
 
+    line = as_column(line)
     return F.coalesce(
         bind(json_text.sole_object(line, "Data variant, PartitionKey string"), from_typed),
         bind(json_text.tagged_fields(line, ["Data", "PartitionKey"]), from_tagged),

@@ -1,20 +1,17 @@
 """Temperature offsets of all stations, estimated jointly from their differences to neighbours."""
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
-from embergrid.operators.joins import broadcast_if_small
 from embergrid.operators.proximity import OTHER, pairs_within
 from embergrid.operators.readings import STATION, filter_valid, is_on_globe, station_readings
 from embergrid.operators.stations import NEIGHBOUR_RADIUS_M
 from embergrid.sources.workspace import materialise, materialise_with
 
 _HOURS = range(24)
-_STEPS_PER_CHECKPOINT = 6
 
 
 def station_links(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, min_hours: int = 24) -> DataFrame:
@@ -49,62 +46,65 @@ def station_links(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, min
 def solve_offsets(links: DataFrame, tolerance: float = 0.04) -> DataFrame:
     """The offsets ``b`` that minimise ``sum((b_i - b_j - difference)^2) + sum(b_i^2)``.
 
-    At the minimum, each offset is the sum of what its links suggest over their number plus one.
-    That rule is applied again and again, one join and one aggregate a step, with Chebyshev
-    acceleration. No offset is further from its true value than the greatest residual, so the
-    iteration ends when that is under ``tolerance``.
+    The minimum solves a sparse linear system with one row per station. This runs conjugate
+    gradients on it in the form of Chronopoulos and Gear (1989), which needs one pass over the links
+    per step and brings back only three numbers. No offset is further from its true value than the
+    greatest residual, so the iteration ends when that is under ``tolerance``.
     """
-    equations = broadcast_if_small(_equation_terms(links))
-    state, found = materialise_with(
-        equations.groupBy(*STATION).agg(
-            F.count("difference").alias("links"), F.lit(0.0).alias("bias"), F.lit(0.0).alias("next_bias")
-        ),
-        most_links=F.max("links"),
+    one, other = (F.concat_ws("_", *position) for position in (STATION, OTHER))
+    links = materialise(links)
+    ends = links.union(links.select(*OTHER, *STATION, -F.col("difference")))
+    state = ends.groupBy(one.alias("station")).agg(
+        *(F.max(name).alias(name) for name in STATION),
+        F.count("*").alias("links"),
+        F.sum("difference").alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("bias", "direction", "direction_effect")),
     )
-    most_links = found["most_links"] or 0
-    weights = _chebyshev_weights(most_links / (most_links + 1))
-    while True:
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            state = _step(equations, state, weight)
-        state, found = materialise_with(state, residual=F.max(F.abs("residual")))
-        if (found["residual"] or 0) <= tolerance:
-            return state.select(*STATION, F.col("links").cast("int"), "bias")
-
-
-def _equation_terms(links: DataFrame) -> DataFrame:
-    """Each link from both of its ends, and for each station a term without difference to itself."""
-    ends = materialise(links)
-    both_ways = ends.union(ends.select(*OTHER, *STATION, -F.col("difference")))
-    return both_ways.union(both_ways.select(*STATION).distinct().select(*STATION, *STATION, F.lit(None)))
-
-
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
-
-
-def _step(equations: DataFrame, state: DataFrame, weight: float) -> DataFrame:
-    """Move ``bias`` on to ``next_bias``, measure its ``residual`` and propose the one after it."""
-    own = F.isnull("difference")
-    offered = state.select(*(F.col(a).alias(b) for a, b in zip(STATION, OTHER)), "bias", "next_bias")
-    plain_step = F.col("suggested") / (F.col("links") + 1)
+    # Laid out once by sender, the links never move again; each step shuffles only to meet them.
+    routes = ends.select(one.alias("station"), other.alias("receiver"))
+    routes = routes.repartition("station").sortWithinPartitions("station").persist()
+    residual, effect = F.col("residual"), F.col("effect")
+    correction = residual / (F.col("links") + 1)
+    try:
+        last_size = stride = math.inf
+        while True:
+            state, found = materialise_with(
+                _with_effect(state, routes, correction),
+                worst=F.max(F.abs(residual)),
+                size=F.sum(residual * correction),
+                curvature=F.sum(effect * correction),
+            )
+            if (found["worst"] or 0) <= tolerance:
+                return state.select(*STATION, F.col("links").cast("int"), "bias")
+            momentum, last_size = found["size"] / last_size, found["size"]
+            stride = last_size / (found["curvature"] - momentum * last_size / stride)
+            state = _advance(state, correction, momentum, stride)
+    finally:
+        routes.unpersist()
+
+
+def _with_effect(state: DataFrame, routes: DataFrame, correction: Column) -> DataFrame:
+    """Add ``effect``: by how much each residual falls if all stations apply their correction."""
+    received = routes.join(state.select("station", correction.alias("received")), "station").select(
+        F.col("receiver").alias("station"), "received"
+    )
+    own_columns = (F.max(name).alias(name) for name in state.columns if name != "station")
     return (
-        equations.join(offered, list(OTHER))
-        .groupBy(*STATION)
-        .agg(
-            F.count("difference").alias("links"),
-            F.sum(F.col("next_bias") + F.col("difference")).alias("suggested"),
-            F.max(F.when(own, F.col("bias"))).alias("last_bias"),
-            F.max(F.when(own, F.col("next_bias"))).alias("bias"),
-        )
-        .select(
-            *STATION,
-            "links",
-            "bias",
-            (F.col("suggested") - (F.col("links") + 1) * F.col("bias")).alias("residual"),
-            (F.col("last_bias") + weight * (plain_step - F.col("last_bias"))).alias("next_bias"),
-        )
+        state.unionByName(received, allowMissingColumns=True)
+        .groupBy("station")
+        .agg(*own_columns, (F.max("residual") - F.sum("received")).alias("effect"))
     )
+
+
+def _advance(state: DataFrame, correction: Column, momentum: float, stride: float) -> DataFrame:
+    """Turn the search direction towards the correction, and move ``stride`` along it."""
+    direction = correction + momentum * F.col("direction")
+    direction_effect = F.col("effect") + momentum * F.col("direction_effect")
+    return state.withColumns(
+        {
+            "direction": direction,
+            "direction_effect": direction_effect,
+            "bias": F.col("bias") + stride * direction,
+            "residual": F.col("residual") - stride * direction_effect,
+        }
+    ).drop("effect")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock, json_text
-from embergrid.operators.joins import look_up
 from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import (
     MAX_DELAY,
@@ -23,22 +22,27 @@ def _payload_digest() -> Column:
 def reconcile_logs(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per log file, how many lines are unusable or reached the stream never, once or more often.
 
-    Payloads meet as SHA-256 digests, so that no text is shuffled however long it is.
+    Payloads meet as SHA-256 digests, so that no text is shuffled however long it is. Both sides
+    are counted first, so a payload that is repeated endlessly is one row per file in the join.
     """
     copies = records.groupBy(_payload_digest()).agg(F.count("*").alias("copies"))
-    distinct_lines = (
-        unwrap_envelopes(lines).select("producer_id", "log_file", "line_no", _payload_digest()).distinct()
-    )
     usable = F.isnotnull("digest")
+
+    def lines_with(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("lines")).otherwise(0)).alias(name)
+
     return (
-        look_up(distinct_lines, copies, ["digest"], "left")
+        unwrap_envelopes(lines)
+        .groupBy("producer_id", "log_file", _payload_digest())
+        .agg(F.count_distinct("line_no").alias("lines"))
+        .join(copies, "digest", "left")
         .groupBy("producer_id", "log_file")
         .agg(
-            F.count("*").alias("total_lines"),
-            F.count_if(~usable).alias("unusable"),
-            F.count_if(usable & F.isnull("copies")).alias("missing"),
-            F.count_if(usable & (F.col("copies") == 1)).alias("arrived_once"),
-            F.count_if(usable & (F.col("copies") > 1)).alias("arrived_again"),
+            F.sum("lines").alias("total_lines"),
+            lines_with(~usable, "unusable"),
+            lines_with(usable & F.isnull("copies"), "missing"),
+            lines_with(F.col("copies") == 1, "arrived_once"),
+            lines_with(F.col("copies") > 1, "arrived_again"),
         )
     )
 

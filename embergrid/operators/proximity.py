@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import grid
+from embergrid.functions.binding import expand, reusable
 from embergrid.operators.joins import look_up
 from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import STATION
@@ -28,13 +29,15 @@ _PROBES_PER_SALT = 10_000
 
 
 def _in_space(points: DataFrame) -> DataFrame:
-    return points.withColumns(grid.earth_centred(*map(F.col, STATION)))
+    return points.select("*", expand(grid.earth_centred(*STATION)))
 
 
+@reusable
 def _cube(side: float, shift: Sequence[float] = (0, 0, 0)) -> Column:
     return F.xxhash64(*(F.floor(F.col(axis) / side + by) for axis, by in zip(_AXES, shift)))
 
 
+@reusable
 def _cubes_in_reach(side: float) -> Column:
     """Explode to the eight cubes that hold everything within half a ``side`` of a point."""
     return F.explode(F.array(*(_cube(side, shift) for shift in product((-0.5, 0.5), repeat=3))))
@@ -55,7 +58,7 @@ def _distances_to_box() -> tuple[Column, Column]:
 
 
 def _distance() -> Column:
-    return grid.distance_m(*map(F.col, (*STATION, *OTHER)))
+    return grid.distance_m(*STATION, *OTHER)
 
 
 def _as_other(points: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def neighbour_medians(
     Points that have the same points in reach, themselves included, share one search. It yields
     the two middle values, and leaving a point's own value out selects one of the two.
     """
-    points = _with_proxy(points, keys, radius_m)
+    points = with_proxy(points, keys, radius_m)
     proxies = points.where(F.col("proxy") == F.struct(*STATION)).select(*keys, *STATION)
     in_reach = pairs_within(proxies, points.select(*keys, *STATION, *medians), radius_m, keys)
 
@@ -155,7 +158,7 @@ def neighbour_medians(
     )
 
 
-def _with_proxy(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+def with_proxy(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
     """Add the position of a ``proxy`` that has exactly the same points in reach.
 
     Points in one small tile can disagree only about others near the rim of their reach. In a

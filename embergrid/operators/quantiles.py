@@ -6,7 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from embergrid.functions.binding import reusable
 from embergrid.operators.joins import look_up
 from embergrid.sources.workspace import materialise_with
 
@@ -36,8 +38,9 @@ def exact_quantiles(
 
     Nulls are ignored. The quantiles' columns must have one numeric type.
     """
+    of_longs = rows.schema[quantiles[0].column].dataType == LongType()
     sketched, found = materialise_with(
-        rows.groupBy(*keys).agg(*map(_bracket, quantiles), *aggregates),
+        rows.groupBy(*keys).agg(*(_bracket(q, of_longs) for q in quantiles), *aggregates),
         unsettled=F.bool_or(F.exists(F.array(*(q.name for q in quantiles)), _is_open)),
     )
     if not found["unsettled"]:
@@ -60,7 +63,8 @@ def _is_open(bracket: Column) -> Column:
     return bracket["low"] < bracket["high"]
 
 
-def _bracket(quantile: Quantile) -> Column:
+@reusable
+def _bracket(quantile: Quantile, of_longs: bool) -> Column:
     """Aggregate to the rank sought and two values that the answer lies between."""
     share, margin = quantile.percent / 100, 2 / SKETCH_ACCURACY
     # The sketch rounds share * n up; the nudge keeps a rounding error from adding a rank.
@@ -68,11 +72,12 @@ def _bracket(quantile: Quantile) -> Column:
     probes = F.percentile_approx(quantile.column, shares, SKETCH_ACCURACY)
     n = F.count(quantile.column)
     spread = (n >= _EXACT_BELOW).cast("int")
-    return F.struct(
-        F.greatest(F.ceil(n * quantile.percent / 100), F.lit(1)).alias("rank"),
-        F.get(probes, 1 - spread).alias("low"),
-        F.get(probes, 1 + spread).alias("high"),
-    ).alias(quantile.name)
+    low, high = F.get(probes, 1 - spread), F.get(probes, 1 + spread)
+    if of_longs:
+        # The sketch holds doubles, which round away the last bits of very large integers.
+        low, high = low - F.shiftright(F.abs(low), 52), high + F.shiftright(F.abs(high), 52)
+    rank = F.greatest(F.ceil(n * quantile.percent / 100), F.lit(1))
+    return F.struct(rank.alias("rank"), low.alias("low"), high.alias("high")).alias(quantile.name)
 
 
 def _settle(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock, grid
-from embergrid.functions.binding import expand
+from embergrid.functions.binding import expand, reusable
 from embergrid.functions.fire_index import ffwi
 from embergrid.functions.payloads import decode_envelope, decode_payload
 
@@ -32,6 +32,7 @@ class Bounds:
 PLAUSIBLE = Bounds()
 
 
+@reusable
 def is_valid(bounds: Bounds = PLAUSIBLE) -> Column:
     """True if all three measures are within ``bounds``; never true for null or NaN."""
     return (
@@ -41,19 +42,28 @@ def is_valid(bounds: Bounds = PLAUSIBLE) -> Column:
     )
 
 
+@reusable
 def lacks_measure() -> Column:
     """Whether one of the three measures is null."""
     return F.isnull("temperature") | F.isnull("humidity") | F.isnull("wind_speed")
 
 
+@reusable
 def has_position() -> Column:
     """Whether both coordinates are there, so that the reading has a station and a region."""
     return F.isnotnull("latitude") & F.isnotnull("longitude")
 
 
+@reusable
+def has_index() -> Column:
+    """Whether a valid reading has an index, told without computing it."""
+    dryness = 100 - F.col("humidity")
+    return (dryness == 0) | (dryness + F.col("temperature") != 0)
+
+
 def is_on_globe() -> Column:
     """Whether the row's position exists on Earth."""
-    return grid.on_globe(F.col("latitude"), F.col("longitude"))
+    return grid.on_globe(*STATION)
 
 
 def arrival_lag() -> Column:
@@ -61,12 +71,14 @@ def arrival_lag() -> Column:
     return clock.micros_between("event_time", "arrival_time")
 
 
+@reusable
 def is_timely() -> Column:
     """Whether a record's event time is close to its arrival; false if it has none."""
     within = arrival_lag().between(-MAX_CLOCK_LEAD * clock.MICROS, MAX_DELAY * clock.MICROS)
     return F.coalesce(within, F.lit(False))
 
 
+@reusable
 def reject_reason(bounds: Bounds = PLAUSIBLE) -> Column:
     """Why a parsed record holds no valid reading; null if it does."""
     return (
@@ -83,7 +95,7 @@ def parse_readings(records: DataFrame, payload: str = "payload") -> DataFrame:
     numbers, null or absent.
     """
     well_formed = F.col("mistyped").eqNullSafe(False)
-    return records.select("*", expand(decode_payload(F.col(payload)))).select(
+    return records.select("*", expand(decode_payload(payload))).select(
         *records.columns,
         (~well_formed).alias("malformed"),
         *(F.when(well_formed, F.col(name)).alias(name) for name in READING),
@@ -92,7 +104,7 @@ def parse_readings(records: DataFrame, payload: str = "payload") -> DataFrame:
 
 def unwrap_envelopes(lines: DataFrame) -> DataFrame:
     """Add each log line's ``payload`` and ``partition_key``. An unusable line has no payload."""
-    return lines.select("*", expand(decode_envelope(F.col("line_text"))))
+    return lines.select("*", expand(decode_envelope("line_text")))
 
 
 def filter_valid(readings: DataFrame, bounds: Bounds = PLAUSIBLE) -> DataFrame:
@@ -110,12 +122,12 @@ def with_ffwi(readings: DataFrame, clamped_as_null: bool = False) -> DataFrame:
 
 def with_region(readings: DataFrame) -> DataFrame:
     """Add the name of each reading's 0.1-degree region."""
-    return readings.withColumn("region", grid.region(F.col("latitude"), F.col("longitude")))
+    return readings.withColumn("region", grid.region(*STATION))
 
 
 def with_event_time(readings: DataFrame) -> DataFrame:
     """Add ``event_time`` and its UTC ``event_date``, both null if the clock is unreadable."""
-    instant = clock.event_time(F.col("timestamp_text")).alias("event_time")
+    instant = clock.event_time("timestamp_text").alias("event_time")
     timed = readings.select("*", expand(F.struct(instant)))
     return timed.withColumn("event_date", clock.utc_date("event_time"))
 
@@ -125,9 +137,11 @@ def with_date_parts(rows: DataFrame) -> DataFrame:
     return rows.withColumns(clock.date_parts("event_date")).drop("event_date")
 
 
-def usable_readings(readings: DataFrame) -> DataFrame:
+def usable_readings(
+    readings: DataFrame, bounds: Bounds = PLAUSIBLE, clamped_as_null: bool = False
+) -> DataFrame:
     """The valid readings with index, event time and date, any of which may be null."""
-    return with_ffwi(with_event_time(filter_valid(readings)))
+    return with_ffwi(with_event_time(filter_valid(readings, bounds)), clamped_as_null)
 
 
 def station_readings(readings: DataFrame) -> DataFrame:
@@ -137,7 +151,7 @@ def station_readings(readings: DataFrame) -> DataFrame:
 
 def risk_readings(readings: DataFrame) -> DataFrame:
     """The valid readings that have a position, an event time and an index."""
-    return with_ffwi(station_readings(filter_valid(readings))).where(F.isnotnull("ffwi"))
+    return with_ffwi(station_readings(filter_valid(readings).where(has_index())))
 
 
 def timely_readings(records: DataFrame) -> DataFrame:

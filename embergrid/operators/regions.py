@@ -17,15 +17,14 @@ CENTRE = ("centre_latitude", "centre_longitude")
 
 def with_centre(readings: DataFrame) -> DataFrame:
     """Add the centre of each reading's region; both parts are null if a coordinate is."""
-    placed = has_position()
     return readings.withColumns(
-        {centre: F.when(placed, grid.snap(F.col(name))) for centre, name in zip(CENTRE, STATION)}
+        {centre: F.when(has_position(), grid.snap(name)) for centre, name in zip(CENTRE, STATION)}
     )
 
 
 def name_regions(rows: DataFrame) -> DataFrame:
     """Replace the centre with the ``region`` name, as the first column."""
-    return rows.select(grid.region_name(*map(F.col, CENTRE)).alias("region"), "*").drop(*CENTRE)
+    return rows.select(grid.region_name(*CENTRE).alias("region"), "*").drop(*CENTRE)
 
 
 def per_region(readings: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:

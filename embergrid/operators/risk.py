@@ -44,11 +44,10 @@ def rollup(readings: DataFrame) -> DataFrame:
     """
     totals = [F.sum(name).alias(name) for name in ("reading_count", "high_readings", "ffwi_sum")]
     totals.append(F.max("max_ffwi").alias("max_ffwi"))
-    latitude, longitude = map(F.col, STATION)
     date = F.col("event_date").cast("string")
     periods = F.array(date, F.substring_index(date, "-", 2), F.lit("all"))
-    square = F.concat_ws("_", F.floor(latitude), F.floor(longitude))
-    areas = F.array(grid.region(latitude, longitude), square, F.lit("all"))
+    square = F.concat_ws("_", *map(F.floor, STATION))
+    areas = F.array(grid.region(*STATION), square, F.lit("all"))
     return (
         readings.where(is_on_globe())
         .groupBy(*STATION, "event_date")

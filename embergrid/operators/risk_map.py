@@ -42,8 +42,8 @@ def cell_risk(readings: DataFrame) -> DataFrame:
         risk_readings(readings.where(is_on_globe()))
         .groupBy(
             "event_date",
-            grid.tenths(F.col("latitude")).cast("int").alias("cell_y"),
-            grid.tenths(F.col("longitude")).cast("int").alias("cell_x"),
+            grid.tenths("latitude").cast("int").alias("cell_y"),
+            grid.tenths("longitude").cast("int").alias("cell_x"),
         )
         .agg(F.avg("ffwi").alias("mean_ffwi"))
     )
@@ -156,15 +156,17 @@ def _x(cell: str) -> Column:
     return (F.col(cell).bitwiseAND(_ROW - 1) - _ROW // 2).cast("int")
 
 
-def _deal_to_tiles(cells: DataFrame, offsets: Sequence[int], days: int, shift: int = 0) -> DataFrame:
+def _deal_to_tiles(
+    cells: DataFrame, offsets: Sequence[int], days: int, shift: int = TILE_CELLS // 2
+) -> DataFrame:
     """Send each cell to its own ``tile``, as ``copy`` 0, and to those that ``offsets`` reach."""
     within_tile = (days - 1) * _DAY + (TILE_CELLS - 1) * (_ROW + 1)
-    shifted = F.col("cell") + shift * (_ROW + 1)
-    tiles = F.array_distinct(F.array(*((shifted + by).bitwiseAND(~within_tile) for by in (0, *offsets))))
-    return (
-        cells.withColumn("tiles", tiles)
-        .select("*", (F.size("tiles") > 1).alias("shared"), F.posexplode("tiles").alias("copy", "tile"))
-        .drop("tiles")
+    reached = (F.col("cell") + (shift * (_ROW + 1) + offset) for offset in (0, *offsets))
+    tiles = F.array_distinct(F.array(*(cell.bitwiseAND(~within_tile) for cell in reached)))
+    # For a plain explode Spark would infer a filter on `tiles`, and run it on every raw reading.
+    each_tile = F.posexplode_outer("tiles").alias("copy", "tile")
+    return cells.withColumn("tiles", tiles).select(
+        *cells.columns, (F.size("tiles") > 1).alias("shared"), each_tile
     )
 
 

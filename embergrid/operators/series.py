@@ -3,7 +3,7 @@
 The functions take raw readings. None of them sorts a whole station in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
@@ -46,25 +46,39 @@ def gaps(readings: DataFrame, longer_than: int = 3 * HOUR) -> DataFrame:
     )
 
 
-def _join_runs(pieces: DataFrame, part: str, adjacent, *aggregates: Column) -> DataFrame:
-    """Within each station and ``part``, join adjacent pieces that hold the same measures."""
-    in_order = Window.partitionBy(*STATION, part).orderBy("first_time")
-    goes_on = (F.lag("measures").over(in_order) == F.col("measures")) & adjacent(in_order)
+def _join_runs(pieces: DataFrame, part: str, origin: str) -> DataFrame:
+    """Within each station and ``part``, join successive pieces that hold the same measures.
+
+    Pieces of one ``origin`` are already known not to belong together. ``at_edge`` marks the first
+    and last run of the part.
+    """
+    in_order = Window.partitionBy(*STATION, part).orderBy("last_time")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    piece = F.struct("measures", F.col(origin).alias("origin"))
+
+    def breaks_from(other: str) -> Column:
+        same = (F.col(f"{other}.measures") == F.col("measures")) & (F.col(f"{other}.origin") != F.col(origin))
+        return F.isnull(other) | ~same
+
+    opening = F.struct("first_time", (F.col("counted") - F.col("reading_count")).alias("counted"))
     return (
         pieces.withColumns(
             {
-                "starts": F.when(goes_on, 0).otherwise(1),
-                "at_edge": F.lag("first_time").over(in_order).isNull()
-                | F.lead("first_time").over(in_order).isNull(),
+                "previous": F.lag(piece).over(in_order),
+                "next": F.lead(piece).over(in_order),
+                "counted": F.sum("reading_count").over(so_far),
             }
         )
-        .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*STATION, part, "run", "measures")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("reading_count").alias("reading_count"),
-            *aggregates,
+        .withColumn("start", F.last(F.when(breaks_from("previous"), opening), True).over(so_far))
+        .where(breaks_from("next"))
+        .select(
+            *STATION,
+            part,
+            "measures",
+            "start.first_time",
+            "last_time",
+            (F.col("counted") - F.col("start.counted")).alias("reading_count"),
+            ((F.col("start.counted") == 0) | F.isnull("next")).alias("at_edge"),
         )
     )
 
@@ -75,26 +89,22 @@ def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     Runs are found within short time slices. Only those that touch the edge of their slice can go
     on in another, and only they are brought together per station.
     """
-
-    def in_different_slices(in_order: WindowSpec) -> Column:
-        return F.lag("slice").over(in_order) != F.col("slice")
-
     long_enough = F.col("reading_count") >= min_length
-    single = station_series(readings).withColumns(
-        {
-            "slice": clock.slot("event_time", SLICE_SECONDS),
-            "first_time": F.col("event_time"),
-            "last_time": F.col("event_time"),
-            "reading_count": F.lit(1),
-        }
+    single = station_series(readings).select(
+        *STATION,
+        "measures",
+        clock.slot("event_time", SLICE_SECONDS).alias("slice"),
+        F.col("event_time").alias("first_time"),
+        F.col("event_time").alias("last_time"),
+        F.lit(1).alias("reading_count"),
     )
     pieces = (
-        _join_runs(single, "slice", lambda _: F.lit(True), F.bool_or("at_edge").alias("at_edge"))
+        _join_runs(single, "slice", origin="last_time")
         .where(F.col("at_edge") | long_enough)
         .withColumn("inner_slice", F.when(~F.col("at_edge"), F.col("slice")))
     )
     return (
-        _join_runs(pieces, "inner_slice", in_different_slices)
+        _join_runs(pieces, "inner_slice", origin="slice")
         .where(long_enough)
         .select(*STATION, "first_time", "last_time", "reading_count", "measures.*")
     )

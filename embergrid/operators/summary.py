@@ -11,7 +11,9 @@ from embergrid.operators.joins import join_on
 from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import (
     MEASURES,
+    PLAUSIBLE,
     STATION,
+    Bounds,
     is_valid,
     parse_readings,
     usable_readings,
@@ -57,9 +59,11 @@ def region_summary(
     return with_date_parts(name_regions(summary))
 
 
-def daily_summary(readings: DataFrame) -> DataFrame:
+def daily_summary(
+    readings: DataFrame, bounds: Bounds = PLAUSIBLE, clamped_as_null: bool = False
+) -> DataFrame:
     """The summary of raw readings, one row per region and day."""
-    return region_summary(usable_readings(readings)).select(*SUMMARY_COLUMNS)
+    return region_summary(usable_readings(readings, bounds, clamped_as_null)).select(*SUMMARY_COLUMNS)
 
 
 def with_batch_start(records: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the result of the query of that name."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for the query of that name. Its timestamps are in UTC."""
     return re.sub(r"\$(\w+)", lambda match: f"({statement(match[1])})", _FILES[name].read_text())

@@ -22,6 +22,7 @@ def build_session(app_name: str = "embergrid") -> SparkSession:
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     chosen = spark.sparkContext.getConf()

@@ -23,6 +23,7 @@ class CatalogTable:
     @classmethod
     def declare(cls, stored: PartitionedTable, name: str | None = None) -> "CatalogTable":
         """Put a folder in the catalog unless it is there. The default name derives from its path."""
+        files.create_folder(stored.spark, stored.path)
         location = files.qualified(stored.spark, stored.path)
         name = name or f"embergrid_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")

@@ -28,6 +28,9 @@ def export_result(result: DataFrame, output: str, file_format: str = "csv") -> D
     """Store a result in a new folder under ``output/query-results``, and return it as read back."""
     started = datetime.now(timezone.utc)
     folder = f"{output}/query-results/{started:%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
-    options = _CSV_OPTIONS if file_format == "csv" else {}
-    result.write.save(folder, file_format, **options)
-    return result.sparkSession.read.load(folder, file_format, result.schema, **options)
+    writer, reader = result.write, result.sparkSession.read
+    if file_format == "csv":
+        # Null is written as nothing and empty text as "", which by default both read as null.
+        writer, reader = writer.options(**_CSV_OPTIONS), reader.options(**_CSV_OPTIONS, nullValue="\0")
+    writer.save(folder, file_format)
+    return reader.load(folder, file_format, result.schema)

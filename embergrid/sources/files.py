@@ -26,6 +26,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which limits the tasks that can share it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file_system, location = _locate(spark, path)
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme, so that it means the same to every reader."""
     file_system, location = _locate(spark, path)

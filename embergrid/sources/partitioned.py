@@ -18,6 +18,17 @@ log = logging.getLogger(__name__)
 
 # The folder name that Spark gives a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_STAGING = "_staging"
+
+
+def _unfinished_stages(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table's rewrites that were fully staged, but not fully applied."""
+    stages = (f"{path}/{_STAGING}/{name}" for name in files.children(spark, f"{path}/{_STAGING}"))
+    return [
+        stage
+        for stage in stages
+        if files.exists(spark, f"{stage}/_READY") and not files.exists(spark, f"{stage}/_APPLIED")
+    ]
 
 
 @dataclass(frozen=True)
@@ -35,6 +46,16 @@ class PartitionedTable:
     partition_by: Sequence[str] = DATE_PARTS
     rebalance: bool = True
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "PartitionedTable":
+        """An existing table partitioned by year, month and day, with every column its files have."""
+        folders = [f"{path}/{name}" for name in files.children(spark, path) if name.startswith("year=")]
+        folders += _unfinished_stages(spark, path)
+        if not folders:
+            raise FileNotFoundError(f"there is no date-partitioned table in {path}")
+        found = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
+        return cls(spark, path, f"{found.drop(*DATE_PARTS).schema.toDDL()}, year int, month int, day int")
+
     @cached_property
     def columns(self) -> list[str]:
         """The column names, in declared order."""
@@ -103,7 +124,7 @@ class PartitionedTable:
         The rows are staged first, so that :meth:`recover` can finish the job if it stops while
         folders are being swapped. ``arrange`` spreads the rows over files.
         """
-        stage = files.OwnFolder(self.spark, self._staging)
+        stage = files.OwnFolder(self.spark, f"{self.path}/{_STAGING}")
         rows.select(*self.columns).write.parquet(stage.path)
         files.create_text(self.spark, f"{stage.path}/_READY")
         self._apply(stage.path, arrange or self.balanced)
@@ -111,12 +132,9 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was interrupted. Call it before deriving rows for one."""
-        for name in files.children(self.spark, self._staging):
-            stage = f"{self._staging}/{name}"
-            ready = files.exists(self.spark, f"{stage}/_READY")
-            if ready and not files.exists(self.spark, f"{stage}/_APPLIED"):
-                self._apply(stage, self.balanced)
-                log.warning("finished an interrupted rewrite; %s is no longer needed", stage)
+        for stage in _unfinished_stages(self.spark, self.path):
+            self._apply(stage, self.balanced)
+            log.warning("finished an interrupted rewrite; %s is no longer needed", stage)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` touch with ``combine(stored rows, rows)``."""
@@ -152,10 +170,6 @@ class PartitionedTable:
             rows = join_on(rows, known, key, "left_anti")
         self.append(rows)
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
-
     def _apply(self, stage: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
         self._write(arrange(self.spark.read.schema(self.schema).parquet(stage)), "overwrite")
         files.create_text(self.spark, f"{stage}/_APPLIED")

@@ -25,23 +25,34 @@ SCHEMAS = {
     ),
     "stations": "station_id bigint, producer_id bigint, latitude double, longitude double",
 }
+# Decoding a row of these costs far more than moving it to another task.
+_WITH_PAYLOADS = ("stream_records", "agent_log_lines", "delivery_batches")
+
+
+def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
+    """Deal out the payloads of a lone file that would otherwise leave most cores idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    lone_file = table in _WITH_PAYLOADS and files.is_file(spark, path)
+    return rows.repartition(cores) if lone_file and 2 * files.row_groups(spark, path) < cores else rows
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A Parquet file or folder, read with the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return _spread(spark.read.schema(SCHEMAS[table]).parquet(path), path, table)
 
 
 def stream_parquet(
     spark: SparkSession, path: str, table: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """A Parquet file or folder as a stream, oldest file first. ``options`` go to the reader."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**options or {})
+    pattern = path
     if files.is_file(spark, path):
         # A file stream takes folders and patterns, so a single file is given as a pattern.
         folder, _, name = files.qualified(spark, path).rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+        pattern = f"{folder}/{{{name}}}"
+    rows = spark.readStream.schema(SCHEMAS[table]).options(**options or {}).parquet(pattern)
+    return _spread(rows, path, table)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

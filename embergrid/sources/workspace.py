@@ -49,4 +49,4 @@ def materialise_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(*columns).where(F.lit(False))

@@ -12,6 +12,7 @@ from embergrid.operators.readings import (
     MAX_DELAY,
     STATION,
     filter_valid,
+    has_index,
     has_position,
     parse_readings,
     timely_readings,
@@ -205,7 +206,7 @@ def report_silences(
 
 
 def _scored_in_region(readings: DataFrame) -> DataFrame:
-    return with_centre(with_ffwi(filter_valid(readings)).where(has_position() & F.isnotnull("ffwi")))
+    return with_centre(with_ffwi(filter_valid(readings)).where(has_position() & has_index()))
 
 
 def region_baselines(history: DataFrame, percent: int = 95, min_readings: int = 100) -> DataFrame:

@@ -10,6 +10,7 @@ from embergrid.operators.readings import (
     MEASURES,
     STATION,
     arrival_lag,
+    has_index,
     has_position,
     is_timely,
     parse_readings,
@@ -101,7 +102,7 @@ def keep_sliding_risk(records: DataFrame, output: str, every: str | None = None)
     )
     table = PartitionedTable(records.sparkSession, output, schema, ["event_date"])
     windows = _per_window(
-        timely_readings(records).where(F.isnotnull("ffwi")),
+        timely_readings(records).where(has_index()),
         F.window("event_time", "3 hours", "30 minutes"),
         "window_start",
         F.count("*").alias("reading_count"),

@@ -163,6 +163,16 @@ def deliver_enriched(
     return enriched, errors
 
 
+def peek(records: DataFrame, output: str, every: str | None = None, rows: int = 20) -> None:
+    """Print each micro-batch's size and first records. ``output`` holds only the position."""
+
+    def show(batch: MicroBatch) -> None:
+        print(f"micro-batch {batch.number}: {batch.rows.count()} records")
+        batch.rows.show(rows, truncate=200)
+
+    wait_for(start_batches(records, show, output, every))
+
+
 def publish_stream(readings: DataFrame, output: str, every: str | None = None) -> None:
     """Pass a stream of typed readings on as log files of keyed envelopes."""
     writer = to_envelopes(readings).writeStream.format("json").option("path", output)

@@ -86,6 +86,7 @@ class _IntervalJob:
 
     def run(self, records: DataFrame, every: str | None) -> None:
         needed = records.select("arrival_time", "payload")
+        self._journal_schema = self._entries(needed).schema
         wait_for(start_batches(needed, self._handle, self.table.path, every))
         self._write_held_back()
 
@@ -108,6 +109,9 @@ class _IntervalJob:
         self._ledger.put(batch.number, note)
         log.info("micro-batch %d: %d records in, %d rows out", batch.number, note["records_in"], note["rows_out"])
 
+    def _entries(self, records: DataFrame) -> DataFrame:
+        return self.prepare(records).withColumn("interval", clock.slot("batch_start", BATCH_SECONDS))
+
     def _add_to_journal(self, records: DataFrame) -> tuple[str, dict]:
         interval = clock.slot("arrival_time", BATCH_SECONDS)
         seen = Observation()
@@ -115,15 +119,15 @@ class _IntervalJob:
             seen, F.count("*").alias("records"), F.min(interval).alias("first"), F.max(interval).alias("last")
         )
         folder = OwnFolder(self.table.spark, self._journal)
-        entries = self.prepare(observed).withColumn("interval", clock.slot("batch_start", BATCH_SECONDS))
-        entries.write.parquet(folder.path)
+        self._entries(observed).write.parquet(folder.path)
         return folder.name, seen.get
 
     def _write(self, number: int, note: dict, first: int, may_be_stored: bool) -> int:
         """Store the intervals from ``first`` to the note's ``written``, and count their rows."""
         if first > note["written"]:
             return 0
-        entries = self.table.spark.read.parquet(*self._journals_since(first, number, note))
+        reader = self.table.spark.read.schema(self._journal_schema)
+        entries = reader.parquet(*self._journals_since(first, number, note))
         rows = self.summarise(entries.where(F.col("interval").between(first, note["written"])))
         rows = rows.withColumn("micro_batch", F.lit(number).cast("long"))
         if may_be_stored:

@@ -36,25 +36,27 @@ class MicroBatch:
             table.append(rows)
 
 
-@dataclass(frozen=True)
 class Ledger:
-    """One small JSON note per finished micro-batch, kept in a job's output folder."""
+    """One small JSON note per finished micro-batch, kept with the checkpoint that numbers them."""
 
-    spark: SparkSession
-    output: str
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark = spark
+        self._folder = f"{output}/_checkpoint/ledger"
 
     def get(self, name: int | str) -> dict | None:
         """The note of that name or number, if there is one."""
-        path = f"{self.output}/_ledger/{name}.json"
-        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+        path = f"{self._folder}/{name}.json"
+        if not files.exists(self._spark, path):
+            return None
+        return json.loads(files.read_text(self._spark, path))
 
     def put(self, name: int | str, note: dict) -> None:
         """Write a note. Notes are never changed."""
-        files.create_text(self.spark, f"{self.output}/_ledger/{name}.json", json.dumps(note))
+        files.create_text(self._spark, f"{self._folder}/{name}.json", json.dumps(note))
 
     def last_number(self) -> int:
         """The number of the last finished micro-batch, or -1."""
-        names = (name.removesuffix(".json") for name in files.children(self.spark, f"{self.output}/_ledger"))
+        names = (name.removesuffix(".json") for name in files.children(self._spark, self._folder))
         return max((int(name) for name in names if name.isdigit()), default=-1)
 
 
@@ -100,7 +102,8 @@ def wait_for(*queries: StreamingQuery) -> None:
             pass
     finally:
         for query in queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
 
 @contextmanager

@@ -1,16 +1,63 @@
-"""Comparing results, and running the SQL statements that state them."""
+"""Building small tables, running SQL statements over them, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from embergrid.plans.registry import all_queries
 from embergrid.plans.statements import statement
 from embergrid.sources.tables import SCHEMAS
 
+NOON = datetime(2025, 1, 3, 12)
+
+
+def reading(minutes=0.0, at=(45.61, -78.02), t=65.0, h=40.0, w=25.0) -> tuple:
+    """A row of ``readings``, taken that many minutes after :data:`NOON`."""
+    return ((NOON + timedelta(minutes=minutes)).isoformat(), *at, t, h, w)
+
+
+def payload(row: tuple, **extra) -> str:
+    """A row of ``readings`` as JSON."""
+    keys = ("timestamp", "latitude", "longitude", "temperature", "humidity", "windSpeed")
+    return json.dumps({**dict(zip(keys, row)), **extra})
+
+
+def record(number: int, minutes: float, row: tuple) -> tuple:
+    """A row of ``stream_records`` that arrives that many minutes after :data:`NOON`."""
+    return (number, NOON + timedelta(minutes=minutes), "1", payload(row))
+
+
+def _arrow(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame of a schema or of a named input table. Naive times are UTC."""
+    return spark.createDataFrame(_arrow(rows, SCHEMAS.get(schema, schema)))
+
+
+def write_file(path: Path, rows: Iterable[tuple], table: str) -> None:
+    """Store rows of an input table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(rows, SCHEMAS[table]), path)
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """A folder with all six input tables; those not given are empty."""
+    for table in SCHEMAS:
+        write_file(folder / f"{table}.parquet", tables.get(table, []), table)
+    return str(folder)
+
 
 def rows_of(table: DataFrame) -> list[tuple]:
     """A result as tuples, with timestamps as naive UTC whatever the machine's time zone."""
@@ -22,26 +69,34 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files that readers of a table see."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {path for path in found if not any(part[0] in "._" for part in path.parts)}
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         cursor = connection.execute(sql)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
-def expected_rows(name: str, data_dir: str) -> list[tuple]:
-    """What a query's SQL statement says that it returns."""
-    return run_sql(statement(name), data_dir)[1]
+def assert_matches_statement(spark: SparkSession, name: str, data_dir: str) -> list[tuple]:
+    """A query returns the columns and rows of its SQL statement. Returns those rows."""
+    columns, expected = run_sql(statement(name), data_dir)
+    result = all_queries()[name](spark, data_dir)
+    assert result.columns == columns
+    assert_same_rows(result, expected)
+    return expected
 
 
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.9e}" for value in row if isinstance(value, float)], [v is None for v in row]
+    rounded = [f"{value + 0.0:.11e}" for value in row if isinstance(value, float)]
+    return exact, rounded, [value is None for value in row]
 
 
 def _same(a, b) -> bool:
