@@ -55,9 +55,14 @@ def utc_hour(time: Column | str) -> Column:
     return F.pmod(slot(time, HOUR), F.lit(24)).cast("int")
 
 
+def hours_of_day(time: Column | str) -> Column:
+    """Aggregate to the hours of day that occur, as one bit for each of the 24."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1), utc_hour(time)))
+
+
 def distinct_hours_of_day(time: Column | str) -> Column:
-    """Aggregate to how many of the 24 hours of day occur, keeping only a bit for each."""
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), utc_hour(time))))
+    """Aggregate to how many of the 24 hours of day occur."""
+    return F.bit_count(hours_of_day(time))
 
 
 @reusable

@@ -4,11 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_base64(data: Column) -> Column:
+    """Whether text is padded base64 without line breaks."""
+    return data.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z") & (F.octet_length(data) % 4 == 0)
+
+
 def decode_base64_text(data: Column) -> Column:
     """The UTF-8 text inside padded base64; null if either layer is damaged."""
-    well_formed = data.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z") & (F.octet_length(data) % 4 == 0)
-    decoded = F.unbase64(F.when(well_formed, data))
-    return F.try_validate_utf8(decoded.cast("string"))
+    return F.try_validate_utf8(F.unbase64(F.when(is_base64(data), data)).cast("string"))
 
 
 def encode_base64_text(text: Column) -> Column:

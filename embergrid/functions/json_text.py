@@ -2,9 +2,10 @@
 
 Left to itself ``from_json`` ignores whatever follows the first value, and it cannot tell the
 string ``"12"`` from the number ``12`` when it reads open objects. :func:`sole_object` closes the
-first gap. *Tagging* closes the second: before parsing, the string ``"abc"`` is rewritten as
-``"|abc"`` and any other scalar, say ``12.50``, as ``"12.50|"``. A tagged value thus keeps both its
-type and its exact notation.
+first gap, and :func:`flat_object` does so at no cost for the usual kind of text.
+
+For the second, text is *tagged* before it is parsed: the string ``"abc"`` is rewritten as ``"|abc"`` and
+any other scalar, say ``12.50``, as ``"12.50|"``. A tagged value keeps its type and its notation.
 """
 
 from collections.abc import Sequence
@@ -35,18 +36,31 @@ def _sole_value(text: Column, data_type: str) -> Column:
 
     def first_item(frame: Column) -> Column:
         items = frame[_FRAME]
-        intact = (F.size(items) == 2) & F.get(items, 1)[_FRAME].isNotNull()
-        return F.when(frame["corrupt"].isNull() & intact, F.get(items, 0))
+        alone = (F.size(items) == 2) & F.get(items, 1)[_FRAME].isNotNull()
+        return F.when(is_intact(frame) & alone, F.get(items, 0))
 
     return bind(parsed, first_item)
 
 
 def sole_object(text: Column, fields: str) -> Column:
-    """A struct of the declared ``fields``, or null.
+    """A struct of the declared ``fields``; null unless the text is one standard JSON object that fits."""
+    return _sole_value(text, f"struct<{fields}, {_FRAME} string>")
+
 
-    The text must be exactly one object of standard JSON, and its values must fit their fields.
+def flat_object(text: Column, fields: str) -> Column:
+    """A struct of the declared ``fields``, which counts only where :func:`is_intact` holds.
+
+    That takes one object of standard JSON whose values fit their fields, and whose closing brace
+    is both the only one and the last character, so that nothing can follow it.
     """
-    return _sole_value(text, f"struct<{fields}, {_FRAME} string>")
+    before_brace = F.octet_length(F.substring_index(text, "}", 1))
+    flat = text.startswith("{") & (before_brace == F.octet_length(text) - 1)
+    return F.from_json(F.when(flat, text), f"{fields}, corrupt string", _STRICT)
+
+
+def is_intact(parsed: Column) -> Column:
+    """Whether :func:`flat_object` could read its text."""
+    return parsed.isNotNull() & parsed["corrupt"].isNull()
 
 
 def _tag(text: Column) -> Column:
@@ -58,8 +72,11 @@ def tagged_fields(text: Column, names: Sequence[str]) -> Column:
 
     Bare NaN and Infinity are allowed, and of a repeated key the last counts.
     """
-    parsed = sole_object(_tag(text), ", ".join(f"`|{name}` string" for name in names))
-    return parsed.cast(f"struct<{', '.join(f'`{name}` string' for name in (*names, _FRAME))}>")
+
+    def strings(keys: Sequence[str]) -> str:
+        return "struct<" + ", ".join(f"`{key}` string" for key in (*keys, _FRAME)) + ">"
+
+    return _sole_value(_tag(text), strings([f"|{name}" for name in names])).cast(strings(names))
 
 
 def tagged_members(text: Column) -> Column:

@@ -1,4 +1,8 @@
-"""The wire formats: a reading as a JSON payload, and a payload inside a keyed envelope."""
+"""The wire formats: a reading as a JSON payload, and a payload inside a keyed envelope.
+
+Decoding has two steps. *Skimming* reads ordinary text with the declared schema. Only text that
+fails it gets the closer look that NaN, nested objects, repeated keys and wrong types need.
+"""
 
 from functools import reduce
 from operator import or_
@@ -21,7 +25,7 @@ PAYLOAD_SCHEMA = "timestamp string, " + ", ".join(f"{key} double" for key in _NU
 ENVELOPE_SCHEMA = "Data string, PartitionKey string"
 
 
-def _from_typed(fields: Column) -> Column:
+def _from_skimmed(fields: Column) -> Column:
     clock = fields["timestamp"]
     # No JSON value other than a string starts with a digit and holds a colon.
     surely_string = F.ascii(clock).between(ord("0"), ord("9")) & clock.contains(":")
@@ -31,7 +35,7 @@ def _from_typed(fields: Column) -> Column:
         F.lit(True).alias("clock_is_string"),
         F.lit(False).alias("mistyped"),
     )
-    return F.when(fields.isNotNull() & (clock.isNull() | surely_string), reading)
+    return F.when(json_text.is_intact(fields) & (clock.isNull() | surely_string), reading)
 
 
 def _from_tagged(fields: Column) -> Column:
@@ -47,20 +51,20 @@ def _from_tagged(fields: Column) -> Column:
 
 
 @reusable
-def decode_payload(payload: Column | str) -> Column:
+def skim_payload(payload: Column | str) -> Column:
+    """The first step of :func:`decode_payload`."""
+    return json_text.flat_object(as_column(payload), PAYLOAD_SCHEMA)
+
+
+@reusable
+def decode_payload(payload: Column | str, skimmed: Column | str) -> Column:
     """The reading in a payload as a struct; null unless the payload is exactly one JSON object.
 
     Beside the six reading columns it has ``clock_is_string``, and ``mistyped``, which is true if
     a numeric key holds something else than a number or null. Such a field is null.
-
-    Ordinary payloads take one pass with the declared schema. Only those that fail it get the
-    closer look that NaN, repeated keys and wrong types need.
     """
-    payload = as_column(payload)
-    return F.coalesce(
-        bind(json_text.sole_object(payload, PAYLOAD_SCHEMA), _from_typed),
-        bind(json_text.tagged_fields(payload, ["timestamp", *_NUMBERS]), _from_tagged),
-    )
+    tagged = json_text.tagged_fields(as_column(payload), ["timestamp", *_NUMBERS])
+    return F.coalesce(_from_skimmed(as_column(skimmed)), bind(tagged, _from_tagged))
 
 
 @reusable

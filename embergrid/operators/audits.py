@@ -1,4 +1,4 @@
-"""Audits of the way in: lost log lines, schema drift, lag and the spread of partition keys."""
+"""Audits of the way in: lost log lines, schema drift, lag, resends and the spread of keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,10 @@ from embergrid.functions import clock, json_text
 from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import (
     MAX_DELAY,
+    STATION,
     arrival_lag,
     parse_readings,
+    station_readings,
     unwrap_envelopes,
     with_event_time,
 )
@@ -87,6 +89,41 @@ def lag_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(records: DataFrame) -> DataFrame:
+    """Each station's median lag, and how many of its readings were early or late.
+
+    A reading cannot arrive before it is taken, so a negative median means that the clock is fast.
+    """
+    lag = F.col("lag")
+    lags = materialise(station_readings(parse_readings(records)).select(*STATION, arrival_lag().alias("lag")))
+    return exact_quantiles(
+        lags,
+        STATION,
+        [Quantile("median_lag_us", "lag")],
+        F.count("*").alias("records"),
+        F.count_if(lag < 0).alias("early"),
+        F.count_if(lag > MAX_DELAY * clock.MICROS).alias("late"),
+    ).withColumn("clock_fast", F.col("median_lag_us") < 0)
+
+
+def resend_delays(records: DataFrame) -> DataFrame:
+    """How long after a reading's first arrival its last exact copy came, in doubling steps.
+
+    This shows how long a deduplicating consumer has to remember what it has seen.
+    """
+    minutes = clock.micros_between("first", "last") / (clock.MINUTE * clock.MICROS)
+    bits = F.length(F.bin(F.ceil(minutes) - 1))
+    within = F.when(minutes <= 1, 1).otherwise(F.pow(2, bits)).cast("long")
+    return (
+        station_readings(parse_readings(records))
+        .groupBy(_payload_digest())
+        .agg(F.count("*").alias("sent"), F.min("arrival_time").alias("first"), F.max("arrival_time").alias("last"))
+        .where(F.col("sent") > 1)
+        .groupBy(within.alias("within_minutes"))
+        .agg(F.count("*").alias("payloads"), F.sum(F.col("sent") - 1).alias("resends"))
+    )
+
+
 def key_load(records: DataFrame) -> DataFrame:
     """Each partition key's records, share and bytes, and its earliest busiest minute."""
     total = records.agg(F.count("*")).scalar()

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.binding import expand
-from embergrid.functions.encoding import decode_base64_text, encode_base64_text
+from embergrid.functions import clock
+from embergrid.functions.encoding import decode_base64_text, encode_base64_text, is_base64
 from embergrid.functions.fire_index import ffwi_sql
 from embergrid.functions.json_text import with_number
-from embergrid.functions.payloads import decode_payload
-from embergrid.operators.readings import with_ffwi
+from embergrid.functions.payloads import decode_payload, skim_payload
+from embergrid.operators.readings import with_decoded, with_ffwi
 
 OK = "Ok"
 FAILED = "ProcessingFailed"
@@ -37,7 +37,8 @@ def reply_to_batches(batches: DataFrame) -> DataFrame:
     return (
         batches.withColumn("records", F.coalesce("records", F.array()))
         .withColumn("payloads", F.transform("records.data", decode_base64_text))
-        .withColumn("readings", F.transform("payloads", decode_payload))
+        .withColumn("skimmed", F.transform("payloads", skim_payload))
+        .withColumn("readings", F.zip_with("payloads", "skimmed", decode_payload))
         .withColumn("scores", F.expr(f"transform(readings, r -> {index})"))
         .select("invocation_id", F.transform("records", answer).alias("records"), "scores")
     )
@@ -64,8 +65,23 @@ def scored_records(batches: DataFrame) -> DataFrame:
 
     Unlike on the stream, a field of the wrong type is merely null here.
     """
-    decoded = delivered_records(batches).select("*", expand(decode_payload(F.col("payload"))))
-    clock = F.when(F.col("clock_is_string"), F.col("timestamp_text"))
-    return with_ffwi(decoded.withColumn("timestamp_text", clock)).drop(
-        "payload", "clock_is_string", "mistyped"
+    decoded = with_decoded(delivered_records(batches))
+    clock_text = F.when(F.col("clock_is_string"), F.col("timestamp_text"))
+    return with_ffwi(decoded.withColumn("timestamp_text", clock_text))
+
+
+def failure_report(batches: DataFrame) -> DataFrame:
+    """The records that fail enrichment, per hour of invocation and the first step that failed."""
+    cause = (
+        F.when(F.isnull("data"), "no_data")
+        .when(~is_base64(F.col("data")), "not_base64")
+        .when(F.isnull("payload"), "not_utf8")
+        .when(F.isnull("mistyped"), "not_json_object")
+        .otherwise("no_index")
+    )
+    return (
+        scored_records(batches)
+        .where(F.isnull("ffwi"))
+        .groupBy(clock.slot_start("invoked_at", clock.HOUR).alias("invoked_hour"), cause.alias("cause"))
+        .agg(F.count("*").alias("records"), F.count_distinct("invocation_id").alias("invocations"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from embergrid.sources.workspace import materialise, materialise_with
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 # Any key beyond this many has under 1/100,000 of the rows, which is less than a task's share.
 _SALTED_KEYS = 100_000
 

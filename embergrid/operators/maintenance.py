@@ -14,6 +14,7 @@ from embergrid.operators.readings import (
 )
 from embergrid.operators.regions import CENTRE, with_centre
 from embergrid.operators.summary import SUMMARY_KEY, SUMMARY_SCHEMA, daily_summary, region_summary
+from embergrid.session import settings
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.workspace import materialise
 
@@ -52,7 +53,10 @@ def rebuild_days(archive: DataFrame, output: str) -> PartitionedTable:
     """
     readings = usable_readings(parse_readings(archive.select("payload")))
     table = PartitionedTable(archive.sparkSession, output, f"{SUMMARY_SCHEMA}, reading_count bigint")
-    table.replace_partitions(region_summary(materialise(readings.select(*_SUMMARY_INPUT))))
+    # Parsing dwarfs the cost of opening files, so tasks should get equal bytes, not equal file counts.
+    with settings(archive.sparkSession, {"spark.sql.files.openCostInBytes": "64k"}):
+        parsed = materialise(readings.select(*_SUMMARY_INPUT))
+    table.replace_partitions(region_summary(parsed))
     return table
 
 

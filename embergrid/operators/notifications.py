@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from embergrid.functions.binding import expand
 from embergrid.functions.clock import DATE_PARTS
 from embergrid.functions.encoding import percent_decode
+from embergrid.operators.readings import usable_readings
 
 DATED = 200
 UNDATED = 400
@@ -50,6 +51,37 @@ def dated_files(files: DataFrame) -> DataFrame:
     return dated.withColumns({part: F.col(part).cast("int") for part in DATE_PARTS})
 
 
+def named_days(files: DataFrame) -> DataFrame:
+    """The :func:`dated_files` whose date exists, with that ``event_date``."""
+    date = F.concat_ws("-", *DATE_PARTS).try_cast("date")
+    return dated_files(files.withColumn("event_date", date)).where(F.isnotnull("event_date"))
+
+
+def refresh_coverage(notifications: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each day that has valid readings or was notified, and whether the two go together.
+
+    A day that is ``never_notified`` is missing from the dashboard. One with ``no_readings`` caused
+    refreshes that found nothing.
+    """
+    notified = (
+        named_days(notified_files(notifications))
+        .groupBy("event_date")
+        .agg(F.count_distinct("notification_id").alias("notifications"), F.max("sent_at").alias("last_sent"))
+    )
+    measured = (
+        usable_readings(readings)
+        .where(F.isnotnull("event_date"))
+        .groupBy("event_date")
+        .agg(F.count("*").alias("reading_count"))
+    )
+    state = (
+        F.when(F.isnull("notifications"), "never_notified")
+        .when(F.isnull("reading_count"), "no_readings")
+        .otherwise("served")
+    )
+    return measured.join(notified, "event_date", "full").withColumn("state", state).fillna(0)
+
+
 def file_inventory(notifications: DataFrame) -> DataFrame:
     """Files and bytes per bucket and date. A file written again counts once, at its last size."""
     size = F.col("last.size")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from embergrid.functions import clock, grid
 from embergrid.functions.binding import expand, reusable
 from embergrid.functions.fire_index import ffwi
-from embergrid.functions.payloads import decode_envelope, decode_payload
+from embergrid.functions.payloads import decode_envelope, decode_payload, skim_payload
 
 # Readings carry no sensor id, so a station is known by its exact position.
 STATION = ("latitude", "longitude")
@@ -88,6 +88,15 @@ def reject_reason(bounds: Bounds = PLAUSIBLE) -> Column:
     )
 
 
+def with_decoded(records: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add the fields of :func:`~embergrid.functions.payloads.decode_payload` as columns."""
+    return (
+        records.withColumn("_skimmed", skim_payload(payload))
+        .withColumn("_decoded", decode_payload(payload, "_skimmed"))
+        .select(*records.columns, expand(F.col("_decoded")))
+    )
+
+
 def parse_readings(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``malformed`` and the six reading columns, which are all null for a malformed payload.
 
@@ -95,7 +104,7 @@ def parse_readings(records: DataFrame, payload: str = "payload") -> DataFrame:
     numbers, null or absent.
     """
     well_formed = F.col("mistyped").eqNullSafe(False)
-    return records.select("*", expand(decode_payload(payload))).select(
+    return with_decoded(records, payload).select(
         *records.columns,
         (~well_formed).alias("malformed"),
         *(F.when(well_formed, F.col(name)).alias(name) for name in READING),

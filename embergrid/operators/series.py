@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from embergrid.functions import clock
 from embergrid.functions.clock import DAY, HOUR, MICROS
 from embergrid.functions.fire_index import HIGH_READING
+from embergrid.operators.joins import look_up
 from embergrid.operators.readings import (
     MEASURES,
     STATION,
@@ -86,11 +87,20 @@ def _join_runs(pieces: DataFrame, part: str, origin: str) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     """Stretches of at least ``min_length`` consecutive readings with the same three measures.
 
-    Runs are found within short time slices. Only those that touch the edge of their slice can go
-    on in another, and only they are brought together per station.
+    A count first rules out the stations that never repeat their measures often enough. For the
+    others, runs are found within short time slices. Only those that touch the edge of their slice
+    can go on in another, and only they are brought together per station.
     """
     long_enough = F.col("reading_count") >= min_length
-    single = station_series(readings).select(
+    suspects = (
+        filter_valid(readings)
+        .groupBy(*STATION, F.xxhash64(*MEASURES))
+        .agg(F.count("*").alias("reading_count"))
+        .where(long_enough)
+        .select(*STATION)
+        .distinct()
+    )
+    single = station_series(look_up(readings, suspects, STATION)).select(
         *STATION,
         "measures",
         clock.slot("event_time", SLICE_SECONDS).alias("slice"),

@@ -70,6 +70,33 @@ def coverage(stations: DataFrame, readings: DataFrame, first_day: date, last_day
     )
 
 
+def producer_health(stations: DataFrame, readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per producer and day of the period, how many of its positions were heard, and for how long.
+
+    ``dark_hours`` are those in which none of them was heard, which points to the producer's uplink
+    rather than to its sensors.
+    """
+    listed = stations.where(is_on_globe()).select("producer_id", *STATION).distinct()
+    station_days = (
+        station_readings(readings)
+        .where(F.col("event_date").between(first_day, last_day))
+        .groupBy(*STATION, "event_date")
+        .agg(clock.hours_of_day("event_time").alias("hours"))
+    )
+    heard = (
+        look_up(station_days, listed, STATION)
+        .groupBy("producer_id", "event_date")
+        .agg(F.count("*").alias("heard"), (24 - F.bit_count(F.bit_or("hours"))).alias("dark_hours"))
+    )
+    return (
+        listed.groupBy("producer_id")
+        .agg(F.count("*").alias("listed"))
+        .withColumn("event_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .join(heard, ["producer_id", "event_date"], "left")
+        .fillna({"heard": 0, "dark_hours": 24})
+    )
+
+
 def match_positions(readings: DataFrame, stations: DataFrame, radius_m: float = 1000.0) -> DataFrame:
     """Each reported position with its nearest listed station, or null if none is within reach."""
     positions = readings.where(is_on_globe()).groupBy(*STATION).agg(F.count("*").alias("reading_count"))

@@ -1,13 +1,3 @@
-WITH raw AS (FROM $deliveries), typed AS (
-  SELECT invocation_id, invoked_at, pos, recordId,
-    CASE WHEN json_type(object, 'timestamp') = 'VARCHAR' THEN object ->> 'timestamp' END AS timestamp_text,
-    TRY_CAST((object -> 'latitude')::VARCHAR AS DOUBLE) AS latitude,
-    TRY_CAST((object -> 'longitude')::VARCHAR AS DOUBLE) AS longitude,
-    TRY_CAST((object -> 'temperature')::VARCHAR AS DOUBLE) AS temperature,
-    TRY_CAST((object -> 'humidity')::VARCHAR AS DOUBLE) AS humidity,
-    TRY_CAST((object -> 'windSpeed')::VARCHAR AS DOUBLE) AS wind_speed
-  FROM $parsed
-)
 SELECT recordId, timestamp_text, latitude, longitude, temperature, humidity, wind_speed, ffwi, event_date
-FROM $derived WHERE recordId IS NOT NULL AND ffwi IS NOT NULL
+FROM $enriched WHERE recordId IS NOT NULL AND ffwi IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY recordId ORDER BY invoked_at, invocation_id, pos) = 1

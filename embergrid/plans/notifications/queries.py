@@ -36,3 +36,9 @@ def stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     records = follow(spark, data_dir, "stream_records")
     serving = dashboard.feed_dashboard(records, new_folder(spark, "dashboard"), hold_back=0)
     return dashboard.daily_overview(serving.read())
+
+
+def notification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days with readings no notification names, and which notified days have none."""
+    notified = load(spark, data_dir, "file_notifications")
+    return notifications.refresh_coverage(notified, load(spark, data_dir, "readings"))

@@ -8,6 +8,8 @@ from embergrid.operators import series, sketches, stations
 from embergrid.operators.readings import station_readings
 from embergrid.sources.tables import load
 
+REPORTING_PERIOD = (date(2024, 12, 14), date(2025, 1, 3))
+
 
 def station_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and implausible measures, unreadable times and repeats per reporting position."""
@@ -15,14 +17,19 @@ def station_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_coverage(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2024, 12, 14),
-    last_day: date = date(2025, 1, 3),
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD
 ) -> DataFrame:
     """How completely each listed station reported over a period, including those never heard."""
     listed, readings = load(spark, data_dir, "stations"), load(spark, data_dir, "readings")
-    return stations.coverage(listed, readings, first_day, last_day)
+    return stations.coverage(listed, readings, *period)
+
+
+def producer_daily_health(
+    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD
+) -> DataFrame:
+    """Per producer and day, its stations heard and the hours in which none was."""
+    listed, readings = load(spark, data_dir, "stations"), load(spark, data_dir, "readings")
+    return stations.producer_health(listed, readings, *period)
 
 
 def match_positions_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
-from embergrid.operators.notifications import UNDATED, dated_files, notified_files
+from embergrid.operators.notifications import UNDATED, named_days, notified_files
 from embergrid.sources import files
 from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.exports import export_result
@@ -36,7 +36,7 @@ def refresh_days(
         with cached(batch.rows) as landed:
             refused = landed.where(F.col("status") == UNDATED).select(*undated.columns)
             undated.insert_missing(refused.distinct(), ["notification_id", "pos"])
-            days = source.stored.stored(serving.partitions_of(dated_files(landed)))
+            days = source.stored.stored(serving.partitions_of(named_days(landed)))
         if days:
             source.add_partitions(days)
             result = source.scan().where(serving.partition_name().isin(days))
@@ -50,7 +50,8 @@ def refresh_days(
 def landing_notifications(table: PartitionedTable) -> DataFrame:
     """A stream with one notification for each data file that appears in a table's folder."""
     files.create_folder(table.spark, table.path)
-    listing = table.spark.readStream.load(table.path, "binaryFile", files.LISTING_SCHEMA, recursiveFileLookup=True)
+    reader = table.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    listing = reader.load(table.path, "binaryFile", files.LISTING_SCHEMA)
     key = F.substring_index("path", "/", -len(table.partition_by) - 1)
     stored_object = F.struct(
         F.struct(F.lit(table.path).alias("name")).alias("bucket"),

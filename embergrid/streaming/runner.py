@@ -1,6 +1,7 @@
 """Starting streaming queries, and making their writes safe to replay."""
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from embergrid.session import settings
 from embergrid.sources import files
 from embergrid.sources.partitioned import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 # How far, in seconds, a micro-batch may reach back before the newest arrival of earlier ones.
 MAX_DISORDER = 10 * clock.MINUTE
 
@@ -104,6 +107,9 @@ def wait_for(*queries: StreamingQuery) -> None:
         for query in queries:
             if query.isActive:
                 query.stop()
+    states = (state for query in queries for step in query.recentProgress for state in step.stateOperators)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%d rows came too far out of arrival order to be counted", dropped)
 
 
 @contextmanager
