@@ -13,7 +13,7 @@ from embergrid.plans.registry import all_queries
 from embergrid.session import build_session
 from embergrid.sources import compaction, envelope_log, exports, streams
 from embergrid.sources.catalog import CatalogTable
-from embergrid.sources.partitioned import PartitionedTable
+from embergrid.sources.partitioned import DATE_PARTITIONS, PartitionedTable
 from embergrid.sources.tables import read_parquet, stream_parquet
 from embergrid.streaming import alerts, conditions, dashboard, ingest, intervals
 
@@ -61,7 +61,7 @@ def _ingest_logs(spark: SparkSession, args: Namespace) -> None:
         lines = envelope_log.stream_log_files(spark, args.source, dict(args.option))
     else:
         lines = stream_parquet(spark, args.source, "agent_log_lines", dict(args.option))
-    ingest.ingest_logs(lines, args.output, args.every)
+    ingest.line_outcomes(*ingest.ingest_logs(lines, args.output, args.every)).show()
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -132,8 +132,8 @@ def _export_day(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a date-partitioned table's small files. Stop the job that writes to it first."""
-    compaction.compact(PartitionedTable.open(spark, args.table)).show()
+    """Rewrite a partitioned table's small files. Stop the job that writes to it first."""
+    compaction.compact(PartitionedTable.open(spark, args.table, args.partitions)).show()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -198,7 +198,9 @@ def build_parser() -> ArgumentParser:
     live(command("publish", _publish, "readings", "output"))
     command("register", _register, "table", "name")
     command("export-day", _export_day, "table", "year", "month", "day", "output")
-    command("compact", _compact, "table")
+    command("compact", _compact, "table").add_argument(
+        "--partitions", default=DATE_PARTITIONS, help="partition columns and types (default: %(default)s)"
+    )
 
     names = command("query", _query).add_subparsers(required=True, dest="name", metavar="NAME")
     for name, query in all_queries().items():

@@ -9,12 +9,14 @@ from embergrid.functions import clock
 from embergrid.operators.proximity import OTHER, pairs_within
 from embergrid.operators.readings import STATION, filter_valid, is_on_globe, station_readings
 from embergrid.operators.stations import NEIGHBOUR_RADIUS_M
-from embergrid.sources.workspace import materialise, materialise_with
+from embergrid.scaling.workspace import materialise, materialise_with
 
 _HOURS = range(24)
 
 
-def station_links(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, min_hours: int = 24) -> DataFrame:
+def station_links(
+    readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, min_hours: int = 24
+) -> DataFrame:
     """Each two stations in reach with enough clock hours in common, and their mean ``difference``.
 
     A station's day travels as one row with 24 hourly means, so stations meet once a day.
@@ -32,7 +34,7 @@ def station_links(readings: DataFrame, radius_m: float = NEIGHBOUR_RADIUS_M, min
     differences = [F.col("own")[hour] - F.col("theirs")[hour] for hour in _HOURS]
     return (
         pairs_within(days, days.withColumnRenamed("own", "theirs"), radius_m, ["event_date"])
-        .where(F.struct(*STATION) < F.struct(*(F.col(other).alias(own) for own, other in zip(STATION, OTHER))))
+        .where(F.array(*STATION) < F.array(*OTHER))
         .groupBy(*STATION, *OTHER)
         .agg(
             F.sum(sum(F.coalesce(each, F.lit(0.0)) for each in differences)).alias("total"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embergrid.operators.readings import filter_valid, has_position
 from embergrid.operators.regions import per_region
-from embergrid.sources.workspace import materialise_with
+from embergrid.scaling.workspace import materialise_with
 
 _FEATURES = ("mean_temperature", "sd_temperature", "mean_humidity", "mean_wind_speed")
 # A feature that varies less than this is constant but for rounding errors.
@@ -48,7 +48,8 @@ def cluster_climates(
 
     @inheritable_thread_target(readings.sparkSession)
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster").fit(points)
+        search = KMeans(k=clusters, initSteps=clusters - 1, maxIter=40, tol=0.01, seed=seed)
+        return search.setPredictionCol("cluster").fit(points)
 
     with ThreadPoolExecutor(attempts) as pool:
         best = min(pool.map(attempt, range(attempts)), key=lambda model: model.summary.trainingCost)

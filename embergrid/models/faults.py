@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
-from embergrid.operators.joins import look_up
 from embergrid.operators.proximity import neighbour_medians
 from embergrid.operators.readings import MEASURES, STATION, is_on_globe, station_readings
 from embergrid.operators.series import stuck_runs
 from embergrid.operators.stations import MIN_NEIGHBOURS, NEIGHBOUR_RADIUS_M, listed_positions
-from embergrid.sources.workspace import materialise, materialise_with
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.workspace import materialise, materialise_with
 
 # What a working sensor can report. This is wider than the valid range, which cuts off real heat.
 _POSSIBLE = {"temperature": (-80.0, 130.0), "humidity": (0.0, 100.0), "wind_speed": (0.0, 150.0)}
@@ -55,7 +55,9 @@ def diagnose_faults(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _finding(fault: Column, since: Column, magnitude: Column, least: Column | float, measure=None) -> list[Column]:
+def _finding(
+    fault: Column, since: Column, magnitude: Column, least: Column | float, measure=None
+) -> list[Column]:
     return [
         *map(F.col, STATION),
         fault.alias("fault"),
@@ -91,12 +93,16 @@ def _offsets(days: DataFrame) -> DataFrame:
     errors, usual = materialise_with(
         neighbour_medians(full_days, ["event_date"], medians, NEIGHBOUR_RADIUS_M)
         .where(F.col("neighbours") >= MIN_NEIGHBOURS)
-        .select(*STATION, "event_date", *((F.col(name) - F.col(medians[name])).alias(name) for name in MEASURES)),
+        .select(
+            *STATION, "event_date", *((F.col(name) - F.col(medians[name])).alias(name) for name in MEASURES)
+        ),
         **{name: F.percentile_approx(F.abs(name), 0.5) for name in MEASURES},
     )
     least = F.coalesce(
         *(
-            F.when(F.col("measure") == name, _NOISE_MULTIPLE * max(_SIGMA_PER_MEDIAN * (size or 0), _LEAST_NOISE))
+            F.when(
+                F.col("measure") == name, _NOISE_MULTIPLE * max(_SIGMA_PER_MEDIAN * (size or 0), _LEAST_NOISE)
+            )
             for name, size in usual.items()
         )
     )
@@ -110,7 +116,9 @@ def _offsets(days: DataFrame) -> DataFrame:
     ramp_product, ramp_squares = top * e - ea, top * top * n - 2 * top * a + aa
 
     def fit(fault: str, explained: Column, latest: Column) -> Column:
-        return F.struct(explained.alias("explained"), F.lit(fault).alias("fault"), "event_date", latest.alias("latest"))
+        return F.struct(
+            explained.alias("explained"), F.lit(fault).alias("fault"), "event_date", latest.alias("latest")
+        )
 
     step = fit("miscalibrated", e * e / n, e / n)
     ramp = fit("drifting", ramp_product**2 / ramp_squares, top * ramp_product / ramp_squares)

@@ -14,7 +14,7 @@ from embergrid.functions.fire_index import HIGH_READING
 from embergrid.models.learning import Outcome, as_percentage, learn_and_predict, report, rmse
 from embergrid.operators.readings import MEASURES, risk_readings
 from embergrid.operators.regions import per_region
-from embergrid.sources.workspace import materialise, materialise_with
+from embergrid.scaling.workspace import materialise, materialise_with
 
 _SIGNALS = ("ffwi", *MEASURES)
 # A reading's weight in the "late" means falls by a factor of e for every this many hours.
@@ -29,6 +29,7 @@ def forecast_next_day(readings: DataFrame, test_from: date, output: str) -> Outc
     in the new folder ``output``, with its error and that of two naive forecasts.
     """
     weight = F.exp((clock.day_fraction("event_time") - 1) * 24 / _FADE_HOURS)
+    late = {f"late_{name}": F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _SIGNALS}
     past = F.when(F.col("event_date") < test_from, F.col("readings"))
     days, training = materialise_with(
         per_region(
@@ -36,7 +37,7 @@ def forecast_next_day(readings: DataFrame, test_from: date, output: str) -> Outc
             ["event_date"],
             F.count("*").alias("readings"),
             *(F.avg(name).alias(name) for name in _SIGNALS),
-            *((F.sum(F.col(name) * F.col("weight")) / F.sum("weight")).alias(f"late_{name}") for name in _SIGNALS),
+            *(mean.alias(name) for name, mean in late.items()),
         ),
         mean_ffwi=F.sum(past * F.col("ffwi")) / F.sum(past),
     )
@@ -52,7 +53,7 @@ def forecast_next_day(readings: DataFrame, test_from: date, output: str) -> Outc
         .where(F.col("next_date") == F.date_add("event_date", 1))
         .withColumn("training", F.col("next_date") < test_from)
     )
-    features = [*_SIGNALS, *(f"late_{name}" for name in _SIGNALS), "usual_ffwi"]
+    features = [*_SIGNALS, *late, "usual_ffwi"]
     ridge = LinearRegression(solver="normal", regParam=0.1)
     actual = F.col("actual_ffwi")
     forecasts = (
@@ -90,6 +91,7 @@ def warn_of_high_risk(readings: DataFrame, test_from: date, output: str, lead_ho
     )
     timeline = Window.partitionBy("region").orderBy("hour")
     just_before = timeline.rangeBetween(-lead_hours, -1)
+    hour_ahead = timeline.rangeBetween(lead_hours, lead_hours)
     changes = {
         f"{name}_change": F.coalesce(F.col(name) - F.avg(name).over(just_before), F.lit(0.0))
         for name in ("peak", *_SIGNALS)
@@ -97,7 +99,7 @@ def warn_of_high_risk(readings: DataFrame, test_from: date, output: str, lead_ho
     first_test_hour = F.unix_date(F.lit(test_from)) * 24
     examples = (
         hours.withColumns(changes)
-        .withColumn("became_high", F.max("peak").over(timeline.rangeBetween(lead_hours, lead_hours)) >= HIGH_READING)
+        .withColumn("became_high", F.max("peak").over(hour_ahead) >= HIGH_READING)
         .where(F.isnotnull("became_high"))
         .withColumn("training", F.col("hour") + lead_hours < first_test_hour)
     )

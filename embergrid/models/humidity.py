@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.models.learning import Outcome, as_percentage, learn_and_predict, report, rmse
-from embergrid.operators.joins import look_up
 from embergrid.operators.readings import MEASURES, PLAUSIBLE, STATION, station_readings
-from embergrid.sources.workspace import materialise_with
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.workspace import materialise_with
 
 # Trust in a station's other hours falls by a factor of e for every this many hours of distance.
 _FADE_HOURS = 12

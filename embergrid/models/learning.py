@@ -11,8 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.scaling.workspace import materialise_with
 from embergrid.sources import files
-from embergrid.sources.workspace import materialise_with
 
 log = logging.getLogger(__name__)
 

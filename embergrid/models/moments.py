@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
-from embergrid.operators.joins import look_up
 from embergrid.operators.readings import (
     MEASURES,
     READING,
@@ -20,6 +19,7 @@ from embergrid.operators.readings import (
     station_readings,
 )
 from embergrid.operators.regions import CENTRE, name_regions, with_centre
+from embergrid.scaling.joins import look_up
 
 # The 99.9th percentile of chi-squared with three degrees of freedom.
 UNUSUAL_SCORE = 16.27

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock, json_text
-from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import (
     MAX_DELAY,
     STATION,
@@ -14,7 +13,8 @@ from embergrid.operators.readings import (
     unwrap_envelopes,
     with_event_time,
 )
-from embergrid.sources.workspace import materialise
+from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from embergrid.scaling.workspace import materialise
 
 
 def _payload_digest() -> Column:
@@ -117,7 +117,11 @@ def resend_delays(records: DataFrame) -> DataFrame:
     return (
         station_readings(parse_readings(records))
         .groupBy(_payload_digest())
-        .agg(F.count("*").alias("sent"), F.min("arrival_time").alias("first"), F.max("arrival_time").alias("last"))
+        .agg(
+            F.count("*").alias("sent"),
+            F.min("arrival_time").alias("first"),
+            F.max("arrival_time").alias("last"),
+        )
         .where(F.col("sent") > 1)
         .groupBy(within.alias("within_minutes"))
         .agg(F.count("*").alias("payloads"), F.sum(F.col("sent") - 1).alias("resends"))

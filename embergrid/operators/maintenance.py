@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.operators.joins import look_up
 from embergrid.operators.readings import (
     MEASURES,
     STATION,
@@ -14,12 +13,13 @@ from embergrid.operators.readings import (
 )
 from embergrid.operators.regions import CENTRE, with_centre
 from embergrid.operators.summary import SUMMARY_KEY, SUMMARY_SCHEMA, daily_summary, region_summary
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.workspace import materialise
 from embergrid.session import settings
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.sources.workspace import materialise
 
 _SUMMARY_INPUT = ("event_date", *STATION, *MEASURES, "ffwi")
-_HISTORY_KEY = ("event_date", "event_time", *STATION)
+_HISTORY_KEY = ("event_time", "event_date", *STATION)
 # `record` is the stream record that last set the row; `replaced` is what the row held before any.
 _HISTORY_SCHEMA = (
     "event_time timestamp, latitude double, longitude double, "

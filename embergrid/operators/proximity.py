@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from embergrid.functions import grid
 from embergrid.functions.binding import expand, reusable
-from embergrid.operators.joins import look_up
-from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import STATION
-from embergrid.sources.workspace import materialise, materialise_with
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from embergrid.scaling.workspace import materialise, materialise_with
 
 OTHER = ("other_latitude", "other_longitude")
 CROWD = 64

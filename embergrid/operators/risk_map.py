@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from embergrid.functions import grid
 from embergrid.functions.fire_index import ELEVATED_DAY, HIGH_DAY
 from embergrid.operators import tile_kernels
-from embergrid.operators.components import component_roots
-from embergrid.operators.joins import look_up
 from embergrid.operators.readings import is_on_globe, risk_readings
 from embergrid.operators.tile_kernels import UNREACHED, label_patches, spread_steps
-from embergrid.sources.workspace import materialise, materialise_with
+from embergrid.scaling.components import component_roots
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.workspace import materialise, materialise_with
 
 # The kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tile_kernels)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from embergrid.functions import clock
 from embergrid.functions.clock import DAY, HOUR, MICROS
 from embergrid.functions.fire_index import HIGH_READING
-from embergrid.operators.joins import look_up
 from embergrid.operators.readings import (
     MEASURES,
     STATION,
@@ -17,7 +16,8 @@ from embergrid.operators.readings import (
     risk_readings,
     station_readings,
 )
-from embergrid.operators.sequences import SLICE_SECONDS, spans, with_neighbours
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.sequences import SLICE_SECONDS, spans, with_neighbours
 
 _HOUR_MICROS = HOUR * MICROS
 
@@ -26,7 +26,7 @@ def station_series(readings: DataFrame) -> DataFrame:
     """One valid reading per station and event time: the greatest, as a ``measures`` struct."""
     return (
         station_readings(filter_valid(readings))
-        .groupBy(*STATION, "event_time")
+        .groupBy("event_time", *STATION)
         .agg(F.max(F.struct(*MEASURES)).alias("measures"))
     )
 
@@ -167,7 +167,9 @@ def resample_hourly(readings: DataFrame, longest_gap: int = 3 * HOUR) -> DataFra
         return F.when(observed, after[name]).otherwise(between).alias(name)
 
     return (
-        hours.withColumns({"before": F.lag("last").over(in_order), "hour_before": F.lag("hour").over(in_order)})
+        hours.withColumns(
+            {"before": F.lag("last").over(in_order), "hour_before": F.lag("hour").over(in_order)}
+        )
         .withColumn("grid_hour", F.explode(F.sequence(first_hour, "hour")))
         .where(observed | bridged)
         .select(*STATION, F.timestamp_micros(grid_micros).alias("grid_time"), *map(value, MEASURES))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.operators.quantiles import SKETCH_ACCURACY
 from embergrid.operators.readings import STATION, filter_valid, with_ffwi
 from embergrid.operators.regions import per_region
 from embergrid.operators.summary import MEDIANS
-from embergrid.sources.workspace import materialise
+from embergrid.scaling.quantiles import SKETCH_ACCURACY
+from embergrid.scaling.workspace import materialise
 
 HISTOGRAM_SCHEMA = "region string, histogram map<int, bigint>, event_date date"
 

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
-from embergrid.operators.joins import look_up
 from embergrid.operators.proximity import nearest, neighbour_medians
-from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import (
     READING,
     STATION,
@@ -19,6 +17,8 @@ from embergrid.operators.readings import (
     station_readings,
     with_event_time,
 )
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.quantiles import Quantile, exact_quantiles
 
 NEIGHBOUR_RADIUS_M = 15_000.0
 MIN_NEIGHBOURS = 3
@@ -57,7 +57,11 @@ def coverage(stations: DataFrame, readings: DataFrame, first_day: date, last_day
             F.max("event_time").alias("last"),
         )
         .groupBy(*STATION)
-        .agg(F.sum("hours").alias("hours"), F.min("first").alias("first_heard"), F.max("last").alias("last_heard"))
+        .agg(
+            F.sum("hours").alias("hours"),
+            F.min("first").alias("first_heard"),
+            F.max("last").alias("last_heard"),
+        )
     )
     hours = F.coalesce("hours", F.lit(0)).cast("int")
     return look_up(stations, heard, STATION, "left").select(

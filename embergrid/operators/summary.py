@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.functions.clock import DATE_PARTS
-from embergrid.operators.joins import join_on
-from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import (
     MEASURES,
     PLAUSIBLE,
@@ -21,7 +19,9 @@ from embergrid.operators.readings import (
     with_event_time,
 )
 from embergrid.operators.regions import CENTRE, name_regions, with_centre
-from embergrid.sources.workspace import materialise
+from embergrid.scaling.joins import join_on
+from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from embergrid.scaling.workspace import materialise
 
 BATCH_SECONDS = 10
 

@@ -1,13 +1,11 @@
 """Taking records in from the stream, the agent logs and the delivery service, and auditing that."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from embergrid.operators import audits, enrichment, maintenance
 from embergrid.operators.readings import MEASURES, STATION
-from embergrid.sources.envelope_log import stream_log_files, write_envelope_log
+from embergrid.scaling.workspace import new_folder
 from embergrid.sources.tables import follow, load
-from embergrid.sources.workspace import new_folder
 from embergrid.streaming import ingest
 
 
@@ -93,13 +91,3 @@ def resend_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, at which step delivery records fail to be enriched."""
     return enrichment.failure_report(load(spark, data_dir, "delivery_batches"))
-
-
-def replay_history_through_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history as log files, ingest those files as a stream, and account for each line."""
-    logs = new_folder(spark, "published")
-    write_envelope_log(load(spark, data_dir, "readings"), logs)
-    readings, quarantine = ingest.ingest_logs(stream_log_files(spark, logs), new_folder(spark, "replayed"))
-    stored = readings.read().select(F.lit("stored").alias("outcome"), "event_date")
-    outcomes = stored.union(quarantine.read().select("reason", F.lit(None)))
-    return outcomes.groupBy("outcome", "event_date").agg(F.count("*").alias("lines"))

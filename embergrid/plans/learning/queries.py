@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.models import calibration, climates, faults, forecast, humidity, moments
+from embergrid.scaling.workspace import new_folder
 from embergrid.sources.tables import load
-from embergrid.sources.workspace import new_folder
 
 
 def forecast_next_day_risk(

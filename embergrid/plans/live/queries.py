@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from embergrid.scaling.workspace import new_folder
 from embergrid.sources.tables import follow, load
-from embergrid.sources.workspace import new_folder
 from embergrid.streaming import alerts, conditions
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.operators import notifications
 from embergrid.operators.maintenance import backfill_summary
+from embergrid.scaling.workspace import new_folder
 from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.tables import follow, load
-from embergrid.sources.workspace import new_folder
 from embergrid.streaming import dashboard
 
 

@@ -14,9 +14,9 @@ from embergrid.operators.readings import (
     with_ffwi,
     with_region,
 )
+from embergrid.scaling.workspace import new_folder
 from embergrid.sources.envelope_log import read_envelope_log, write_envelope_log
 from embergrid.sources.tables import load
-from embergrid.sources.workspace import new_folder
 
 RISK_BY_BAND_SQL = """
 SELECT CAST(10 * floor(temperature / 10) AS INT) AS temperature_band,

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.operators import index_checks, pooling, risk, risk_map, sketches
 from embergrid.operators.readings import risk_readings
+from embergrid.scaling.workspace import new_folder
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import load
-from embergrid.sources.workspace import new_folder
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

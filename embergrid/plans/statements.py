@@ -16,4 +16,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The self-contained SQL for the query of that name. Its timestamps are in UTC."""
-    return re.sub(r"\$(\w+)", lambda match: f"({statement(match[1])})", _FILES[name].read_text())
+    return inline_statements(_FILES[name].read_text())
+
+
+def inline_statements(sql: str) -> str:
+    """Replace each ``$name`` with that statement, as a subquery."""
+    return re.sub(r"\$(\w+)", lambda match: f"({statement(match[1])})", sql)

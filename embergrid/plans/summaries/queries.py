@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from embergrid.functions import clock
 from embergrid.functions.clock import DATE_PARTS
 from embergrid.operators import maintenance, sketches, summary
-from embergrid.operators.joins import join_on
 from embergrid.operators.summary import BATCH_SUMMARY_SCHEMA, SUMMARY_COLUMNS
+from embergrid.scaling.joins import join_on
+from embergrid.scaling.workspace import materialise, new_folder
 from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.compaction import compact
 from embergrid.sources.exports import export_result, select_day
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import follow, load, stream_parquet
-from embergrid.sources.workspace import materialise, new_folder
 from embergrid.streaming.ingest import archive_records
 from embergrid.streaming.intervals import count_batches, summarise_stream
 from embergrid.streaming.runner import Ledger
@@ -50,7 +50,9 @@ def resume_region_summary(
     return (
         deliver_and_run(records.where(F.col("arrival_time") >= stop_at))
         .read()
-        .groupBy(F.when(in_first_run, 1).otherwise(2).alias("run"), clock.date_from_parts().alias("event_date"))
+        .groupBy(
+            F.when(in_first_run, 1).otherwise(2).alias("run"), clock.date_from_parts().alias("event_date")
+        )
         .agg(F.sum("reading_count").alias("reading_count"), F.count("*").alias("summary_rows"))
     )
 
@@ -77,7 +79,9 @@ def upsert_late_summaries(
     return maintenance.update_summaries(history, arrivals, output)
 
 
-def recover_partitions(spark: SparkSession, data_dir: str, known_before: date = date(2025, 1, 1)) -> DataFrame:
+def recover_partitions(
+    spark: SparkSession, data_dir: str, known_before: date = date(2025, 1, 1)
+) -> DataFrame:
     """Add later days to a catalogued summary behind the catalog's back, then make them visible."""
     rows = summary.daily_summary(load(spark, data_dir, "readings"))
     stored = maintenance.summary_table(spark, new_folder(spark, "daily-summary"))

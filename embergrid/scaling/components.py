@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.sources.workspace import materialise, materialise_with
+from embergrid.scaling.workspace import materialise, materialise_with
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from embergrid.sources.workspace import materialise, materialise_with
+from embergrid.scaling.workspace import materialise, materialise_with
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 # Any key beyond this many has under 1/100,000 of the rows, which is less than a task's share.

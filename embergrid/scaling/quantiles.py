@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from embergrid.functions.binding import reusable
-from embergrid.operators.joins import look_up
-from embergrid.sources.workspace import materialise_with
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.workspace import materialise_with
 
 SKETCH_ACCURACY = 10_000
 # Below this many values the sketch's rank error is under one half, so it is exact.

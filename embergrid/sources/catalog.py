@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.operators.joins import join_on
+from embergrid.scaling.joins import join_on
+from embergrid.scaling.workspace import materialise
 from embergrid.sources import files
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.sources.workspace import materialise
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from embergrid.operators.joins import join_on
+from embergrid.scaling.joins import join_on
+from embergrid.scaling.workspace import materialise
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.sources.workspace import materialise
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 

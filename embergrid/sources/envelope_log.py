@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.payloads import ENVELOPE_SCHEMA, encode_payload
-from embergrid.operators.joins import look_up
+from embergrid.scaling.joins import look_up
 
 PARTITION_KEYS = 100
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from embergrid.functions.clock import DATE_PARTS
-from embergrid.operators.joins import broadcast_if_small, join_on
+from embergrid.scaling.joins import broadcast_if_small, join_on
+from embergrid.scaling.workspace import materialise, no_rows
 from embergrid.sources import files
-from embergrid.sources.workspace import materialise, no_rows
 
 log = logging.getLogger(__name__)
 
+DATE_PARTITIONS = "year int, month int, day int"
+
 # The folder name that Spark gives a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STAGING = "_staging"
@@ -47,14 +49,18 @@ class PartitionedTable:
     rebalance: bool = True
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "PartitionedTable":
-        """An existing table partitioned by year, month and day, with every column its files have."""
-        folders = [f"{path}/{name}" for name in files.children(spark, path) if name.startswith("year=")]
-        folders += _unfinished_stages(spark, path)
-        if not folders:
-            raise FileNotFoundError(f"there is no date-partitioned table in {path}")
-        found = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
-        return cls(spark, path, f"{found.drop(*DATE_PARTS).schema.toDDL()}, year int, month int, day int")
+    def open(cls, spark: SparkSession, path: str, partitions: str = DATE_PARTITIONS) -> "PartitionedTable":
+        """An existing table with these partition columns, and every other column its files have."""
+        keys = StructType.fromDDL(partitions).names
+        folders = [f"{path}/{name}" for name in files.children(spark, path) if name.startswith(f"{keys[0]}=")]
+        if not (sources := folders + _unfinished_stages(spark, path)):
+            raise FileNotFoundError(f"there is no table partitioned by {keys[0]} in {path}")
+        found = spark.read.parquet(*sources, mergeSchema=True, recursiveFileLookup=True)
+        table = cls(spark, path, f"{found.drop(*keys).schema.toDDL()}, {partitions}", keys)
+        # Rewriting a table by too few partition columns would lose the values of the others.
+        if spark.read.schema(table.schema).parquet(path).columns != table.columns:
+            raise ValueError(f"the table in {path} is not partitioned by {', '.join(keys)}")
+        return table
 
     @cached_property
     def columns(self) -> list[str]:

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from embergrid.functions import clock
 from embergrid.functions.clock import HOUR, MICROS, MINUTE
 from embergrid.functions.fire_index import HIGH_READING
-from embergrid.operators.joins import look_up
-from embergrid.operators.quantiles import Quantile, exact_quantiles
 from embergrid.operators.readings import (
     MAX_DELAY,
     STATION,
@@ -20,10 +18,12 @@ from embergrid.operators.readings import (
     with_region,
 )
 from embergrid.operators.regions import CENTRE, name_regions, with_centre
-from embergrid.operators.sequences import spans, with_neighbours
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from embergrid.scaling.sequences import spans, with_neighbours
+from embergrid.scaling.workspace import materialise
 from embergrid.sources.files import OwnFolder
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.sources.workspace import materialise
 from embergrid.streaming.carry import CarryJob
 from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, start_batches, wait_for
 
@@ -188,7 +188,10 @@ def report_silences(
             heard.withColumn("reported", F.lit(False))
             .union(last_heard.select(*STATION, "last_heard", "last_heard", "reported"))
             .withColumns(
-                {"last_heard": F.max("last_time").over(in_order), "heard_again": F.lead("first_time").over(in_order)}
+                {
+                    "last_heard": F.max("last_time").over(in_order),
+                    "heard_again": F.lead("first_time").over(in_order),
+                }
             )
             .withColumns(
                 {

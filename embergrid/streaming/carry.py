@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.clock import MICROS
+from embergrid.scaling.workspace import no_rows
 from embergrid.sources.files import OwnFolder
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.sources.workspace import no_rows
 from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, start_batches, wait_for
 
 log = logging.getLogger(__name__)

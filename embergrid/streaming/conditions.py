@@ -44,7 +44,9 @@ def keep_daily_summary(
 
 def _per_window(readings: DataFrame, window: Column, start_name: str, *aggregates: Column) -> DataFrame:
     windows = per_region(readings.withWatermark("event_time", _WATERMARK), [window], *aggregates)
-    return windows.withColumns({start_name: F.col("window.start"), "event_date": clock.utc_date("window.start")})
+    return windows.withColumns(
+        {start_name: F.col("window.start"), "event_date": clock.utc_date("window.start")}
+    )
 
 
 def keep_hourly_conditions(

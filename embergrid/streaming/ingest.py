@@ -62,7 +62,9 @@ def split_rejects(
     judged = (
         with_event_time(parse_readings(records))
         .withColumns({"reason": reject_reason(), "arrival_date": clock.utc_date("arrival_time")})
-        .select(*readings.columns, "reason", "arrival_date", F.when(rejected, F.col("payload")).alias("payload"))
+        .select(
+            *readings.columns, "reason", "arrival_date", F.when(rejected, F.col("payload")).alias("payload")
+        )
     )
 
     def store(batch: MicroBatch) -> None:
@@ -108,6 +110,13 @@ def ingest_logs(
     return readings, quarantine
 
 
+def line_outcomes(readings: PartitionedTable, quarantine: PartitionedTable) -> DataFrame:
+    """How many lines :func:`ingest_logs` has stored for each date, and set aside for each reason."""
+    stored = readings.read().select(F.lit("stored").alias("outcome"), "event_date")
+    outcomes = stored.union(quarantine.read().select("reason", F.lit(None)))
+    return outcomes.groupBy("outcome", "event_date").agg(F.count("*").alias("lines"))
+
+
 def drop_resends(records: DataFrame, output: str, every: str | None = None) -> PartitionedTable:
     """Append each valid, timely reading once, whatever its record's number, key or notation.
 

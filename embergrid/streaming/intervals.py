@@ -107,7 +107,9 @@ class _IntervalJob:
             reopens = first <= max(before["written"], self._seen_before_run)
             note["rows_out"] = self._write(batch.number, note, first, reopens or batch.maybe_replayed)
         self._ledger.put(batch.number, note)
-        log.info("micro-batch %d: %d records in, %d rows out", batch.number, note["records_in"], note["rows_out"])
+        log.info(
+            "micro-batch %d: %d records in, %d rows out", batch.number, note["records_in"], note["rows_out"]
+        )
 
     def _entries(self, records: DataFrame) -> DataFrame:
         return self.prepare(records).withColumn("interval", clock.slot("batch_start", BATCH_SECONDS))

@@ -48,7 +48,9 @@ def write_odd_tables(folder: Path) -> str:
 
     def odd_reading(minutes: float) -> tuple:
         dryness = 30 + 20 * math.sin(minutes / 2000) + rng.randrange(-5, 6)
-        row = list(reading(minutes, rng.choice(_PLACES), rng.uniform(40, 75), 100 - dryness, rng.uniform(5, 30)))
+        row = list(
+            reading(minutes, rng.choice(_PLACES), rng.uniform(40, 75), 100 - dryness, rng.uniform(5, 30))
+        )
         if rng.random() < 0.05:
             row[0] = rng.choice(_CLOCKS)
         if rng.random() < 0.15:
@@ -72,7 +74,9 @@ def write_odd_tables(folder: Path) -> str:
 
     def delivered() -> dict:
         data = base64.b64encode((odd_payload(0) or "").encode()).decode()
-        return {"recordId": rng.choice([None, *"abcdefgABCDEFG"]), "data": rng.choice([data] * 9 + [None, "<>"])}
+        return {
+            "recordId": rng.choice([None, *"abcdefgABCDEFG"]), "data": rng.choice([data] * 9 + [None, "<>"])
+        }
 
     def landed() -> dict:
         stored = {"key": rng.choice(_KEYS), "size": rng.choice([None, 5, 2**20])}
@@ -85,7 +89,9 @@ def write_odd_tables(folder: Path) -> str:
     return write_tables(
         folder,
         readings=with_repeats([odd_reading(rng.randrange(-12_000, 600, 10)) for _ in range(3000)]),
-        stream_records=[(-n, after(m), rng.choice(("1", "01", "")), text) for n, (m, text) in enumerate(traffic)],
+        stream_records=[
+            (-n, after(m), rng.choice(("1", "01", "")), text) for n, (m, text) in enumerate(traffic)
+        ],
         agent_log_lines=with_repeats([(f"{n % 3}.log", n, n % 2, line) for n, line in enumerate(lines)]),
         delivery_batches=[(n, after(n % 4), items(delivered)) for n in range(20)],
         file_notifications=with_repeats([(n, after(n % 4), items(landed)) for n in range(30)]),

@@ -43,7 +43,9 @@ def test_backfill_register_and_export(spark, run, tiny_dir, tmp_path):
 
 
 def test_main_job_then_compaction(spark, run, tiny_dir, tmp_path):
-    run("summarise-stream", f"{tiny_dir}/stream_records.parquet", tmp_path, "--option", "maxFilesPerTrigger=1")
+    run(
+        "summarise-stream", f"{tiny_dir}/stream_records.parquet", tmp_path, "--option", "maxFilesPerTrigger=1"
+    )
     run("compact", tmp_path)
     assert_stores(spark, tmp_path, "stream_region_summary", tiny_dir)
 

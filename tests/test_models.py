@@ -13,7 +13,8 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from embergrid.models import calibration, climates, forecast, humidity
-from embergrid.operators.readings import READING, with_event_time
+from embergrid.operators.proximity import OTHER
+from embergrid.operators.readings import READING, STATION, with_event_time
 from embergrid.plans.learning import queries
 from embergrid.plans.statements import statement
 from embergrid.sources.tables import load
@@ -39,11 +40,15 @@ def test_forecast_beats_both_baselines_without_seeing_ahead(spark, data_dir, tmp
     until = F.col("event_date") <= TEST_FROM
     altered = with_other_humidity(readings, F.col("event_date") >= TEST_FROM)
     again = forecast.forecast_next_day(altered, TEST_FROM, str(tmp_path / "b")).predictions
-    assert_same_rows(again.where(until).drop("actual_ffwi"), rows_of(forecasts.where(until).drop("actual_ffwi")))
+    assert_same_rows(
+        again.where(until).drop("actual_ffwi"), rows_of(forecasts.where(until).drop("actual_ffwi"))
+    )
 
 
 def test_early_warning_ranks_dangerous_hours_first(spark, data_dir, tmp_path):
-    warnings, metrics = forecast.warn_of_high_risk(load(spark, data_dir, "readings"), TEST_FROM, str(tmp_path))
+    warnings, metrics = forecast.warn_of_high_risk(
+        load(spark, data_dir, "readings"), TEST_FROM, str(tmp_path)
+    )
     assert_same_rows(warnings.drop("probability"), run_sql(statement("later_hour_outcomes"), data_dir)[1])
     rows = warnings.toPandas()
     high, calm = rows["became_high"].sum(), (~rows["became_high"]).sum()
@@ -56,12 +61,18 @@ def test_early_warning_ranks_dangerous_hours_first(spark, data_dir, tmp_path):
 def test_humidity_estimates_are_close_and_blind_to_the_truth(spark, data_dir, tmp_path):
     readings, check_from = load(spark, data_dir, "readings"), date(2025, 1, 2)
     estimates, metrics = humidity.impute_humidity(readings, check_from, str(tmp_path / "a"))
-    assert_same_rows(estimates.drop("estimated_humidity"), run_sql(statement("readings_to_impute"), data_dir)[1])
+    assert_same_rows(
+        estimates.drop("estimated_humidity"), run_sql(statement("readings_to_impute"), data_dir)[1]
+    )
     assert estimates.where(~F.coalesce(F.col("estimated_humidity").between(0, 100), F.lit(False))).isEmpty()
     assert metrics["rmse"] < 0.4 * metrics["rmse_training_mean"]
 
-    first_hour = F.expr("event_time BETWEEN TIMESTAMP '2025-01-02 00:00:00Z' AND TIMESTAMP '2025-01-02 00:59:00Z'")
-    again = humidity.impute_humidity(with_other_humidity(readings, first_hour), check_from, str(tmp_path / "b"))
+    first_hour = F.expr(
+        "event_time BETWEEN TIMESTAMP '2025-01-02 00:00:00Z' AND TIMESTAMP '2025-01-02 00:59:00Z'"
+    )
+    again = humidity.impute_humidity(
+        with_other_humidity(readings, first_hour), check_from, str(tmp_path / "b")
+    )
     blind = rows_of(again.predictions.where(first_hour).drop("humidity"))
     assert blind
     assert_same_rows(estimates.where(first_hour).drop("humidity"), blind)
@@ -70,7 +81,9 @@ def test_humidity_estimates_are_close_and_blind_to_the_truth(spark, data_dir, tm
 def test_climate_clusters_are_near_the_best_of_many_starts(spark, data_dir):
     rows = queries.cluster_region_climates(spark, data_dir).toPandas()
     assert_same_rows(
-        rows.drop(columns="cluster").itertuples(index=False), run_sql(statement("region_profiles"), data_dir)[1]
+        rows.drop(columns="cluster").itertuples(index=False), run_sql(
+            statement("region_profiles"), data_dir
+        )[1]
     )
     features = rows.drop(columns=["region", "cluster"]).to_numpy()
     points = (features - features.mean(0)) / features.std(0)
@@ -105,7 +118,9 @@ def assert_near_direct_solution(offsets, links):
     incidence = np.zeros((len(links), len(stations)))
     for row, link in enumerate(links):
         incidence[row, [number[link[:2]], number[link[2:4]]]] = 1, -1
-    exact = np.linalg.solve(incidence.T @ incidence + np.eye(len(stations)), incidence.T @ [link[4] for link in links])
+    exact = np.linalg.solve(
+        incidence.T @ incidence + np.eye(len(stations)), incidence.T @ [link[4] for link in links]
+    )
     found = sorted(rows_of(offsets))
     assert [row[:2] for row in found] == stations
     assert [row[2] for row in found] == list(np.abs(incidence).sum(0))
@@ -121,7 +136,7 @@ def test_offsets_converge_for_a_crowd_with_a_tail(spark):
     rng = random.Random(31)
     pairs = [(a, b) for a in range(80) for b in range(a)] + [(n, n + 1) for n in range(79, 110)]
     links = [(float(a), 0.0, float(b), 0.0, rng.gauss(3, 5)) for a, b in pairs]
-    schema = "latitude double, longitude double, other_latitude double, other_longitude double, difference double"
+    schema = ", ".join(f"{name} double" for name in (*STATION, *OTHER, "difference"))
     assert_near_direct_solution(calibration.solve_offsets(frame(spark, links, schema)), links)
 
 
@@ -147,10 +162,14 @@ def test_planted_faults_are_found_and_dated(spark, tmp_path):
         rows.append(reading((hour + 12) * 60, place, t, h, w))
     rows.append(("2036-02-07T06:00:00", *places[20], 50.0, 60.0, 15.0))
     listed = [(number, 1, *place) for number, place in enumerate(places)]
-    faults = queries.diagnose_sensor_faults(spark, write_tables(tmp_path, readings=rows, stations=listed)).collect()
+    faults = queries.diagnose_sensor_faults(
+        spark, write_tables(tmp_path, readings=rows, stations=listed)
+    ).collect()
 
     assert [fault.severity for fault in faults] == sorted((fault.severity for fault in faults), reverse=True)
-    found = {(f.station_id, f.fault, f.measure): ((f.since - date(2025, 1, 4)).days, f.magnitude) for f in faults}
+    found = {
+        (f.station_id, f.fault, f.measure): ((f.since - date(2025, 1, 4)).days, f.magnitude) for f in faults
+    }
     planted = {
         (0, "miscalibrated", "temperature"): (0, 6),
         (6, "miscalibrated", "humidity"): (12, -15),

@@ -136,7 +136,9 @@ def test_regions_round_as_written_in_decimal(spark):
     borders = [odd / 20 for odd in range(-3601, 3602, 2)]
     around = [math.nextafter(border, side) for border in borders for side in (-INF, INF)]
     rng = random.Random(1)
-    values = borders + around + [n / 10 for n in range(-900, 900)] + [rng.uniform(-90, 90) for _ in range(999)]
+    values = borders + around + [n / 10 for n in range(-900, 900)] + [
+        rng.uniform(-90, 90) for _ in range(999)
+    ]
 
     def rounded(value: float) -> Decimal:
         return Decimal(repr(value)).quantize(Decimal("0.1"), ROUND_HALF_UP) + 0

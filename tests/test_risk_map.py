@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from embergrid.operators import risk_map
-from embergrid.operators.components import component_roots
+from embergrid.scaling.components import component_roots
 from tests.support import assert_same_rows, frame
 
 CELLS = "event_date date, cell_y int, cell_x int, mean_ffwi double"

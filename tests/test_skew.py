@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from embergrid import session
-from embergrid.operators import joins, proximity
-from embergrid.operators.quantiles import Quantile, exact_quantiles
-from tests.support import assert_matches_statement, assert_same_rows, frame, reading, rows_of, write_tables
+from embergrid.operators import proximity
+from embergrid.scaling import joins
+from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from tests.support import assert_matches_statement, frame, reading, rows_of, write_tables
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -33,7 +34,9 @@ def test_quantiles_are_exact_for_groups_of_any_size_and_shape(spark):
     }
     percents = (0, 7, 50, 95, 99, 100)
     rows = frame(spark, [(k, v) for k, values in groups.items() for v in values], "k string, v double")
-    result = exact_quantiles(rows, ["k"], [Quantile(f"p{p}", "v", p) for p in percents], F.count("*").alias("n"))
+    result = exact_quantiles(
+        rows, ["k"], [Quantile(f"p{p}", "v", p) for p in percents], F.count("*").alias("n")
+    )
     assert {key: figures for key, *figures in rows_of(result)} == {
         key: [*(at_rank(values, p) for p in percents), len(values)] for key, values in groups.items()
     }
@@ -83,7 +86,13 @@ def busy_stations(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["station_gaps", "stuck_sensor_runs", "temperature_spikes", "resample_station_hours", "hours_at_high_risk"],
+    [
+        "station_gaps",
+        "stuck_sensor_runs",
+        "temperature_spikes",
+        "resample_station_hours",
+        "hours_at_high_risk",
+    ],
 )
 def test_sliced_series_equal_whole_ones(spark, busy_stations, name):
     assert assert_matches_statement(spark, name, busy_stations)
@@ -96,7 +105,10 @@ def crowded_places(tmp_path_factory):
 
     def around(latitude, longitude, spread, count):
         return [
-            (latitude + rng.uniform(-spread, spread), (longitude + rng.uniform(-spread, spread) + 180) % 360 - 180)
+            (
+                latitude + rng.uniform(-spread, spread),
+                (longitude + rng.uniform(-spread, spread) + 180) % 360 - 180,
+            )
             for _ in range(count)
         ]
 

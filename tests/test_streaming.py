@@ -156,13 +156,17 @@ def test_baselines_stay_fixed_across_restarts(spark, tmp_path, monkeypatch, tiny
         return alerts.flag_above_baseline(records, next(histories), output)
 
     cuts = [rows[:300], rows[300:]]
-    assert_survives(spark, tmp_path, monkeypatch, "stream_above_baseline", job, "stream_records", cuts, tiny_dir)
+    assert_survives(
+        spark, tmp_path, monkeypatch, "stream_above_baseline", job, "stream_records", cuts, tiny_dir
+    )
 
 
 def test_main_job_is_exact_even_out_of_arrival_order(spark, tmp_path, eventful_records):
     rows = random.Random(29).sample(eventful_records, len(eventful_records))
     records = Inbox(spark, tmp_path).land([], rows[:200], [], rows[200:])
-    columns, expected = run_sql(statement("stream_region_summary"), write_tables(tmp_path, stream_records=rows))
+    columns, expected = run_sql(
+        statement("stream_region_summary"), write_tables(tmp_path, stream_records=rows)
+    )
     table = intervals.summarise_stream(records, str(tmp_path / "output"))
     assert_same_rows(table.read().select(*columns), expected)
 
@@ -184,7 +188,9 @@ def test_live_main_job_only_appends_and_reports_its_counts(spark, tmp_path):
         try:
             assert counts_after(0) == (2, 1)
             written = data_files(output)
-            inbox.land([record(3, 1, reading(t=2.0)), record(4, 1, reading(t=3.0)), record(5, 2, reading(t=99.0))])
+            inbox.land(
+                [record(3, 1, reading(t=2.0)), record(4, 1, reading(t=3.0)), record(5, 2, reading(t=99.0))]
+            )
             assert counts_after(1) == (3, 1)
         finally:
             for query in spark.streams.active:
@@ -197,7 +203,9 @@ def test_live_main_job_only_appends_and_reports_its_counts(spark, tmp_path):
 
 
 def test_a_late_reading_joins_two_open_episodes(spark, tmp_path):
-    early, late = [record(1, 0, reading(0, **HIGH)), record(2, 180, reading(180, **HIGH))], reading(90, **HIGH)
+    early, late = [
+        record(1, 0, reading(0, **HIGH)), record(2, 180, reading(180, **HIGH))
+    ], reading(90, **HIGH)
     records = Inbox(spark, tmp_path).land(early, [record(3, 210, late)])
     episodes = alerts.track_episodes(records, str(tmp_path / "output"))
     assert rows_of(episodes.select("first_time", "reading_count")) == [(NOON, 3)]
@@ -208,7 +216,9 @@ def test_a_silence_is_reported_before_the_station_returns(spark, tmp_path):
     heard = inbox.land([record(1, 0, reading()), record(2, 181, reading(at=ELSEWHERE))])
     assert rows_of(alerts.report_silences(heard, output)) == [(45.61, -78.02, NOON, None)]
     returned = inbox.land([record(3, 200, reading())])
-    assert rows_of(alerts.report_silences(returned, output)) == [(45.61, -78.02, NOON, NOON + timedelta(minutes=200))]
+    assert rows_of(alerts.report_silences(returned, output)) == [
+        (45.61, -78.02, NOON, NOON + timedelta(minutes=200))
+    ]
 
 
 def test_side_tables_account_for_every_record(spark, tmp_path):
@@ -226,12 +236,18 @@ def test_refresh_serves_a_day_only_after_its_query_succeeded(spark, tmp_path, mo
         return (number, NOON, [{"s3": {"object": {"key": key}}} for key in keys])
 
     def summarise(*rows):
-        return CatalogTable.declare(backfill_summary(frame(spark, rows, "readings"), str(tmp_path / "source")))
+        return CatalogTable.declare(
+            backfill_summary(frame(spark, rows, "readings"), str(tmp_path / "source"))
+        )
 
     inbox, output = Inbox(spark, tmp_path, "file_notifications"), str(tmp_path / "output")
-    keys = ["s/year%3D2025/month%3D01/day%3D03/a", "s/year=2025/month=1/day=4/a", "s/year=2025/month=14/day=1/a"]
+    keys = [
+        "s/year%3D2025/month%3D01/day%3D03/a", "s/year=2025/month=1/day=4/a", "s/year=2025/month=14/day=1/a"
+    ]
     source = summarise(reading(0, t=1.0), reading(1440, t=1.0), reading(2880, t=1.0))
-    serving, undated = dashboard.refresh_days(inbox.land([notification(1, *keys, "s/_SUCCESS")] * 2), source, output)
+    serving, undated = dashboard.refresh_days(
+        inbox.land([notification(1, *keys, "s/_SUCCESS")] * 2), source, output
+    )
     assert rows_of(undated.read().select("object_key", "status")) == [("s/_SUCCESS", 400)]
 
     summarise(reading(0, t=2.0), reading(1440, t=2.0), reading(4320, t=2.0))

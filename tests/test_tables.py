@@ -63,6 +63,13 @@ def test_compaction_cut_off_in_mid_swap_is_completed_by_the_next_run(spark, tabl
     assert_same_rows(table.read(), ROWS * 3)
 
 
+def test_a_table_is_not_opened_with_the_wrong_partition_columns(spark, table):
+    with pytest.raises(ValueError):
+        PartitionedTable.open(spark, table.path, "year int, month int")
+    with pytest.raises(FileNotFoundError):
+        PartitionedTable.open(spark, table.path, "event_date date")
+
+
 def test_a_large_partition_is_compacted_into_several_files(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "id bigint, day int", ["day"], rebalance=False)
     table.append(spark.range(0, 60_000, numPartitions=12).withColumn("day", F.lit(1)))
@@ -98,7 +105,12 @@ def test_summaries_can_be_backfilled_and_updated_twice(spark, tmp_path):
         stored = maintenance.update_summaries(history, records, str(tmp_path))
         assert_same_rows(
             stored.select("day", "MedianTemperature", "new_readings", "change"),
-            [(2, 65.0, 0, "kept"), (3, 20.0, 2, "updated"), (4, 65.0, 1, "inserted"), (None, 1.0, 1, "updated")],
+            [
+                (2, 65.0, 0, "kept"),
+                (3, 20.0, 2, "updated"),
+                (4, 65.0, 1, "inserted"),
+                (None, 1.0, 1, "updated"),
+            ],
         )
     assert files_of(tmp_path, "day=2") == untouched
 
@@ -107,8 +119,12 @@ def test_history_ends_the_same_in_whatever_order_records_are_merged(spark, tmp_p
     start = [reading(-DAY), reading(0, t=1.0), reading(0, t=2.0), reading(1, t=3.0)]
     table = maintenance.start_history(frame(spark, start, "readings"), str(tmp_path))
     untouched = files_of(tmp_path, "event_date=2025-01-02")
-    earlier = [record(1, 5, reading(0, t=9.0)), record(2, 5, reading(1, t=9.0)), record(3, 5, reading(2, t=9.0))]
-    later = [record(4, 5, reading(0, t=0.0)), record(5, 6, reading(1, t=3.0)), record(0, 6, reading(2, t=4.0))]
+    earlier = [
+        record(1, 5, reading(0, t=9.0)), record(2, 5, reading(1, t=9.0)), record(3, 5, reading(2, t=9.0))
+    ]
+    later = [
+        record(4, 5, reading(0, t=0.0)), record(5, 6, reading(1, t=3.0)), record(0, 6, reading(2, t=4.0))
+    ]
     for records in (later, earlier, later):
         maintenance.merge_into_history(frame(spark, records, "stream_records"), table)
         assert_same_rows(

@@ -46,7 +46,9 @@ PAYLOADS = [
     GOOD.replace("humidity", "\\u0068umidity"),
     *(
         GOOD.replace("65.0", value)
-        for value in ("65", "6.5e1", "1e999", "NaN", "-Infinity", "null", '"65"', '"NaN"', '""', "true", "[65]")
+        for value in (
+            "65", "6.5e1", "1e999", "NaN", "-Infinity", "null", '"65"', '"NaN"', '""', "true", "[65]"
+        )
     ),
     *(GOOD.replace("65.0", value) for value in ("+65", "065", "65.", ".5", "+INF", "-NaN", "+Infinity")),
     *(
@@ -120,7 +122,9 @@ def test_payloads_parse_as_strictly_as_in_python(spark, payloads):
         numbers = [fields.get(key) for key in NUMERIC_KEYS] if fields is not None else ["bad"]
         if not all(value is None or is_number(value) for value in numbers):
             return (text, True, *[None] * 6)
-        return (text, False, as_text(fields.get("timestamp")), *(v if v is None else float(v) for v in numbers))
+        return (
+            text, False, as_text(fields.get("timestamp")), *(v if v is None else float(v) for v in numbers)
+        )
 
     records = frame(spark, [(text,) for text in payloads], "payload string")
     assert_same_rows(parse_readings(records), map(parsed, payloads))
@@ -207,7 +211,9 @@ def test_every_delivered_record_is_answered(spark, data_dir):
 
 def test_object_keys_decode_as_in_python(spark):
     rng = random.Random(3)
-    escapes = ["%", "+", "é", "a", "%2", "%25", "%C3", "%a9", "%E2", "%82", "%ED", "%A0", "%F0", "%9F", "%FF", "%E0"]
+    escapes = [
+        "%", "+", "é", "a", "%2", "%25", "%C3", "%a9", "%E2", "%82", "%ED", "%A0", "%F0", "%9F", "%FF", "%E0"
+    ]
     keys = [
         "out/year%3D2024/month%3d1%2Fday%3D5/p.parquet",
         "out/year=2024/month=01/day=05/of/year=2025/month=2/day=3",
