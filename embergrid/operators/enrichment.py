@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
+from embergrid.functions.binding import reusable
 from embergrid.functions.encoding import decode_base64_text, encode_base64_text, is_base64
 from embergrid.functions.fire_index import ffwi_sql
 from embergrid.functions.json_text import with_number
@@ -12,6 +13,26 @@ from embergrid.operators.readings import with_decoded, with_ffwi
 
 OK = "Ok"
 FAILED = "ProcessingFailed"
+CHUNK_RECORDS = 1000
+
+
+def _short_and_cut(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batches of ordinary length, and the others in chunks that are dealt out over tasks.
+
+    ``first_pos`` is the position of a row's first record within its batch.
+    """
+    batches = batches.withColumn("records", F.coalesce("records", F.array()))
+    is_long = F.size("records") > CHUNK_RECORDS
+
+    def chunk(first: Column) -> Column:
+        return F.struct(
+            F.slice("records", first + 1, CHUNK_RECORDS).alias("records"), first.alias("first_pos")
+        )
+
+    chunks = F.transform(F.sequence(F.lit(0), F.size("records") - 1, F.lit(CHUNK_RECORDS)), chunk)
+    cut = batches.where(is_long).select("invocation_id", "invoked_at", F.inline(chunks))
+    short = batches.where(~is_long).withColumn("first_pos", F.lit(0)).select(*cut.columns)
+    return short, cut.repartition("invocation_id", "first_pos")
 
 
 def reply_to_batches(batches: DataFrame) -> DataFrame:
@@ -21,8 +42,26 @@ def reply_to_batches(batches: DataFrame) -> DataFrame:
     keys kept. There is no range filter. Any other record comes back unchanged as
     ``ProcessingFailed`` and does not affect its neighbours.
 
-    Each list is transformed where it lies, so nothing is shuffled or gathered.
+    A list is transformed where it lies, without a shuffle. Only a very long one is shared out, and
+    put back together into a row as long as the one it came in.
     """
+    short, cut = map(_answer_lists, _short_and_cut(batches))
+    in_order = F.sort_array(F.collect_list(F.struct("first_pos", "records", "scores")))
+    rejoined = cut.groupBy("invocation_id").agg(in_order.alias("chunks"))
+    return short.drop("first_pos").union(
+        rejoined.select("invocation_id", F.flatten("chunks.records"), F.flatten("chunks.scores"))
+    )
+
+
+@reusable
+def _readings() -> Column:
+    """The decoded reading of each of a row's ``payloads``."""
+    return F.zip_with("payloads", F.transform("payloads", skim_payload), decode_payload)
+
+
+@reusable
+def _answers() -> Column:
+    """The answer to each of a row's ``records``, given their ``payloads`` and ``scores``."""
 
     def answer(record: Column, position: Column) -> Column:
         score = F.get("scores", position)
@@ -33,14 +72,16 @@ def reply_to_batches(batches: DataFrame) -> DataFrame:
             F.when(score.isNull(), record["data"]).otherwise(enriched).alias("data"),
         )
 
+    return F.transform("records", answer)
+
+
+def _answer_lists(batches: DataFrame) -> DataFrame:
     index = ffwi_sql("r.temperature", "r.humidity", "r.wind_speed")
     return (
-        batches.withColumn("records", F.coalesce("records", F.array()))
-        .withColumn("payloads", F.transform("records.data", decode_base64_text))
-        .withColumn("skimmed", F.transform("payloads", skim_payload))
-        .withColumn("readings", F.zip_with("payloads", "skimmed", decode_payload))
+        batches.withColumn("payloads", F.transform("records.data", decode_base64_text))
+        .withColumn("readings", _readings())
         .withColumn("scores", F.expr(f"transform(readings, r -> {index})"))
-        .select("invocation_id", F.transform("records", answer).alias("records"), "scores")
+        .select("invocation_id", "first_pos", _answers().alias("records"), "scores")
     )
 
 
@@ -53,9 +94,11 @@ def reply_records(replies: DataFrame) -> DataFrame:
 
 def delivered_records(batches: DataFrame) -> DataFrame:
     """One row per record of each batch, with its position and decoded ``payload``, if any."""
+    short, cut = _short_and_cut(batches)
     return (
-        batches.select("invocation_id", "invoked_at", F.posexplode("records").alias("pos", "record"))
-        .select("invocation_id", "invoked_at", "pos", "record.recordId", "record.data")
+        short.union(cut)
+        .select("invocation_id", "invoked_at", "first_pos", F.posexplode("records").alias("pos", "record"))
+        .select("invocation_id", "invoked_at", (F.col("first_pos") + F.col("pos")).alias("pos"), "record.*")
         .withColumn("payload", decode_base64_text(F.col("data")))
     )
 

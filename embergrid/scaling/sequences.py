@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 
-SLICE_SECONDS = 10 * clock.MINUTE
+SLICE_SECONDS = clock.MINUTE
 
 
 def with_neighbours(
@@ -17,7 +17,7 @@ def with_neighbours(
 
     ``order`` starts with a timestamp and must be unique within a series. This is ``lag`` and
     ``lead`` over ``keys``, but no task sorts a whole series. Rows first find their neighbours
-    within a ten-minute slice. Only the first and last row of each slice then meet, at most 288 a
+    within a one-minute slice. Only the first and last row of each slice then meet, at most 2,880 a
     day however fast a station sends; the others stay spread by slice.
     """
     own = F.struct(*columns)
@@ -38,7 +38,7 @@ def with_neighbours(
     )
 
 
-def spans(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, *aggregates) -> DataFrame:
+def spans(rows: DataFrame, keys: Sequence[str], time: str, seconds: int, *aggregates: Column) -> DataFrame:
     """Reduce each series to its ``first_time`` and ``last_time`` in every interval of ``seconds``.
 
     No gap longer than ``seconds`` fits inside a span, so such gaps can be sought among the spans.

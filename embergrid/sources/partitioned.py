@@ -1,6 +1,7 @@
 """Parquet tables in partition folders, changed one partition at a time."""
 
 import logging
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,6 +34,18 @@ def _unfinished_stages(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
+def _with_key_among(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is that of one of ``rows``, in which keys are unique.
+
+    Files outside the rows' range of the first key column are skipped, and unless the rows are many
+    the stored ones are not shuffled.
+    """
+    leading = F.col(key[0])
+    low, high = (rows.agg(bound(leading)).scalar() for bound in (F.min, F.max))
+    near = stored.where(leading.between(low, high) | leading.isNull())
+    return join_on(near, broadcast_if_small(rows.select(*key)), key, "left_semi")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table at ``path``, partitioned by dates, integers or plain words, with one writer.
@@ -153,27 +166,31 @@ class PartitionedTable:
             self.rewrite(combine(self.read(touched), rows))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, replacing stored rows of the same ``key``, which fixes the partition."""
-        self.merge(
-            rows.select(*self.columns),
-            lambda stored, new: join_on(stored, new.select(*key), key, "left_anti").unionByName(new),
-        )
-
-    def insert_missing(self, rows: DataFrame, key: Sequence[str], any_partition: bool = False) -> None:
-        """Append the rows whose ``key`` is not stored yet. Keys must be unique within ``rows``.
+        """Insert rows, replacing the stored rows of the same partition and ``key``.
 
-        A key is sought in its row's partition, or else in ``any_partition``. Its first column must
-        not be null; files whose range of it lies outside that of the rows are skipped.
+        Only partitions in which a row is replaced are rewritten; the others are appended to.
         """
         self.recover()
+        if self.is_empty():
+            self.append(rows)
+            return
+        rows = materialise(rows.select(*self.columns))
+        touched = self.partitions_of(rows)
+        clashing = self.partitions_of(_with_key_among(self.read(touched), rows, key))
+        in_clashing = self.partition_name().isin(clashing)
+        if clashing:
+            kept = join_on(self.read(clashing), rows.select(*key), key, "left_anti")
+            self.rewrite(kept.unionByName(rows.where(in_clashing)))
+        if clashing != touched:
+            self.append(rows.where(~in_clashing))
+
+    def insert_missing(self, rows: DataFrame, key: Sequence[str], any_partition: bool = False) -> None:
+        """Append the rows whose ``key`` is not stored yet in their own, or in ``any_partition``."""
+        self.recover()
         if not self.is_empty():
             rows = materialise(rows.select(*self.columns))
             stored = self.read(None if any_partition else self.partitions_of(rows))
-            low, high = (rows.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
-            near = stored.where(F.col(key[0]).between(low, high)).select(*key)
-            # Going from the new keys to the stored ones spares a small batch from shuffling those.
-            known = join_on(near, broadcast_if_small(rows.select(*key)), key, "left_semi")
-            rows = join_on(rows, known, key, "left_anti")
+            rows = join_on(rows, _with_key_among(stored, rows, key).select(*key), key, "left_anti")
         self.append(rows)
 
     def _apply(self, stage: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
@@ -182,4 +199,6 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # With the default id, Hadoop would also commit what a killed write has left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.partition_by).parquet(self.path)

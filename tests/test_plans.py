@@ -23,9 +23,11 @@ def test_filters_do_not_multiply_the_parsing(spark, tiny_dir):
     assert "Exchange" not in filtered and "Python" not in filtered
 
 
-def test_enrichment_needs_no_shuffle_and_no_python(spark, tiny_dir):
-    replies = plan(enrichment.reply_to_batches(spark.read.parquet(f"{tiny_dir}/delivery_batches.parquet")))
-    assert "Exchange" not in replies and "Python" not in replies
+def test_enrichment_shuffles_no_ordinary_batch_and_needs_no_python(spark, tiny_dir):
+    replies = enrichment.reply_to_batches(spark.read.parquet(f"{tiny_dir}/delivery_batches.parquet"))
+    assert replies.collect()
+    as_run = plan(replies).partition("== Initial Plan ==")[0]
+    assert "FileScan" in as_run and "Exchange" not in as_run and "Python" not in as_run
 
 
 def test_daily_risk_filters_at_the_scan_and_combines_before_its_one_shuffle(spark, tiny_dir):

@@ -1,6 +1,8 @@
 """Stored tables: reruns, interruptions, compaction, the catalog and exports."""
 
+import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,23 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert files_of(table.path, "day=6") == untouched
 
 
+def test_upsert_only_appends_where_no_key_is_stored(spark, table):
+    before = data_files(table.path)
+    table.upsert(frame(spark, [(5, "e", 2024, 1, 5), (None, "f", 2024, 1, 6)], SCHEMA), ["id"])
+    assert before < data_files(table.path)
+    table.upsert(frame(spark, [(None, "g", 2024, 1, 6)], SCHEMA), ["id"])
+    assert_same_rows(table.read(), [*ROWS, (5, "e", 2024, 1, 5), (None, "g", 2024, 1, 6)])
+
+
+def test_output_of_a_killed_append_is_not_adopted_by_the_next(spark, table):
+    (stored_file,) = files_of(table.path, "day=6")
+    left_over = Path(table.path, "_temporary/0/task_202501030000_0001_m_000000", stored_file.parent)
+    left_over.mkdir(parents=True)
+    shutil.copy(Path(table.path, stored_file), left_over / "part-killed.parquet")
+    table.append(frame(spark, ROWS[:1], SCHEMA))
+    assert_same_rows(table.read(), ROWS + ROWS[:1])
+
+
 def test_insert_missing_skips_stored_keys(spark, table):
     table.insert_missing(frame(spark, [(1, "again", 2024, 1, 5), (5, "e", 2024, 1, 5)], SCHEMA), ["id"])
     table.insert_missing(frame(spark, [(4, "moved", 2030, 1, 1)], SCHEMA), ["id"], any_partition=True)

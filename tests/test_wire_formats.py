@@ -188,14 +188,16 @@ def test_enrichment_keeps_every_other_key(spark, payloads):
     not_utf8 = base64.b64encode(f'{OPEN}, "r": "é"}}'.encode("latin-1")).decode()
     broken = [None, "<html>", encoded[0][:-1], encoded[0][:8] + "\r\n\r\n" + encoded[0][8:], "====", not_utf8]
     sent = [{"recordId": str(i), "data": data} for i, data in enumerate(encoded + broken)] + [None]
-    replies = enrichment.reply_to_batches(
-        frame(spark, [(1, NOON, sent), (2, NOON, []), (3, NOON, None)], "delivery_batches")
-    )
-    assert rows_of(replies.selectExpr("invocation_id", "size(records)")) == [(1, len(sent)), (2, 0), (3, 0)]
+    batches = frame(spark, [(1, NOON, sent), (2, NOON, []), (3, NOON, None)], "delivery_batches")
+    replies = enrichment.reply_to_batches(batches)
+    assert len(sent) > 2 * enrichment.CHUNK_RECORDS
+    assert_same_rows(replies.selectExpr("invocation_id", "size(records)"), [(1, len(sent)), (2, 0), (3, 0)])
     answers = rows_of(enrichment.reply_records(replies))
     assert answers[0][-1] == pytest.approx(17.321785)
     for _, position, *answer in answers:
         assert_enriched(sent[position], *answer)
+    scores = [(position, score) for _, position, *_, score in answers]
+    assert_same_rows(enrichment.scored_records(batches).select("pos", "ffwi"), scores)
 
 
 def test_every_delivered_record_is_answered(spark, data_dir):
