@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
@@ -55,17 +55,19 @@ def diagnose_faults(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _finding(
-    fault: Column, since: Column, magnitude: Column, least: Column | float, measure=None
-) -> list[Column]:
-    return [
-        *map(F.col, STATION),
+def _findings(
+    rows: DataFrame, fault: Column, since: Column, magnitude: Column, threshold: Column | float
+) -> DataFrame:
+    """Rows about stations in the shape of the report."""
+    measure = F.col("measure") if "measure" in rows.columns else F.lit(None).cast("string")
+    return rows.select(
+        *STATION,
         fault.alias("fault"),
-        F.lit(measure).cast("string").alias("measure"),
+        measure.alias("measure"),
         since.alias("since"),
         magnitude.cast("double").alias("magnitude"),
-        (F.abs(magnitude) / least).alias("severity"),
-    ]
+        (F.abs(magnitude) / threshold).alias("severity"),
+    )
 
 
 def _station_days(readings: DataFrame) -> DataFrame:
@@ -81,97 +83,103 @@ def _station_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def _from_day_on(*keys: str):
+def _from_day_on(*keys: str) -> WindowSpec:
     """The window from each of a station's days to its last."""
     return Window.partitionBy(*STATION, *keys).orderBy(F.desc("event_date"))
 
 
 def _offsets(days: DataFrame) -> DataFrame:
-    """Fit a step and a ramp from every possible first day, and keep the one that explains most."""
+    """Compare each measure with the neighbours', against the disagreement usual in the network."""
     full_days = days.where(F.col("hours") >= _MIN_HOURS).dropna(subset=MEASURES)
-    medians = {name: f"expected_{name}" for name in MEASURES}
-    errors, usual = materialise_with(
-        neighbour_medians(full_days, ["event_date"], medians, NEIGHBOUR_RADIUS_M)
+    expected = {name: f"expected_{name}" for name in MEASURES}
+    errors, usual_sizes = materialise_with(
+        neighbour_medians(full_days, ["event_date"], expected, NEIGHBOUR_RADIUS_M)
         .where(F.col("neighbours") >= MIN_NEIGHBOURS)
-        .select(
-            *STATION, "event_date", *((F.col(name) - F.col(medians[name])).alias(name) for name in MEASURES)
-        ),
+        .withColumns({name: F.col(name) - F.col(expected[name]) for name in MEASURES}),
         **{name: F.percentile_approx(F.abs(name), 0.5) for name in MEASURES},
     )
-    least = F.coalesce(
-        *(
-            F.when(
-                F.col("measure") == name, _NOISE_MULTIPLE * max(_SIGMA_PER_MEDIAN * (size or 0), _LEAST_NOISE)
-            )
-            for name, size in usual.items()
-        )
-    )
+    noise = [max(_SIGMA_PER_MEDIAN * (usual_sizes[name] or 0), _LEAST_NOISE) for name in MEASURES]
+    threshold = _NOISE_MULTIPLE * F.map_from_arrays(F.lit(list(MEASURES)), F.lit(noise))[F.col("measure")]
+    fits = _best_fits(errors.unpivot([*STATION, "event_date"], list(MEASURES), "measure", "error"))
+    return _findings(fits, F.col("fault"), F.col("event_date"), F.col("latest"), threshold)
+
+
+def _best_fits(errors: DataFrame) -> DataFrame:
+    """Fit a step and a ramp from every possible first day, and keep the one that explains most.
 
+    For a shape ``x``, least squares gives the height ``sum(error * x) / sum(x * x)``. Sums running
+    back from the last day yield these for all first days at once.
+    """
     onward = _from_day_on("measure")
     error, age = F.col("error"), F.col("age")
-    terms = {"n": F.lit(1), "a": age, "aa": age * age, "e": error, "ea": error * age}
-    n, a, aa, e, ea = map(F.col, terms)
-    # A ramp that begins on this row's day has the height `top - age` on each later one.
-    top = age + 1
-    ramp_product, ramp_squares = top * e - ea, top * top * n - 2 * top * a + aa
 
-    def fit(fault: str, explained: Column, latest: Column) -> Column:
+    def total(term: Column) -> Column:
+        return F.sum(term).over(onward)
+
+    def fit(fault: str, product: Column, squares: Column, last_x: Column | int) -> Column:
         return F.struct(
-            explained.alias("explained"), F.lit(fault).alias("fault"), "event_date", latest.alias("latest")
+            (product * product / squares).alias("explained"),
+            F.lit(fault).alias("fault"),
+            "event_date",
+            (last_x * product / squares).alias("latest"),
         )
 
-    step = fit("miscalibrated", e * e / n, e / n)
-    ramp = fit("drifting", ramp_product**2 / ramp_squares, top * ramp_product / ramp_squares)
-    best = F.col("best")
+    days = total(F.lit(1))
+    step = fit("miscalibrated", total(error), days, 1)
+    # A ramp that begins at 1 on this row's day is `top - age` on each later one.
+    top = age + 1
+    ramp_squares = top * top * days - 2 * top * total(age) + total(age * age)
+    ramp = fit("drifting", top * total(error) - total(error * age), ramp_squares, top)
     return (
-        errors.unpivot([*STATION, "event_date"], list(MEASURES), "measure", "error")
-        .withColumn("age", F.datediff(F.max("event_date").over(onward), "event_date").cast("double"))
-        .withColumns({name: F.sum(term).over(onward) for name, term in terms.items()})
-        .where(n >= _MIN_DAYS)
+        errors.withColumn("age", F.datediff(F.max("event_date").over(onward), "event_date").cast("double"))
+        .withColumn("fit", F.when(days >= _MIN_DAYS, F.greatest(step, ramp)))
         .groupBy(*STATION, "measure")
-        .agg(F.max(F.greatest(step, ramp)).alias("best"))
-        .select(_finding(best["fault"], best["event_date"], best["latest"], least, F.col("measure")))
+        .agg(F.max("fit").alias("best"))
+        .select(*STATION, "measure", "best.*")
     )
 
 
 def _frozen(readings: DataFrame) -> DataFrame:
     hours = clock.micros_between("first_time", "last_time") / (clock.HOUR * clock.MICROS)
-    return (
+    frozen = (
         stuck_runs(readings.where(is_on_globe()))
         .groupBy(*STATION)
         .agg(F.min("first_time").alias("first_time"), F.sum(hours).alias("hours"))
-        .select(_finding(F.lit("frozen"), clock.utc_date("first_time"), F.col("hours"), _FROZEN_HOURS))
     )
+    return _findings(frozen, F.lit("frozen"), clock.utc_date("first_time"), F.col("hours"), _FROZEN_HOURS)
 
 
 def _failing(days: DataFrame) -> DataFrame:
     """Find the day from which bad values are most in excess of the tolerated share."""
     onward = _from_day_on()
     excess = (F.col("share") - _BAD_SHARE) * F.col("days")
-    worst = F.col("worst")
-    return (
+    spells = (
         days.where(F.col("hours") >= _MIN_HOURS)
         .withColumns({"share": F.avg("bad_share").over(onward), "days": F.count("*").over(onward)})
         .where(F.col("days") >= _MIN_DAYS)
         .groupBy(*STATION)
         .agg(F.max(F.struct(excess, "event_date", "share")).alias("worst"))
-        .select(_finding(F.lit("failing"), worst["event_date"], worst["share"], _BAD_SHARE))
     )
+    return _findings(spells, F.lit("failing"), F.col("worst.event_date"), F.col("worst.share"), _BAD_SHARE)
 
 
 def _unheard(days: DataFrame, listed: DataFrame) -> DataFrame:
-    """Find stations that stopped or never began. Full days set the period, as stray clocks make none."""
+    """Find stations that stopped or never began.
+
+    The period is that in which at least half of the network was at work, so that a few wrong clocks
+    cannot stretch it.
+    """
     is_full = F.col("hours") >= _MIN_HOURS
-    first_day, last_day = (days.where(is_full).agg(end("event_date")).scalar() for end in (F.min, F.max))
-    heard = (
+    activity, peak = materialise_with(days.where(is_full).groupBy("event_date").count(), most=F.max("count"))
+    working_days = activity.where(2 * F.col("count") >= (peak["most"] or 0))
+    first_day, last_day = (working_days.agg(end("event_date")).scalar() for end in (F.min, F.max))
+    expected = (
         days.where(F.col("event_date") <= last_day)
         .groupBy(*STATION)
         .agg(F.max("event_date").alias("last_heard"), F.bool_or(is_full).alias("regular"))
+        .join(listed, list(STATION), "full")
+        .where(F.col("regular") | F.isnotnull("station_id"))
     )
     fault = F.when(F.isnull("last_heard"), "never_heard").otherwise("silent")
     since = F.greatest(F.date_add("last_heard", 1), first_day)
-    return (
-        heard.join(listed, list(STATION), "full")
-        .where(F.col("regular") | F.isnotnull("station_id"))
-        .select(_finding(fault, since, F.datediff(last_day, since) + 1, _MIN_DAYS))
-    )
+    return _findings(expected, fault, since, F.datediff(last_day, since) + 1, _MIN_DAYS)

@@ -20,12 +20,15 @@ from embergrid.scaling.quantiles import Quantile, exact_quantiles
 from embergrid.scaling.workspace import materialise, materialise_with
 
 OTHER = ("other_latitude", "other_longitude")
-CROWD = 64
 
 _AXES = ("x", "y", "z")
 # Covers rounding errors, and distances that tie because they agree to the millimetre.
 _SLACK_M = 0.002
 _PROBES_PER_SALT = 10_000
+_PARTS_PER_SIDE = 4
+# The numbers of points above which a cube is split, and a tile's points share their searches.
+_CROWDED_CUBE = 16
+_CROWDED_TILE = 64
 
 
 def _in_space(points: DataFrame) -> DataFrame:
@@ -45,8 +48,11 @@ def _cubes_in_reach(side: float) -> Column:
 
 def _box() -> list[Column]:
     """Aggregate points to their number and bounding box."""
-    corners = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in _AXES for bound in (F.min, F.max)]
-    return [F.count("*").alias("points"), *corners]
+    return [
+        F.count("*").alias("points"),
+        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+    ]
 
 
 def _distances_to_box() -> tuple[Column, Column]:
@@ -90,20 +96,13 @@ def nearest(positions: DataFrame, stations: DataFrame, radius_m: float) -> DataF
     positions = materialise(positions)
     stations = materialise(_in_space(stations))
     probes = _in_space(positions.select(*STATION)).withColumn("cube", _cubes_in_reach(side))
-    near, far = _distances_to_box()
     while side > _SLACK_M and _has_crowd(stations, side):
-        parts = stations.groupBy(_cube(side).alias("cube"), _cube(side / 4).alias("part")).agg(*_box())
-        probes = materialise(
-            look_up(probes, parts, ["cube"])
-            .where(near <= radius_m + _SLACK_M)
-            .withColumn("surely_within", F.min(far).over(Window.partitionBy(*STATION)))
-            .where(near <= F.col("surely_within") + _SLACK_M)
-            .select(*STATION, *_AXES, F.col("part").alias("cube"))
-        )
-        side /= 4
+        probes = materialise(_probe_parts(probes, stations, side))
+        side /= _PARTS_PER_SIDE
 
     homes = _as_other(stations.withColumn("cube", _cube(side)).drop(*_AXES))
-    closest = F.min(F.struct(F.round("distance_m", 3), "station_id", "distance_m"))
+    millimetres = F.floor(F.col("distance_m") * 1000 + 0.5)
+    closest = F.min(F.struct(millimetres, "station_id", "distance_m"))
     matches = (
         look_up(probes.drop(*_AXES), homes, ["cube"])
         .withColumn("distance_m", _distance())
@@ -114,8 +113,24 @@ def nearest(positions: DataFrame, stations: DataFrame, radius_m: float) -> DataF
     return positions.join(matches, list(STATION), "left")
 
 
-def _has_crowd(points: DataFrame, side: float) -> bool:
-    return not points.groupBy(_cube(side)).count().where(F.col("count") > CROWD).isEmpty()
+def _has_crowd(stations: DataFrame, side: float) -> bool:
+    return not stations.groupBy(_cube(side)).count().where(F.col("count") > _CROWDED_CUBE).isEmpty()
+
+
+def _probe_parts(probes: DataFrame, stations: DataFrame, side: float) -> DataFrame:
+    """Move probes from cubes to their parts, but not to those that lie beyond a known station."""
+    one_station = F.min_by(F.struct(*_AXES), F.xxhash64(*STATION)).alias("known")
+    parts = stations.groupBy(_cube(side).alias("cube"), _cube(side / _PARTS_PER_SIDE).alias("part"))
+    to_known = F.sqrt(sum((F.col(axis) - F.col(f"known.{axis}")) ** 2 for axis in _AXES))
+    to_part, _ = _distances_to_box()
+    return (
+        look_up(probes, parts.agg(*_box(), one_station), ["cube"])
+        .select(*STATION, "part", to_part.alias("to_part"), to_known.alias("to_known"))
+        .withColumn("to_known", F.min("to_known").over(Window.partitionBy(*STATION)))
+        .where(F.col("to_part") <= F.col("to_known") + _SLACK_M)
+        .select(*STATION, F.col("part").alias("cube"))
+        .transform(_in_space)
+    )
 
 
 def neighbour_medians(
@@ -134,14 +149,12 @@ def neighbour_medians(
     in_reach = pairs_within(proxies, points.select(*keys, *STATION, *medians), radius_m, keys)
 
     # One more value, below or above all others, moves the median to either middle value.
-    padding = {"low": -inf, "high": inf}
-    middles = {f"{end}_{name}": (name, value) for name in medians for end, value in padding.items()}
-    proxy = F.struct(*STATION).alias("proxy")
-    padded = in_reach.select(*keys, proxy, *(F.col(name).alias(m) for m, (name, _) in middles.items())).union(
-        proxies.select(*keys, proxy, *(F.lit(value) for _, value in middles.values()))
-    )
+    middles = [f"{end}_{name}" for name in medians for end in ("low", "high")]
+    proxy = F.struct(*STATION)
+    values = in_reach.select(*keys, proxy, *(copy for name in medians for copy in (name, name)))
+    padding = proxies.select(*keys, proxy, *(F.lit(end) for _ in medians for end in (-inf, inf)))
     shared = exact_quantiles(
-        padded,
+        values.union(padding).toDF(*keys, "proxy", *middles),
         [*keys, "proxy"],
         [Quantile(middle, middle) for middle in middles],
         (F.count("*") - 2).cast("int").alias("neighbours"),
@@ -170,7 +183,7 @@ def with_proxy(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
     placed = _in_space(points.select(*keys, *STATION))
     members = placed.withColumn("tile", _cube(tile_side))
     crowds, found = materialise_with(
-        members.groupBy(*tile).agg(*_box()).where(F.col("points") > CROWD), tiles=F.count("*")
+        members.groupBy(*tile).agg(*_box()).where(F.col("points") > _CROWDED_TILE), tiles=F.count("*")
     )
     if not found["tiles"]:
         return points.withColumn("proxy", position)

@@ -160,7 +160,7 @@ def test_planted_faults_are_found_and_dated(spark, tmp_path):
         elif number == 20 and day >= 15:
             continue
         rows.append(reading((hour + 12) * 60, place, t, h, w))
-    rows.append(("2036-02-07T06:00:00", *places[20], 50.0, 60.0, 15.0))
+    rows += [(f"2036-02-07T{hour:02}:00:00", *places[20], 50.0 + hour, 60.0, 15.0) for hour in range(24)]
     listed = [(number, 1, *place) for number, place in enumerate(places)]
     faults = queries.diagnose_sensor_faults(
         spark, write_tables(tmp_path, readings=rows, stations=listed)
