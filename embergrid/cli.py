@@ -77,6 +77,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     dashboard.refresh_days(notifications, source, args.output, args.every)
 
 
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the days of a summary table as its files appear, without outside notifications."""
+    table = PartitionedTable.open(spark, args.table)
+    notifications = dashboard.landing_notifications(table)
+    dashboard.refresh_days(notifications, CatalogTable.declare(table), args.output, args.every)
+
+
 def _daily_summary(spark: SparkSession, args: Namespace) -> None:
     """Summarise stored readings per region and day."""
     maintenance.backfill_summary(read_parquet(spark, args.readings, "readings"), args.output)
@@ -187,6 +194,7 @@ def build_parser() -> ArgumentParser:
     live(streamed(command("ingest-logs", _ingest_logs, "source", "output"), ["text", "parquet"]))
     live(streamed(command("deliver", _deliver, "source", "output"), ["parquet"]))
     live(streamed(command("refresh", _refresh, "source", "table", "output"), ["parquet"]))
+    live(command("serve", _serve, "table", "output"))
     command("daily-summary", _daily_summary, "readings", "output")
     command("update-summary", _update_summary, "history", "records", "table")
     command("rebuild", _rebuild, "archive", "output").add_argument(

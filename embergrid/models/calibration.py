@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
@@ -12,6 +12,8 @@ from embergrid.operators.stations import NEIGHBOUR_RADIUS_M
 from embergrid.scaling.workspace import materialise, materialise_with
 
 _HOURS = range(24)
+# What would clear a station's residual if no other station moved.
+_CORRECTION = "residual / (links + 1)"
 
 
 def station_links(
@@ -65,48 +67,47 @@ def solve_offsets(links: DataFrame, tolerance: float = 0.04) -> DataFrame:
     # Laid out once by sender, the links never move again; each step shuffles only to meet them.
     routes = ends.select(one.alias("station"), other.alias("receiver"))
     routes = routes.repartition("station").sortWithinPartitions("station").persist()
-    residual, effect = F.col("residual"), F.col("effect")
-    correction = residual / (F.col("links") + 1)
+    checks = {
+        "worst": F.expr("max(abs(residual))"),
+        "size": F.expr(f"sum(residual * {_CORRECTION})"),
+        "curvature": F.expr(f"sum(effect * {_CORRECTION})"),
+    }
     try:
         last_size = stride = math.inf
         while True:
-            state, found = materialise_with(
-                _with_effect(state, routes, correction),
-                worst=F.max(F.abs(residual)),
-                size=F.sum(residual * correction),
-                curvature=F.sum(effect * correction),
-            )
+            state, found = materialise_with(_with_effect(state, routes), **checks)
             if (found["worst"] or 0) <= tolerance:
                 return state.select(*STATION, F.col("links").cast("int"), "bias")
             momentum, last_size = found["size"] / last_size, found["size"]
             stride = last_size / (found["curvature"] - momentum * last_size / stride)
-            state = _advance(state, correction, momentum, stride)
+            state = _advance(state, momentum, stride)
     finally:
         routes.unpersist()
 
 
-def _with_effect(state: DataFrame, routes: DataFrame, correction: Column) -> DataFrame:
+def _with_effect(state: DataFrame, routes: DataFrame) -> DataFrame:
     """Add ``effect``: by how much each residual falls if all stations apply their correction."""
-    received = routes.join(state.select("station", correction.alias("received")), "station").select(
-        F.col("receiver").alias("station"), "received"
-    )
-    own_columns = (F.max(name).alias(name) for name in state.columns if name != "station")
+    sent = state.selectExpr("station", f"{_CORRECTION} AS received")
+    received = routes.join(sent, "station").selectExpr("receiver AS station", "received")
     return (
         state.unionByName(received, allowMissingColumns=True)
         .groupBy("station")
-        .agg(*own_columns, (F.max("residual") - F.sum("received")).alias("effect"))
+        .sum()
+        .toDF(*state.columns, "received")
+        .selectExpr(*state.columns, "residual - received AS effect")
     )
 
 
-def _advance(state: DataFrame, correction: Column, momentum: float, stride: float) -> DataFrame:
+def _advance(state: DataFrame, momentum: float, stride: float) -> DataFrame:
     """Turn the search direction towards the correction, and move ``stride`` along it."""
-    direction = correction + momentum * F.col("direction")
-    direction_effect = F.col("effect") + momentum * F.col("direction_effect")
-    return state.withColumns(
-        {
-            "direction": direction,
-            "direction_effect": direction_effect,
-            "bias": F.col("bias") + stride * direction,
-            "residual": F.col("residual") - stride * direction_effect,
-        }
-    ).drop("effect")
+    direction = f"({_CORRECTION} + {momentum}D * direction)"
+    direction_effect = f"(effect + {momentum}D * direction_effect)"
+    return state.selectExpr(
+        "station",
+        *STATION,
+        "links",
+        f"residual - {stride}D * {direction_effect} AS residual",
+        f"bias + {stride}D * {direction} AS bias",
+        f"{direction} AS direction",
+        f"{direction_effect} AS direction_effect",
+    )

@@ -18,8 +18,10 @@ _POSSIBLE = {"temperature": (-80.0, 130.0), "humidity": (0.0, 100.0), "wind_spee
 # A day says something about a station if it was heard in this many of its hours.
 _MIN_HOURS = 12
 _MIN_DAYS = 3
-# An error counts from this many times the network's usual daily disagreement.
+# An offset counts from this many times the network's usual daily disagreement. It must also stand
+# out from the station's own scatter, because terrain makes large but unsteady differences.
 _NOISE_MULTIPLE = 4.0
+_SCATTER_MULTIPLE = 5.0
 # The standard deviation of normal noise per unit of its median size, and the least assumed.
 _SIGMA_PER_MEDIAN = 1.4826
 _LEAST_NOISE = 0.1
@@ -99,7 +101,8 @@ def _offsets(days: DataFrame) -> DataFrame:
         **{name: F.percentile_approx(F.abs(name), 0.5) for name in MEASURES},
     )
     noise = [max(_SIGMA_PER_MEDIAN * (usual_sizes[name] or 0), _LEAST_NOISE) for name in MEASURES]
-    threshold = _NOISE_MULTIPLE * F.map_from_arrays(F.lit(list(MEASURES)), F.lit(noise))[F.col("measure")]
+    network_noise = F.map_from_arrays(F.lit(list(MEASURES)), F.lit(noise))[F.col("measure")]
+    threshold = F.greatest(_NOISE_MULTIPLE * network_noise, _SCATTER_MULTIPLE * F.col("scatter"))
     fits = _best_fits(errors.unpivot([*STATION, "event_date"], list(MEASURES), "measure", "error"))
     return _findings(fits, F.col("fault"), F.col("event_date"), F.col("latest"), threshold)
 
@@ -108,7 +111,7 @@ def _best_fits(errors: DataFrame) -> DataFrame:
     """Fit a step and a ramp from every possible first day, and keep the one that explains most.
 
     For a shape ``x``, least squares gives the height ``sum(error * x) / sum(x * x)``. Sums running
-    back from the last day yield these for all first days at once.
+    back from the last day yield these for all first days at once. ``scatter`` is what the fit leaves.
     """
     onward = _from_day_on("measure")
     error, age = F.col("error"), F.col("age")
@@ -130,12 +133,13 @@ def _best_fits(errors: DataFrame) -> DataFrame:
     top = age + 1
     ramp_squares = top * top * days - 2 * top * total(age) + total(age * age)
     ramp = fit("drifting", top * total(error) - total(error * age), ramp_squares, top)
+    unexplained = F.sum(error * error) - F.max("fit.explained")
     return (
         errors.withColumn("age", F.datediff(F.max("event_date").over(onward), "event_date").cast("double"))
         .withColumn("fit", F.when(days >= _MIN_DAYS, F.greatest(step, ramp)))
         .groupBy(*STATION, "measure")
-        .agg(F.max("fit").alias("best"))
-        .select(*STATION, "measure", "best.*")
+        .agg(F.max("fit").alias("best"), F.sqrt(F.abs(unexplained) / F.count("*")).alias("scatter"))
+        .select(*STATION, "measure", "best.*", "scatter")
     )
 
 

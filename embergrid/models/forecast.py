@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.functions.fire_index import HIGH_READING
-from embergrid.models.learning import Outcome, as_percentage, learn_and_predict, report, rmse
+from embergrid.models.learning import Outcome, as_percentage, learn, report, rmse
 from embergrid.operators.readings import MEASURES, risk_readings
 from embergrid.operators.regions import per_region
 from embergrid.scaling.workspace import materialise, materialise_with
@@ -42,30 +42,27 @@ def forecast_next_day(readings: DataFrame, test_from: date, output: str) -> Outc
         mean_ffwi=F.sum(past * F.col("ffwi")) / F.sum(past),
     )
     calendar = Window.partitionBy("region").orderBy("event_date")
-    examples = (
-        days.withColumns(
-            {
-                "usual_ffwi": F.avg("ffwi").over(calendar),
-                "next_date": F.lead("event_date").over(calendar),
-                "actual_ffwi": F.lead("ffwi").over(calendar),
-            }
-        )
-        .where(F.col("next_date") == F.date_add("event_date", 1))
-        .withColumn("training", F.col("next_date") < test_from)
+    context = {
+        "usual_ffwi": F.avg("ffwi").over(calendar),
+        "next_date": F.lead("event_date").over(calendar),
+        "actual_ffwi": F.lead("ffwi").over(calendar),
+    }
+    examples = materialise(days.withColumns(context).where(F.col("next_date") == F.date_add("event_date", 1)))
+    held_out, actual = F.col("next_date") >= test_from, F.col("actual_ffwi")
+    prediction = learn(
+        examples.where(~held_out),
+        LinearRegression(solver="normal", regParam=0.1),
+        features=[*_SIGNALS, *late, "usual_ffwi"],
+        label="actual_ffwi",
+        fallback=F.col("late_ffwi"),
+        output=output,
     )
-    features = [*_SIGNALS, *late, "usual_ffwi"]
-    ridge = LinearRegression(solver="normal", regParam=0.1)
-    actual = F.col("actual_ffwi")
-    forecasts = (
-        learn_and_predict(examples, ridge, features, actual, F.col("late_ffwi"), output)
-        .where(~F.col("training"))
-        .select(
-            "region",
-            F.col("next_date").alias("event_date"),
-            actual,
-            F.col("ffwi").alias("previous_ffwi"),
-            as_percentage("prediction").alias("predicted_ffwi"),
-        )
+    forecasts = examples.where(held_out).select(
+        "region",
+        F.col("next_date").alias("event_date"),
+        actual,
+        F.col("ffwi").alias("previous_ffwi"),
+        as_percentage(prediction).alias("predicted_ffwi"),
     )
     errors = forecasts.agg(
         rmse(F.col("predicted_ffwi"), actual).alias("rmse"),
@@ -97,24 +94,23 @@ def warn_of_high_risk(readings: DataFrame, test_from: date, output: str, lead_ho
         for name in ("peak", *_SIGNALS)
     }
     first_test_hour = F.unix_date(F.lit(test_from)) * 24
-    examples = (
-        hours.withColumns(changes)
-        .withColumn("became_high", F.max("peak").over(hour_ahead) >= HIGH_READING)
-        .where(F.isnotnull("became_high"))
-        .withColumn("training", F.col("hour") + lead_hours < first_test_hour)
+    examples = materialise(
+        hours.withColumns({**changes, "became_high": F.max("peak").over(hour_ahead) >= HIGH_READING}).dropna()
     )
     angle = F.col("hour") * (math.tau / 24)
-    features = ["peak", *_SIGNALS, *changes, F.log("readings"), F.sin(angle), F.cos(angle)]
-    classifier = LogisticRegression(maxIter=20, regParam=0.001, tol=1e-4)
-    warnings = materialise(
-        learn_and_predict(examples, classifier, features, F.col("became_high"), F.col("peak") / 100, output)
-        .where(F.col("hour") >= first_test_hour)
-        .select(
-            "region",
-            F.timestamp_seconds(F.col("hour") * clock.HOUR).alias("hour_start"),
-            "became_high",
-            F.col("prediction").alias("probability"),
-        )
+    probability = learn(
+        examples.where(F.col("hour") + lead_hours < first_test_hour),
+        LogisticRegression(maxIter=20, regParam=0.001, tol=1e-4),
+        features=["peak", *_SIGNALS, *changes, F.log("readings"), F.sin(angle), F.cos(angle)],
+        label="became_high",
+        fallback=F.col("peak") / 100,
+        output=output,
+    )
+    warnings = examples.where(F.col("hour") >= first_test_hour).select(
+        "region",
+        F.timestamp_seconds(F.col("hour") * clock.HOUR).alias("hour_start"),
+        "became_high",
+        probability.alias("probability"),
     )
     labelled = warnings.withColumn("label", F.col("became_high").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
-from embergrid.models.learning import Outcome, as_percentage, learn_and_predict, report, rmse
+from embergrid.models.learning import Outcome, as_percentage, learn, report, rmse
 from embergrid.operators.readings import MEASURES, PLAUSIBLE, STATION, station_readings
 from embergrid.scaling.joins import look_up
-from embergrid.scaling.workspace import materialise_with
+from embergrid.scaling.workspace import materialise, materialise_with
 
 # Trust in a station's other hours falls by a factor of e for every this many hours of distance.
 _FADE_HOURS = 12
@@ -32,44 +32,52 @@ def impute_humidity(readings: DataFrame, check_from: date, output: str) -> Outco
         & F.col("wind_speed").between(*PLAUSIBLE.wind_speed)
         & (humidity.isNull() | humidity.between(*PLAUSIBLE.humidity))
     )
-    wanted = humidity.isNull() | (clock.utc_date("event_time") >= check_from)
-    rows, training = materialise_with(
-        station_readings(readings.where(usable))
-        .select("event_time", *STATION, *MEASURES)
-        .distinct()
-        .withColumns({"hour": clock.slot("event_time", clock.HOUR), "wanted": wanted}),
-        mean_humidity=F.avg(F.when(~F.col("wanted"), humidity)),
+    rows = station_readings(readings.where(usable)).withColumns(
+        {
+            "hour": clock.slot("event_time", clock.HOUR),
+            "wanted": humidity.isNull() | (F.col("event_date") >= check_from),
+        }
     )
-    examples = look_up(rows, _surroundings(rows), [*STATION, "hour"])
+    hours, usual = materialise_with(_station_hours(rows), humidity=F.avg(F.when(F.col("training"), humidity)))
 
     trust, nearby = F.col("trust"), F.col("nearby_humidity")
-    features = [
-        trust,
-        trust * nearby,
-        trust * (temperature - F.col("nearby_temperature")),
-        (1 - trust) * temperature,
-        (1 - trust) * F.col("wind_speed"),
-    ]
-    ridge = LinearRegression(solver="normal", regParam=0.01)
-    estimates = (
-        learn_and_predict(examples, ridge, features, humidity, trust * nearby + (1 - trust) * 50, output)
-        .where("wanted")
-        .select("event_time", *STATION, *MEASURES, as_percentage("prediction").alias("estimated_humidity"))
+    estimate = learn(
+        hours.where("training"),
+        LinearRegression(solver="normal", regParam=0.01),
+        features=[
+            trust,
+            trust * nearby,
+            trust * (temperature - F.col("nearby_temperature")),
+            (1 - trust) * temperature,
+            (1 - trust) * F.col("wind_speed"),
+        ],
+        label="humidity",
+        fallback=trust * nearby + (1 - trust) * 50,
+        output=output,
+    )
+    surroundings = hours.where("wanted").select(*STATION, "hour", trust, nearby, "nearby_temperature")
+    wanted = rows.where("wanted").select("event_time", *STATION, *MEASURES, "hour").distinct()
+    estimates = materialise(
+        look_up(wanted, surroundings, [*STATION, "hour"]).select(
+            "event_time", *STATION, *MEASURES, as_percentage(estimate).alias("estimated_humidity")
+        )
     )
     errors = estimates.agg(
         F.count(humidity).alias("check_readings"),
         rmse(F.col("estimated_humidity"), humidity).alias("rmse"),
-        rmse(F.lit(training["mean_humidity"]), humidity).alias("rmse_training_mean"),
+        rmse(F.lit(usual["humidity"]), humidity).alias("rmse_training_mean"),
     )
     return report(estimates, errors.first().asDict(), output)
 
 
-def _surroundings(rows: DataFrame) -> DataFrame:
-    """Per station and hour, what its nearest earlier and later hours with a humidity suggest."""
+def _station_hours(rows: DataFrame) -> DataFrame:
+    """Per station and hour: its means, and what its nearest other hours with a humidity suggest.
+
+    The model learns from these rather than from readings, so a fast sender does not dominate it.
+    """
     known = F.isnotnull("humidity")
     hours = rows.groupBy(*STATION, "hour").agg(
-        F.avg("humidity").alias("humidity"),
-        F.avg(F.when(known, F.col("temperature"))).alias("temperature"),
+        *(F.avg(F.when(known, F.col(name))).alias(name) for name in MEASURES),
         F.bool_or("wanted").alias("wanted"),
     )
 
@@ -86,8 +94,7 @@ def _surroundings(rows: DataFrame) -> DataFrame:
         return F.coalesce(between, *(side[name] for side in sides), F.lit(0.0))
 
     return hours.withColumns({"before": nearest(F.asc("hour")), "after": nearest(F.desc("hour"))}).select(
-        *STATION,
-        "hour",
+        *hours.columns,
         F.coalesce(F.exp((1 - F.least(*distances)) / _FADE_HOURS), F.lit(0.0)).alias("trust"),
         interpolated("humidity").alias("nearby_humidity"),
         interpolated("temperature").alias("nearby_temperature"),

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.scaling.workspace import materialise_with
+from embergrid.functions.binding import as_column
 from embergrid.sources import files
 
 log = logging.getLogger(__name__)
@@ -24,37 +24,30 @@ class Outcome(NamedTuple):
     metrics: dict[str, float | None]
 
 
-def learn_and_predict(
-    examples: DataFrame,
+def learn(
+    training: DataFrame,
     estimator: LinearRegression | LogisticRegression,
     features: Sequence[Column | str],
-    label: Column,
+    label: str,
     fallback: Column,
     output: str,
-) -> DataFrame:
-    """Fit on the rows marked ``training``, store the model, and add ``prediction`` to all rows.
+) -> Column:
+    """Fit a model, store it, and return its prediction as an expression over the same columns.
 
-    A classifier predicts the probability of true. If the training labels do not vary there is
-    nothing to learn: no model is stored, and ``fallback`` stands in for it.
+    As an expression it runs in generated code rather than as a UDF. A classifier predicts the
+    probability of true. If the labels do not vary there is nothing to learn: no model is stored,
+    and ``fallback`` stands in for it. The ``training`` rows are read several times.
     """
-    known = F.when(F.col("training"), F.col("label"))
-    examples, labels = materialise_with(
-        examples.withColumns({"inputs": F.array(*features), "label": label.cast("double")}),
-        least=F.min(known),
-        greatest=F.max(known),
-    )
-    if labels["least"] == labels["greatest"]:
+    least, greatest = training.agg(F.min(label), F.max(label)).first()
+    if least == greatest:
         log.warning("too little history to train the model for %s; using a rule of thumb", output)
-        return examples.withColumn("prediction", fallback)
-    training = examples.where("training").select("label", array_to_vector("inputs").alias("features"))
-    model = estimator.fit(training)
+        return fallback
+    vector = array_to_vector(F.array(*features)).alias("features")
+    model = estimator.fit(training.select(vector, F.col(label).cast("double").alias("label")))
     model.save(f"{output}/model")
-    # Spelled out as an expression, the model runs in generated code rather than as a UDF.
-    terms = (F.col("inputs")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    terms = (as_column(feature) * float(weight) for feature, weight in zip(features, model.coefficients))
     score = sum(terms, F.lit(model.intercept))
-    if isinstance(estimator, LogisticRegression):
-        score = 1 / (1 + F.exp(-score))
-    return examples.withColumn("prediction", score)
+    return 1 / (1 + F.exp(-score)) if isinstance(estimator, LogisticRegression) else score
 
 
 def as_percentage(value: Column | str) -> Column:

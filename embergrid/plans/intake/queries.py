@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.operators import audits, enrichment, maintenance
 from embergrid.operators.readings import MEASURES, STATION
-from embergrid.scaling.workspace import new_folder
+from embergrid.scaling.workspace import new_folder, spool
 from embergrid.sources.tables import follow, load
 from embergrid.streaming import ingest
 
@@ -32,9 +32,7 @@ def ingest_agent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a reply to each delivery batch, with the index added, and list the replies' records."""
     replies = enrichment.reply_to_batches(load(spark, data_dir, "delivery_batches"))
-    folder = new_folder(spark, "replies")
-    replies.write.parquet(folder)
-    return enrichment.reply_records(spark.read.schema(replies.schema).parquet(folder))
+    return enrichment.reply_records(spool(replies, "replies"))
 
 
 def deliver_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.scaling.workspace import materialise, materialise_with
+from embergrid.scaling.workspace import materialise_with, spool
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     node, link, least = F.col("node"), F.col("link"), F.col("least")
     edges = edges.where(node != link)
     while True:
-        edges = materialise(edges.distinct())
+        edges = spool(edges.distinct(), "edges")
         # In a star, a node that has a smaller neighbour has no other.
         ranges, found = materialise_with(
             _link_range(_both_ways(edges)),

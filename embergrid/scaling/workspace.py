@@ -1,7 +1,9 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if in_use is None or posixpath.normpath(urlparse(named).path or "/") not in in_use:
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="embergrid-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="embergrid-"))
     return context.getCheckpointDir()
 
 
@@ -33,7 +38,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialise_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialise`, taking numeric or boolean ``aggregates`` in the same pass.
 
     This avoids ``Observation``: in Spark 4.1, using one makes the session unserialisable, which
@@ -46,6 +51,17 @@ def materialise_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, {key: metrics.get(i) for i, key in enumerate(aggregates)}
 
 
+def spool(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as a new table in the shared folder, and return them as read back.
+
+    Unlike a checkpoint this also resets Spark's size estimate, which a loop of self-joins would
+    square on every pass until planning stalls.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))

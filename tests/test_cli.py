@@ -4,7 +4,7 @@ import pytest
 
 from embergrid import cli
 from embergrid.plans.statements import statement
-from tests.support import assert_same_rows, data_files, run_sql
+from tests.support import assert_same_rows, data_files, rows_of, run_sql
 
 
 @pytest.fixture
@@ -62,3 +62,33 @@ def test_archive_compact_and_rebuild(spark, run, tiny_dir, tmp_path):
 def test_a_query_can_be_stored(spark, run, tiny_dir, tmp_path):
     run("query", "top_risk_regions", tiny_dir, "--output", tmp_path / "top")
     assert_stores(spark, tmp_path / "top", "top_risk_regions", tiny_dir)
+
+
+def test_refresh_by_notification_and_by_watching_the_table(spark, run, tiny_dir, tmp_path):
+    days = tmp_path / "days"
+    run("daily-summary", f"{tiny_dir}/readings.parquet", days)
+    run("refresh", f"{tiny_dir}/file_notifications.parquet", days, tmp_path / "notified")
+    assert_stores(spark, tmp_path / "notified" / "serving", "refresh_notified_days", tiny_dir)
+    run("serve", days, tmp_path / "watched")
+    dated = rows_of(spark.read.parquet(str(days)).where("year IS NOT NULL"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/watched/serving"), dated)
+
+
+def test_published_logs_can_be_ingested(spark, run, tiny_dir, tmp_path):
+    run("publish", f"{tiny_dir}/readings.parquet", tmp_path / "logs")
+    run("ingest-logs", tmp_path / "logs", tmp_path / "ingested")
+    assert_stores(spark, tmp_path / "ingested" / "readings", "filter_valid_readings", tiny_dir)
+
+
+def test_history_is_started_and_merged(spark, run, tiny_dir, tmp_path):
+    run("start-history", f"{tiny_dir}/readings.parquet", tmp_path)
+    run("merge-history", f"{tiny_dir}/stream_records.parquet", tmp_path)
+    assert_stores(spark, tmp_path, "merge_stream_into_history", tiny_dir)
+
+
+def test_each_invocation_gets_one_reply_in_input_order(spark, run, tiny_dir, tmp_path):
+    batches = f"{tiny_dir}/delivery_batches.parquet"
+    run("enrich", batches, tmp_path / "replies")
+    ids = ["invocation_id", "coalesce(records.recordId, array())"]
+    replies = spark.read.json(str(tmp_path / "replies")).selectExpr(*ids)
+    assert_same_rows(replies, rows_of(spark.read.parquet(batches).selectExpr(*ids)))

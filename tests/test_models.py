@@ -140,7 +140,7 @@ def test_offsets_converge_for_a_crowd_with_a_tail(spark):
     assert_near_direct_solution(calibration.solve_offsets(frame(spark, links, schema)), links)
 
 
-def test_planted_faults_are_found_and_dated(spark, tmp_path):
+def test_planted_faults_are_found_and_dated_but_a_gusty_site_is_not(spark, tmp_path):
     rng = random.Random(37)
     places = [(45 + y / 25, 7 + x / 25) for y, x in product(range(5), repeat=2)]
     rows = []
@@ -157,6 +157,8 @@ def test_planted_faults_are_found_and_dated(spark, tmp_path):
             t, h, w = 50.0, 60.0, 15.0
         elif number == 4 and day >= 14 and hour % 2:
             w = -999.0
+        elif number == 2:
+            w += 8 + 6 * math.sin(2 * day)
         elif number == 20 and day >= 15:
             continue
         rows.append(reading((hour + 12) * 60, place, t, h, w))
