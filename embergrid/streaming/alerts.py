@@ -25,7 +25,7 @@ from embergrid.scaling.workspace import materialise
 from embergrid.sources.files import OwnFolder
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.streaming.carry import CarryJob
-from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, start_batches, wait_for
+from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, run_batches
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 # The first second of year 1: carried state takes this arrival time, to sort before any record.
@@ -243,5 +243,5 @@ def flag_above_baseline(
     scored = _scored_in_region(parse_readings(records)).select(
         "sequence_no", *CENTRE, "ffwi", clock.utc_date("arrival_time").alias("arrival_date")
     )
-    wait_for(start_batches(scored, store, output, every))
+    run_batches(scored, store, output, every)
     return table

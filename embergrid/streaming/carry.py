@@ -15,7 +15,7 @@ from embergrid.functions.clock import MICROS
 from embergrid.scaling.workspace import no_rows
 from embergrid.sources.files import OwnFolder
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, start_batches, wait_for
+from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ class CarryJob:
 
     def run(self, records: DataFrame, every: str | None) -> DataFrame:
         """Handle the stream, and return the rows that are still carried at its end."""
-        wait_for(start_batches(records, self._handle, self.table.path, every))
+        run_batches(records, self._handle, self.table.path, every)
         return self._flagged(self._ledger.get(self._ledger.last_number()), "carry")
 
     def _flagged(self, note: dict | None, flag: str) -> DataFrame:

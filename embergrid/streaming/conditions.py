@@ -1,5 +1,7 @@
 """Tables of current conditions, kept up to date by Spark's streaming aggregation."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from embergrid.operators.sketches import sketched_figures
 from embergrid.operators.summary import SUMMARY_KEY, SUMMARY_SCHEMA
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import SCHEMAS
-from embergrid.streaming.runner import MAX_DISORDER, start, start_upserts, wait_for
+from embergrid.streaming.runner import MAX_DISORDER, MicroBatch, cached, run_batches, run_upserts
 
 # No timely reading can be further behind the newest one, so older windows may leave the state.
 _WATERMARK = f"{MAX_DELAY + MAX_CLOCK_LEAD + MAX_DISORDER} seconds"
@@ -38,15 +40,17 @@ def keep_daily_summary(
     """
     table = PartitionedTable(records.sparkSession, output, f"{SUMMARY_SCHEMA}, reading_count bigint")
     days = per_region(usable_readings(parse_readings(records)), ["event_date"], *sketched_figures(accuracy))
-    wait_for(start_upserts(with_date_parts(days), table, SUMMARY_KEY, every))
+    run_upserts(with_date_parts(days), table, SUMMARY_KEY, every)
     return table
 
 
-def _per_window(readings: DataFrame, window: Column, start_name: str, *aggregates: Column) -> DataFrame:
-    windows = per_region(readings.withWatermark("event_time", _WATERMARK), [window], *aggregates)
-    return windows.withColumns(
-        {start_name: F.col("window.start"), "event_date": clock.utc_date("window.start")}
-    )
+def _per_window(
+    readings: DataFrame, keys: Sequence[Column], start_name: str, *aggregates: Column
+) -> DataFrame:
+    """Aggregate by region and ``keys``, one of which is a window of event time."""
+    windows = per_region(readings.withWatermark("event_time", _WATERMARK), keys, *aggregates)
+    start = F.col("window.start")
+    return windows.withColumns({start_name: start, "event_date": clock.utc_date(start)})
 
 
 def keep_hourly_conditions(
@@ -70,9 +74,19 @@ def keep_hourly_conditions(
         f"sequence_no bigint, arrival_time timestamp, {SCHEMAS['readings']}, arrival_date date",
         ["arrival_date"],
     )
-    conditions = _per_window(
-        timely_readings(records),
-        F.window("event_time", "1 hour"),
+    # So that records are parsed only once, each untimely one passes through the aggregation as a
+    # group of its own, in the hour of its arrival.
+    stray = F.when(~is_timely(), F.struct(*untimely.columns))
+    readings = (
+        usable_readings(parse_readings(records))
+        .where(has_position() | ~is_timely())
+        .withColumn("arrival_date", clock.utc_date("arrival_time"))
+        .withColumn("stray", stray)
+        .withColumn("event_time", F.coalesce("stray.arrival_time", "event_time"))
+    )
+    groups = _per_window(
+        readings,
+        [F.window("event_time", "1 hour"), F.col("stray")],
         "hour_start",
         F.count("*").alias("reading_count"),
         F.max("temperature").alias("max_temperature"),
@@ -80,19 +94,13 @@ def keep_hourly_conditions(
         F.max("wind_speed").alias("max_wind_speed"),
         F.avg("ffwi").alias("mean_ffwi"),
     )
-    set_aside = (
-        usable_readings(parse_readings(records))
-        .where(~is_timely())
-        .withColumn("arrival_date", clock.utc_date("arrival_time"))
-        .select(*untimely.columns)
-        .writeStream.format("parquet")
-        .partitionBy(*untimely.partition_by)
-        .option("path", untimely.path)
-    )
-    wait_for(
-        start_upserts(conditions, hours, ["region", "hour_start"], every),
-        start(set_aside, untimely.path, every),
-    )
+
+    def store(batch: MicroBatch) -> None:
+        with cached(batch.rows) as rows:
+            hours.upsert(rows.where(F.isnull("stray")), ["hour_start", "region"])
+            batch.append_once(untimely, rows.where(F.isnotnull("stray")).select("stray.*"), ["sequence_no"])
+
+    run_batches(groups, store, output, every, "update")
     return hours, untimely
 
 
@@ -105,13 +113,13 @@ def keep_sliding_risk(records: DataFrame, output: str, every: str | None = None)
     table = PartitionedTable(records.sparkSession, output, schema, ["event_date"])
     windows = _per_window(
         timely_readings(records).where(has_index()),
-        F.window("event_time", "3 hours", "30 minutes"),
+        [F.window("event_time", "3 hours", "30 minutes")],
         "window_start",
         F.count("*").alias("reading_count"),
         F.avg("ffwi").alias("mean_ffwi"),
         F.max("ffwi").alias("max_ffwi"),
     )
-    wait_for(start_upserts(windows, table, ["region", "window_start"], every))
+    run_upserts(windows, table, ["window_start", "region"], every)
     return table
 
 
@@ -134,5 +142,5 @@ def keep_latest_conditions(
         .agg(F.max(F.struct("event_time", "sequence_no", *MEASURES, "ffwi")).alias("newest"))
         .select(*STATION, "newest.*", F.pmod(F.hash(*STATION), F.lit(shards)).alias("shard"))
     )
-    wait_for(start_upserts(latest, table, STATION, every))
+    run_upserts(latest, table, STATION, every)
     return table

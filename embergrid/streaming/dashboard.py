@@ -12,7 +12,7 @@ from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.exports import export_result
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.streaming.intervals import summarise_stream
-from embergrid.streaming.runner import MicroBatch, cached, start_batches, wait_for
+from embergrid.streaming.runner import MicroBatch, cached, run_batches
 
 _UNDATED_SCHEMA = (
     "notification_id bigint, pos int, bucket string, object_key string, status int, sent_date date"
@@ -43,7 +43,7 @@ def refresh_days(
             serving.replace_partitions(export_result(result, output, "parquet"))
 
     landed = notified_files(notifications).withColumn("sent_date", clock.utc_date("sent_at"))
-    wait_for(start_batches(landed, refresh, output, every))
+    run_batches(landed, refresh, output, every)
     return serving, undated
 
 

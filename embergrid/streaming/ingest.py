@@ -20,7 +20,7 @@ from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.envelope_log import number_lines, to_envelopes
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import SCHEMAS
-from embergrid.streaming.runner import MicroBatch, cached, start, start_batches, wait_for
+from embergrid.streaming.runner import MicroBatch, cached, run, run_batches
 
 ARCHIVE_SCHEMA = f"{SCHEMAS['stream_records']}, year int, month int, day int"
 _DATED_READING = f"{SCHEMAS['readings']}, event_date date"
@@ -39,7 +39,7 @@ def archive_records(
             table.recover_partitions()
 
     dated = with_date_parts(with_event_time(parse_readings(records)))
-    wait_for(start_batches(dated.select(*archive.columns), store, output, every))
+    run_batches(dated.select(*archive.columns), store, output, every)
     table.recover_partitions()
     return table
 
@@ -72,7 +72,7 @@ def split_rejects(
             batch.append_once(readings, rows.where(~rejected), ["sequence_no"])
             batch.append_once(quarantine, rows.where(rejected), ["sequence_no"])
 
-    wait_for(start_batches(judged, store, output, every))
+    run_batches(judged, store, output, every)
     return readings, quarantine
 
 
@@ -106,7 +106,7 @@ def ingest_logs(
             readings.insert_missing(rows.where(~rejected), key)
             quarantine.insert_missing(rows.where(rejected), key)
 
-    wait_for(start_batches(lines, store, output, every))
+    run_batches(lines, store, output, every)
     return readings, quarantine
 
 
@@ -130,7 +130,7 @@ def drop_resends(records: DataFrame, output: str, every: str | None = None) -> P
     def store(batch: MicroBatch) -> None:
         table.insert_missing(batch.rows.distinct(), key)
 
-    wait_for(start_batches(timely_readings(records).select(*table.columns), store, output, every))
+    run_batches(timely_readings(records).select(*table.columns), store, output, every)
     return table
 
 
@@ -168,7 +168,7 @@ def deliver_enriched(
             dated = rows.where(failed).withColumn("invoked_date", clock.utc_date("invoked_at"))
             batch.append_once(errors, dated, ["invocation_id", "pos"])
 
-    wait_for(start_batches(judged, store, output, every))
+    run_batches(judged, store, output, every)
     return enriched, errors
 
 
@@ -179,10 +179,10 @@ def peek(records: DataFrame, output: str, every: str | None = None, rows: int =
         print(f"micro-batch {batch.number}: {batch.rows.count()} records")
         batch.rows.show(rows, truncate=200)
 
-    wait_for(start_batches(records, show, output, every))
+    run_batches(records, show, output, every)
 
 
 def publish_stream(readings: DataFrame, output: str, every: str | None = None) -> None:
     """Pass a stream of typed readings on as log files of keyed envelopes."""
     writer = to_envelopes(readings).writeStream.format("json").option("path", output)
-    wait_for(start(writer, output, every))
+    run(readings.sparkSession, writer, output, every)

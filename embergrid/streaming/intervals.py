@@ -18,7 +18,7 @@ from embergrid.operators import summary
 from embergrid.operators.summary import BATCH_SECONDS, BATCH_SUMMARY_SCHEMA, SUMMARY_KEY
 from embergrid.sources.files import OwnFolder
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.streaming.runner import Ledger, MicroBatch, start_batches, wait_for
+from embergrid.streaming.runner import Ledger, MicroBatch, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ class _IntervalJob:
     def run(self, records: DataFrame, every: str | None) -> None:
         needed = records.select("arrival_time", "payload")
         self._journal_schema = self._entries(needed).schema
-        wait_for(start_batches(needed, self._handle, self.table.path, every))
+        run_batches(needed, self._handle, self.table.path, every)
         self._write_held_back()
 
     def _note(self, number: int) -> dict:

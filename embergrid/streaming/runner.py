@@ -1,4 +1,4 @@
-"""Starting streaming queries, and making their writes safe to replay."""
+"""Running streaming queries, and making their writes safe to replay."""
 
 import json
 import logging
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from embergrid.functions import clock
 from embergrid.session import settings
@@ -63,20 +63,30 @@ class Ledger:
         return max((int(name) for name in names if name.isdigit()), default=-1)
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Start a query whose position and state are kept in ``output``."""
+def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
+    """Run a query until it ends or is stopped, keeping its position and state in ``output``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    # No job here emits anything on a watermark alone, so batches without data would be wasted.
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        if query.isActive:
+            query.stop()
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%s lacks readings that came too far out of arrival order", output)
 
 
-def start_batches(
+def run_batches(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],
     output: str,
     every: str | None,
     mode: str = "append",
-) -> StreamingQuery:
-    """Start a query that gives each micro-batch to ``handle``."""
+) -> None:
+    """Run a query that gives each micro-batch to ``handle``."""
     spark = stream.sparkSession
     adaptive = spark.conf.get(_ADAPTIVE)
     handled = count()
@@ -86,30 +96,12 @@ def start_batches(
         with settings(rows.sparkSession, {_ADAPTIVE: adaptive}):
             handle(MicroBatch(rows, number, maybe_replayed=next(handled) == 0))
 
-    # No job here emits anything on a watermark alone, so batches without data would be wasted.
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, every)
-
-
-def start_upserts(
-    aggregate: DataFrame, table: PartitionedTable, key: Sequence[str], every: str | None
-) -> StreamingQuery:
-    """Start a query that keeps a table equal to a streaming aggregate."""
-    return start_batches(aggregate, lambda batch: table.upsert(batch.rows, key), table.path, every, "update")
+    run(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, every)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
-    states = (state for query in queries for step in query.recentProgress for state in step.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows came too far out of arrival order to be counted", dropped)
+def run_upserts(aggregate: DataFrame, table: PartitionedTable, key: Sequence[str], every: str | None) -> None:
+    """Run a query that keeps a table equal to a streaming aggregate."""
+    run_batches(aggregate, lambda batch: table.upsert(batch.rows, key), table.path, every, "update")
 
 
 @contextmanager

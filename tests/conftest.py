@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -28,3 +29,19 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``check(**parameters)`` for all selected cases of a test, as each leaves most cores idle.
+
+    The result maps a case's id to its future.
+    """
+    with ThreadPoolExecutor(6) as pool:
+
+        def start(test, check) -> dict:
+            cases = [item.callspec for item in request.session.items if item.function is test]
+            return {case.id: pool.submit(check, **case.params) for case in cases}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result however the stream is cut, stopped or replayed."""
 
+import base64
 import json
 import os
 import random
@@ -54,17 +55,25 @@ class Inbox:
         return stream_parquet(self.spark, str(self.folder), self.table, {"maxFilesPerTrigger": "1"})
 
 
-def fail_after_next_write(monkeypatch, run) -> None:
-    """Run a job that dies when it has stored rows but not yet saved its position."""
-    write = PartitionedTable._write
+@pytest.fixture(scope="module")
+def assert_crashes():
+    """Run a job so that it dies when it has stored rows in ``output`` but not yet saved its position."""
+    write, doomed = PartitionedTable._write, set()
 
     def write_then_fail(self, rows, mode):
         write(self, rows, mode)
-        raise OSError("power cut")
+        if self.path.startswith(tuple(doomed)):
+            raise OSError("power cut")
+
+    def crash(job, records, output: str) -> None:
+        doomed.add(output)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job(records, output)
+        doomed.remove(output)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PartitionedTable, "_write", write_then_fail)
-        run()
+        yield crash
 
 
 def stored(result):
@@ -111,43 +120,68 @@ JOBS = {
 }
 
 
-def assert_survives(spark, folder, monkeypatch, name, job, table, cuts, data_dir):
-    inbox, output = Inbox(spark, folder, table), str(folder / "output")
-    job(inbox.land(cuts[0]), output)
-    fail_after_next_write(monkeypatch, lambda: job(inbox.land(*cuts[1:]), output))
-    columns, expected = run_sql(statement(name), data_dir)
-    assert expected
-    assert_same_rows(stored(job(inbox.land(), output)).select(*columns), expected)
+@pytest.fixture(scope="module")
+def assert_survives(spark, assert_crashes):
+    """Feed a job in ``cuts``, with a restart after the first and a crash in the second."""
 
+    def check(folder, name, job, table, cuts, data_dir):
+        inbox, output = Inbox(spark, folder, table), str(folder / "output")
+        job(inbox.land(cuts[0]), output)
+        assert_crashes(job, inbox.land(*cuts[1:]), output)
+        columns, expected = run_sql(statement(name), data_dir)
+        assert expected
+        assert_same_rows(stored(job(inbox.land(), output)).select(*columns), expected)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_record_job_survives_cuts_restarts_and_a_crash(spark, tmp_path, monkeypatch, eventful_records, name):
-    rows = eventful_records
+    return check
+
+
+@pytest.fixture(scope="module")
+def outcomes(side_by_side, assert_survives, eventful_records, tmp_path_factory):
+    rows, folder = eventful_records, tmp_path_factory.mktemp("jobs")
     ties = [i for i in range(1, len(rows)) if rows[i][1] == rows[i - 1][1]]
     first, second = ties[len(ties) // 3], ties[2 * len(ties) // 3]
     cuts = [rows[:first], rows[first:second], rows[second:]]
-    whole = write_tables(tmp_path / "whole", stream_records=rows)
-    assert_survives(spark, tmp_path, monkeypatch, name, JOBS[name], "stream_records", cuts, whole)
+    whole = write_tables(folder, stream_records=rows)
+    return side_by_side(
+        test_record_job_survives_cuts_restarts_and_a_crash,
+        lambda name: assert_survives(folder / name, name, JOBS[name], "stream_records", cuts, whole),
+    )
 
 
-def test_log_lines_shipped_again_count_once(spark, tmp_path, monkeypatch, tiny_dir):
+@pytest.mark.parametrize("name", JOBS)
+def test_record_job_survives_cuts_restarts_and_a_crash(request, outcomes, name):
+    outcomes[request.node.callspec.id].result()
+
+
+def test_log_lines_shipped_again_count_once(spark, tmp_path, assert_survives, tiny_dir):
     lines = rows_of(load(spark, tiny_dir, "agent_log_lines"))
     cuts = [lines[:120], lines[60:]]
-    name, table = "ingest_agent_logs", "agent_log_lines"
-    assert_survives(spark, tmp_path, monkeypatch, name, ingest.ingest_logs, table, cuts, tiny_dir)
+    assert_survives(tmp_path, "ingest_agent_logs", ingest.ingest_logs, "agent_log_lines", cuts, tiny_dir)
     kept = (spark.read.parquet(f"{tmp_path}/output/{part}").count() for part in ("readings", "quarantine"))
     assert sum(kept) == len(set(lines))
 
 
-def test_retried_deliveries_change_nothing(spark, tmp_path, monkeypatch, tiny_dir):
+def test_retried_deliveries_change_nothing(spark, tmp_path, assert_survives, tiny_dir):
     batches = rows_of(load(spark, tiny_dir, "delivery_batches").orderBy("invoked_at"))
     retries = [(number + 10**6, time + timedelta(days=9), items) for number, time, items in batches]
     cuts = [batches[:4], batches[4:] + retries]
-    name, table = "deliver_enriched_table", "delivery_batches"
-    assert_survives(spark, tmp_path, monkeypatch, name, ingest.deliver_enriched, table, cuts, tiny_dir)
+    job = ingest.deliver_enriched
+    assert_survives(tmp_path, "deliver_enriched_table", job, "delivery_batches", cuts, tiny_dir)
+
+
+def test_failed_and_nameless_deliveries_are_set_aside_unchanged(spark, tmp_path):
+    good = base64.b64encode(payload(reading()).encode()).decode()
+    items = [{"recordId": "a", "data": "<>"}, {"recordId": "a", "data": good}, {"data": good}, None]
+    batches = Inbox(spark, tmp_path, "delivery_batches").land([(1, NOON, items)])
+    enriched, errors = ingest.deliver_enriched(batches, str(tmp_path / "output"))
+    assert_same_rows(enriched.read().select("recordId", "ffwi"), [("a", 17.321785)])
+    assert_same_rows(
+        errors.read().select("pos", "data", "reason"),
+        [(0, "<>", "ProcessingFailed"), (2, good, "MissingId"), (3, None, "ProcessingFailed")],
+    )
 
 
-def test_baselines_stay_fixed_across_restarts(spark, tmp_path, monkeypatch, tiny_dir):
+def test_baselines_stay_fixed_across_restarts(spark, tmp_path, assert_survives, tiny_dir):
     history = load(spark, tiny_dir, "readings")
     histories = iter([history, history.limit(0), history.limit(0)])
     rows = rows_of(load(spark, tiny_dir, "stream_records"))
@@ -156,8 +190,25 @@ def test_baselines_stay_fixed_across_restarts(spark, tmp_path, monkeypatch, tiny
         return alerts.flag_above_baseline(records, next(histories), output)
 
     cuts = [rows[:300], rows[300:]]
-    assert_survives(
-        spark, tmp_path, monkeypatch, "stream_above_baseline", job, "stream_records", cuts, tiny_dir
+    assert_survives(tmp_path, "stream_above_baseline", job, "stream_records", cuts, tiny_dir)
+
+
+@pytest.mark.parametrize("job", [conditions.keep_sliding_risk, alerts.track_episodes])
+def test_jobs_that_need_arrival_order_say_when_it_is_broken(spark, tmp_path, caplog, job):
+    cuts = ([record(number, minutes, reading(minutes))] for number, minutes in enumerate((900, 901, 0)))
+    job(Inbox(spark, tmp_path).land(*cuts), str(tmp_path / "output"))
+    assert "arrival" in caplog.text
+
+
+def test_chain_stopped_between_its_stages_ends_the_same(spark, tmp_path, monkeypatch, eventful_records):
+    inbox, output = Inbox(spark, tmp_path), str(tmp_path / "output")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(dashboard, "export_result", lambda *args: 1 / 0)
+        dashboard.feed_dashboard(inbox.land(eventful_records[::2]), output)
+    serving = dashboard.feed_dashboard(inbox.land(eventful_records[1::2]), output)
+    whole = write_tables(tmp_path, stream_records=eventful_records)
+    assert_same_rows(
+        dashboard.daily_overview(serving.read()), run_sql(statement("stream_to_dashboard"), whole)[1]
     )
 
 
