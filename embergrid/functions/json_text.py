@@ -24,8 +24,10 @@ _STRICT = {
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _SCALAR = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|-?Infinity|NaN|true|false|null"
-# Tagging stops at the first thing that is not a token, so invalid JSON stays invalid.
+# Punctuation (group 1), then a string (2) or another scalar (3). Tagging stops at the first thing
+# that is neither, so invalid JSON stays invalid.
 _NEXT_TOKEN = rf'\G([^"\w-]*+)(?:"({_STRING_BODY})"|(?>({_SCALAR}))(?!\s*+:))'
+# Undoing it: group 1 is a scalar that loses its quotes, groups 2 and 3 a string that keeps them.
 _TAGGED_TOKEN = rf'"([^"|]++)\|"|(")\|({_STRING_BODY}")'
 
 

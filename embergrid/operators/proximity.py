@@ -26,9 +26,8 @@ _AXES = ("x", "y", "z")
 _SLACK_M = 0.002
 _PROBES_PER_SALT = 10_000
 _PARTS_PER_SIDE = 4
-# The numbers of points above which a cube is split, and a tile's points share their searches.
-_CROWDED_CUBE = 16
-_CROWDED_TILE = 64
+# Above this many points a cube is split, and the points of a tile share their searches.
+_CROWD = 16
 
 
 def _in_space(points: DataFrame) -> DataFrame:
@@ -79,6 +78,9 @@ def pairs_within(
     The others' coordinates become ``other_latitude`` and ``other_longitude``.
     """
     side = 2 * (radius_m + _SLACK_M)
+    # In a crowd a few bytes of input make very many pairs, so Spark must not size these tasks.
+    tasks = int(others.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = others.repartition(tasks, *keys, *STATION)
     probes = _as_other(_in_space(others).withColumn("cube", _cubes_in_reach(side)).drop(*_AXES))
     homes = _in_space(points).withColumn("cube", _cube(side)).drop(*_AXES)
     pairs = look_up(probes, homes, [*keys, "cube"], rows_per_salt=_PROBES_PER_SALT)
@@ -114,7 +116,7 @@ def nearest(positions: DataFrame, stations: DataFrame, radius_m: float) -> DataF
 
 
 def _has_crowd(stations: DataFrame, side: float) -> bool:
-    return not stations.groupBy(_cube(side)).count().where(F.col("count") > _CROWDED_CUBE).isEmpty()
+    return not stations.groupBy(_cube(side)).count().where(F.col("count") > _CROWD).isEmpty()
 
 
 def _probe_parts(probes: DataFrame, stations: DataFrame, side: float) -> DataFrame:
@@ -183,7 +185,7 @@ def with_proxy(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
     placed = _in_space(points.select(*keys, *STATION))
     members = placed.withColumn("tile", _cube(tile_side))
     crowds, found = materialise_with(
-        members.groupBy(*tile).agg(*_box()).where(F.col("points") > _CROWDED_TILE), tiles=F.count("*")
+        members.groupBy(*tile).agg(*_box()).where(F.col("points") > _CROWD), tiles=F.count("*")
     )
     if not found["tiles"]:
         return points.withColumn("proxy", position)

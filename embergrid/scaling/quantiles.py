@@ -39,8 +39,10 @@ def exact_quantiles(
     Nulls are ignored. The quantiles' columns must have one numeric type.
     """
     of_longs = rows.schema[quantiles[0].column].dataType == LongType()
+    # Spark sorts rows by their keys to build sketches, and is fast if the first key tells most apart.
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
     sketched, found = materialise_with(
-        rows.groupBy(*keys).agg(*(_bracket(q, of_longs) for q in quantiles), *aggregates),
+        groups.agg(*(_bracket(q, of_longs) for q in quantiles), *aggregates).drop("_hash"),
         unsettled=F.bool_or(F.exists(F.array(*(q.name for q in quantiles)), _is_open)),
     )
     if not found["unsettled"]:

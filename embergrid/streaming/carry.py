@@ -55,8 +55,9 @@ class CarryJob:
             return
         before = self._ledger.get(batch.number - 1)
         snapshot = OwnFolder(self.table.spark, self._snapshots)
-        note = {"snapshot": snapshot.name, "now": self._advance_clock(batch, before and before["now"])}
-        now = F.timestamp_micros(F.lit(note["now"]).cast("long"))
+        newest = self._advance_clock(batch, before["now"] if before else None)
+        note = {"snapshot": snapshot.name, "now": newest}
+        now = F.timestamp_micros(F.lit(newest).cast("long"))
         rows = self.step(batch.rows, self._flagged(before, "carry"), now)
         rows.where(F.col("emit") | F.col("carry")).write.parquet(snapshot.path)
         batch.append_once(self.table, self._flagged(note, "emit"), self.key)
@@ -66,10 +67,13 @@ class CarryJob:
         self._last_made = snapshot
 
     def _advance_clock(self, batch: MicroBatch, before: int | None) -> int | None:
+        """The newest arrival so far, in microseconds; none until there has been a record."""
         micros = F.unix_micros("arrival_time")
         first, last = batch.rows.agg(F.min(micros), F.max(micros)).first()
-        if before is None or last is None:
-            return before if last is None else last
+        if last is None:
+            return before
+        if before is None:
+            return last
         if before - first > MAX_DISORDER * MICROS:
             log.warning(
                 "micro-batch %d reaches %.0f s back in arrival time; rows already stored are not revised",
