@@ -52,7 +52,8 @@ def _above_baseline(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Summarise the waiting records, then refresh the dashboard's days that got new files."""
-    dashboard.daily_overview(dashboard.feed_dashboard(_records(spark, args), args.output)).show()
+    serving = dashboard.feed_dashboard(_records(spark, args), args.output)
+    dashboard.daily_overview(serving.read()).orderBy("event_date", ascending=False).show()
 
 
 def _ingest_logs(spark: SparkSession, args: Namespace) -> None:

@@ -3,6 +3,7 @@
 import pytest
 
 from embergrid import cli
+from embergrid.operators.maintenance import summary_table
 from embergrid.plans.statements import statement
 from tests.support import assert_same_rows, data_files, rows_of, run_sql
 
@@ -55,7 +56,10 @@ def test_archive_compact_and_rebuild(spark, run, tiny_dir, tmp_path):
     run("compact", tmp_path / "archive")
     files = data_files(tmp_path / "archive")
     assert len(files) == len({path.parent for path in files})
+    run("rebuild", tmp_path / "archive", tmp_path / "days", "--day", "2025", "01", "04")
+    assert {str(path.parent) for path in data_files(tmp_path / "days")} == {"year=2025/month=1/day=4"}
     run("rebuild", tmp_path / "archive", tmp_path / "days")
+    assert data_files(tmp_path / "archive") == files
     assert_stores(spark, tmp_path / "days", "rebuild_days_from_archive", tiny_dir)
 
 
@@ -92,3 +96,35 @@ def test_each_invocation_gets_one_reply_in_input_order(spark, run, tiny_dir, tmp
     ids = ["invocation_id", "coalesce(records.recordId, array())"]
     replies = spark.read.json(str(tmp_path / "replies")).selectExpr(*ids)
     assert_same_rows(replies, rows_of(spark.read.parquet(batches).selectExpr(*ids)))
+
+
+@pytest.mark.parametrize(
+    "command, shown",
+    [
+        ("dashboard {tables}/stream_records.parquet {output}", "2025-01-06"),
+        ("peek {tables}/stream_records.parquet {output}", "micro-batch 0"),
+        ("ingest-logs {tables}/agent_log_lines.parquet {output} --format parquet", "stored"),
+        ("query preview_summary {tables}", "AverageFFWI: double"),
+    ],
+)
+def test_commands_that_print(run, tiny_dir, tmp_path, capsys, command, shown):
+    run(*(word.format(tables=tiny_dir, output=tmp_path) for word in command.split()))
+    assert shown in capsys.readouterr().out
+
+
+def test_delivery_and_baseline_jobs(spark, run, tiny_dir, tmp_path):
+    run("deliver", f"{tiny_dir}/delivery_batches.parquet", tmp_path / "delivered")
+    assert_stores(spark, tmp_path / "delivered" / "enriched", "deliver_enriched_table", tiny_dir)
+    inputs = (f"{tiny_dir}/{table}.parquet" for table in ("stream_records", "readings"))
+    run("above-baseline", *inputs, tmp_path / "flagged")
+    assert_stores(spark, tmp_path / "flagged", "stream_above_baseline", tiny_dir)
+
+
+def test_a_stored_summary_is_updated(spark, run, tiny_dir, tmp_path):
+    history, late, days = f"{tiny_dir}/readings.parquet", str(tmp_path / "late"), str(tmp_path / "days")
+    records = spark.read.parquet(f"{tiny_dir}/stream_records.parquet")
+    records.where("arrival_time >= TIMESTAMP '2025-01-04 00:00:00Z'").write.parquet(late)
+    run("daily-summary", history, days)
+    run("update-summary", history, late, days)
+    _, expected = run_sql(statement("upsert_late_summaries"), tiny_dir)
+    assert_same_rows(summary_table(spark, days).read(), [row[:-2] for row in expected])
