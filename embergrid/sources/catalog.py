@@ -1,6 +1,7 @@
 """Catalog tables over partitioned folders, so that SQL users can query them by name."""
 
 import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,12 +26,16 @@ class CatalogTable:
         """Put a folder in the catalog unless it is there. The default name derives from its path."""
         files.create_folder(stored.spark, stored.path)
         location = files.qualified(stored.spark, stored.path)
-        name = name or f"embergrid_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(location.encode()).hexdigest()[:16]
+        name = name or f"embergrid_{digest}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         stored.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({stored.schema}) USING parquet "
             f"PARTITIONED BY ({', '.join(stored.partition_by)}) LOCATION '{quoted}'"
         )
+        described = json.loads(stored.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        if files.qualified(stored.spark, described["location"]) != location:
+            raise ValueError(f"table {name} already stands for {described['location']}, not for {location}")
         return cls(name, stored)
 
     def scan(self) -> DataFrame:

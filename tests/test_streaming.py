@@ -6,6 +6,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -222,30 +223,50 @@ def test_main_job_is_exact_even_out_of_arrival_order(spark, tmp_path, eventful_r
     assert_same_rows(table.read().select(*columns), expected)
 
 
+@contextmanager
+def running(spark, job, *args):
+    """Keep a job running in the background, and stop it on leaving."""
+    with ThreadPoolExecutor(1) as pool:
+        try:
+            yield pool.submit(job, *args)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def wait_until(condition, job):
+    deadline = time.monotonic() + 120
+    while not (outcome := condition()):
+        assert time.monotonic() < deadline and not job.done()
+        time.sleep(0.1)
+    return outcome
+
+
+def test_live_archive_can_be_queried_while_it_runs(spark, tmp_path):
+    records = Inbox(spark, tmp_path).land([record(1, 0, reading())])
+    output = tmp_path / "archive"
+    with running(
+        spark, ingest.archive_records, records, str(output), "100 milliseconds", "raw_records"
+    ) as job:
+        wait_until((output / "_checkpoint/commits/0").exists, job)
+        assert rows_of(spark.sql("SELECT sequence_no, day FROM raw_records")) == [(1, 3)]
+
+
 def test_live_main_job_only_appends_and_reports_its_counts(spark, tmp_path):
     inbox, output = Inbox(spark, tmp_path), str(tmp_path / "output")
-    ledger = Ledger(spark, output)
 
     def counts_after(number: int) -> tuple[int, int]:
-        deadline = time.monotonic() + 120
-        while not (note := ledger.get(number)):
-            assert time.monotonic() < deadline and not job.done()
-            time.sleep(0.1)
+        note = wait_until(lambda: Ledger(spark, output).get(number), job)
         return note["records_in"], note["rows_out"]
 
-    with ThreadPoolExecutor(1) as pool:
-        first = inbox.land([record(1, 0, reading()), record(2, 1, reading(t=1.0))])
-        job = pool.submit(intervals.summarise_stream, first, output, "100 milliseconds")
-        try:
-            assert counts_after(0) == (2, 1)
-            written = data_files(output)
-            inbox.land(
-                [record(3, 1, reading(t=2.0)), record(4, 1, reading(t=3.0)), record(5, 2, reading(t=99.0))]
-            )
-            assert counts_after(1) == (3, 1)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+    first = inbox.land([record(1, 0, reading()), record(2, 1, reading(t=1.0))])
+    with running(spark, intervals.summarise_stream, first, output, "100 milliseconds") as job:
+        assert counts_after(0) == (2, 1)
+        written = data_files(output)
+        inbox.land(
+            [record(3, 1, reading(t=2.0)), record(4, 1, reading(t=3.0)), record(5, 2, reading(t=99.0))]
+        )
+        assert counts_after(1) == (3, 1)
     assert_same_rows(job.result().read().select("MedianTemperature", "reading_count"), [(65.0, 1), (2.0, 3)])
     assert written < (finished := data_files(output))
 

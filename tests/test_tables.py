@@ -1,6 +1,7 @@
 """Stored tables: reruns, interruptions, compaction, the catalog and exports."""
 
 import shutil
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -104,6 +105,21 @@ def test_partitions_are_seen_by_name_only_after_recovery(table):
     assert_same_rows(catalogued.recovery_report(), [(*day, n, n) for *day, n in counts])
 
 
+def test_a_table_name_cannot_be_taken_over_by_another_folder(table, tmp_path):
+    assert CatalogTable.declare(table, "taken") == CatalogTable.declare(table, "taken")
+    with pytest.raises(ValueError, match="already stands for"):
+        CatalogTable.declare(replace(table, path=str(tmp_path / "other")), "taken")
+
+
+@pytest.mark.parametrize("folder", ["it's here", "100%25 é", "trailing/"])
+def test_any_folder_name_can_be_catalogued(spark, tmp_path, folder):
+    table = PartitionedTable(spark, f"{tmp_path}/{folder}", SCHEMA)
+    table.append(frame(spark, ROWS, SCHEMA))
+    catalogued = CatalogTable.declare(table)
+    catalogued.recover_partitions()
+    assert_same_rows(catalogued.scan(), ROWS)
+
+
 def test_exports_keep_values_and_get_a_folder_each(spark, table, tmp_path):
     rows = [(None, 0.1 + 0.2, NOON + timedelta(microseconds=1)), ("", None, None), (' a,"b"\n', 1e-300, NOON)]
     exported = export_result(frame(spark, rows, "text string, value double, time timestamp"), str(tmp_path))
