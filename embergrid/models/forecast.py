@@ -14,64 +14,81 @@ from embergrid.functions.fire_index import HIGH_READING
 from embergrid.models.learning import Outcome, as_percentage, learn, report, rmse
 from embergrid.operators.readings import MEASURES, risk_readings
 from embergrid.operators.regions import per_region
-from embergrid.scaling.workspace import materialise, materialise_with
+from embergrid.scaling.workspace import materialise
 
 _SIGNALS = ("ffwi", *MEASURES)
+_LATE_SIGNALS = tuple(f"late_{name}" for name in _SIGNALS)
 # A reading's weight in the "late" means falls by a factor of e for every this many hours.
 _FADE_HOURS = 3
 
 
-def forecast_next_day(readings: DataFrame, test_from: date, output: str) -> Outcome:
-    """Learn from the days before ``test_from``, and forecast the later ones a day ahead.
-
-    The model is a ridge regression on the day before: its mean conditions, those late in the day,
-    which show where the weather is heading, and the region's usual index until then. It is stored
-    in the new folder ``output``, with its error and that of two naive forecasts.
-    """
+def _region_days(readings: DataFrame) -> DataFrame:
+    """Each region's days with their features, and the next day's ``actual_ffwi`` where it is known."""
     weight = F.exp((clock.day_fraction("event_time") - 1) * 24 / _FADE_HOURS)
-    late = {f"late_{name}": F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _SIGNALS}
-    past = F.when(F.col("event_date") < test_from, F.col("readings"))
-    days, training = materialise_with(
-        per_region(
-            risk_readings(readings).withColumn("weight", weight),
-            ["event_date"],
-            F.count("*").alias("readings"),
-            *(F.avg(name).alias(name) for name in _SIGNALS),
-            *(mean.alias(name) for name, mean in late.items()),
-        ),
-        mean_ffwi=F.sum(past * F.col("ffwi")) / F.sum(past),
+    late_means = (F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _SIGNALS)
+    days = per_region(
+        risk_readings(readings).withColumn("weight", weight),
+        ["event_date"],
+        F.count("*").alias("readings"),
+        *(F.avg(name).alias(name) for name in _SIGNALS),
+        *(mean.alias(name) for mean, name in zip(late_means, _LATE_SIGNALS)),
     )
     calendar = Window.partitionBy("region").orderBy("event_date")
+    next_date = F.date_add("event_date", 1)
+    has_next = F.lead("event_date").over(calendar) == next_date
     context = {
         "usual_ffwi": F.avg("ffwi").over(calendar),
-        "next_date": F.lead("event_date").over(calendar),
-        "actual_ffwi": F.lead("ffwi").over(calendar),
+        "next_date": next_date,
+        "actual_ffwi": F.when(has_next, F.lead("ffwi").over(calendar)),
     }
-    examples = materialise(days.withColumns(context).where(F.col("next_date") == F.date_add("event_date", 1)))
-    held_out, actual = F.col("next_date") >= test_from, F.col("actual_ffwi")
+    return materialise(days.withColumns(context))
+
+
+def _forecast_from(days: DataFrame, first_day: date, output: str) -> DataFrame:
+    """Learn from the days before ``first_day``, and forecast each day from then on."""
+    ahead = F.col("next_date") >= first_day
     prediction = learn(
-        examples.where(~held_out),
+        days.where(~ahead & F.isnotnull("actual_ffwi")),
         LinearRegression(solver="normal", regParam=0.1),
-        features=[*_SIGNALS, *late, "usual_ffwi"],
+        features=[*_SIGNALS, *_LATE_SIGNALS, "usual_ffwi"],
         label="actual_ffwi",
         fallback=F.col("late_ffwi"),
         output=output,
     )
-    forecasts = examples.where(held_out).select(
+    return days.where(ahead).select(
         "region",
         F.col("next_date").alias("event_date"),
-        actual,
+        "actual_ffwi",
         F.col("ffwi").alias("previous_ffwi"),
         as_percentage(prediction).alias("predicted_ffwi"),
     )
+
+
+def forecast_next_day(readings: DataFrame, test_from: date, output: str) -> Outcome:
+    """Learn from the days before ``test_from``, and forecast the later ones a day ahead.
+
+    The model is a ridge regression on the day before: its mean conditions, those late in the day,
+    which show where the weather is heading, and the region's usual index until then. It is stored
+    in the new folder ``output``, with its error and that of two naive forecasts.
+    """
+    days, actual = _region_days(readings), F.col("actual_ffwi")
+    forecasts = _forecast_from(days, test_from, output).where(actual.isNotNull())
+    past = days.where(F.col("event_date") < test_from)
+    (training_mean,) = past.agg(F.sum(F.col("readings") * F.col("ffwi")) / F.sum("readings")).first()
     errors = forecasts.agg(
         rmse(F.col("predicted_ffwi"), actual).alias("rmse"),
         rmse(F.col("previous_ffwi"), actual).alias("rmse_previous_day"),
-        rmse(F.lit(training["mean_ffwi"]), actual).alias("rmse_training_mean"),
+        rmse(F.lit(training_mean), actual).alias("rmse_training_mean"),
     )
     return report(forecasts, errors.first().asDict(), output)
 
 
+def outlook(readings: DataFrame, day: date, output: str) -> DataFrame:
+    """The same model at work: learn from everything before ``day``, and forecast that day."""
+    forecasts = _forecast_from(_region_days(readings), day, output)
+    return forecasts.where(F.col("event_date") == day).drop("actual_ffwi")
+
+
 def warn_of_high_risk(readings: DataFrame, test_from: date, output: str, lead_hours: int = 3) -> Outcome:
     """Learn before ``test_from`` how likely a high reading is ``lead_hours`` on, and predict after.
 

@@ -26,14 +26,14 @@ SCHEMAS = {
     "stations": "station_id bigint, producer_id bigint, latitude double, longitude double",
 }
 # Decoding a row of these costs far more than moving it to another task.
-_WITH_PAYLOADS = ("stream_records", "agent_log_lines", "delivery_batches")
+_ENCODED = ("stream_records", "agent_log_lines", "delivery_batches", "file_notifications")
 
 
 def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
-    """Deal out the payloads of a lone file that would otherwise leave most cores idle."""
+    """Deal out the encoded rows of a lone file that would otherwise leave most cores idle."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    lone_file = table in _WITH_PAYLOADS and files.is_file(spark, path)
+    lone_file = table in _ENCODED and files.is_file(spark, path)
     return rows.repartition(cores) if lone_file and 2 * files.row_groups(spark, path) < cores else rows
 
 

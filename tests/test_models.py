@@ -45,6 +45,15 @@ def test_forecast_beats_both_baselines_without_seeing_ahead(spark, data_dir, tmp
     )
 
 
+def test_outlook_is_borne_out_by_the_stream(spark, data_dir):
+    _, days = run_sql(statement("rebuild_days_from_archive"), data_dir)
+    truth = {region: mean for region, *day, _, _, _, mean, _ in days if day == [2025, 1, 4]}
+    outlook = queries.next_day_outlook(spark, data_dir).toPandas()
+    squares = outlook[["predicted_ffwi", "previous_ffwi"]].sub(outlook["region"].map(truth), axis=0) ** 2
+    assert len(squares.dropna()) > 20
+    assert squares["predicted_ffwi"].mean() < squares["previous_ffwi"].mean()
+
+
 def test_early_warning_ranks_dangerous_hours_first(spark, data_dir, tmp_path):
     warnings, metrics = forecast.warn_of_high_risk(
         load(spark, data_dir, "readings"), TEST_FROM, str(tmp_path)
