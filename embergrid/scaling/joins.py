@@ -42,20 +42,25 @@ def look_up(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = 1_000_000,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Inner or left join of possibly skewed ``rows`` to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise both sides are shuffled, with each hot key split into
-    parts of about ``rows_per_salt`` rows.
+    parts of about ``rows_per_salt`` rows. If the table already says how many rows each key has,
+    name that column as ``rows_per_key`` to save counting them.
     """
     table, small = measured(table)
     if small:
         return join_on(rows, F.broadcast(table), keys, how)
 
+    counted, n_rows = rows, F.count("*")
+    if rows_per_key:
+        counted, n_rows = table.where(F.col(rows_per_key) > rows_per_salt), F.max(rows_per_key)
     hot_keys = F.broadcast(
         materialise(
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+            counted.groupBy(*keys)
+            .agg(F.ceil(n_rows / rows_per_salt).alias("_salts"))
             .where(F.col("_salts") > 1)
             .orderBy(F.desc("_salts"))
             .limit(_SALTED_KEYS)

@@ -29,12 +29,16 @@ SCHEMAS = {
 _ENCODED = ("stream_records", "agent_log_lines", "delivery_batches", "file_notifications")
 
 
-def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
-    """Deal out the encoded rows of a lone file that would otherwise leave most cores idle."""
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if it is a lone file that would leave most cores idle."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    lone_file = table in _ENCODED and files.is_file(spark, path)
-    return rows.repartition(cores) if lone_file and 2 * files.row_groups(spark, path) < cores else rows
+    too_few = files.is_file(spark, path) and 2 * files.row_groups(spark, path) < cores
+    return rows.repartition(cores) if too_few else rows
+
+
+def _spread(rows: DataFrame, path: str, table: str) -> DataFrame:
+    return spread_lone_file(rows, path) if table in _ENCODED else rows
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
