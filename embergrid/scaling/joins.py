@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 from embergrid.scaling.workspace import materialise, materialise_with
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+ROWS_PER_SALT = 1_000_000
 # Any key beyond this many has under 1/100,000 of the rows, which is less than a task's share.
 _SALTED_KEYS = 100_000
 
@@ -41,19 +42,31 @@ def look_up(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = 1_000_000,
-    rows_per_key: str | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner or left join of possibly skewed ``rows`` to a ``table`` with few rows per key.
 
-    A small table is broadcast. Otherwise both sides are shuffled, with each hot key split into
-    parts of about ``rows_per_salt`` rows. If the table already says how many rows each key has,
-    name that column as ``rows_per_key`` to save counting them.
+    A table that is measured to be small is broadcast. Otherwise this is a :func:`salted_join`.
     """
     table, small = measured(table)
     if small:
         return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, rows_per_salt)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_key: str | None = None,
+) -> DataFrame:
+    """Shuffle both sides, with each hot key of ``rows`` split into parts of about ``rows_per_salt``.
 
+    If the table already says how many rows each key has, name that column as ``rows_per_key``. The
+    table is then read twice instead of the rows.
+    """
     counted, n_rows = rows, F.count("*")
     if rows_per_key:
         counted, n_rows = table.where(F.col(rows_per_key) > rows_per_salt), F.max(rows_per_key)
