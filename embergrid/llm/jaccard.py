@@ -25,7 +25,7 @@ from embergrid.llm.batches import computed, text_of
 from embergrid.llm.prefix_tree import join_blocks
 from embergrid.llm.words import NON_BLANK, shingles, split_words
 from embergrid.scaling.components import component_roots
-from embergrid.scaling.joins import broadcast_if_small, join_on, look_up
+from embergrid.scaling.joins import broadcast_if_small, join_on, look_up, salted_join
 from embergrid.scaling.workspace import materialise, spool
 
 SHINGLE_WORDS = 5
@@ -132,7 +132,7 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
     return (
-        look_up(postings, frequencies, ["shingle"], rows_per_key="frequency")
+        salted_join(postings, spool(frequencies, "frequencies"), ["shingle"], rows_per_key="frequency")
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"))
@@ -157,7 +157,7 @@ def _place_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataF
         F.bit_xor(F.xxhash64("set_id")).alias("bucket"),
     )
     members = materialise(
-        look_up(prefixes, buckets.where("n_sets > 1"), ["shingle"], rows_per_key="n_sets")
+        salted_join(prefixes, spool(buckets.where("n_sets > 1"), "buckets"), ["shingle"], rows_per_key="n_sets")
         .groupBy("set_id", "n_shingles")
         .agg(F.min("leader").alias("home"), F.collect_set("bucket").alias("buckets"))
     )
