@@ -57,7 +57,9 @@ class ChatTemplate:
         """The ids and the loss mask of each list of turns."""
         turns, chat_bounds = ragged.from_arrow(chats)
         roles, texts = turns.field("role").to_pylist(), turns.field("text").to_pylist()
-        content, bounds = vocabulary.encode([self.escape(part) for turn in zip(roles, texts) for part in turn])
+        content, bounds = vocabulary.encode(
+            [self.escape(part) for turn in zip(roles, texts) for part in turn]
+        )
 
         # Every earlier turn moves a segment on by its three markers.
         turn_bounds = bounds[::2] + 3 * np.arange(len(turns) + 1)

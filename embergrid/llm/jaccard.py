@@ -119,7 +119,9 @@ def _screened_sets(profiles: DataFrame, percent: int) -> DataFrame:
         .join(unique, "holder", "left")
         .withColumn("linkable", (may_share >= _least_overlap(percent)) | ambiguous)
         .where(F.col("linkable") | (F.col("copies") > 1))
-        .select(F.monotonically_increasing_id().alias("set_id"), "fingerprint", "doc_id", "copies", "linkable")
+        .select(
+            F.monotonically_increasing_id().alias("set_id"), "fingerprint", "doc_id", "copies", "linkable"
+        )
     )
 
 
@@ -157,7 +159,9 @@ def _place_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataF
         F.bit_xor(F.xxhash64("set_id")).alias("bucket"),
     )
     members = materialise(
-        salted_join(prefixes, spool(buckets.where("n_sets > 1"), "buckets"), ["shingle"], rows_per_key="n_sets")
+        salted_join(
+            prefixes, spool(buckets.where("n_sets > 1"), "buckets"), ["shingle"], rows_per_key="n_sets"
+        )
         .groupBy("set_id", "n_shingles")
         .agg(F.min("leader").alias("home"), F.collect_set("bucket").alias("buckets"))
     )

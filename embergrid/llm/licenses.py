@@ -79,7 +79,9 @@ def fit_license_model(
         intercepts=fitted.interceptVector.toArray().tolist(),
         words=[feature for feature in vocabulary if " " not in feature],
         weights=materialise(literal_table(spark, weights, "feature string, weights array<double>")),
-        templates=listed.where("label > 0").groupBy("label").agg(F.collect_list("features").alias("templates")),
+        templates=listed.where("label > 0").groupBy("label").agg(
+            F.collect_list("features").alias("templates")
+        ),
     )
     return _calibrated(model, examples.where("held_out"))
 
@@ -105,7 +107,9 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, paragraph_break: s
     def likeliest(values: Column) -> Column:
         return F.struct(argmax(values).alias("label"), F.round(F.array_max(values), 4).alias("confidence"))
 
-    held = F.transform("templates", lambda grams: F.size(F.array_intersect(grams, "features")) / F.size(grams))
+    held = F.transform(
+        "templates", lambda grams: F.size(F.array_intersect(grams, "features")) / F.size(grams)
+    )
     return (
         _with_scores(featured, model)
         .select("*", expand(bind(chances, likeliest)))
@@ -181,7 +185,7 @@ def _features(words: Column, known: list[str] | None = None) -> Column:
 
 
 def _examples(listed: DataFrame, per_class: int, n_classes: int) -> DataFrame:
-    """Copies of each wording with some features dropped, and ``unknown`` ones with only a word or two left."""
+    """Copies of each wording with some features dropped, and ``unknown`` ones of a word or two."""
 
     def copies(count: Column) -> DataFrame:
         numbers = F.sequence(F.lit(1), F.ceil(count / F.col("n_texts")))
@@ -194,7 +198,9 @@ def _examples(listed: DataFrame, per_class: int, n_classes: int) -> DataFrame:
         "features", F.filter("features", lambda feature: chance(feature) >= _DROPOUT_PERCENT)
     )
     single_words = F.filter("features", lambda feature: ~feature.contains(" "))
-    shuffled = F.sort_array(F.transform(single_words, lambda word: F.struct(chance(word), word.alias("word"))))
+    shuffled = F.sort_array(
+        F.transform(single_words, lambda word: F.struct(chance(word), word.alias("word")))
+    )
     stray = copies(F.lit(per_class / n_classes)).withColumns(
         {"label": F.lit(0), "features": F.slice(shuffled["word"], 1, (chance() % 2 + 1).cast("int"))}
     )

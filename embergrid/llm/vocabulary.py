@@ -108,7 +108,9 @@ class Vocabulary:
         buckets = np.where(whole, -1, np.searchsorted(MATRIX_WIDTHS, sizes))
         for bucket, width in enumerate(MATRIX_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
-            places, filled = ragged.ranges(bounds[rows], sizes[rows]), np.arange(width + 1) < sizes[rows, None]
+            places, filled = ragged.ranges(
+                bounds[rows], sizes[rows]
+            ), np.arange(width + 1) < sizes[rows, None]
             matrix = np.full(filled.shape, _NONE, np.int32)
             matrix[filled] = cells[places]
             cells[places] = self._merge_rows(matrix)[filled]

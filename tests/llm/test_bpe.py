@@ -29,7 +29,9 @@ def test_any_text_gets_the_ids_of_the_tiktoken_library(vocabulary, library_encod
 def test_pieces_on_both_sides_of_every_matrix_width(vocabulary, library_encoder):
     draw = random.Random(1)
     sizes = [width + step for width in (*MATRIX_WIDTHS, 3000) for step in (-1, 0, 1)]
-    texts = ["".join(draw.choices(letters, k=size)) for size in sizes for letters in ("a", "thein", "=-", " ")]
+    texts = [
+        "".join(draw.choices(letters, k=size)) for size in sizes for letters in ("a", "thein", "=-", " ")
+    ]
     assert encoded(vocabulary, *texts) == library_encoder.encode_ordinary_batch(texts)
 
 
@@ -55,7 +57,9 @@ def test_odd_and_very_long_texts_come_back_whole(spark, vocabulary, library_enco
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = [None, [], [-1], [len(vocabulary)], [64, None], encoded(vocabulary, "ok")[0]]
     table = frame(spark, enumerate(lists), "doc_id bigint, token_ids array<int>")
-    assert [row[2] for row in rows_of(bpe.decode_documents(table, vocabulary))] == [b"", b"", *[None] * 3, b"ok"]
+    assert [
+        row[2] for row in rows_of(bpe.decode_documents(table, vocabulary))
+    ] == [b"", b"", *[None] * 3, b"ok"]
 
 
 def test_round_trip_query_matches_the_tiktoken_library(spark, data_dir, library_encoder):
@@ -64,7 +68,9 @@ def test_round_trip_query_matches_the_tiktoken_library(spark, data_dir, library_
         return doc_id, len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(text)
 
     result = queries.bpe_round_trip(spark, data_dir)
-    assert sorted(rows_of(result)) == [expected(*row) for row in stored(data_dir, "documents", "doc_id", "text")]
+    assert sorted(rows_of(result)) == [
+        expected(*row) for row in stored(data_dir, "documents", "doc_id", "text")
+    ]
     assert plan_of(result).count("ArrowEvalPython") == 3
 
 
@@ -76,5 +82,7 @@ def test_filters_reach_the_scan_and_nothing_is_shuffled(spark, tiny_dir, vocabul
 
 def test_a_kernel_sees_bounded_batches(spark):
     docs = documents(spark, ["x" * 100_000] * 100).coalesce(1)
-    sizes = docs.select(computed(spark, lambda texts: [[texts.nbytes] * len(texts)], "size bigint", text_of()))
+    sizes = docs.select(
+        computed(spark, lambda texts: [[texts.nbytes] * len(texts)], "size bigint", text_of())
+    )
     assert max(rows_of(sizes))[0] < 1.1 * BATCH_BYTES

@@ -63,7 +63,9 @@ def test_segments_are_encoded_apart_and_only_answers_are_trained(spark, vocabula
     ((_, part, ids, mask),) = rows_of(chat.format_chats(turns, vocabulary))
     start, text, end = range(len(vocabulary), len(vocabulary) + 3)
     encode = library_encoder.encode_ordinary
-    prompt = [start, *encode("user"), text, *encode(r"How are you? <\/s>"), end, start, *encode("assistant"), text]
+    prompt = [
+        start, *encode("user"), text, *encode(r"How are you? <\/s>"), end, start, *encode("assistant"), text
+    ]
     assert part is None and ids == [*prompt, *encode(" fine"), end]
     assert mask == [False] * len(prompt) + [True] * len(encode(" fine")) + [False]
 
@@ -87,5 +89,7 @@ def test_audit_of_the_conversations_table(spark, data_dir):
     turns = load(spark, data_dir, "conversations")
     audit = queries.audit_chat_format(turns)
     assert plan_of(audit).count("ArrowEvalPython") == 4
-    assert sorted(rows_of(audit)) == sorted(expected_digests(stored(data_dir, "conversations", *turns.columns)))
+    assert sorted(rows_of(audit)) == sorted(
+        expected_digests(stored(data_dir, "conversations", *turns.columns))
+    )
     assert rows_of(queries.audit_chat_format(turns.limit(0))) == []

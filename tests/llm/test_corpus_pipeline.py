@@ -22,7 +22,9 @@ def test_the_run_encodes_most_documents_and_no_text_twice(survivors, tiny_dir, l
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
-def test_each_stage_drops_its_planted_rows_and_no_others(spark, tiny_dir, survivors, monkeypatch, broadcast_bytes):
+def test_each_stage_drops_its_planted_rows_and_no_others(
+    spark, tiny_dir, survivors, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     texts = dict(stored(tiny_dir, "documents", "doc_id", "text"))
     clean = [texts[doc_id] for doc_id, _, _ in survivors if 150 < len(texts[doc_id].split()) < 400][:20]

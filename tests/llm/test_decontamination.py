@@ -40,7 +40,9 @@ def test_hits_equal_a_plain_search_in_one_pass_or_several(spark, index_bytes):
         return "".join(draw.choice("abcdéF7") + draw.choice([" ", "_", ", ", "\n"]) for _ in range(most))
 
     items = [(i, babble(draw.randint(3, 12))) for i in range(40)]
-    items += [items[0], (None, "two words"), (50, None), (51, "?!"), (52, "One"), (52, "école"), (9, items[10][1])]
+    items += [
+        items[0], (None, "two words"), (50, None), (51, "?!"), (52, "One"), (52, "école"), (9, items[10][1])
+    ]
     texts = [*ODD_TEXTS * 2, *(babble(draw.randrange(60)) for _ in range(200))]
     docs = with_clashes(documents(spark, texts), "n_words", "digest", "spans", "words_so_far")
     found = find_contamination(docs, frame(spark, items, ITEMS), window=4, index_bytes=index_bytes)
@@ -57,7 +59,9 @@ def test_the_limits_of_a_window_and_of_the_share(spark):
         f"{prose(1, 248)} {' '.join(item[5:18])}",
         f"{prose(1, 400_000)} {' '.join(item)}",
     ]
-    found = find_contamination(documents(spark, texts).coalesce(1), frame(spark, [(1, " ".join(item))], ITEMS))
+    found = find_contamination(
+        documents(spark, texts).coalesce(1), frame(spark, [(1, " ".join(item))], ITEMS)
+    )
     assert "Exchange" not in plan_of(found)
     expected = [(0, False), (0, False), (13, True), (13, False), (30, False)]
     assert rows_of(found.select("n_hit", "contaminated")) == expected

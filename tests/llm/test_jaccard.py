@@ -10,7 +10,16 @@ from embergrid.llm import queries
 from embergrid.llm.jaccard import similarity_classes
 from embergrid.llm.prefix_tree import build_tree, similar_sets
 from embergrid.scaling import joins
-from tests.llm.texts import ODD_TEXTS, blank_split, documents, edited, lower_ascii, prose, stored, with_clashes
+from tests.llm.texts import (
+    ODD_TEXTS,
+    blank_split,
+    documents,
+    edited,
+    lower_ascii,
+    prose,
+    stored,
+    with_clashes,
+)
 from tests.support import rows_of
 
 
@@ -29,7 +38,9 @@ def by_all_pairs(texts, width, percent):
 
 
 rank_sets = st.lists(
-    st.tuples(st.sets(st.sampled_from([0, 1, 2, 3, 62, 63, 64, 65, 127, 128, 300]), min_size=1), st.integers(0, 2)),
+    st.tuples(
+        st.sets(st.sampled_from([0, 1, 2, 3, 62, 63, 64, 65, 127, 128, 300]), min_size=1), st.integers(0, 2)
+    ),
     min_size=1,
     max_size=9,
 )
@@ -41,7 +52,9 @@ def test_the_tree_finds_exactly_the_similar_pairs(stored_sets, probes, percent):
     def block(sets):
         return [np.array(sorted(s)) for s, _ in sets], np.array([len(s) + private for s, private in sets])
 
-    expected = [[100 * len(a & b) >= percent * (len(a | b) + x + y) for b, y in probes] for a, x in stored_sets]
+    expected = [
+        [100 * len(a & b) >= percent * (len(a | b) + x + y) for b, y in probes] for a, x in stored_sets
+    ]
     assert similar_sets(*block(stored_sets), *block(probes), percent).tolist() == expected
 
 
@@ -68,7 +81,9 @@ def awkward_corpus():
 
 
 @pytest.mark.parametrize(
-    "width, percent, block_sets, broadcast_bytes", [(3, 90, 256, 1 << 25), (5, 80, 9, -1), (1, 50, 40, 1 << 25)]
+    "width, percent, block_sets, broadcast_bytes", [
+        (3, 90, 256, 1 << 25), (5, 80, 9, -1), (1, 50, 40, 1 << 25)
+    ]
 )
 def test_classes_and_link_counts_equal_those_of_all_pairs(
     spark, monkeypatch, width, percent, block_sets, broadcast_bytes

@@ -62,7 +62,9 @@ def test_a_document_is_no_evidence_for_itself(spark, model):
 
 
 def test_what_is_rejected(spark, model):
-    texts = {"null": None, "empty": "", "digits": "12 + 3", "foreign": "это другой язык " * 9, "unwanted": FRENCH}
+    texts = {
+        "null": None, "empty": "", "digits": "12 + 3", "foreign": "это другой язык " * 9, "unwanted": FRENCH
+    }
     rows = [(name, text, "de", "example.de") for name, text in {**texts, "long": GERMAN * 9000}.items()]
     found = identified(spark, model, rows, wanted=("de",))
     assert [name for name, row in found.items() if row.accepted] == ["long"]
@@ -90,7 +92,9 @@ def test_pages_give_their_visible_text_and_declared_language(spark):
 
 def test_levels_of_an_address(spark):
     expected = {
-        "https://me@WWW.Shop.Example.co.uk.:8080/a?b=http://c": ("shop.example.co.uk", "example.co.uk", "co.uk"),
+        "https://me@WWW.Shop.Example.co.uk.:8080/a?b=http://c": (
+            "shop.example.co.uk", "example.co.uk", "co.uk"
+        ),
         "a.b.example.com": ("a.b.example.com", "example.com", "com"),
         "http://192.0.2.7/": ("192.0.2.7", "192.0.2.7", ""),
         "src3": ("src3", "src3", ""),
@@ -98,7 +102,9 @@ def test_levels_of_an_address(spark):
     }
     host = addresses.site(F.col("address"))
     table = frame(spark, zip(expected), "address string")
-    assert rows_of(table.select(host, addresses.domain(host), addresses.suffix(host))) == list(expected.values())
+    assert rows_of(
+        table.select(host, addresses.domain(host), addresses.suffix(host))
+    ) == list(expected.values())
 
 
 def test_held_out_documents_are_identified_from_their_text_alone(spark, data_dir):
@@ -112,6 +118,10 @@ def test_held_out_documents_are_identified_from_their_text_alone(spark, data_dir
 
 def test_query_covers_documents_and_pages(spark, tiny_dir):
     counts = queries.fused_languages(spark, tiny_dir).selectExpr(
-        "count(DISTINCT doc_id)", "count(DISTINCT page_id)", "avg(int(accepted AND language = declared)) > 0.97"
+        "count(DISTINCT doc_id)",
+        "count(DISTINCT page_id)",
+        "avg(int(accepted AND language = declared)) > 0.97",
     )
-    assert rows_of(counts) == [(*(load(spark, tiny_dir, name).count() for name in ("documents", "pages")), True)]
+    assert rows_of(counts) == [
+        (*(load(spark, tiny_dir, name).count() for name in ("documents", "pages")), True)
+    ]

@@ -13,7 +13,7 @@ HELD_OUT = {
     "GNU General Public License as published by the Free Software Foundation, either version 3": "GPL",
     "The library is available under the GNU Lesser General Public License, version 2.1 or later.": "LGPL",
     "Our server is distributed under the GNU Affero General Public License.": "AGPL",
-    "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License; terms apply.": "CC-BY-SA",
+    "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License only.": "CC-BY-SA",
     "Photo by A. Person, licensed under CC BY 2.0.": "CC-BY",
     "Slides licensed under CC BY-NC 4.0 by their author.": "CC-BY-NC",
     "These notes are released under CC BY-NC-SA 4.0!": "CC-BY-NC-SA",
@@ -62,8 +62,13 @@ def test_several_notices_and_one_at_the_end_of_a_very_long_paragraph(spark, mode
 
 
 def test_a_hard_wrapped_notice_is_one_paragraph_between_blank_lines(spark, model):
-    text = "title\n\nRedistribution and use in source and binary\nforms, with or without\nmodification, are permitted"
-    assert scanned(documents(spark, [text]), model, "license", "paragraph_no", paragraph_break=r"\n\s*\n") == [
+    text = (
+        "title\n\nRedistribution and use in source and binary\n"
+        "forms, with or without\nmodification, are permitted"
+    )
+    assert scanned(
+        documents(spark, [text]), model, "license", "paragraph_no", paragraph_break=r"\n\s*\n"
+    ) == [
         ("BSD", 1)
     ]
 
@@ -71,14 +76,22 @@ def test_a_hard_wrapped_notice_is_one_paragraph_between_blank_lines(spark, model
 def test_odd_rows(spark, model):
     texts = [*["All rights reserved."] * 3, *ODD_TEXTS]
     docs = documents(spark, texts, [None, 0, 0, *range(1, len(ODD_TEXTS) + 1)])
-    found = scanned(with_clashes(docs, "license", "features", "label", "words"), model, "license", "n_notices")
+    found = scanned(
+        with_clashes(docs, "license", "features", "label", "words"), model, "license", "n_notices"
+    )
     assert found == [("proprietary", 1)] * 3 + [("unknown", 0)] * len(ODD_TEXTS)
     assert scanned(documents(spark, []), model, "license") == []
     assert "Python" not in plan_of(licenses.classify_paragraphs(docs, model))
 
 
 def test_every_notice_in_the_documents_is_found_and_nothing_else(spark, data_dir, model):
-    cues = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights"}
+    cues = {
+        "Apache": "Apache",
+        "CC-BY-NC": "CC BY-NC",
+        "GPL": "GNU",
+        "MIT": "MIT License",
+        "proprietary": "rights",
+    }
     texts = stored(data_dir, "documents", "text")
     expected = [(",".join(family for family, cue in cues.items() if cue in text),) for (text,) in texts]
     assert scanned(load(spark, data_dir, "documents"), model, "families") == expected

@@ -89,6 +89,10 @@ def test_no_documents(spark):
 
 def test_query_measures_every_document_and_follows_the_labels(spark, data_dir):
     result = queries.host_quality(spark, data_dir).orderBy("doc_id")
-    assert rows_of(result.select(*MEASURES)) == [measured(text) for (text,) in stored(data_dir, "documents", "text")]
+    assert rows_of(result.select(*MEASURES)) == [
+        measured(text) for (text,) in stored(data_dir, "documents", "text")
+    ]
     kept = dict(rows_of(result.where("NOT base_failed").select("doc_id", "kept")))
-    assert all(kept[i] == bool(good) for i, good in stored(data_dir, "labels", "doc_id", "quality") if i in kept)
+    assert all(
+        kept[i] == bool(good) for i, good in stored(data_dir, "labels", "doc_id", "quality") if i in kept
+    )

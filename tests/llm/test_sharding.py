@@ -26,7 +26,16 @@ def assert_gapless(places):
 
 def test_shards_equal_those_of_the_published_algorithm(spark):
     draw = random.Random(1)
-    keys = [0, 1, -1, 2**63 - 1, -(2**63), 2**32 - 1, -(2**32), *(draw.getrandbits(64) - 2**63 for _ in range(2000))]
+    keys = [
+        0,
+        1,
+        -1,
+        2**63 - 1,
+        -(2**63),
+        2**32 - 1,
+        -(2**32),
+        *(draw.getrandbits(64) - 2**63 for _ in range(2000)),
+    ]
     counts = (1, 2, 16, 17, 1000, 2**31 - 1)
     shards = [sharding.jump_hash(F.col("key"), n).alias(f"of_{n}") for n in counts]
     found = rows_of(frame(spark, zip(keys), "key bigint").select(*shards))
@@ -58,7 +67,9 @@ def test_slots_do_not_depend_on_how_the_work_is_cut_and_match_the_files(spark, t
     finely_cut = sharding.assign_shards(docs.repartition(5), 4, rows_per_range=2)
     assert sorted(rows_of(finely_cut.select("shard", "slot", "doc_id"))) == sorted(manifest)
     sharding.write_shards(with_clashes(docs, "shard"), str(tmp_path / "shards"), 4)
-    written = [i for path in sorted(tmp_path.rglob("*.parquet")) for i in pq.read_table(path)["doc_id"].to_pylist()]
+    written = [
+        i for path in sorted(tmp_path.rglob("*.parquet")) for i in pq.read_table(path)["doc_id"].to_pylist()
+    ]
     assert written == [doc_id for _, _, doc_id in sorted(manifest)]
 
 

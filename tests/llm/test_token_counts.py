@@ -14,7 +14,11 @@ SECTIONED = "doc_id bigint, text string, sections array<struct<name string, star
 def attributed(encoder, doc_id, text, sections, rule):
     """The expected rows, from the owner of each single character."""
     text, sections = text or "", sorted(sections, key=lambda section: section[1])
-    owner = {at: number for number, (_, start, end) in reversed(list(enumerate(sections))) for at in range(start, end)}
+    owner = {
+        at: number
+        for number, (_, start, end) in reversed(list(enumerate(sections)))
+        for at in range(start, end)
+    }
     character_of_byte = iter([at for at, character in enumerate(text) for _ in character.encode()])
     won, crossing, tokens = Counter(), Counter(), encoder.decode_tokens_bytes(encoder.encode_ordinary(text))
     for token in tokens:
@@ -60,7 +64,9 @@ def test_null_reversed_and_outlying_sections(spark, vocabulary):
 
 
 def test_fields_are_counted_as_one_text(spark, vocabulary):
-    records = frame(spark, [(1, "Hello", "big world"), (2, None, "big")], "doc_id int, title string, body string")
+    records = frame(
+        spark, [(1, "Hello", "big world"), (2, None, "big")], "doc_id int, title string, body string"
+    )
     counted = count_tokens(join_fields(records, ["title", "body"], ": "), vocabulary)
     assert rows_of(counted.select("doc_id", "name", "n_tokens", "unassigned_tokens")) == [
         (1, "title", 1, 1),

@@ -2,7 +2,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from embergrid.llm import queries
@@ -16,8 +15,18 @@ PAGES = "page_id bigint, url string"
 # Made-up addresses.
 ODD_URLS = [
     *(None, "", "example.net/en/", "://", "http:///en/", "http://net", "http://net/", "x://a.net?/en/"),
-    *("HTTP://WWW.Example.NET/en/a?b#c", "http://example.net/EN/", "http://example.net/en", "http://É.org/fr/"),
-    *("http://notexample.net/en/", "http://example.net.evil.test/en/", "http://example.net:80/", "http://a.net./"),
+    *(
+        "HTTP://WWW.Example.NET/en/a?b#c",
+        "http://example.net/EN/",
+        "http://example.net/en",
+        "http://É.org/fr/",
+    ),
+    *(
+        "http://notexample.net/en/",
+        "http://example.net.evil.test/en/",
+        "http://example.net:80/",
+        "http://a.net./",
+    ),
     *("http://a.test/go?to=http://b.net/", "http://.net/\n/", "http://a..example.com/de/\U0010ffff"),
     f"http://{'a.' * 20_000}example.com/de/{'x' * 500_000}",
 ]
@@ -54,7 +63,9 @@ def test_thousands_of_nested_and_tied_rules(spark):
 
     rules = [(draw.choice(["allow", "block"]), host(), path()) for _ in range(2000)]
     rules += [(("allow", "block")[depth % 2], "deep.test", "/x" * depth) for depth in range(150)]
-    urls = [f"https://{host()}{path()}" for _ in range(1000)] + [f"http://deep.test{'/x' * n}" for n in range(160)]
+    urls = [f"https://{host()}{path()}" for _ in range(1000)] + [
+        f"http://deep.test{'/x' * n}" for n in range(160)
+    ]
     found = judge_urls(frame(spark, enumerate(urls), PAGES), frame(spark, rules, RULE_SCHEMA), "block")
     assert sorted(rows_of(found)) == [by_trying_every_rule(*page, rules, "block") for page in enumerate(urls)]
 
@@ -63,7 +74,9 @@ def test_odd_rules_and_empty_tables(spark):
     pages = frame(spark, [(1, "http://a.test"), (2, "nothing"), (3, "http://b.example/")], PAGES)
     listed = [("block", "TEST", None), ("block", None, "/"), ("block", "", ""), (None, "example", "/")]
     rules = frame(spark, listed, RULE_SCHEMA)
-    assert [row[3:] for row in sorted(rows_of(judge_urls(pages, rules)))] == [("test", "block"), *[(None, "allow")] * 2]
+    assert [row[3:] for row in sorted(rows_of(judge_urls(pages, rules)))] == [
+        ("test", "block"), *[(None, "allow")] * 2
+    ]
     assert {row[3:] for row in rows_of(judge_urls(pages, rules.limit(0)))} == {(None, "allow")}
     assert rows_of(judge_urls(pages.limit(0), rules.limit(0))) == []
 

@@ -43,7 +43,9 @@ def sha256(text: str) -> str:
 def prose(seed, n_words: int) -> str:
     """Random words that repeat nothing."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(n_words))
+    return " ".join(
+        "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(n_words)
+    )
 
 
 def edited(text: str, seed, n_edits: int) -> str:
