@@ -31,6 +31,11 @@ def event_time(text: Column | str) -> Column:
     return F.when(text.rlike(_READABLE), zoned.try_cast("timestamp"))
 
 
+def instant(micros: int) -> Column:
+    """The constant instant that lies this many microseconds after the epoch."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 @reusable
 def slot(time: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned interval of ``seconds`` that holds ``time``."""

@@ -8,7 +8,7 @@ For the second, text is *tagged* before it is parsed: the string ``"abc"`` is re
 any other scalar, say ``12.50``, as ``"12.50|"``. A tagged value keeps its type and its notation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,12 +23,16 @@ _STRICT = {
 }
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_SCALAR = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|-?Infinity|NaN|true|false|null"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_SCALAR = f"{_NUMBER}|-?Infinity|NaN|true|false|null"
 # Punctuation (group 1), then a string (2) or another scalar (3). Tagging stops at the first thing
 # that is neither, so invalid JSON stays invalid.
 _NEXT_TOKEN = rf'\G([^"\w-]*+)(?:"({_STRING_BODY})"|(?>({_SCALAR}))(?!\s*+:))'
 # Undoing it: group 1 is a scalar that loses its quotes, groups 2 and 3 a string that keeps them.
 _TAGGED_TOKEN = rf'"([^"|]++)\|"|(")\|({_STRING_BODY}")'
+# Everything up to a closing brace, outside strings, that an opening one follows at once.
+_BLANKS = r"[ \t\r\n]*+"
+_UP_TO_SEAM = rf'\G((?:"{_STRING_BODY}"|[^"}}]++|\}}(?!{_BLANKS}\{{))*+\}})'
 
 
 def _sole_value(text: Column, data_type: str) -> Column:
@@ -45,8 +49,13 @@ def _sole_value(text: Column, data_type: str) -> Column:
 
 
 def sole_object(text: Column, fields: str) -> Column:
-    """A struct of the declared ``fields``; null unless the text is one standard JSON object that fits."""
-    return _sole_value(text, f"struct<{fields}, {_FRAME} string>")
+    """A struct of the declared ``fields``; null unless the text is one standard JSON object that fits.
+
+    It is also null if the text could spell the end marker, plainly or with escapes. Such a text needs
+    :func:`tagged_fields`, where no key can pass for the marker.
+    """
+    trusted = ~text.contains(_FRAME) & ~text.contains("\\u00")
+    return _sole_value(F.when(trusted, text), f"struct<{fields}, {_FRAME} string>")
 
 
 def flat_object(text: Column, fields: str) -> Column:
@@ -86,6 +95,38 @@ def tagged_members(text: Column) -> Column:
     return F.map_entries(_sole_value(_tag(text), "map<string, string>"))
 
 
+def tagged_items(text: Column) -> Column:
+    """The tagged members of each item of one array, or of each of some objects in a row.
+
+    An item that is no object is null. For any other text the whole result is.
+    """
+    marker = f',"{_FRAME}"'
+
+    def parse(tagged: Column) -> Column:
+        # With a marker after each object, the text is a list in which objects and markers alternate.
+        parted = F.regexp_replace(tagged, _UP_TO_SEAM, f"$1{marker},")
+        framed = F.concat(F.lit('{"items":['), parted, F.lit(f"{marker}]}}"))
+        parsed = F.from_json(framed, "items array<string>, corrupt string", _STRICT)
+        return bind(parsed, lambda frame: values(frame, F.regexp_count(tagged, F.lit(_UP_TO_SEAM)) + 1))
+
+    def values(frame: Column, expected: Column) -> Column:
+        found, markers = (F.filter(frame["items"], _at_every_other(start)) for start in (0, 1))
+        alternating = is_intact(frame) & (markers == F.array_repeat(F.lit(_FRAME), expected))
+        first = F.get(found, 0)
+        unpacked = F.when((expected == 1) & first.startswith("["), F.from_json(first, "array<string>"))
+        all_objects = F.forall(found, lambda value: value.startswith("{"))
+        return F.when(alternating & (F.size(found) == expected), unpacked.when(all_objects, found))
+
+    def members(item: Column) -> Column:
+        return F.map_entries(F.from_json(F.when(item.startswith("{"), item), "map<string, string>"))
+
+    return F.transform(bind(_tag(text), parse), members)
+
+
+def _at_every_other(start: int) -> Callable[[Column, Column], Column]:
+    return lambda _, position: position % 2 == start
+
+
 def last_per_key(members: Column) -> Column:
     """The members without those that a later member of the same key overrides."""
 
@@ -128,6 +169,11 @@ def number_value(tagged: Column) -> Column:
     return F.substring_index(tagged, "|", 1).try_cast("double")
 
 
+def quoted_number_value(tagged: Column) -> Column:
+    """The double of a tagged string that holds exactly one standard JSON number; else null."""
+    return F.when(tagged.rlike(rf"^\|{_NUMBER}\z"), string_value(tagged).try_cast("double"))
+
+
 def _untag(tagged_json: Column) -> Column:
     return F.regexp_replace(tagged_json, _TAGGED_TOKEN, "$1$2$3")
 

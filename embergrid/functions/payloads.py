@@ -67,6 +67,36 @@ def decode_payload(payload: Column | str, skimmed: Column | str) -> Column:
     return F.coalesce(_from_skimmed(as_column(skimmed)), bind(tagged, _from_tagged))
 
 
+@reusable
+def salvage_payload(payload: Column | str) -> Column:
+    """The readings in a badly packed payload, as an array with null for each item that is none.
+
+    The payload may still be in its envelope, and may be an array or several objects in a row. Keys
+    may have any ASCII case, the last one counting, and numbers may be quoted. No value is guessed.
+    """
+
+    def reading(members: Column) -> Column:
+        def last(key: str) -> Column:
+            named = F.filter(members, lambda member: member["key"].rlike(rf"(?i)^\|{key}\z"))
+            return F.try_element_at(named, F.lit(-1))["value"].alias(key)
+
+        return F.when(members.isNotNull(), bind(F.struct(*map(last, ("timestamp", *_NUMBERS))), typed))
+
+    def typed(fields: Column) -> Column:
+        numbers = {
+            key: F.coalesce(json_text.number_value(fields[key]), json_text.quoted_number_value(fields[key]))
+            for key in _NUMBERS
+        }
+        mistyped = (numbers[key].isNull() & ~json_text.is_null(fields[key]) for key in _NUMBERS)
+        clock = json_text.text_value(fields["timestamp"]).alias("timestamp_text")
+        columns = (numbers[key].alias(column) for key, column in _NUMBERS.items())
+        return F.when(~reduce(or_, mistyped), F.struct(clock, *columns))
+
+    payload = as_column(payload)
+    unwrapped = json_text.string_value(json_text.tagged_fields(payload, ["Data"])["Data"])
+    return F.transform(json_text.tagged_items(F.coalesce(unwrapped, payload)), reading)
+
+
 @reusable
 def encode_payload() -> Column:
     """A row's six reading columns as one line of JSON.

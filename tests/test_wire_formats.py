@@ -146,6 +146,9 @@ def test_envelopes_need_a_string_as_data(spark):
     lines = [
         envelope + "\r",
         envelope * 2,
+        # Made-up lines that forge the parser's end marker, plainly and with an escape.
+        '{"Data":"x"},{"__embergrid_frame":"x"}]} junk',
+        '{"Data":"x"},{"__emb\\u0065rgrid_frame":"x"}]} junk',
         json.dumps({"Data": GOOD, "PartitionKey": 17, "load": math.nan}),
         json.dumps({"Data": json.loads(GOOD)}),
         json.dumps({"data": GOOD}),
