@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from embergrid.operators.summary import SUMMARY_COLUMNS
 from embergrid.scaling.workspace import new_folder
 from embergrid.sources.tables import follow, load
 from embergrid.streaming import alerts, conditions
 
+_BOOKKEEPING = ("ffwi_sum", "ffwi_count", "micro_batch", "event_date")
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow(spark, data_dir, "stream_records")
@@ -14,32 +17,33 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One up-to-date summary row per region and day, in place of one per batch."""
     output = new_folder(spark, "live-days")
-    return conditions.keep_daily_summary(_records(spark, data_dir), output).read()
+    days = conditions.keep_daily_summary(_records(spark, data_dir), output)
+    return days.read().select(*SUMMARY_COLUMNS, "reading_count")
 
 
 def stream_hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes and mean index per region and hour, from the timely readings."""
     output = new_folder(spark, "live-hours")
     hours, _ = conditions.keep_hourly_conditions(_records(spark, data_dir), output)
-    return hours.read().drop("event_date")
+    return hours.read().drop(*_BOOKKEEPING)
 
 
 def stream_sliding_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A moving three-hour fire risk per region, advancing every half hour."""
     output = new_folder(spark, "sliding-risk")
-    return conditions.keep_sliding_risk(_records(spark, data_dir), output).read().drop("event_date")
+    return conditions.keep_sliding_risk(_records(spark, data_dir), output).read().drop(*_BOOKKEEPING)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading and index."""
     output = new_folder(spark, "latest")
-    return conditions.keep_latest_conditions(_records(spark, data_dir), output).read().drop("shard")
+    return conditions.keep_latest_conditions(_records(spark, data_dir), output)
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised when a station's index reaches 50, and cleared only below 40."""
     output = new_folder(spark, "alerts")
-    return alerts.raise_alerts(_records(spark, data_dir), output).read().drop("event_date")
+    return alerts.raise_alerts(_records(spark, data_dir), output).read().drop("arrival_time", "arrival_date")
 
 
 def stream_high_risk_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ SLICE_SECONDS = clock.MINUTE
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], bursts: bool = False
 ) -> DataFrame:
     """Add ``previous`` and ``next``: structs with ``columns`` of the adjacent rows, or null.
 
@@ -19,14 +19,20 @@ def with_neighbours(
     ``lead`` over ``keys``, but no task sorts a whole series. Rows first find their neighbours
     within a one-minute slice. Only the first and last row of each slice then meet, at most 2,880 a
     day however fast a station sends; the others stay spread by slice.
+
+    With ``bursts``, when one minute may hold any number of rows, slices are ranges of equal size
+    instead. That costs one more shuffle, and reads ``rows`` twice.
     """
+    if bursts:
+        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    else:
+        sliced = rows.withColumn("_slice", clock.slot(order[0], SLICE_SECONDS))
     own = F.struct(*columns)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
     is_inner = F.isnotnull("previous") & F.isnotnull("next")
     return (
-        rows.withColumn("_slice", clock.slot(order[0], SLICE_SECONDS))
-        .withColumns({"previous": F.lag(own).over(in_slice), "next": F.lead(own).over(in_slice)})
+        sliced.withColumns({"previous": F.lag(own).over(in_slice), "next": F.lead(own).over(in_slice)})
         .withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
         .withColumns(
             {

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from embergrid.scaling.joins import join_on
 from embergrid.scaling.workspace import materialise
 from embergrid.sources import files
-from embergrid.sources.partitioned import PartitionedTable
+from embergrid.sources.partitioned import NULL_FOLDER, PartitionedTable
+
+
+def _specification(partition: str) -> str:
+    return f"PARTITION ({partition.replace('/', ', ').replace(NULL_FOLDER, 'null')})"
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,7 @@ class CatalogTable:
     def scan(self) -> DataFrame:
         """Every row of the partitions that the catalog knows, as the files are now."""
         self.stored.spark.catalog.refreshTable(self.name)
-        return self.stored.spark.table(self.name).select(*self.stored.columns)
+        return self.stored.real_rows(self.stored.spark.table(self.name))
 
     def recover_partitions(self) -> None:
         """Register every partition folder that the catalog lacks. No data is rewritten."""
@@ -49,11 +53,17 @@ class CatalogTable:
             self.stored.spark.catalog.recoverPartitions(self.name)
 
     def add_partitions(self, partitions: Sequence[str]) -> None:
-        """Register existing, non-null partitions without listing the rest of the table."""
+        """Register existing partitions without listing the rest of the table."""
         if partitions:
-            specs = " ".join(f"PARTITION ({name.replace('/', ', ')})" for name in partitions)
+            specs = " ".join(map(_specification, partitions))
             self.stored.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
 
+    def drop_partitions(self, partitions: Sequence[str]) -> None:
+        """Take partitions out of the catalog. The table is external, so their folders stay."""
+        if partitions:
+            specs = ", ".join(map(_specification, partitions))
+            self.stored.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+
     def recovery_report(self) -> DataFrame:
         """Recover partitions, and count each one's rows as seen by name before and after."""
         keys = self.stored.partition_by

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.payloads import ENVELOPE_SCHEMA, encode_payload
-from embergrid.scaling.joins import look_up
-
-PARTITION_KEYS = 100
+from embergrid.sources.streams import PARTITION_KEYS, number_split_lines
 
 
 def to_envelopes(readings: DataFrame) -> DataFrame:
@@ -49,18 +47,7 @@ def stream_log_files(
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to one micro-batch of :func:`stream_log_files`.
-
-    A large file is read in splits. Each line is counted within its split, and only the splits'
-    sizes are brought together to find where each starts.
-    """
-    split = ["log_file", "split"]
-    counted = lines.withColumn("counter", F.monotonically_increasing_id())
-    lines_so_far = F.sum("lines").over(Window.partitionBy("log_file").orderBy("split"))
-    shifts = (
-        counted.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
-        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    )
-    line_no = F.col("counter") + F.col("shift")
-    return look_up(counted, shifts, split).select("log_file", line_no.alias("line_no"), "line_text")
+    """Add ``line_no``, from 1 in each file, to one micro-batch of :func:`stream_log_files`."""
+    in_file = Window.partitionBy("log_file").orderBy("split")
+    numbered, _ = number_split_lines(lines, ["log_file", "split"], in_file)
+    return numbered.select("log_file", "line_no", "line_text")

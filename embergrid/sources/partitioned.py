@@ -2,8 +2,9 @@
 
 import logging
 import secrets
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 DATE_PARTITIONS = "year int, month int, day int"
 
 # The folder name that Spark gives a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STAGING = "_staging"
 
 
@@ -53,6 +54,9 @@ class PartitionedTable:
     A partition is named by its folder, such as ``year=2025/month=1/day=3``. Lists of partitions
     are the only thing collected here, and the calendar bounds them. Turn ``rebalance`` off where
     rows come roughly in date order anyway, to write them without a shuffle.
+
+    No partition folder is ever removed. In a table that ``shrinks``, a partition that loses its last
+    row holds one row of nulls instead, which :meth:`read` leaves out by its first column.
     """
 
     spark: SparkSession
@@ -60,6 +64,8 @@ class PartitionedTable:
     schema: str
     partition_by: Sequence[str] = DATE_PARTS
     rebalance: bool = True
+    shrinks: bool = False
+    file_options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, partitions: str = DATE_PARTITIONS) -> "PartitionedTable":
@@ -88,7 +94,7 @@ class PartitionedTable:
     def partition_name(self) -> Column:
         """The partition that a row belongs to."""
         levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER)))
             for name in self.partition_by
         )
         return F.concat_ws("/", *levels)
@@ -102,6 +108,12 @@ class PartitionedTable:
         """Those of ``partitions`` that exist."""
         return [name for name in partitions if files.exists(self.spark, f"{self.path}/{name}")]
 
+    def stored_since(self, day: date) -> list[str]:
+        """The partitions of a table with one date column from ``day`` on, and that of the null date."""
+        prefix = f"{self.partition_by[0]}="
+        names = (name for name in files.children(self.spark, self.path) if name.startswith(prefix))
+        return [name for name in names if name >= f"{prefix}{day}"]
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some ``partitions`` without listing the other folders."""
         if partitions is None:
@@ -111,7 +123,12 @@ class PartitionedTable:
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        return self.real_rows(reader.parquet(*paths))
+
+    def real_rows(self, found: DataFrame) -> DataFrame:
+        """The declared columns of rows found in the files, without those that stand in for none."""
+        rows = found.select(*self.columns)
+        return rows.where(F.isnotnull(self.columns[0])) if self.shrinks else rows
 
     def read_files(self) -> DataFrame:
         """One row per data file, with its ``path``, ``length`` and partition columns."""
@@ -149,6 +166,16 @@ class PartitionedTable:
         self._apply(stage.path, arrange or self.balanced)
         stage.remove()
 
+    def shrink(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """:meth:`rewrite` stored ``partitions`` to hold just ``rows``, which for some may be none."""
+        if not self.shrinks:
+            raise ValueError(f"the table in {self.path} is not declared to shrink")
+        rows = materialise(rows)
+        emptied = self.read(sorted(set(partitions) - set(self.partitions_of(rows))))
+        self.rewrite(
+            rows.unionByName(emptied.select(*self.partition_by).distinct(), allowMissingColumns=True)
+        )
+
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was interrupted. Call it before deriving rows for one."""
         for stage in _unfinished_stages(self.spark, self.path):
@@ -170,17 +197,27 @@ class PartitionedTable:
 
         Only partitions in which a row is replaced are rewritten; the others are appended to.
         """
+        self.revise(rows.withColumn("withdrawn", F.lit(False)), key)
+
+    def revise(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """:meth:`upsert`, except that a row marked ``withdrawn`` only takes out the stored one."""
         self.recover()
         if self.is_empty():
-            self.append(rows)
+            self.append(changes.where("NOT withdrawn"))
+            return
+        changes = materialise(changes.select(*self.columns, "withdrawn"))
+        rows = changes.where("NOT withdrawn").drop("withdrawn")
+        if not (touched := self.partitions_of(changes)):
             return
-        rows = materialise(rows.select(*self.columns))
-        touched = self.partitions_of(rows)
-        clashing = self.partitions_of(_with_key_among(self.read(touched), rows, key))
+        clashing = self.partitions_of(_with_key_among(self.read(touched), changes, key))
         in_clashing = self.partition_name().isin(clashing)
         if clashing:
-            kept = join_on(self.read(clashing), rows.select(*key), key, "left_anti")
-            self.rewrite(kept.unionByName(rows.where(in_clashing)))
+            kept = join_on(self.read(clashing), changes.select(*key), key, "left_anti")
+            revised = kept.unionByName(rows.where(in_clashing))
+            if self.shrinks:
+                self.shrink(clashing, revised)
+            else:
+                self.rewrite(revised)
         if clashing != touched:
             self.append(rows.where(~in_clashing))
 
@@ -198,7 +235,7 @@ class PartitionedTable:
         files.create_text(self.spark, f"{stage}/_APPLIED")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **self.file_options)
         # With the default id, Hadoop would also commit what a killed write has left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -1,14 +1,19 @@
 """Connectors that present a live feed as stream records, starting from the oldest one kept."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.workspace import materialise_with
 from embergrid.sources.tables import stream_parquet
 
 FORMATS = ("parquet", "text", "kafka")
+PARTITION_KEYS = 100
+
 _MAX_TOPIC_PARTITIONS = 1 << 16
+_TEXT_SPLIT = ("arrival_time", "text_file", "split")
 
 
 def record_stream(
@@ -17,16 +22,20 @@ def record_stream(
     """Stream records from a folder or topic. ``options`` go to Spark's reader.
 
     - ``parquet``: files with the columns of ``stream_records``.
-    - ``text``: files with one payload per line, which arrives when its file does. Such records
-      have no ``sequence_no`` or ``partition_key``, so they suit the summary jobs only.
+    - ``text``: files with one payload per line, which arrives when its file does. Spark cannot
+      number the rows of a stream, so a job calls :func:`number_records` on each micro-batch.
     - ``kafka``: one topic. Spark's Kafka connector must be on the class path.
     """
     if source_format == "parquet":
         return stream_parquet(spark, source, "stream_records", options)
     if source_format == "text":
         lines = spark.readStream.options(**options or {}).text(source)
-        landed = F.col("_metadata.file_modification_time")
-        return lines.select(landed.alias("arrival_time"), F.col("value").alias("payload"))
+        return lines.select(
+            F.col("_metadata.file_modification_time").alias("arrival_time"),
+            F.col("_metadata.file_path").alias("text_file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("payload"),
+        )
     if source_format == "kafka":
         reader = spark.readStream.format("kafka").options(subscribe=source, startingOffsets="earliest")
         return from_topic(reader.options(**options or {}).load())
@@ -41,3 +50,36 @@ def from_topic(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("key").cast("string"), F.lit("")).alias("partition_key"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def is_bare_text(records: DataFrame) -> bool:
+    """Whether records come from text files and have yet to be numbered."""
+    return "text_file" in records.columns
+
+
+def number_records(lines: DataFrame, so_far: int) -> tuple[DataFrame, int]:
+    """A micro-batch of text lines as whole stream records, and the last number given out.
+
+    Numbers follow on from ``so_far``, in order of arrival, file name and line.
+    """
+    numbered, count = number_split_lines(lines, _TEXT_SPLIT, Window.orderBy(*_TEXT_SPLIT))
+    number = F.col("line_no") + so_far
+    key = (F.pmod(number, F.lit(PARTITION_KEYS)) + 1).cast("string")
+    columns = number.alias("sequence_no"), "arrival_time", key.alias("partition_key"), "payload"
+    return numbered.select(*columns), so_far + count
+
+
+def number_split_lines(lines: DataFrame, split: Sequence[str], in_order: WindowSpec) -> tuple[DataFrame, int]:
+    """Add ``line_no`` to lines just read from files, counting through their splits ``in_order``.
+
+    A large file is read in splits. Each line is counted within its split, and only the splits'
+    sizes are brought together to find where each starts. Also returns the number of lines.
+    """
+    counted = lines.withColumn("counter", F.monotonically_increasing_id())
+    sizes, totals = materialise_with(
+        counted.groupBy(*split).agg(F.count("*").alias("lines"), F.max("counter").alias("last")),
+        lines=F.sum("lines"),
+    )
+    shifts = sizes.select(*split, (F.sum("lines").over(in_order) - F.col("last")).alias("shift"))
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    return look_up(counted, shifts, split).select(*lines.columns, line_no), totals["lines"] or 0

@@ -1,4 +1,10 @@
-"""Warnings from the live stream: alerts, episodes, confirmations, anomalies and silent stations."""
+"""Warnings from the live stream: alerts, episodes, confirmations, anomalies and silent stations.
+
+Each job ends with the same rows however its stream is cut or ordered. A micro-batch that reaches
+back revises the stored rows from its earliest record on.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +13,7 @@ from embergrid.functions import clock
 from embergrid.functions.clock import HOUR, MICROS, MINUTE
 from embergrid.functions.fire_index import HIGH_READING
 from embergrid.operators.readings import (
+    MAX_CLOCK_LEAD,
     MAX_DELAY,
     STATION,
     filter_valid,
@@ -18,23 +25,27 @@ from embergrid.operators.readings import (
     with_region,
 )
 from embergrid.operators.regions import CENTRE, name_regions, with_centre
-from embergrid.scaling.joins import look_up
+from embergrid.scaling.joins import broadcast_if_small, look_up
 from embergrid.scaling.quantiles import Quantile, exact_quantiles
 from embergrid.scaling.sequences import spans, with_neighbours
 from embergrid.scaling.workspace import materialise
 from embergrid.sources.files import OwnFolder
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.streaming.carry import CarryJob
-from embergrid.streaming.runner import MAX_DISORDER, Ledger, MicroBatch, run_batches
+from embergrid.streaming.journal import Journal, hours_between
+from embergrid.streaming.revisions import RevisingJob, Revision, Trigger
+from embergrid.streaming.runner import Ledger, MicroBatch, run_batches
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
-# The first second of year 1: carried state takes this arrival time, to sort before any record.
-_DAWN_OF_TIME = -62_135_596_800
 
 
-def _may_still_meet(time: str, now: Column, reach: int) -> Column:
-    """Whether a timely reading within ``reach`` seconds after ``time`` can still arrive."""
-    return clock.micros_between(time, now) <= (reach + MAX_DELAY + MAX_DISORDER) * MICROS
+def _stored_since(table: PartitionedTable, time: str, micros: int) -> DataFrame:
+    """The rows whose ``time`` is null or not before an instant, in a table partitioned by its date."""
+    day = date(1970, 1, 1) + timedelta(microseconds=micros)
+    return table.read(table.stored_since(day)).where(F.isnull(time) | (F.col(time) >= clock.instant(micros)))
+
+
+def _of_regions(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(others.select("region").distinct()), "region", "left_semi")
 
 
 def _high_readings(records: DataFrame) -> DataFrame:
@@ -51,29 +62,53 @@ def raise_alerts(
     """Log when a station's index reaches ``raise_at``, and when it then falls ``clear_below``.
 
     After a score outside the two levels the state is known whatever came before. So a change is
-    simply such a score on the other side from the last, and only alerted stations are carried.
+    simply such a score on the other side from the last, and only alerted stations are carried. These
+    scores are also kept in a journal, which is read only when a micro-batch reaches back among them.
     """
+    spark = records.sparkSession
     schema = (
         "sequence_no bigint, latitude double, longitude double, event_time timestamp, "
-        "ffwi double, action string, event_date date"
+        "ffwi double, action string, arrival_time timestamp"
     )
-    table = PartitionedTable(records.sparkSession, output, schema, ["event_date"])
+    table = PartitionedTable(spark, output, f"{schema}, arrival_date date", ["arrival_date"], shrinks=True)
+    journal = Journal(spark, output, schema, "arrival_time")
+    columns, order = table.columns[:-1], ["arrival_time", "sequence_no"]
     action = F.when(F.col("ffwi") >= raise_at, "raise").when(F.col("ffwi") < clear_below, "clear")
 
-    def step(batch: DataFrame, alerted: DataFrame, now: Column) -> DataFrame:
-        decisive = timely_readings(batch).withColumn("action", action).where(F.isnotnull("action"))
-        history = decisive.select(*table.columns, "arrival_time", F.lit(True).alias("is_new")).union(
-            alerted.select("*", F.timestamp_seconds(F.lit(_DAWN_OF_TIME)), F.lit(False))
+    def step(trigger: Trigger) -> Revision:
+        since = trigger.arrivals.first
+        decisive = timely_readings(trigger.batch.rows).withColumn("action", action).where(
+            F.isnotnull("action")
         )
-        changes = F.col("action") != F.coalesce("previous.action", F.lit("clear"))
-        return with_neighbours(history, STATION, ["arrival_time", "sequence_no"], ["action"]).select(
-            *table.columns,
-            (F.col("is_new") & changes).alias("emit"),
-            (F.isnull("next") & (F.col("action") == "raise")).alias("carry"),
+        scores = materialise(decisive.select(*columns))
+        journal.add(trigger.batch, scores, trigger.arrivals.hours)
+        if trigger.before is not None and since <= trigger.before:
+            filed = journal.read(hours_between(since, trigger.now))
+            scores = filed.where(F.col("arrival_time") >= clock.instant(since)).select(*columns)
+
+        logged = _stored_since(table, "arrival_time", since)
+        opening = _alerted_before(logged, trigger.carried).withColumns(
+            {"action": F.lit("raise"), "arrival_time": clock.instant(since - 1)}
         )
+        history = scores.unionByName(opening, allowMissingColumns=True)
+        changes = F.isnotnull("sequence_no") & (
+            F.col("action") != F.coalesce("previous.action", F.lit("clear"))
+        )
+        stays_alerted = F.isnull("next") & (F.col("action") == "raise")
+        telling = materialise(
+            with_neighbours(history, STATION, order, ["action"], bursts=True).where(changes | stays_alerted)
+        )
+        wanted = telling.where(changes).withColumn("arrival_date", clock.utc_date("arrival_time"))
+        return Revision(logged, wanted, telling.where(stays_alerted).select(*STATION))
 
-    CarryJob(table, ["sequence_no"], schema, step).run(records, every)
-    return table
+    return RevisingJob(table, ["sequence_no"], step, "latitude double, longitude double").run(records, every)
+
+
+def _alerted_before(logged: DataFrame, alerted: DataFrame) -> DataFrame:
+    """The stations that were alerted before the latest changes, which are ``logged``, by undoing those."""
+    undone = logged.select(*STATION, F.when(F.col("action") == "raise", -1).otherwise(1).alias("level"))
+    levels = undone.union(alerted.select(*STATION, F.lit(1))).groupBy(*STATION)
+    return levels.agg(F.sum("level").alias("level")).where(F.col("level") > 0).drop("level")
 
 
 def track_episodes(
@@ -81,22 +116,23 @@ def track_episodes(
 ) -> DataFrame:
     """Group each region's high readings into episodes, parted by over ``gap`` seconds.
 
-    An episode is stored once no reading can extend it. Returns the stored and the open ones.
+    The table has one row per episode, open ones included. New readings extend or join stored ones.
     """
     schema = (
         "region string, first_time timestamp, last_time timestamp, reading_count bigint, "
-        "peak_ffwi double, event_date date"
+        "peak_ffwi double, last_date date"
     )
-    table = PartitionedTable(records.sparkSession, output, schema, ["event_date"])
+    table = PartitionedTable(records.sparkSession, output, schema, ["last_date"], shrinks=True)
     in_order = Window.partitionBy("region").orderBy("first_time", "last_time")
     pause = clock.micros_between(F.max("last_time").over(in_order.rowsBetween(*_EARLIER_ROWS)), "first_time")
 
-    def step(batch: DataFrame, open_episodes: DataFrame, now: Column) -> DataFrame:
+    def step(trigger: Trigger) -> Revision:
         totals = [F.count("*").alias("reading_count"), F.max("ffwi").alias("peak_ffwi")]
-        is_open = _may_still_meet("last_time", now, gap)
-        return (
-            spans(_high_readings(batch), ["region"], "event_time", gap, *totals)
-            .unionByName(open_episodes.drop("event_date"))
+        new = materialise(spans(_high_readings(trigger.batch.rows), ["region"], "event_time", gap, *totals))
+        in_reach = _stored_since(table, "last_time", trigger.arrivals.first - (MAX_DELAY + gap) * MICROS)
+        stored = _of_regions(in_reach, new)
+        episodes = (
+            new.unionByName(stored.drop("last_date"))
             .withColumn("starts", F.when(pause <= gap * MICROS, 0).otherwise(1))
             .withColumn("episode", F.sum("starts").over(in_order))
             .groupBy("region", "episode")
@@ -106,11 +142,10 @@ def track_episodes(
                 F.sum("reading_count").alias("reading_count"),
                 F.max("peak_ffwi").alias("peak_ffwi"),
             )
-            .withColumns({"event_date": clock.utc_date("first_time"), "emit": ~is_open, "carry": is_open})
         )
+        return Revision(stored, episodes.withColumn("last_date", clock.utc_date("last_time")))
 
-    still_open = CarryJob(table, ["first_time", "region"], schema, step).run(records, every)
-    return table.read().unionByName(still_open).drop("event_date")
+    return RevisingJob(table, ["first_time", "region"], step).run(records, every).read().drop("last_date")
 
 
 def with_confirmation(readings: DataFrame, reach: int = HOUR) -> DataFrame:
@@ -145,27 +180,26 @@ def with_confirmation(readings: DataFrame, reach: int = HOUR) -> DataFrame:
 def confirm_risk(records: DataFrame, output: str, every: str | None = None, reach: int = HOUR) -> DataFrame:
     """Say of each high reading whether another station of its region confirms it in time.
 
-    A reading is stored as soon as it is confirmed, or once no confirmation can arrive any more.
-    Returns the stored readings and those still waiting.
+    A reading is stored at once, and its row is replaced if a confirmation comes later.
     """
-    verdict = "sequence_no bigint, region string, event_time timestamp, ffwi double, confirmed boolean"
-    table = PartitionedTable(records.sparkSession, output, f"{verdict}, event_date date", ["event_date"])
-    columns = ["sequence_no", "region", "event_time", "event_date", "ffwi", *STATION]
+    schema = (
+        "sequence_no bigint, region string, event_time timestamp, ffwi double, confirmed boolean, "
+        "latitude double, longitude double, event_date date"
+    )
+    table = PartitionedTable(records.sparkSession, output, schema, ["event_date"])
 
-    def step(batch: DataFrame, recent: DataFrame, now: Column) -> DataFrame:
-        pool = recent.select(*columns, F.col("confirmed").alias("stored")).union(
-            _high_readings(batch).select(*columns, F.lit(False))
-        )
-        is_recent = _may_still_meet("event_time", now, reach)
-        return (
-            with_confirmation(materialise(pool), reach)
-            .withColumn("confirmed", F.col("confirmed") | F.col("stored"))
-            .withColumns({"emit": ~F.col("stored") & (F.col("confirmed") | ~is_recent), "carry": is_recent})
-        )
+    def step(trigger: Trigger) -> Revision:
+        new = _high_readings(trigger.batch.rows).withColumn("confirmed", F.lit(False))
+        new = materialise(new.select(*table.columns))
+        earliest = trigger.arrivals.first - (MAX_DELAY + reach) * MICROS
+        latest = clock.instant(trigger.arrivals.last + (MAX_CLOCK_LEAD + reach) * MICROS)
+        in_reach = _stored_since(table, "event_time", earliest).where(F.col("event_time") <= latest)
+        stored = _of_regions(in_reach, new)
+        pool = stored.unionByName(new).withColumnRenamed("confirmed", "known")
+        judged = with_confirmation(pool, reach).withColumn("confirmed", F.col("confirmed") | F.col("known"))
+        return Revision(stored, judged)
 
-    schema = f"{table.schema}, latitude double, longitude double"
-    waiting = CarryJob(table, ["sequence_no"], schema, step).run(records, every).where(~F.col("confirmed"))
-    return table.read().union(waiting.select(*table.columns)).drop("event_date")
+    return RevisingJob(table, ["sequence_no"], step).run(records, every).read().drop(*STATION, "event_date")
 
 
 def report_silences(
@@ -173,39 +207,41 @@ def report_silences(
 ) -> DataFrame:
     """Report stations that the stream has not heard from for over ``longer_than`` seconds.
 
-    The stored log gets a row as soon as a silence is that long, and one with ``heard_again`` when
-    the station returns. Returns one row per silence.
+    A silence is stored as soon as it is that long, and gets ``heard_again`` when the station
+    returns. A station counts as heard from its first to its last record, which are carried, except
+    in its stored silences. A late record that falls into one of those cuts it in two.
     """
-    silence = "latitude double, longitude double, last_heard timestamp, heard_again timestamp"
-    table = PartitionedTable(records.sparkSession, output, f"{silence}, heard_date date", ["heard_date"])
-    in_order = Window.partitionBy(*STATION).orderBy("first_time", "last_time")
-
-    def step(batch: DataFrame, last_heard: DataFrame, now: Column) -> DataFrame:
-        heard = spans(parse_readings(batch).where(has_position()), STATION, "arrival_time", longer_than)
-        silent = clock.micros_between("last_heard", F.coalesce("heard_again", now)) > longer_than * MICROS
-        returned = F.isnotnull("heard_again")
-        return (
-            heard.withColumn("reported", F.lit(False))
-            .union(last_heard.select(*STATION, "last_heard", "last_heard", "reported"))
-            .withColumns(
-                {
-                    "last_heard": F.max("last_time").over(in_order),
-                    "heard_again": F.lead("first_time").over(in_order),
-                }
-            )
-            .withColumns(
-                {
-                    "heard_date": clock.utc_date("last_heard"),
-                    "emit": silent & (returned | ~F.col("reported")),
-                    "carry": ~returned,
-                    "reported": silent,
-                }
-            )
+    schema = (
+        "latitude double, longitude double, last_heard timestamp, heard_again timestamp, return_date date"
+    )
+    table = PartitionedTable(records.sparkSession, output, schema, ["return_date"], shrinks=True)
+    in_order = Window.partitionBy(*STATION).orderBy("last_heard")
+
+    def edges(periods: DataFrame, rise: str, fall: str) -> DataFrame:
+        steps = F.stack(F.lit(2), F.col(rise), F.lit(1), F.col(fall), F.lit(-1))
+        return periods.select(*STATION, steps.alias("last_heard", "step"))
+
+    def step(trigger: Trigger) -> Revision:
+        heard = parse_readings(trigger.batch.rows).where(has_position())
+        covered = materialise(spans(heard, STATION, "arrival_time", longer_than)).unionByName(trigger.carried)
+        stored = _stored_since(table, "heard_again", trigger.arrivals.first)
+        length = clock.micros_between("last_heard", F.coalesce("heard_again", clock.instant(trigger.now)))
+        silences = (
+            edges(covered, "first_time", "last_time")
+            .union(edges(stored.where(F.isnotnull("heard_again")), "heard_again", "last_heard"))
+            .groupBy(*STATION, "last_heard")
+            .agg(F.sum("step").alias("step"))
+            .withColumn("cover", F.sum("step").over(in_order))
+            .withColumn("heard_again", F.lead("last_heard").over(in_order))
+            .where((F.col("cover") == 0) & (length > longer_than * MICROS))
+            .withColumn("return_date", clock.utc_date("heard_again"))
         )
+        ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+        return Revision(stored, silences, covered.groupBy(*STATION).agg(*ends))
 
-    key = ["last_heard", *STATION, "heard_again"]
-    CarryJob(table, key, f"{table.schema}, reported boolean", step).run(records, every)
-    return table.read().groupBy(*STATION, "last_heard").agg(F.max("heard_again").alias("heard_again"))
+    carried = "latitude double, longitude double, first_time timestamp, last_time timestamp"
+    job = RevisingJob(table, ["last_heard", *STATION], step, carried)
+    return job.run(records, every).read().drop("return_date")
 
 
 def _scored_in_region(readings: DataFrame) -> DataFrame:
@@ -237,11 +273,11 @@ def flag_above_baseline(
     table = PartitionedTable(spark, output, schema, ["arrival_date"])
 
     def store(batch: MicroBatch) -> None:
-        above = look_up(batch.rows, baselines, CENTRE).where(F.col("ffwi") - F.col("baseline_ffwi") > 1e-6)
+        scored = _scored_in_region(parse_readings(batch.rows)).select(
+            "sequence_no", *CENTRE, "ffwi", clock.utc_date("arrival_time").alias("arrival_date")
+        )
+        above = look_up(scored, baselines, CENTRE).where(F.col("ffwi") - F.col("baseline_ffwi") > 1e-6)
         batch.append_once(table, name_regions(above), ["sequence_no"])
 
-    scored = _scored_in_region(parse_readings(records)).select(
-        "sequence_no", *CENTRE, "ffwi", clock.utc_date("arrival_time").alias("arrival_date")
-    )
-    run_batches(scored, store, output, every)
+    run_batches(records, store, output, every)
     return table

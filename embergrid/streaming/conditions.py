@@ -1,14 +1,17 @@
-"""Tables of current conditions, kept up to date by Spark's streaming aggregation."""
+"""Tables of current conditions. Their figures can be merged, so no reading is ever too late.
 
-from collections.abc import Sequence
+The tables are the only state: a micro-batch reads and writes just the dates that it touches.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.operators.readings import (
     MAX_CLOCK_LEAD,
-    MAX_DELAY,
     MEASURES,
     STATION,
     arrival_lag,
@@ -21,35 +24,88 @@ from embergrid.operators.readings import (
     with_date_parts,
 )
 from embergrid.operators.regions import per_region
-from embergrid.operators.sketches import sketched_figures
-from embergrid.operators.summary import SUMMARY_KEY, SUMMARY_SCHEMA
+from embergrid.operators.summary import MEDIANS, SUMMARY_KEY, SUMMARY_SCHEMA
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import SCHEMAS
-from embergrid.streaming.runner import MAX_DISORDER, MicroBatch, cached, run_batches, run_upserts
+from embergrid.streaming.runner import MicroBatch, cached, run_batches
+
+# What a row keeps so that its mean can be merged, and the last micro-batch that it includes.
+_MERGE_COLUMNS = "ffwi_sum double, ffwi_count bigint, micro_batch bigint"
+
+
+def _counts() -> list[Column]:
+    return [
+        F.count("*").alias("reading_count"),
+        F.sum("ffwi").alias("ffwi_sum"),
+        F.count("ffwi").alias("ffwi_count"),
+    ]
+
+
+def _mean_ffwi() -> Column:
+    return F.try_divide("ffwi_sum", "ffwi_count")
+
+
+def _merge_figures(
+    batch: MicroBatch,
+    table: PartitionedTable,
+    key: Sequence[str],
+    figures: DataFrame,
+    mergers: Mapping[str, Callable[[Column, Column], Column]],
+    derived: dict[str, Column],
+) -> None:
+    """Merge a micro-batch's :func:`_counts` and other ``figures`` into the stored rows.
+
+    A row that already includes the micro-batch stays as it is, which makes a replay harmless.
+    """
+    mergers = {**mergers, "reading_count": add, "ffwi_sum": add, "ffwi_count": add, "micro_batch": F.greatest}
+    included = F.col("old.micro_batch") == batch.number
 
-# No timely reading can be further behind the newest one, so older windows may leave the state.
-_WATERMARK = f"{MAX_DELAY + MAX_CLOCK_LEAD + MAX_DISORDER} seconds"
+    def merged(name: str) -> Column:
+        old, new = F.col("old")[name], F.col("new")[name]
+        return F.when(included, old).otherwise(F.coalesce(mergers[name](old, new), old, new)).alias(name)
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        old, new = (
+            rows.select(F.struct(*key).alias("key"), F.struct(*mergers).alias(name))
+            for name, rows in (("old", stored), ("new", incoming))
+        )
+        return old.join(new, "key", "full").select("key.*", *map(merged, mergers)).withColumns(derived)
+
+    table.merge(figures.withColumn("micro_batch", F.lit(batch.number).cast("long")), combine)
 
 
 def keep_daily_summary(
     records: DataFrame, output: str, every: str | None = None, accuracy: int = 1000
 ) -> PartitionedTable:
-    """Keep one summary row per region and day, with medians off by ``n / accuracy`` ranks at most.
+    """Keep one summary row per region and day, however late its readings come.
 
-    A reading counts however late it is, so each region-day keeps its sketches in the state.
+    Each row holds a KLL sketch per measure. Medians are exact up to ``accuracy`` readings, and
+    within about ``3 / accuracy`` of the middle rank beyond.
     """
-    table = PartitionedTable(records.sparkSession, output, f"{SUMMARY_SCHEMA}, reading_count bigint")
-    days = per_region(usable_readings(parse_readings(records)), ["event_date"], *sketched_figures(accuracy))
-    run_upserts(with_date_parts(days), table, SUMMARY_KEY, every)
+    sketches = {median: f"{median.column}_sketch" for median in MEDIANS}
+    sketch_columns = ", ".join(f"{name} binary" for name in sketches.values())
+    schema = f"{SUMMARY_SCHEMA}, reading_count bigint, {_MERGE_COLUMNS}, {sketch_columns}"
+    table = PartitionedTable(records.sparkSession, output, schema)
+
+    def store(batch: MicroBatch) -> None:
+        days = per_region(
+            usable_readings(parse_readings(batch.rows)),
+            ["event_date"],
+            *_counts(),
+            *(F.kll_sketch_agg_double(m.column, accuracy).alias(name) for m, name in sketches.items()),
+        )
+        medians = {m.name: F.kll_sketch_get_quantile_double(name, F.lit(0.5)) for m, name in sketches.items()}
+        mergers = dict.fromkeys(sketches.values(), F.kll_sketch_merge_double)
+        derived = {**medians, "AverageFFWI": _mean_ffwi()}
+        _merge_figures(batch, table, SUMMARY_KEY, with_date_parts(days), mergers, derived)
+
+    run_batches(records.select("payload"), store, output, every)
     return table
 
 
-def _per_window(
-    readings: DataFrame, keys: Sequence[Column], start_name: str, *aggregates: Column
-) -> DataFrame:
-    """Aggregate by region and ``keys``, one of which is a window of event time."""
-    windows = per_region(readings.withWatermark("event_time", _WATERMARK), keys, *aggregates)
+def _per_window(readings: DataFrame, window: Column, start_name: str, *aggregates: Column) -> DataFrame:
     start = F.col("window.start")
+    windows = per_region(readings, [window], *_counts(), *aggregates)
     return windows.withColumns({start_name: start, "event_date": clock.utc_date(start)})
 
 
@@ -65,7 +121,7 @@ def keep_hourly_conditions(
         spark,
         f"{output}/hours",
         "region string, hour_start timestamp, reading_count bigint, max_temperature double, "
-        "min_humidity double, max_wind_speed double, mean_ffwi double, event_date date",
+        f"min_humidity double, max_wind_speed double, mean_ffwi double, {_MERGE_COLUMNS}, event_date date",
         ["event_date"],
     )
     untimely = PartitionedTable(
@@ -74,33 +130,24 @@ def keep_hourly_conditions(
         f"sequence_no bigint, arrival_time timestamp, {SCHEMAS['readings']}, arrival_date date",
         ["arrival_date"],
     )
-    # So that records are parsed only once, each untimely one passes through the aggregation as a
-    # group of its own, in the hour of its arrival.
-    stray = F.when(~is_timely(), F.struct(*untimely.columns))
-    readings = (
-        usable_readings(parse_readings(records))
-        .where(has_position() | ~is_timely())
-        .withColumn("arrival_date", clock.utc_date("arrival_time"))
-        .withColumn("stray", stray)
-        .withColumn("event_time", F.coalesce("stray.arrival_time", "event_time"))
-    )
-    groups = _per_window(
-        readings,
-        [F.window("event_time", "1 hour"), F.col("stray")],
-        "hour_start",
-        F.count("*").alias("reading_count"),
-        F.max("temperature").alias("max_temperature"),
-        F.min("humidity").alias("min_humidity"),
-        F.max("wind_speed").alias("max_wind_speed"),
-        F.avg("ffwi").alias("mean_ffwi"),
-    )
+    key = ["hour_start", "region", "event_date"]
+    mergers = {"max_temperature": F.greatest, "min_humidity": F.least, "max_wind_speed": F.greatest}
 
     def store(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            hours.upsert(rows.where(F.isnull("stray")), ["hour_start", "region"])
-            batch.append_once(untimely, rows.where(F.isnotnull("stray")).select("stray.*"), ["sequence_no"])
-
-    run_batches(groups, store, output, every, "update")
+        with cached(usable_readings(parse_readings(batch.rows)).drop("payload")) as readings:
+            figures = _per_window(
+                readings.where(is_timely() & has_position()),
+                F.window("event_time", "1 hour"),
+                "hour_start",
+                F.max("temperature").alias("max_temperature"),
+                F.min("humidity").alias("min_humidity"),
+                F.max("wind_speed").alias("max_wind_speed"),
+            )
+            _merge_figures(batch, hours, key, figures, mergers, {"mean_ffwi": _mean_ffwi()})
+            strays = readings.where(~is_timely()).withColumn("arrival_date", clock.utc_date("arrival_time"))
+            batch.append_once(untimely, strays, ["sequence_no"])
+
+    run_batches(records, store, output, every)
     return hours, untimely
 
 
@@ -108,39 +155,61 @@ def keep_sliding_risk(records: DataFrame, output: str, every: str | None = None)
     """Keep each region's index over three-hour windows that begin every half hour."""
     schema = (
         "region string, window_start timestamp, reading_count bigint, mean_ffwi double, "
-        "max_ffwi double, event_date date"
+        f"max_ffwi double, {_MERGE_COLUMNS}, event_date date"
     )
     table = PartitionedTable(records.sparkSession, output, schema, ["event_date"])
-    windows = _per_window(
-        timely_readings(records).where(has_index()),
-        [F.window("event_time", "3 hours", "30 minutes")],
-        "window_start",
-        F.count("*").alias("reading_count"),
-        F.avg("ffwi").alias("mean_ffwi"),
-        F.max("ffwi").alias("max_ffwi"),
-    )
-    run_upserts(windows, table, ["window_start", "region"], every)
-    return table
+    key = ["window_start", "region", "event_date"]
 
+    def store(batch: MicroBatch) -> None:
+        figures = _per_window(
+            timely_readings(batch.rows).where(has_index()),
+            F.window("event_time", "3 hours", "30 minutes"),
+            "window_start",
+            F.max("ffwi").alias("max_ffwi"),
+        )
+        _merge_figures(batch, table, key, figures, {"max_ffwi": F.greatest}, {"mean_ffwi": _mean_ffwi()})
+
+    run_batches(records.select("arrival_time", "payload"), store, output, every)
+    return table
 
-def keep_latest_conditions(
-    records: DataFrame, output: str, every: str | None = None, shards: int = 8
-) -> PartitionedTable:
-    """Keep each station's newest reading. A clock set in the future cannot capture a station.
 
-    The table is partitioned into ``shards`` by station; the number must stay the same for a table.
-    """
+def _latest_log(spark: SparkSession, output: str) -> PartitionedTable:
     schema = (
         "latitude double, longitude double, sequence_no bigint, event_time timestamp, "
         "temperature double, humidity double, wind_speed double, ffwi double, shard int"
     )
-    table = PartitionedTable(records.sparkSession, output, schema, ["shard"])
-    latest = (
-        usable_readings(parse_readings(records).where(has_position()))
-        .where(arrival_lag() >= -MAX_CLOCK_LEAD * clock.MICROS)
-        .groupBy(*STATION)
-        .agg(F.max(F.struct("event_time", "sequence_no", *MEASURES, "ffwi")).alias("newest"))
-        .select(*STATION, "newest.*", F.pmod(F.hash(*STATION), F.lit(shards)).alias("shard"))
-    )
-    run_upserts(latest, table, STATION, every)
-    return table
+    return PartitionedTable(spark, output, schema, ["shard"])
+
+
+def _newest(readings: DataFrame, *keys: str) -> DataFrame:
+    newest = F.max(F.struct("event_time", "sequence_no", *MEASURES, "ffwi")).alias("newest")
+    return readings.groupBy(*STATION, *keys).agg(newest).select(*STATION, "newest.*", *keys)
+
+
+def latest_conditions(spark: SparkSession, output: str) -> DataFrame:
+    """One row per station from the table that :func:`keep_latest_conditions` keeps in ``output``."""
+    table = _latest_log(spark, output)
+    return _newest(table.read()).select(*table.columns[:-1])
+
+
+def keep_latest_conditions(
+    records: DataFrame, output: str, every: str | None = None, shards: int = 8, compact_every: int = 30
+) -> DataFrame:
+    """Keep each station's newest reading. A clock set in the future cannot capture a station.
+
+    The table is merged on reading: a micro-batch only appends its own stations' rows, and
+    :func:`latest_conditions` picks the newest. Every ``compact_every`` micro-batches, one of the
+    ``shards`` in turn is rid of its outdated rows. The number of shards may be raised at any time.
+    """
+    table = _latest_log(records.sparkSession, output)
+
+    def store(batch: MicroBatch) -> None:
+        readings = usable_readings(parse_readings(batch.rows).where(has_position()))
+        latest = _newest(readings.where(arrival_lag() >= -MAX_CLOCK_LEAD * clock.MICROS))
+        table.append(latest.withColumn("shard", F.pmod(F.hash(*STATION), F.lit(shards))))
+        turn, wait = divmod(batch.number + 1, compact_every)
+        if not wait:
+            table.rewrite(_newest(table.read([f"shard={turn % shards}"]), "shard"))
+
+    run_batches(records, store, output, every)
+    return latest_conditions(table.spark, output)

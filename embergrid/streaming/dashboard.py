@@ -1,9 +1,13 @@
 """Keeping the dashboard's serving table in step with the files that land in a summary table."""
 
-from dataclasses import replace
+import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from embergrid.functions import clock
 from embergrid.operators.notifications import UNDATED, named_days, notified_files
@@ -11,14 +15,33 @@ from embergrid.sources import files
 from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.exports import export_result
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.streaming.intervals import summarise_stream
-from embergrid.streaming.runner import MicroBatch, cached, run_batches
+from embergrid.streaming.intervals import RECORD_COLUMNS, summarise_stream, summary_job
+from embergrid.streaming.runner import Handler, MicroBatch, cached, run_batches, start_batches
 
 _UNDATED_SCHEMA = (
     "notification_id bigint, pos int, bucket string, object_key string, status int, sent_date date"
 )
 
 
+class _Refresh:
+    def __init__(self, source: CatalogTable, output: str) -> None:
+        self._source, self._output = source, output
+        self.serving = replace(source.stored, path=f"{output}/serving")
+        self.undated = PartitionedTable(
+            self.serving.spark, f"{output}/undated", _UNDATED_SCHEMA, ["sent_date"]
+        )
+
+    def handle(self, batch: MicroBatch) -> None:
+        with cached(notified_files(batch.rows).withColumn("sent_date", clock.utc_date("sent_at"))) as landed:
+            refused = landed.where(F.col("status") == UNDATED).select(*self.undated.columns)
+            self.undated.insert_missing(refused.distinct(), ["notification_id", "pos"])
+            days = self._source.stored.stored(self.serving.partitions_of(named_days(landed)))
+        if days:
+            self._source.add_partitions(days)
+            result = self._source.scan().where(self.serving.partition_name().isin(days))
+            self.serving.replace_partitions(export_result(result, self._output, "parquet"))
+
+
 def refresh_days(
     notifications: DataFrame, source: CatalogTable, output: str, every: str | None = None
 ) -> tuple[PartitionedTable, PartitionedTable]:
@@ -29,22 +52,9 @@ def refresh_days(
     step that fails stops the job, and a restart repeats the micro-batch. Keys without a date are
     reported in ``output/undated`` with status 400. Returns the serving table and that report.
     """
-    serving = replace(source.stored, path=f"{output}/serving")
-    undated = PartitionedTable(serving.spark, f"{output}/undated", _UNDATED_SCHEMA, ["sent_date"])
-
-    def refresh(batch: MicroBatch) -> None:
-        with cached(batch.rows) as landed:
-            refused = landed.where(F.col("status") == UNDATED).select(*undated.columns)
-            undated.insert_missing(refused.distinct(), ["notification_id", "pos"])
-            days = source.stored.stored(serving.partitions_of(named_days(landed)))
-        if days:
-            source.add_partitions(days)
-            result = source.scan().where(serving.partition_name().isin(days))
-            serving.replace_partitions(export_result(result, output, "parquet"))
-
-    landed = notified_files(notifications).withColumn("sent_date", clock.utc_date("sent_at"))
-    run_batches(landed, refresh, output, every)
-    return serving, undated
+    refresh = _Refresh(source, output)
+    run_batches(notifications, refresh.handle, output, every)
+    return refresh.serving, refresh.undated
 
 
 def landing_notifications(table: PartitionedTable) -> DataFrame:
@@ -74,6 +84,59 @@ def feed_dashboard(records: DataFrame, output: str, hold_back: int = 1) -> Parti
     return serving
 
 
+@dataclass(frozen=True)
+class LiveDashboard:
+    """The running stages of :func:`live_dashboard`, in order, and the table that they serve."""
+
+    serving: PartitionedTable
+    stages: list[StreamingQuery]
+
+    def catch_up(self) -> None:
+        """Wait until all records that have landed so far are served."""
+        for stage in self.stages:
+            # The first wait may end on a poll that began before the files landed.
+            stage.processAllAvailable()
+            stage.processAllAvailable()
+
+    def wait(self) -> None:
+        """Wait until a stage is stopped, or raise its error."""
+        while not any(stage.awaitTermination(1) for stage in self.stages):
+            pass
+
+
+@contextmanager
+def live_dashboard(records: DataFrame, output: str, every: str) -> Iterator[LiveDashboard]:
+    """Keep both stages of :func:`feed_dashboard` running for the length of a ``with`` block.
+
+    Source and output may be empty at first. No batch is held back, so a record is served even if
+    no other follows it. Leaving the block stops every stage, and raises the error of a failed one.
+    """
+    summary = summary_job(records.sparkSession, f"{output}/summary", hold_back=0)
+    refresh = _Refresh(CatalogTable.declare(summary.table), output)
+    # The stages take turns, so that a day is never read while its files are being replaced.
+    turn = threading.Lock()
+
+    with ExitStack() as running:
+
+        def start_stage(stream: DataFrame, handle: Handler, folder: str) -> StreamingQuery:
+            def in_turn(batch: MicroBatch) -> None:
+                with turn:
+                    handle(batch)
+
+            stage = start_batches(stream, in_turn, folder, every)
+            running.callback(stage.stop)
+            return stage
+
+        stages = [
+            start_stage(records.select(*RECORD_COLUMNS), summary.handle, summary.table.path),
+            start_stage(landing_notifications(summary.table), refresh.handle, output),
+        ]
+        yield LiveDashboard(refresh.serving, stages)
+        for stage in stages:
+            if error := stage.exception():
+                raise error
+
+
 def daily_overview(serving: DataFrame) -> DataFrame:
     """What the dashboard holds for each day of a served per-batch summary."""
     return serving.groupBy(clock.date_from_parts().alias("event_date")).agg(

@@ -1,6 +1,6 @@
 """Jobs that take records in and store each of them once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
@@ -13,69 +13,135 @@ from embergrid.operators.readings import (
     reject_reason,
     timely_readings,
     unwrap_envelopes,
-    with_date_parts,
     with_event_time,
 )
+from embergrid.scaling.workspace import materialise
 from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.envelope_log import number_lines, to_envelopes
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import SCHEMAS
-from embergrid.streaming.runner import MicroBatch, cached, run, run_batches
+from embergrid.streaming.runner import MicroBatch, cached, finish, run_batches, start
+from embergrid.streaming.seen_ids import SeenIds
 
-ARCHIVE_SCHEMA = f"{SCHEMAS['stream_records']}, year int, month int, day int"
 _DATED_READING = f"{SCHEMAS['readings']}, event_date date"
 
 
+def archive_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The table of untouched records in ``folder``, by the event date of their readings."""
+    schema = f"{SCHEMAS['stream_records']}, year int, month int, day int"
+    return PartitionedTable(spark, folder, schema, rebalance=False, shrinks=True)
+
+
+def validated_tables(spark: SparkSession, folder: str) -> tuple[PartitionedTable, PartitionedTable]:
+    """The valid readings and the quarantine under ``folder``.
+
+    Only a reading that was won back from the quarantine has a ``pos``: its place in its record.
+    """
+    reading = f"sequence_no bigint, pos int, {_DATED_READING}"
+    reject = "sequence_no bigint, reason string, payload string, arrival_date date"
+    return (
+        PartitionedTable(spark, f"{folder}/readings", reading, ["event_date"], rebalance=False),
+        PartitionedTable(spark, f"{folder}/quarantine", reject, ["arrival_date"], shrinks=True),
+    )
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    """Records with all columns that the archive, the valid readings and the quarantine take."""
+    return with_event_time(parse_readings(records)).withColumns(
+        {
+            **clock.date_parts("event_date"),
+            "pos": F.lit(None).cast("int"),
+            "reason": reject_reason(),
+            "arrival_date": clock.utc_date("arrival_time"),
+        }
+    )
+
+
+def _archive_visibly(batch: MicroBatch, judged: DataFrame, archive: CatalogTable) -> None:
+    batch.append_once(archive.stored, judged, ["sequence_no"])
+    archive.add_partitions(archive.stored.partitions_of(judged))
+
+
+def _split(
+    batch: MicroBatch, judged: DataFrame, readings: PartitionedTable, quarantine: PartitionedTable
+) -> None:
+    batch.append_once(readings, judged.where(F.isnull("reason")), ["sequence_no"])
+    batch.append_once(quarantine, judged.where(F.isnotnull("reason")), ["sequence_no"])
+
+
 def archive_records(
     records: DataFrame, output: str, every: str | None = None, table_name: str | None = None
 ) -> CatalogTable:
-    """Back up every record untouched, under the event date of its reading if it has one."""
-    archive = PartitionedTable(records.sparkSession, output, ARCHIVE_SCHEMA, rebalance=False)
-    table = CatalogTable.declare(archive, table_name)
+    """Back up every record untouched, under the event date of its reading if it has one.
+
+    The catalog is compared with the whole folder once per run. A job that keeps running then
+    registers just the partitions of each micro-batch.
+    """
+    archive = CatalogTable.declare(archive_table(records.sparkSession, output), table_name)
 
     def store(batch: MicroBatch) -> None:
-        batch.append_once(archive, batch.rows, ["sequence_no"])
-        if every:
-            table.recover_partitions()
+        batch.append_once(archive.stored, _judged(batch.rows), ["sequence_no"])
 
-    dated = with_date_parts(with_event_time(parse_readings(records)))
-    run_batches(dated.select(*archive.columns), store, output, every)
-    table.recover_partitions()
-    return table
+    def store_visibly(batch: MicroBatch) -> None:
+        with cached(_judged(batch.rows).select(*archive.stored.columns)) as rows:
+            _archive_visibly(batch, rows, archive)
+
+    if every:
+        archive.recover_partitions()
+        run_batches(records, store_visibly, output, every)
+    else:
+        run_batches(records, store, output, every)
+        archive.recover_partitions()
+    return archive
 
 
 def split_rejects(
     records: DataFrame, output: str, every: str | None = None
 ) -> tuple[PartitionedTable, PartitionedTable]:
     """Store valid readings in ``output/readings`` and all other records in ``output/quarantine``."""
-    spark = records.sparkSession
-    readings = PartitionedTable(
-        spark, f"{output}/readings", f"sequence_no bigint, {_DATED_READING}", ["event_date"], rebalance=False
-    )
-    quarantine = PartitionedTable(
-        spark,
-        f"{output}/quarantine",
-        "sequence_no bigint, reason string, payload string, arrival_date date",
-        ["arrival_date"],
-    )
-    rejected = F.isnotnull("reason")
-    judged = (
-        with_event_time(parse_readings(records))
-        .withColumns({"reason": reject_reason(), "arrival_date": clock.utc_date("arrival_time")})
-        .select(
-            *readings.columns, "reason", "arrival_date", F.when(rejected, F.col("payload")).alias("payload")
-        )
-    )
+    readings, quarantine = validated_tables(records.sparkSession, output)
+    if_rejected = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
 
     def store(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            batch.append_once(readings, rows.where(~rejected), ["sequence_no"])
-            batch.append_once(quarantine, rows.where(rejected), ["sequence_no"])
+        needed = _judged(batch.rows).select(*readings.columns, "reason", "arrival_date", if_rejected)
+        with cached(needed) as rows:
+            _split(batch, rows, readings, quarantine)
 
-    run_batches(judged, store, output, every)
+    run_batches(records, store, output, every)
     return readings, quarantine
 
 
+def take_in(
+    records: DataFrame, output: str, every: str | None = None
+) -> tuple[CatalogTable, PartitionedTable, PartitionedTable]:
+    """Archive each record, and store it as a valid reading or in the quarantine, in one pass.
+
+    The three tables lie under ``output`` and know a record by the same ``sequence_no``.
+    """
+    archive = CatalogTable.declare(archive_table(records.sparkSession, f"{output}/archive"))
+    readings, quarantine = validated_tables(records.sparkSession, output)
+
+    def store(batch: MicroBatch) -> None:
+        with cached(_judged(batch.rows)) as rows:
+            _archive_visibly(batch, rows, archive)
+            _split(batch, rows, readings, quarantine)
+
+    archive.recover_partitions()
+    run_batches(records, store, output, every)
+    return archive, readings, quarantine
+
+
+def record_outcomes(
+    archive: CatalogTable, readings: PartitionedTable, quarantine: PartitionedTable
+) -> DataFrame:
+    """Each record that :func:`take_in` has archived, with ``valid`` or the reason for its rejection."""
+    valid = readings.read().select("sequence_no", F.lit("valid").alias("outcome")).distinct()
+    outcomes = valid.union(quarantine.read().select("sequence_no", "reason"))
+    record_id = F.col("sequence_no").cast("string").alias("record_id")
+    joined = archive.scan().join(outcomes, "sequence_no", "left")
+    return joined.select(record_id, "payload", *clock.DATE_PARTS, "outcome")
+
+
 def ingest_logs(
     lines: DataFrame, output: str, every: str | None = None
 ) -> tuple[PartitionedTable, PartitionedTable]:
@@ -151,6 +217,8 @@ def deliver_enriched(
         "invocation_id bigint, pos int, recordId string, data string, reason string, invoked_date date",
         ["invoked_date"],
     )
+    # A retry may come at any time, and carry other data that belongs to another date.
+    seen = SeenIds(spark, output, "recordId")
     order = ["invoked_at", "invocation_id", "pos"]
     failed = F.isnotnull("reason")
     judged = (
@@ -162,9 +230,11 @@ def deliver_enriched(
     def store(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:
             first = F.min(F.struct(*order, *READING, "ffwi")).alias("first")
-            firsts = rows.where(~failed).groupBy("recordId").agg(first).select("recordId", "first.*")
-            # A retry may carry other data under the same id, and so belong to another date.
-            enriched.insert_missing(with_event_time(firsts), ["recordId"], any_partition=True)
+            firsts = materialise(rows.where(~failed).groupBy("recordId").agg(first))
+            unseen = firsts.join(seen.among(firsts, batch.number), "recordId", "left_anti")
+            fresh = materialise(unseen.select("recordId", "first.*"))
+            batch.append_once(enriched, with_event_time(fresh), ["recordId"])
+            seen.add(fresh, batch.number)
             dated = rows.where(failed).withColumn("invoked_date", clock.utc_date("invoked_at"))
             batch.append_once(errors, dated, ["invocation_id", "pos"])
 
@@ -185,4 +255,4 @@ def peek(records: DataFrame, output: str, every: str | None = None, rows: int =
 def publish_stream(readings: DataFrame, output: str, every: str | None = None) -> None:
     """Pass a stream of typed readings on as log files of keyed envelopes."""
     writer = to_envelopes(readings).writeStream.format("json").option("path", output)
-    run(readings.sparkSession, writer, output, every)
+    finish(start(writer, output, every))

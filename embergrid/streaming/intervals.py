@@ -2,74 +2,44 @@
 
 A micro-batch can end in the middle of an interval, and medians of the two halves cannot be merged.
 So what an interval's result needs is first written to a journal, and results are computed from the
-journal. An interval is appended once it has settled. Should records for it still turn up, its
-stored rows are replaced.
+journal. An interval is appended once it has settled. Should records for it still turn up, that
+interval alone is computed again and its stored rows are replaced.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.operators import summary
 from embergrid.operators.summary import BATCH_SECONDS, BATCH_SUMMARY_SCHEMA, SUMMARY_KEY
-from embergrid.sources.files import OwnFolder
+from embergrid.scaling.joins import broadcast_if_small
+from embergrid.scaling.workspace import materialise_with, no_rows
 from embergrid.sources.partitioned import PartitionedTable
+from embergrid.sources.tables import SCHEMAS
+from embergrid.streaming.journal import Arrivals, Journal, arrivals_of, hours_between
 from embergrid.streaming.runner import Ledger, MicroBatch, run_batches
 
 log = logging.getLogger(__name__)
 
+# All that these jobs read of a record.
+RECORD_COLUMNS = ("arrival_time", "payload")
+
+_INTERVAL_MICROS = BATCH_SECONDS * clock.MICROS
 # Intervals are known by their number since the epoch; this one is earlier than any.
 _NEVER = -(1 << 62)
-_START = {"journal": None, "newest": _NEVER, "written": _NEVER}
-
-
-def batch_summary_table(spark: SparkSession, output: str) -> PartitionedTable:
-    """The main job's table. Each row also has its ``reading_count`` and ``micro_batch``."""
-    schema = f"{BATCH_SUMMARY_SCHEMA}, reading_count bigint, micro_batch bigint"
-    return PartitionedTable(spark, output, schema)
-
-
-def summarise_stream(
-    records: DataFrame, output: str, every: str | None = None, hold_back: int = 1
-) -> PartitionedTable:
-    """Append the regional summary of every 10-second batch of records to a table in ``output``.
-
-    The newest ``hold_back`` batches wait for later records, or for the end of the run. Results do
-    not depend on it; it only avoids replacing rows. Use 0 when one micro-batch takes all input.
-    """
-    table = batch_summary_table(records.sparkSession, output)
-    key = ["batch_start", *SUMMARY_KEY]
-    _IntervalJob(table, key, summary.batch_readings, summary.batch_summary, hold_back).run(records, every)
-    return table
-
-
-def count_batches(
-    records: DataFrame, output: str, every: str | None = None, hold_back: int = 1
-) -> PartitionedTable:
-    """Store, for every batch of the main job, its records in, valid readings and rows out."""
-
-    def totals(tallies: DataFrame) -> DataFrame:
-        return summary.batch_totals(tallies).withColumn("arrival_date", clock.utc_date("batch_start"))
-
-    schema = (
-        "batch_start timestamp, records_in bigint, valid_readings bigint, summary_rows bigint, "
-        "arrival_date date"
-    )
-    table = PartitionedTable(records.sparkSession, output, schema, ["arrival_date"])
-    _IntervalJob(table, ["batch_start"], summary.batch_tallies, totals, hold_back).run(records, every)
-    return table
+_START = {"newest": _NEVER, "written": _NEVER}
 
 
 @dataclass
-class _IntervalJob:
+class IntervalJob:
     """Stores ``summarise(prepare(records))`` interval by interval.
 
-    Each ledger note names the micro-batch's ``journal`` folder, the ``newest`` interval seen so far
-    and the last one ``written``, and reports ``records_in`` and ``rows_out``.
+    Each ledger note names the ``newest`` interval seen so far and the last one ``written``, and
+    reports ``records_in`` and ``rows_out``.
     """
 
     table: PartitionedTable
@@ -79,80 +49,121 @@ class _IntervalJob:
     hold_back: int
 
     def __post_init__(self) -> None:
-        self._ledger = Ledger(self.table.spark, self.table.path)
-        self._journal = f"{self.table.path}/_journal"
+        spark, output = self.table.spark, self.table.path
+        entry_schema = self.prepare(no_rows(spark, SCHEMAS["stream_records"])).dtypes
+        self._journal = Journal(spark, output, ", ".join(map(" ".join, entry_schema)), "batch_start")
+        self._ledger = Ledger(spark, output)
         # An earlier run may have written any interval that it saw.
         self._seen_before_run = self._note(self._ledger.last_number())["newest"]
 
-    def run(self, records: DataFrame, every: str | None) -> None:
-        needed = records.select("arrival_time", "payload")
-        self._journal_schema = self._entries(needed).schema
-        run_batches(needed, self._handle, self.table.path, every)
+    def run(self, records: DataFrame, every: str | None) -> PartitionedTable:
+        """Handle a stream until it ends or is stopped."""
+        run_batches(records.select(*RECORD_COLUMNS), self.handle, self.table.path, every)
         self._write_held_back()
+        return self.table
 
-    def _note(self, number: int) -> dict:
-        return self._ledger.get(f"{number}-flushed") or self._ledger.get(number) or _START
-
-    def _handle(self, batch: MicroBatch) -> None:
+    def handle(self, batch: MicroBatch) -> None:
+        """Handle one micro-batch, unless that has been done."""
         if self._ledger.get(batch.number):
             return
-        before = self._note(batch.number - 1)
-        note = {**before, "journal": None, "records_in": 0, "rows_out": 0}
-        if not batch.rows.isEmpty():
-            note["journal"], seen = self._add_to_journal(batch.rows)
-            note["records_in"] = seen["records"]
-            note["newest"] = max(before["newest"], seen["last"])
-            note["written"] = max(before["written"], note["newest"] - self.hold_back)
-            first = min(seen["first"], before["written"] + 1)
-            reopens = first <= max(before["written"], self._seen_before_run)
-            note["rows_out"] = self._write(batch.number, note, first, reopens or batch.maybe_replayed)
+        note = {**self._note(batch.number - 1), "records_in": 0, "rows_out": 0}
+        if arrivals := arrivals_of(batch.rows):
+            note = self._take_in(batch, arrivals, note)
         self._ledger.put(batch.number, note)
         log.info(
             "micro-batch %d: %d records in, %d rows out", batch.number, note["records_in"], note["rows_out"]
         )
 
-    def _entries(self, records: DataFrame) -> DataFrame:
-        return self.prepare(records).withColumn("interval", clock.slot("batch_start", BATCH_SECONDS))
+    def _note(self, number: int) -> dict:
+        return self._ledger.get(f"{number}-flushed") or self._ledger.get(number) or _START
 
-    def _add_to_journal(self, records: DataFrame) -> tuple[str, dict]:
-        interval = clock.slot("arrival_time", BATCH_SECONDS)
-        seen = Observation()
-        observed = records.observe(
-            seen, F.count("*").alias("records"), F.min(interval).alias("first"), F.max(interval).alias("last")
-        )
-        folder = OwnFolder(self.table.spark, self._journal)
-        self._entries(observed).write.parquet(folder.path)
-        return folder.name, seen.get
-
-    def _write(self, number: int, note: dict, first: int, may_be_stored: bool) -> int:
-        """Store the intervals from ``first`` to the note's ``written``, and count their rows."""
-        if first > note["written"]:
-            return 0
-        reader = self.table.spark.read.schema(self._journal_schema)
-        entries = reader.parquet(*self._journals_since(first, number, note))
-        rows = self.summarise(entries.where(F.col("interval").between(first, note["written"])))
-        rows = rows.withColumn("micro_batch", F.lit(number).cast("long"))
+    def _take_in(self, batch: MicroBatch, arrivals: Arrivals, before: dict) -> dict:
+        self._journal.add(batch, self.prepare(batch.rows), arrivals.hours)
+        first = min(arrivals.first // _INTERVAL_MICROS, before["written"] + 1)
+        newest = max(before["newest"], arrivals.last // _INTERVAL_MICROS)
+        written = max(before["written"], newest - self.hold_back)
+        hours_passed = _hours(before["newest"], newest)
+        if hours_passed[0] < hours_passed[-1]:
+            self._journal.compact(hours_passed[0])
+
+        entries = self._journal.read({*arrivals.hours, *_hours(before["written"] + 1, before["newest"])})
+        due = entries.where(_within(before["written"] + 1, written))
+        if first <= before["written"]:
+            older = entries.where(_within(first, before["written"]))
+            reopened = older.where(F.col("micro_batch") == batch.number).select("batch_start").distinct()
+            due = due.unionByName(older.join(broadcast_if_small(reopened), "batch_start", "left_semi"))
+        may_be_stored = batch.maybe_replayed or first <= max(before["written"], self._seen_before_run)
+        rows_out = self._write(batch.number, due, may_be_stored) if first <= written else 0
+        return {"newest": newest, "written": written, "records_in": arrivals.records, "rows_out": rows_out}
+
+    def _write(self, number: int, entries: DataFrame, may_be_stored: bool) -> int:
+        """Store the results of some intervals' entries, and count their rows on the way."""
+        rows = self.summarise(entries).withColumn("micro_batch", F.lit(number).cast("long"))
+        rows, counted = materialise_with(rows, n=F.count("*"))
         if may_be_stored:
             self.table.upsert(rows, self.key)
         else:
             self.table.append(rows)
-        return rows.count()
-
-    def _journals_since(self, first: int, number: int, note: dict) -> list[str]:
-        """The journal folders that can hold ``first`` or later intervals: usually the last two."""
-        folders = []
-        while note["newest"] >= first:
-            if note["journal"]:
-                folders.append(f"{self._journal}/{note['journal']}")
-            number -= 1
-            note = self._note(number)
-        return folders
+        return counted["n"]
 
     def _write_held_back(self) -> None:
         number = self._ledger.last_number()
         last = self._note(number)
         if last["written"] < last["newest"]:
-            note = {**last, "written": last["newest"], "records_in": 0}
-            note["rows_out"] = self._write(number, note, last["written"] + 1, may_be_stored=True)
+            held = last["written"] + 1, last["newest"]
+            entries = self._journal.read(_hours(*held)).where(_within(*held))
+            rows_out = self._write(number, entries, may_be_stored=True)
+            note = {**last, "written": last["newest"], "records_in": 0, "rows_out": rows_out}
             self._ledger.put(f"{number}-flushed", note)
-            log.info("end of run: %d rows out", note["rows_out"])
+            log.info("end of run: %d rows out", rows_out)
+
+
+def _hours(first: int, last: int) -> range:
+    return hours_between(first * _INTERVAL_MICROS, last * _INTERVAL_MICROS) if first <= last else range(0)
+
+
+def _within(first: int, last: int) -> Column:
+    """Whether an entry is of one of these intervals, in a form that lets the scan skip files."""
+    until_last = F.col("batch_start") <= clock.instant(last * _INTERVAL_MICROS)
+    if first == _NEVER + 1:
+        return until_last
+    return until_last & (F.col("batch_start") >= clock.instant(first * _INTERVAL_MICROS))
+
+
+def batch_summary_table(spark: SparkSession, output: str) -> PartitionedTable:
+    """The main job's table. Each row also has its ``reading_count`` and ``micro_batch``."""
+    schema = f"{BATCH_SUMMARY_SCHEMA}, reading_count bigint, micro_batch bigint"
+    return PartitionedTable(spark, output, schema)
+
+
+def summary_job(spark: SparkSession, output: str, hold_back: int) -> IntervalJob:
+    """The job that :func:`summarise_stream` runs."""
+    table, key = batch_summary_table(spark, output), ["batch_start", *SUMMARY_KEY]
+    return IntervalJob(table, key, summary.batch_readings, summary.batch_summary, hold_back)
+
+
+def summarise_stream(
+    records: DataFrame, output: str, every: str | None = None, hold_back: int = 1
+) -> PartitionedTable:
+    """Append the regional summary of every 10-second batch of records to a table in ``output``.
+
+    The newest ``hold_back`` batches wait for later records, or for the end of the run. Results do
+    not depend on it; it only avoids replacing rows. Use 0 when one micro-batch takes all input.
+    """
+    return summary_job(records.sparkSession, output, hold_back).run(records, every)
+
+
+def count_batches(
+    records: DataFrame, output: str, every: str | None = None, hold_back: int = 1
+) -> PartitionedTable:
+    """Store, for every batch of the main job, its records in, valid readings and rows out."""
+
+    def totals(tallies: DataFrame) -> DataFrame:
+        return summary.batch_totals(tallies).withColumn("arrival_date", clock.utc_date("batch_start"))
+
+    schema = (
+        "batch_start timestamp, records_in bigint, valid_readings bigint, summary_rows bigint, "
+        "arrival_date date"
+    )
+    table = PartitionedTable(records.sparkSession, output, schema, ["arrival_date"])
+    return IntervalJob(table, ["batch_start"], summary.batch_tallies, totals, hold_back).run(records, every)

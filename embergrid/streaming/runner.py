@@ -1,27 +1,18 @@
 """Running streaming queries, and making their writes safe to replay."""
 
 import json
-import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from embergrid.functions import clock
-from embergrid.session import settings
-from embergrid.sources import files
+from embergrid.sources import files, streams
 from embergrid.sources.partitioned import PartitionedTable
 
-log = logging.getLogger(__name__)
-
-# How far, in seconds, a micro-batch may reach back before the newest arrival of earlier ones.
-MAX_DISORDER = 10 * clock.MINUTE
-
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -39,6 +30,9 @@ class MicroBatch:
             table.append(rows)
 
 
+Handler = Callable[[MicroBatch], None]
+
+
 class Ledger:
     """One small JSON note per finished micro-batch, kept with the checkpoint that numbers them."""
 
@@ -48,60 +42,65 @@ class Ledger:
 
     def get(self, name: int | str) -> dict | None:
         """The note of that name or number, if there is one."""
-        path = f"{self._folder}/{name}.json"
-        if not files.exists(self._spark, path):
-            return None
-        return json.loads(files.read_text(self._spark, path))
+        return None if self._lacks(name) else json.loads(files.read_text(self._spark, self._path(name)))
 
     def put(self, name: int | str, note: dict) -> None:
         """Write a note. Notes are never changed."""
-        files.create_text(self._spark, f"{self._folder}/{name}.json", json.dumps(note))
+        files.create_text(self._spark, self._path(name), json.dumps(note))
 
     def last_number(self) -> int:
-        """The number of the last finished micro-batch, or -1."""
-        names = (name.removesuffix(".json") for name in files.children(self._spark, self._folder))
-        return max((int(name) for name in names if name.isdigit()), default=-1)
+        """The number of the last finished micro-batch, or -1, by a doubling search rather than a listing."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=self._lacks) - 1
+
+    def _path(self, name: int | str) -> str:
+        return f"{self._folder}/{name}.json"
+
+    def _lacks(self, name: int | str) -> bool:
+        return not files.exists(self._spark, self._path(name))
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
-    """Run a query until it ends or is stopped, keeping its position and state in ``output``."""
+def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+    """Start a query that keeps its position in ``output``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # No job here emits anything on a watermark alone, so batches without data would be wasted.
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until a query ends or is stopped. An interrupt stops it."""
     try:
         query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%s lacks readings that came too far out of arrival order", output)
-
-
-def run_batches(
-    stream: DataFrame,
-    handle: Callable[[MicroBatch], None],
-    output: str,
-    every: str | None,
-    mode: str = "append",
-) -> None:
-    """Run a query that gives each micro-batch to ``handle``."""
-    spark = stream.sparkSession
-    adaptive = spark.conf.get(_ADAPTIVE)
+
+
+def start_batches(stream: DataFrame, handle: Handler, output: str, every: str | None) -> StreamingQuery:
+    """Start a query that gives each micro-batch to ``handle``. Bare lines of text are numbered first."""
     handled = count()
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for a stateful query, but the writes rely on it.
-        with settings(rows.sparkSession, {_ADAPTIVE: adaptive}):
-            handle(MicroBatch(rows, number, maybe_replayed=next(handled) == 0))
+        if streams.is_bare_text(rows):
+            rows = _numbered(rows, number, Ledger(stream.sparkSession, output))
+        handle(MicroBatch(rows, number, maybe_replayed=next(handled) == 0))
+
+    return start(stream.writeStream.foreachBatch(on_batch), output, every)
+
 
-    run(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, every)
+def run_batches(stream: DataFrame, handle: Handler, output: str, every: str | None) -> None:
+    """:func:`start_batches`, and wait for the query."""
+    finish(start_batches(stream, handle, output, every))
 
 
-def run_upserts(aggregate: DataFrame, table: PartitionedTable, key: Sequence[str], every: str | None) -> None:
-    """Run a query that keeps a table equal to a streaming aggregate."""
-    run_batches(aggregate, lambda batch: table.upsert(batch.rows, key), table.path, every, "update")
+def _numbered(lines: DataFrame, number: int, ledger: Ledger) -> DataFrame:
+    """Number a micro-batch's lines on from the one before, alike on every attempt."""
+    so_far = (ledger.get(f"{number - 1}-lines") or {"total": 0})["total"]
+    records, total = streams.number_records(lines, so_far)
+    if not ledger.get(f"{number}-lines"):
+        ledger.put(f"{number}-lines", {"total": total})
+    return records
 
 
 @contextmanager

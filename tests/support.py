@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from embergrid.plans.registry import all_queries
 from embergrid.plans.statements import statement
+from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import SCHEMAS
 
 NOON = datetime(2025, 1, 3, 12)
@@ -75,6 +76,19 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in found if not any(part[0] in "._" for part in path.parts)}
 
 
+def watch_reads(monkeypatch) -> set[Path]:
+    """A set that from now on collects the files behind every read of a partitioned table."""
+    read, opened = PartitionedTable.read, set()
+
+    def watched(table, partitions=None):
+        rows = read(table, partitions)
+        opened.update(map(Path, rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", watched)
+    return opened
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -4,11 +4,8 @@ import base64
 import json
 import os
 import random
-import time
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import timedelta
-from pathlib import Path
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,9 +16,10 @@ from embergrid.plans.statements import statement
 from embergrid.sources import envelope_log, streams
 from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.partitioned import PartitionedTable
-from embergrid.sources.tables import load, stream_parquet
+from embergrid.sources.tables import load
 from embergrid.streaming import alerts, conditions, dashboard, ingest, intervals
 from embergrid.streaming.runner import Ledger
+from tests.live import ELSEWHERE, HIGH, LOW, MIDDLING, Inbox, running, wait_until
 from tests.support import (
     NOON,
     assert_same_rows,
@@ -32,29 +30,9 @@ from tests.support import (
     record,
     rows_of,
     run_sql,
-    write_file,
     write_tables,
 )
 
-HIGH, MIDDLING, LOW = ({"t": 70.0, "h": 90.0, "w": wind} for wind in (30.0, 14.5, 5.0))
-ELSEWHERE = (45.62, -78.03)
-
-
-class Inbox:
-    """A folder in which files land one after the other; each becomes one micro-batch."""
-
-    def __init__(self, spark, folder: Path, table: str = "stream_records"):
-        self.spark, self.folder, self.table, self.files = spark, folder / "inbox", table, 0
-
-    def land(self, *cuts):
-        for rows in cuts:
-            self.files += 1
-            draft = self.folder / ".draft"
-            write_file(draft, rows, self.table)
-            os.utime(draft, (1_700_000_000 + self.files,) * 2)
-            draft.rename(self.folder / f"{self.files}.parquet")
-        return stream_parquet(self.spark, str(self.folder), self.table, {"maxFilesPerTrigger": "1"})
-
 
 @pytest.fixture(scope="module")
 def assert_crashes():
@@ -141,16 +119,39 @@ def outcomes(side_by_side, assert_survives, eventful_records, tmp_path_factory):
     rows, folder = eventful_records, tmp_path_factory.mktemp("jobs")
     ties = [i for i in range(1, len(rows)) if rows[i][1] == rows[i - 1][1]]
     first, second = ties[len(ties) // 3], ties[2 * len(ties) // 3]
-    cuts = [rows[:first], rows[first:second], rows[second:]]
+    in_order, shuffled = [
+        rows[:first], rows[first:second], rows[second:]
+    ], random.Random(3).sample(rows, len(rows))
+    cuts = {
+        "in_order": in_order,
+        "reversed": in_order[::-1],
+        "sharded": [rows[shard::3] for shard in range(3)],
+        "shuffled": [shuffled[:60], shuffled[60:300], [], shuffled[300:]],
+    }
     whole = write_tables(folder, stream_records=rows)
-    return side_by_side(
-        test_record_job_survives_cuts_restarts_and_a_crash,
-        lambda name: assert_survives(folder / name, name, JOBS[name], "stream_records", cuts, whole),
-    )
+
+    def check(name, order):
+        assert_survives(folder / name / order, name, JOBS[name], "stream_records", cuts[order], whole)
+
+    return side_by_side(test_record_job_survives_cuts_restarts_and_a_crash, check)
+
+
+ACROSS_TIME = (
+    *("stream_hourly_conditions", "stream_sliding_risk", "stream_risk_alerts"),
+    *("stream_high_risk_episodes", "stream_confirmed_risk", "stream_silent_stations"),
+)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_record_job_survives_cuts_restarts_and_a_crash(request, outcomes, name):
+@pytest.mark.parametrize(
+    "name, order",
+    [
+        *product(JOBS, ["in_order"]),
+        *product(ACROSS_TIME, ["reversed", "sharded", "shuffled"]),
+        ("stream_region_summary", "reversed"),
+        ("batch_counts", "sharded"),
+    ],
+)
+def test_record_job_survives_cuts_restarts_and_a_crash(request, outcomes, name, order):
     outcomes[request.node.callspec.id].result()
 
 
@@ -194,11 +195,40 @@ def test_baselines_stay_fixed_across_restarts(spark, tmp_path, assert_survives,
     assert_survives(tmp_path, "stream_above_baseline", job, "stream_records", cuts, tiny_dir)
 
 
-@pytest.mark.parametrize("job", [conditions.keep_sliding_risk, alerts.track_episodes])
-def test_jobs_that_need_arrival_order_say_when_it_is_broken(spark, tmp_path, caplog, job):
-    cuts = ([record(number, minutes, reading(minutes))] for number, minutes in enumerate((900, 901, 0)))
-    job(Inbox(spark, tmp_path).land(*cuts), str(tmp_path / "output"))
-    assert "arrival" in caplog.text
+def test_an_earlier_reading_withdraws_the_only_alert_of_a_day(spark, tmp_path):
+    def scored(number, minutes, weather):
+        return [record(number, minutes, reading(minutes, **weather))]
+
+    inbox, output = Inbox(spark, tmp_path), str(tmp_path / "output")
+    log = alerts.raise_alerts(inbox.land(scored(3, 3000, HIGH), scored(1, 0, HIGH)), output)
+    assert rows_of(log.read().select("sequence_no", "action")) == [(1, "raise")]
+    alerts.raise_alerts(inbox.land(scored(2, 1500, LOW)), output)
+    assert_same_rows(log.read().select("sequence_no", "action"), [(1, "raise"), (2, "clear"), (3, "raise")])
+
+
+def test_a_failed_stage_fails_and_stops_the_live_chain(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard, "export_result", lambda *args: 1 / 0)
+    records = Inbox(spark, tmp_path).land([record(1, 0, reading())])
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        with dashboard.live_dashboard(records, str(tmp_path / "output"), "100 milliseconds") as chain:
+            chain.wait()
+    assert not spark.streams.active
+
+
+def test_bare_lines_keep_their_numbers_through_a_restart_and_a_crash(spark, tmp_path, assert_crashes):
+    feed, output = tmp_path / "feed", str(tmp_path / "output")
+    lines = [payload(reading(w=n / 2)) if n % 40 else ("", " uplink alive ")[n // 40 % 2] for n in range(120)]
+    feed.mkdir()
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        records = streams.record_stream(spark, str(feed), "text")
+        (feed / "first.json").write_text("\n".join(lines))
+        ingest.take_in(records, output)
+        (feed / "again.json").write_text("\n".join(lines))
+        assert_crashes(ingest.take_in, records, output)
+        outcomes = ingest.record_outcomes(*ingest.take_in(records, output))
+    verdicts = ["malformed" if not n % 40 else "valid" if n <= 100 else "out_of_range" for n in range(120)]
+    expected = [(str(number), *line) for number, line in enumerate(list(zip(lines, verdicts)) * 2, 1)]
+    assert_same_rows(outcomes.select("record_id", "payload", "outcome"), expected)
 
 
 def test_chain_stopped_between_its_stages_ends_the_same(spark, tmp_path, monkeypatch, eventful_records):
@@ -223,25 +253,6 @@ def test_main_job_is_exact_even_out_of_arrival_order(spark, tmp_path, eventful_r
     assert_same_rows(table.read().select(*columns), expected)
 
 
-@contextmanager
-def running(spark, job, *args):
-    """Keep a job running in the background, and stop it on leaving."""
-    with ThreadPoolExecutor(1) as pool:
-        try:
-            yield pool.submit(job, *args)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-
-
-def wait_until(condition, job):
-    deadline = time.monotonic() + 120
-    while not (outcome := condition()):
-        assert time.monotonic() < deadline and not job.done()
-        time.sleep(0.1)
-    return outcome
-
-
 def test_live_archive_can_be_queried_while_it_runs(spark, tmp_path):
     records = Inbox(spark, tmp_path).land([record(1, 0, reading())])
     output = tmp_path / "archive"
