@@ -16,6 +16,7 @@ from embergrid.operators.summary import SUMMARY_KEY, SUMMARY_SCHEMA, daily_summa
 from embergrid.scaling.joins import look_up
 from embergrid.scaling.workspace import materialise
 from embergrid.session import settings
+from embergrid.sources import files
 from embergrid.sources.partitioned import PartitionedTable
 
 _SUMMARY_INPUT = ("event_date", *STATION, *MEASURES, "ffwi")
@@ -60,31 +61,51 @@ def rebuild_days(archive: DataFrame, output: str) -> PartitionedTable:
     return table
 
 
-def update_summaries(history: DataFrame, records: DataFrame, output: str) -> DataFrame:
-    """Bring a stored summary of ``history`` up to date with newly arrived stream ``records``.
+def _counted_readings(spark: SparkSession, output: str) -> tuple[PartitionedTable, PartitionedTable]:
+    """The readings behind an updatable summary, by date: those it started with, and later ones."""
+    schema = ", ".join([*(f"{name} double" for name in _SUMMARY_INPUT[1:]), "event_date date"])
+    return (
+        PartitionedTable(spark, f"{output}/_history", schema, ["event_date"]),
+        PartitionedTable(spark, f"{output}/_arrivals", f"sequence_no bigint, {schema}", ["event_date"]),
+    )
+
+
+def start_summaries(readings: DataFrame, output: str) -> PartitionedTable:
+    """:func:`backfill_summary`, filing the readings by date so that the summary can be updated."""
+    history, _ = _counted_readings(readings.sparkSession, output)
+    files.create_folder(history.spark, history.path)
+    history.replace_partitions(usable_readings(readings))
+    table = summary_table(history.spark, output)
+    table.replace_partitions(region_summary(history.read()))
+    return table
+
 
-    Medians cannot be merged, so each region-day with a new reading is summarised again from all
-    its readings. Only the dates of those are rewritten. Returns the whole stored table, with each
-    row's ``new_readings`` and ``change``.
+def update_summaries(records: DataFrame, output: str) -> DataFrame:
+    """Bring a summary from :func:`start_summaries` up to date with newly arrived stream ``records``.
+
+    Their readings are filed beside the earlier ones, each ``sequence_no`` once, so updates add up
+    and repeating one changes nothing. Medians cannot be merged, so each region-day with a new
+    reading is summarised again. Only the dates of those are read and rewritten. Returns the whole
+    stored table, with each row's ``new_readings`` and ``change`` since the start.
     """
-    group = [*CENTRE, "event_date"]
-    arrived = materialise(usable_readings(parse_readings(records)).select(*_SUMMARY_INPUT))
-    earlier = look_up(
-        with_centre(usable_readings(history).select(*_SUMMARY_INPUT)),
-        with_centre(arrived).select(*group).distinct(),
-        group,
-    )
-    readings = arrived.withColumn("is_new", F.lit(True)).union(earlier.select(*_SUMMARY_INPUT, F.lit(False)))
-    all_new = F.bool_and("is_new")
+    history, arrivals = _counted_readings(records.sparkSession, output)
+    if not files.exists(history.spark, history.path):
+        raise FileNotFoundError(f"the summary in {output} was not started as an updatable one")
+    arrived = materialise(usable_readings(parse_readings(records)).select(*arrivals.columns))
+    arrivals.insert_missing(arrived, ["sequence_no"])
+
+    dates, group = arrivals.partitions_of(arrived), [*CENTRE, "event_date"]
+    on_dates = with_centre(arrivals.read(dates).unionByName(history.read(dates), allowMissingColumns=True))
+    readings = materialise(look_up(on_dates, with_centre(arrived).select(*group).distinct(), group))
+    all_new = F.count("sequence_no") == F.count("*")
     changed = region_summary(
         readings,
         aggregates=[
-            F.count_if("is_new").alias("new_readings"),
+            F.count("sequence_no").alias("new_readings"),
             F.when(all_new, "inserted").otherwise("updated").alias("change"),
         ],
     )
-    schema = f"{SUMMARY_SCHEMA}, new_readings bigint, change string"
-    table = PartitionedTable(history.sparkSession, output, schema)
+    table = PartitionedTable(history.spark, output, f"{SUMMARY_SCHEMA}, new_readings bigint, change string")
     table.upsert(changed, SUMMARY_KEY)
     return table.read().fillna({"new_readings": 0, "change": "kept"})
 

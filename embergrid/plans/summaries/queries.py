@@ -74,9 +74,9 @@ def upsert_late_summaries(
 ) -> DataFrame:
     """Store the history's daily summary, then update it with what arrived from ``history_end`` on."""
     history, output = load(spark, data_dir, "readings"), new_folder(spark, "daily-summary")
-    maintenance.backfill_summary(history, output)
+    maintenance.start_summaries(history, output)
     arrivals = load(spark, data_dir, "stream_records").where(F.col("arrival_time") >= history_end)
-    return maintenance.update_summaries(history, arrivals, output)
+    return maintenance.update_summaries(arrivals, output)
 
 
 def recover_partitions(

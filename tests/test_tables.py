@@ -13,7 +13,7 @@ from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.compaction import compact
 from embergrid.sources.exports import export_result, select_day
 from embergrid.sources.partitioned import PartitionedTable
-from tests.support import NOON, assert_same_rows, data_files, frame, reading, record, rows_of
+from tests.support import NOON, assert_same_rows, data_files, frame, reading, record, rows_of, watch_reads
 
 SCHEMA = "id int, note string, year int, month int, day int"
 ROWS = [(1, "a", 2024, 1, 5), (2, "b", 2024, 1, 5), (3, "c", 2024, 1, 6), (4, "d", None, None, None)]
@@ -134,10 +134,10 @@ def test_summaries_can_be_backfilled_and_updated_twice(spark, tmp_path):
     arrivals = [reading(t=20.0), reading(t=30.0), reading(DAY), ("bad", 1.0, None, 1.0, 2.0, 3.0)]
     records = frame(spark, [record(n, 0, row) for n, row in enumerate(arrivals)], "stream_records")
     for _ in range(2):
-        assert maintenance.backfill_summary(history, str(tmp_path)).read().count() == 3
+        assert maintenance.start_summaries(history, str(tmp_path)).read().count() == 3
     untouched = files_of(tmp_path, "day=2")
     for _ in range(2):
-        stored = maintenance.update_summaries(history, records, str(tmp_path))
+        stored = maintenance.update_summaries(records, str(tmp_path))
         assert_same_rows(
             stored.select("day", "MedianTemperature", "new_readings", "change"),
             [
@@ -150,6 +150,23 @@ def test_summaries_can_be_backfilled_and_updated_twice(spark, tmp_path):
     assert files_of(tmp_path, "day=2") == untouched
 
 
+def test_summary_updates_add_up_and_read_only_their_own_dates(spark, tmp_path, monkeypatch):
+    history = [reading(-DAY * days, t=10.0) for days in range(5)]
+    maintenance.start_summaries(frame(spark, history, "readings"), str(tmp_path))
+    first, second = [record(n, 0, reading(t=70.0)) for n in range(5)], [record(9, 0, reading(t=20.0))]
+    opened = watch_reads(monkeypatch)
+    for records, count in ((first, 5), (second, 6), (first, 6), (first + second, 6)):
+        stored = maintenance.update_summaries(frame(spark, records, "stream_records"), str(tmp_path))
+        assert rows_of(stored.where("day = 3").select("MedianTemperature", "new_readings")) == [(70.0, count)]
+    assert {path.parent.name for path in opened if "_history" in path.parts} == {"event_date=2025-01-03"}
+
+
+def test_only_a_summary_that_kept_its_readings_is_updated(spark, tmp_path):
+    maintenance.backfill_summary(frame(spark, [reading()], "readings"), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        maintenance.update_summaries(frame(spark, [], "stream_records"), str(tmp_path))
+
+
 def test_history_ends_the_same_in_whatever_order_records_are_merged(spark, tmp_path):
     start = [reading(-DAY), reading(0, t=1.0), reading(0, t=2.0), reading(1, t=3.0)]
     table = maintenance.start_history(frame(spark, start, "readings"), str(tmp_path))
