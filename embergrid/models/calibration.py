@@ -2,16 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
 from embergrid.operators.proximity import OTHER, pairs_within
 from embergrid.operators.readings import STATION, filter_valid, is_on_globe, station_readings
+from embergrid.operators.regions import CENTRE, with_centre
 from embergrid.operators.stations import NEIGHBOUR_RADIUS_M
+from embergrid.scaling.joins import look_up
 from embergrid.scaling.workspace import materialise, materialise_with
 
 _HOURS = range(24)
+_BLOCK_DAYS = 16
+_PACK_STATIONS = 32
 # What would clear a station's residual if no other station moved.
 _CORRECTION = "residual / (links + 1)"
 
@@ -21,23 +25,44 @@ def station_links(
 ) -> DataFrame:
     """Each two stations in reach with enough clock hours in common, and their mean ``difference``.
 
-    A station's day travels as one row with 24 hourly means, so stations meet once a day.
+    Stations are paired once, in one direction. Their hourly means then meet in blocks of days: a
+    station's block goes once to each pack of nearby stations in which it has partners, rather than
+    once to each partner.
     """
     hourly = (F.avg(F.when(F.col("hour") == hour, F.col("temperature"))) for hour in _HOURS)
-    days = materialise(
+    blocks = materialise(
         station_readings(filter_valid(readings).where(is_on_globe()))
         .withColumn("hour", clock.utc_hour("event_time"))
         .groupBy(*STATION, "event_date")
-        .agg(F.array(*hourly).alias("own"))
-        .withColumn("hours", F.sum(F.size(F.array_compact("own"))).over(Window.partitionBy(*STATION)))
-        .where(F.col("hours") >= min_hours)
-        .drop("hours")
+        .agg(F.array(*hourly).alias("means"))
+        .groupBy(*STATION, F.floor(F.unix_date("event_date") / _BLOCK_DAYS).alias("block"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("event_date", "means"))).alias("days"),
+            F.sum(F.size(F.array_compact("means"))).alias("hours"),
+        )
+    )
+    regular = blocks.groupBy(*STATION).agg(F.sum("hours").alias("hours")).where(F.col("hours") >= min_hours)
+    stations = materialise(_in_packs(regular))
+    partners = (
+        pairs_within(stations.drop("pack"), stations, radius_m)
+        .where(F.array(*STATION) < F.array(*OTHER))
+        .groupBy(*STATION, "pack")
+        .agg(F.collect_list(F.array(*OTHER)).alias("partners"))
+    )
+    packs = (
+        blocks.join(stations, list(STATION))
+        .groupBy("pack", "block")
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.array(*STATION), "days"))).alias("members"))
     )
     differences = [F.col("own")[hour] - F.col("theirs")[hour] for hour in _HOURS]
     return (
-        pairs_within(days, days.withColumnRenamed("own", "theirs"), radius_m, ["event_date"])
-        .where(F.array(*STATION) < F.array(*OTHER))
-        .groupBy(*STATION, *OTHER)
+        partners.join(blocks, list(STATION))
+        .join(packs, ["pack", "block"])
+        .withColumn("partner", F.explode("partners"))
+        .select(*STATION, "partner", "days", F.try_element_at("members", "partner").alias("their_days"))
+        .select("*", F.explode("days").alias("day", "own"))
+        .withColumn("theirs", F.try_element_at("their_days", "day"))
+        .groupBy(*STATION, *(F.col("partner")[axis].alias(name) for axis, name in enumerate(OTHER)))
         .agg(
             F.sum(sum(F.coalesce(each, F.lit(0.0)) for each in differences)).alias("total"),
             F.sum(sum(each.isNotNull().cast("int") for each in differences)).alias("hours"),
@@ -47,6 +72,14 @@ def station_links(
     )
 
 
+def _in_packs(stations: DataFrame) -> DataFrame:
+    """Give each station a ``pack``: its region, salted into parts of bounded size where that is crowded."""
+    placed = with_centre(stations)
+    sizes = placed.groupBy(*CENTRE).agg(F.ceil(F.count("*") / _PACK_STATIONS).alias("packs"))
+    pack = F.xxhash64(*CENTRE, F.pmod(F.xxhash64(*STATION), "packs"))
+    return look_up(placed, sizes, CENTRE).select(*STATION, pack.alias("pack"))
+
+
 def solve_offsets(links: DataFrame, tolerance: float = 0.04) -> DataFrame:
     """The offsets ``b`` that minimise ``sum((b_i - b_j - difference)^2) + sum(b_i^2)``.
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
+from embergrid.operators.periods import Period, is_within, working_periods
 from embergrid.operators.proximity import neighbour_medians
-from embergrid.operators.readings import MEASURES, STATION, is_on_globe, station_readings
+from embergrid.operators.readings import MEASURES, STATION, is_on_globe, with_event_time
 from embergrid.operators.series import stuck_runs
 from embergrid.operators.stations import MIN_NEIGHBOURS, NEIGHBOUR_RADIUS_M, listed_positions
 from embergrid.scaling.joins import look_up
@@ -15,8 +16,7 @@ from embergrid.scaling.workspace import materialise, materialise_with
 
 # What a working sensor can report. This is wider than the valid range, which cuts off real heat.
 _POSSIBLE = {"temperature": (-80.0, 130.0), "humidity": (0.0, 100.0), "wind_speed": (0.0, 150.0)}
-# A day says something about a station if it was heard in this many of its hours.
-_MIN_HOURS = 12
+# A fault is reported once it has lasted this long.
 _MIN_DAYS = 3
 # An offset counts from this many times the network's usual daily disagreement. It must also stand
 # out from the station's own scatter, because terrain makes large but unsteady differences.
@@ -27,6 +27,7 @@ _SIGMA_PER_MEDIAN = 1.4826
 _LEAST_NOISE = 0.1
 _FROZEN_HOURS = 6
 _BAD_SHARE = 0.2
+_MISSED_SHARE = 0.5
 
 
 def diagnose_faults(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -39,16 +40,23 @@ def diagnose_faults(readings: DataFrame, stations: DataFrame) -> DataFrame:
     drifting          an offset that grows from day to day                  the latest offset
     frozen            the same three values again and again                 hours frozen
     failing           missing or impossible values                          their share
+    intermittent      heard in far fewer hours than is usual                the share missed
+    bad_clock         readings with an unreadable or absurd time            days' worth of them
     silent            no longer heard, while the network is                 days silent
     never_heard       listed, but without any reading                       days of history
     ================  ====================================================  ===================
 
     ``since`` is the day on which it began. ``severity`` is the magnitude as a multiple of the
-    least that is reported. ``station_id`` is null for a position that is not listed.
+    least that is reported. ``station_id`` is null for a position that is not listed. All readings
+    with a position count, however sparse the day and whatever the clock.
     """
-    days = materialise(_station_days(readings))
+    hours = materialise(_station_hours(readings))
+    periods = working_periods(hours, F.lit(1))
+    days = materialise(_station_days(hours, periods))
     listed = materialise(listed_positions(stations))
-    findings = (_offsets(days), _frozen(readings), _failing(days), _unheard(days, listed))
+    findings = [_offsets(days), _frozen(readings), _failing(days)]
+    if periods:
+        findings += _unheard(days, listed, (periods[0][0], periods[-1][1]))
     faults = reduce(DataFrame.unionByName, findings).where(F.col("severity") >= 1)
     return (
         materialise(look_up(faults, listed, STATION, "left"))
@@ -72,19 +80,47 @@ def _findings(
     )
 
 
-def _station_days(readings: DataFrame) -> DataFrame:
+def _station_hours(readings: DataFrame) -> DataFrame:
     possible = {name: F.when(F.col(name).between(*_POSSIBLE[name]), F.col(name)) for name in MEASURES}
     return (
-        station_readings(readings.where(is_on_globe()))
-        .groupBy(*STATION, "event_date")
+        with_event_time(readings.where(is_on_globe()))
+        .groupBy(*STATION, "event_date", clock.utc_hour("event_time").alias("hour"))
         .agg(
-            clock.distinct_hours_of_day("event_time").alias("hours"),
-            F.avg(sum(possible.values()).isNull().cast("double")).alias("bad_share"),
+            F.count("*").alias("rows"),
+            F.count_if(sum(possible.values()).isNull()).alias("bad_rows"),
             *(F.avg(value).alias(name) for name, value in possible.items()),
         )
     )
 
 
+def _station_days(hours: DataFrame, periods: list[Period]) -> DataFrame:
+    """Each station's days, and one row without a date for its readings outside the ``periods``.
+
+    A day that was heard only by night would look cold. So each hour is first rid of the daily
+    cycle of its degree square: how far that hour lies from the daily mean, at the stations there.
+    """
+    day = [*STATION, "event_date"]
+    own_day = Window.partitionBy(*day)
+    hours = hours.withColumn("event_date", F.when(is_within(periods), F.col("event_date")))
+    hours = hours.withColumn("square", F.struct(*map(F.floor, STATION)))
+    swings = {f"{name}_swing": F.col(name) - F.avg(name).over(own_day) for name in MEASURES}
+    moment, weight = ["square", "event_date", "hour"], F.col("weight")
+    cycles = (
+        hours.withColumns({**swings, "weight": F.count("*").over(own_day)})
+        .groupBy(*moment)
+        .agg(*((F.sum(weight * F.col(swing)) / F.sum(weight)).alias(swing) for swing in swings))
+    )
+    return (
+        look_up(hours, cycles, moment)
+        .groupBy(*day)
+        .agg(
+            F.count("event_date").alias("hours"),
+            *(F.sum(name).alias(name) for name in ("rows", "bad_rows")),
+            *(F.avg(F.col(name) - F.col(f"{name}_swing")).alias(name) for name in MEASURES),
+        )
+    )
+
+
 def _from_day_on(*keys: str) -> WindowSpec:
     """The window from each of a station's days to its last."""
     return Window.partitionBy(*STATION, *keys).orderBy(F.desc("event_date"))
@@ -92,10 +128,9 @@ def _from_day_on(*keys: str) -> WindowSpec:
 
 def _offsets(days: DataFrame) -> DataFrame:
     """Compare each measure with the neighbours', against the disagreement usual in the network."""
-    full_days = days.where(F.col("hours") >= _MIN_HOURS).dropna(subset=MEASURES)
     expected = {name: f"expected_{name}" for name in MEASURES}
     errors, usual_sizes = materialise_with(
-        neighbour_medians(full_days, ["event_date"], expected, NEIGHBOUR_RADIUS_M)
+        neighbour_medians(days.dropna(), "event_date", expected, NEIGHBOUR_RADIUS_M)
         .where(F.col("neighbours") >= MIN_NEIGHBOURS)
         .withColumns({name: F.col(name) - F.col(expected[name]) for name in MEASURES}),
         **{name: F.percentile_approx(F.abs(name), 0.5) for name in MEASURES},
@@ -154,36 +189,63 @@ def _frozen(readings: DataFrame) -> DataFrame:
 
 
 def _failing(days: DataFrame) -> DataFrame:
-    """Find the day from which bad values are most in excess of the tolerated share."""
-    onward = _from_day_on()
-    excess = (F.col("share") - _BAD_SHARE) * F.col("days")
-    spells = (
-        days.where(F.col("hours") >= _MIN_HOURS)
-        .withColumns({"share": F.avg("bad_share").over(onward), "days": F.count("*").over(onward)})
-        .where(F.col("days") >= _MIN_DAYS)
-        .groupBy(*STATION)
-        .agg(F.max(F.struct(excess, "event_date", "share")).alias("worst"))
-    )
-    return _findings(spells, F.lit("failing"), F.col("worst.event_date"), F.col("worst.share"), _BAD_SHARE)
-
+    """Find the day from which bad values are most in excess of the tolerated share.
 
-def _unheard(days: DataFrame, listed: DataFrame) -> DataFrame:
-    """Find stations that stopped or never began.
-
-    The period is that in which at least half of the network was at work, so that a few wrong clocks
-    cannot stretch it.
+    Readings without a date count as the latest, and as a day for every 24 of them.
     """
-    is_full = F.col("hours") >= _MIN_HOURS
-    activity, peak = materialise_with(days.where(is_full).groupBy("event_date").count(), most=F.max("count"))
-    working_days = activity.where(2 * F.col("count") >= (peak["most"] or 0))
-    first_day, last_day = (working_days.agg(end("event_date")).scalar() for end in (F.min, F.max))
-    expected = (
-        days.where(F.col("event_date") <= last_day)
-        .groupBy(*STATION)
-        .agg(F.max("event_date").alias("last_heard"), F.bool_or(is_full).alias("regular"))
-        .join(listed, list(STATION), "full")
-        .where(F.col("regular") | F.isnotnull("station_id"))
+    onward = Window.partitionBy(*STATION).orderBy(F.desc_nulls_first("event_date"))
+    rows, bad_rows = F.sum("rows").over(onward), F.sum("bad_rows").over(onward)
+    length = F.sum(F.when(F.isnull("event_date"), F.col("rows") / 24).otherwise(1)).over(onward)
+    since = F.coalesce("event_date", F.date_add(F.max("event_date").over(Window.partitionBy(*STATION)), 1))
+    spell = F.struct(bad_rows - _BAD_SHARE * rows, since.alias("since"), (bad_rows / rows).alias("share"))
+    spells = days.withColumn("spell", F.when(length >= _MIN_DAYS, spell))
+    worst = spells.groupBy(*STATION).agg(F.max("spell").alias("worst"))
+    return _findings(worst, F.lit("failing"), F.col("worst.since"), F.col("worst.share"), _BAD_SHARE)
+
+
+def _unheard(days: DataFrame, listed: DataFrame, period: Period) -> list[DataFrame]:
+    """Find stations that never began, stopped or come and go, unless they only lost their clock."""
+    first_day, last_day = map(F.lit, period)
+    is_dated, regular = F.isnotnull("event_date"), F.col("days") >= _MIN_DAYS
+    undated = F.col("rows") - F.col("dated_rows")
+    stations, usual = materialise_with(
+        days.groupBy(*STATION).agg(
+            F.max("event_date").alias("last_heard"),
+            F.count("event_date").alias("days"),
+            F.sum(F.when(is_dated, F.col("rows")).otherwise(0)).alias("dated_rows"),
+            *(F.sum(name).alias(name) for name in ("rows", "hours")),
+        ),
+        hours=F.percentile_approx(F.when(regular, F.try_divide("hours", "days")), 0.5),
+        undated_share=F.percentile_approx(F.when(regular, undated / F.col("rows")), 0.5),
+    )
+    usual_hours = usual["hours"] or 24
+    rows_per_day = F.coalesce(F.try_divide("dated_rows", "hours"), F.lit(1)) * usual_hours
+    undated_days = (undated - (usual["undated_share"] or 0) * F.col("rows")) / rows_per_day
+    stations = stations.join(listed, list(STATION), "full").withColumn("undated_days", undated_days)
+    clock_works = F.coalesce("undated_days", F.lit(0)) < _MIN_DAYS
+
+    quiet_from = F.greatest(F.date_add("last_heard", 1), first_day)
+    quiet_days = F.datediff(last_day, quiet_from) + 1
+    clock_lost = F.when(2 * quiet_days >= F.col("undated_days"), quiet_from).otherwise(first_day)
+    is_absent = 2 * F.coalesce("undated_days", F.lit(0)) < quiet_days
+    absent = stations.where((regular | F.isnotnull("station_id")) & (clock_works | is_absent))
+    absence = F.when(F.isnull("rows"), "never_heard").otherwise("silent")
+    timed = days.where(is_dated).join(stations.where(clock_works), list(STATION), "left_semi")
+    return [
+        _findings(stations, F.lit("bad_clock"), clock_lost, F.greatest("undated_days", F.lit(0)), _MIN_DAYS),
+        _findings(absent, absence, quiet_from, quiet_days, _MIN_DAYS),
+        _intermittent(timed, usual_hours),
+    ]
+
+
+def _intermittent(days: DataFrame, usual_hours: float) -> DataFrame:
+    """Find the day from which, up to a station's last, missed hours are most in excess of the tolerated."""
+    onward = _from_day_on()
+    length = F.datediff(F.max("event_date").over(onward), "event_date") + 1
+    missed = F.greatest(1 - F.sum("hours").over(onward) / (usual_hours * length), F.lit(0))
+    spell = F.struct((missed - _MISSED_SHARE) * length, "event_date", missed.alias("share"))
+    spells = days.withColumn("spell", F.when(F.count("*").over(onward) >= _MIN_DAYS, spell))
+    worst = spells.groupBy(*STATION).agg(F.max("spell").alias("worst"))
+    return _findings(
+        worst, F.lit("intermittent"), F.col("worst.event_date"), F.col("worst.share"), _MISSED_SHARE
     )
-    fault = F.when(F.isnull("last_heard"), "never_heard").otherwise("silent")
-    since = F.greatest(F.date_add("last_heard", 1), first_day)
-    return _findings(expected, fault, since, F.datediff(last_day, since) + 1, _MIN_DAYS)

@@ -1,7 +1,7 @@
 """Looking ahead per region: tomorrow's mean index, and the chance of high risk in three hours."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from embergrid.functions import clock
 from embergrid.functions.fire_index import HIGH_READING
 from embergrid.models.learning import Outcome, as_percentage, learn, report, rmse
+from embergrid.operators.periods import station_hours, working_periods
 from embergrid.operators.readings import MEASURES, risk_readings
 from embergrid.operators.regions import per_region
 from embergrid.scaling.workspace import materialise
@@ -83,10 +84,16 @@ def forecast_next_day(readings: DataFrame, test_from: date, output: str) -> Outc
     return report(forecasts, errors.first().asDict(), output)
 
 
-def outlook(readings: DataFrame, day: date, output: str) -> DataFrame:
-    """The same model at work: learn from everything before ``day``, and forecast that day."""
+def outlook(readings: DataFrame, output: str, day: date | None = None) -> Outcome:
+    """The same model at work: learn from everything before ``day``, and forecast that day.
+
+    By default it is the day after the last on which the network was at work.
+    """
+    if day is None:
+        periods = working_periods(station_hours(readings), F.bit_count("hours"))
+        day = max((last for _, last in periods), default=date(1970, 1, 1)) + timedelta(days=1)
     forecasts = _forecast_from(_region_days(readings), day, output)
-    return forecasts.where(F.col("event_date") == day).drop("actual_ffwi")
+    return report(forecasts.where(F.col("event_date") == day).drop("actual_ffwi"), {}, output)
 
 
 def warn_of_high_risk(readings: DataFrame, test_from: date, output: str, lead_hours: int = 3) -> Outcome:

@@ -16,6 +16,8 @@ from embergrid.sources import files
 
 log = logging.getLogger(__name__)
 
+_FALLBACK_FILE = "model/fallback.json"
+
 
 class Outcome(NamedTuple):
     """A model's predictions, and how well they held up on rows that it did not learn from."""
@@ -35,12 +37,16 @@ def learn(
     """Fit a model, store it, and return its prediction as an expression over the same columns.
 
     As an expression it runs in generated code rather than as a UDF. A classifier predicts the
-    probability of true. If the labels do not vary there is nothing to learn: no model is stored,
-    and ``fallback`` stands in for it. The ``training`` rows are read several times.
+    probability of true. If the labels do not vary there is nothing to learn: ``fallback`` is
+    stored as the model, and :func:`report` flags that.
+
+    The ``training`` rows are read several times.
     """
     least, greatest = training.agg(F.min(label), F.max(label)).first()
     if least == greatest:
         log.warning("too little history to train the model for %s; using a rule of thumb", output)
+        rule = {"label": label, "rule": training.select(fallback).columns[0]}
+        files.create_text(training.sparkSession, f"{output}/{_FALLBACK_FILE}", json.dumps(rule))
         return fallback
     vector = array_to_vector(F.array(*features)).alias("features")
     model = estimator.fit(training.select(vector, F.col(label).cast("double").alias("label")))
@@ -61,7 +67,11 @@ def rmse(estimate: Column, truth: Column) -> Column:
 
 
 def report(predictions: DataFrame, metrics: dict[str, float | None], output: str) -> Outcome:
-    """Log a model's metrics and store them beside it, as ``metrics.json``."""
+    """Log a model's metrics and store them beside it, as ``metrics.json``.
+
+    ``fallback`` is added to them: whether the model is only a rule of thumb.
+    """
+    metrics = {**metrics, "fallback": files.exists(predictions.sparkSession, f"{output}/{_FALLBACK_FILE}")}
     log.info("model in %s: %s", output, metrics)
     files.create_text(predictions.sparkSession, f"{output}/metrics.json", json.dumps(metrics))
     return Outcome(predictions, metrics)

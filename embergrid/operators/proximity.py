@@ -7,7 +7,7 @@ of on all pairs. Results are exact in either case.
 
 from collections.abc import Mapping, Sequence
 from itertools import product
-from math import inf, sin
+from math import sin
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from embergrid.functions import grid
 from embergrid.functions.binding import expand, reusable
 from embergrid.operators.readings import STATION
-from embergrid.scaling.joins import look_up
-from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from embergrid.scaling.joins import join_on, look_up
 from embergrid.scaling.workspace import materialise, materialise_with
 
 OTHER = ("other_latitude", "other_longitude")
@@ -26,6 +25,7 @@ _AXES = ("x", "y", "z")
 _SLACK_M = 0.002
 _PROBES_PER_SALT = 10_000
 _PARTS_PER_SIDE = 4
+_CELLS_PER_RADIUS = 6
 # Above this many points a cube is split, and the points of a tile share their searches.
 _CROWD = 16
 
@@ -70,20 +70,18 @@ def _as_other(points: DataFrame) -> DataFrame:
     return points.withColumnsRenamed(dict(zip(STATION, OTHER)))
 
 
-def pairs_within(
-    points: DataFrame, others: DataFrame, radius_m: float, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Join ``points`` to the ``others`` with equal ``keys`` that are at most ``radius_m`` away.
+def pairs_within(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
+    """Join ``points`` to the ``others`` that are at most ``radius_m`` away.
 
     The others' coordinates become ``other_latitude`` and ``other_longitude``.
     """
     side = 2 * (radius_m + _SLACK_M)
     # In a crowd a few bytes of input make very many pairs, so Spark must not size these tasks.
     tasks = int(others.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = others.repartition(tasks, *keys, *STATION)
+    others = others.repartition(tasks, *STATION)
     probes = _as_other(_in_space(others).withColumn("cube", _cubes_in_reach(side)).drop(*_AXES))
     homes = _in_space(points).withColumn("cube", _cube(side)).drop(*_AXES)
-    pairs = look_up(probes, homes, [*keys, "cube"], rows_per_salt=_PROBES_PER_SALT)
+    pairs = look_up(probes, homes, ["cube"], rows_per_salt=_PROBES_PER_SALT)
     return pairs.where(_distance() <= radius_m).drop("cube")
 
 
@@ -135,45 +133,99 @@ def _probe_parts(probes: DataFrame, stations: DataFrame, side: float) -> DataFra
     )
 
 
-def neighbour_medians(
-    points: DataFrame, keys: Sequence[str], medians: Mapping[str, str], radius_m: float
-) -> DataFrame:
+def _chord(distance_m: float) -> float:
+    return 2 * grid.EARTH_RADIUS_M * sin(distance_m / (2 * grid.EARTH_RADIUS_M))
+
+
+def reach_of(centres: DataFrame, positions: DataFrame, radius_m: float) -> DataFrame:
+    """What lies within ``radius_m`` of each centre, as rows of its position and a ``source``.
+
+    A small cell that is wholly inside is one source, however many positions it holds. Only in the
+    cells that the rim cuts is each position measured, and a source of its own. :func:`_sources`
+    names the two that a position can be reached by.
+    """
+    side = radius_m / _CELLS_PER_RADIUS
+    members = _in_space(positions).withColumn("cell", _cube(side))
+    cells = members.groupBy("cell").agg(*_box(), F.min(F.struct(*STATION)).alias("known"))
+    near, far = _distances_to_box()
+    met = materialise(
+        _in_space(pairs_within(centres, cells.select("*", "known.*").drop("known"), radius_m + 2 * side))
+        .where(near <= _chord(radius_m) + _SLACK_M)
+        .select(*STATION, "cell", (far <= _chord(radius_m) - _SLACK_M).alias("inside"))
+    )
+    singles = _as_other(members.select("cell", *STATION, _sources()[1].alias("source")))
+    rim = look_up(met.where("NOT inside"), singles, ["cell"], rows_per_salt=_PROBES_PER_SALT)
+    whole_cells = met.where("inside").select(*STATION, _sources()[0].alias("source"))
+    return whole_cells.union(rim.where(_distance() <= radius_m).select(*STATION, "source"))
+
+
+def _sources() -> Column:
+    """A position's ``cell`` as a whole, and the position by itself."""
+    parts = (F.lit(None).cast("long"), F.xxhash64(*STATION))
+    return F.array(*(F.struct("cell", part.alias("part")) for part in parts))
+
+
+def neighbour_medians(points: DataFrame, key: str, medians: Mapping[str, str], radius_m: float) -> DataFrame:
     """Add the number of ``neighbours`` and the lower medians of their values.
 
-    Neighbours are the other points with equal ``keys`` at most ``radius_m`` away. ``medians`` maps
-    each column of finite doubles to the name of its median.
+    Neighbours are the other points with an equal ``key``, such as a date, at most ``radius_m`` away.
+    ``medians`` maps each column of finite doubles to the name of its median.
 
-    Points that have the same points in reach, themselves included, share one search. It yields
-    the two middle values, and leaving a point's own value out selects one of the two.
+    Space is searched once, over the distinct positions, however many keys there are. Values then
+    meet as counts per source. Positions that have the same ones in reach, themselves included, share
+    the work: it yields the two middle values, and leaving a point's own out selects one of the two.
     """
-    points = with_proxy(points, keys, radius_m)
-    proxies = points.where(F.col("proxy") == F.struct(*STATION)).select(*keys, *STATION)
-    in_reach = pairs_within(proxies, points.select(*keys, *STATION, *medians), radius_m, keys)
-
-    # One more value, below or above all others, moves the median to either middle value.
-    middles = [f"{end}_{name}" for name in medians for end in ("low", "high")]
-    proxy = F.struct(*STATION)
-    values = in_reach.select(*keys, proxy, *(copy for name in medians for copy in (name, name)))
-    padding = proxies.select(*keys, proxy, *(F.lit(end) for _ in medians for end in (-inf, inf)))
-    shared = exact_quantiles(
-        values.union(padding).toDF(*keys, "proxy", *middles),
-        [*keys, "proxy"],
-        [Quantile(middle, middle) for middle in middles],
-        (F.count("*") - 2).cast("int").alias("neighbours"),
+    points = materialise(points)
+    positions = materialise(with_proxy(points.select(*STATION).distinct(), radius_m))
+    points = points.join(positions, list(STATION))
+    proxies = points.groupBy("proxy").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+    reach = reach_of(proxies.select("proxy.*"), positions.drop("proxy"), radius_m)
+    reach = reach.select(F.struct(*STATION).alias("proxy"), "source").join(proxies, "proxy")
+
+    counts = (
+        _in_space(points)
+        .withColumn("cell", _cube(radius_m / _CELLS_PER_RADIUS))
+        .withColumn("source", F.explode(_sources()))
+        .select("source", key, F.posexplode(F.array(*medians)).alias("measure", "value"))
+        .groupBy("source", key, "measure", "value")
+        .count()
+    )
+    # In a crowd a few bytes of input make very many rows, so Spark must not size these tasks.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = (
+        look_up(reach.repartition(tasks, "proxy"), counts, ["source"], rows_per_salt=_PROBES_PER_SALT)
+        .where(F.col(key).between(F.col("first_key"), F.col("last_key")))
+        .select("proxy", key, "measure", "value", "count")
     )
 
-    def median_of_others(name: str) -> Column:
-        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
+    def median_of_others(measure: int, name: str) -> Column:
+        low, high = F.col(f"low_{measure}"), F.col(f"high_{measure}")
         return F.when(F.col("neighbours") > 0, F.when(F.col(name) > low, low).otherwise(high))
 
-    return (
-        look_up(points, shared, [*keys, "proxy"])
-        .withColumns({median: median_of_others(name) for name, median in medians.items()})
-        .drop("proxy", *middles)
+    found = (median_of_others(i, name).alias(median) for i, (name, median) in enumerate(medians.items()))
+    joined = join_on(points, _middle_values(merged, ["proxy", key], len(medians)), ["proxy", key], "inner")
+    return joined.select(*points.columns, "neighbours", *found).drop("proxy")
+
+
+def _middle_values(counts: DataFrame, keys: Sequence[str], n_measures: int) -> DataFrame:
+    """From counts of values, the two that can be the median once any one value is left out."""
+    group = Window.partitionBy(*keys, "measure")
+    ranks = {"rank": F.sum("count").over(group.orderBy("value")), "total": F.sum("count").over(group)}
+
+    def at_rank(measure: int, beyond_half: int) -> Column:
+        reached = (F.col("measure") == measure) & (F.col("rank") >= F.shiftright("total", 1) + beyond_half)
+        return F.min(F.when(reached, F.col("value")))
+
+    middles = (
+        at_rank(measure, beyond_half).alias(f"{end}_{measure}")
+        for measure in range(n_measures)
+        for beyond_half, end in enumerate(("low", "high"))
     )
+    neighbours = (F.max("total") - 1).cast("int").alias("neighbours")
+    return counts.withColumns(ranks).groupBy(*keys).agg(neighbours, *middles)
 
 
-def with_proxy(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+def with_proxy(points: DataFrame, radius_m: float) -> DataFrame:
     """Add the position of a ``proxy`` that has exactly the same points in reach.
 
     Points in one small tile can disagree only about others near the rim of their reach. In a
@@ -181,11 +233,10 @@ def with_proxy(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
     """
     position = F.struct(*STATION)
     tile_side = radius_m / 16
-    tile = [*keys, "tile"]
-    placed = _in_space(points.select(*keys, *STATION))
+    placed = _in_space(points.select(*STATION))
     members = placed.withColumn("tile", _cube(tile_side))
     crowds, found = materialise_with(
-        members.groupBy(*tile).agg(*_box()).where(F.col("points") > _CROWD), tiles=F.count("*")
+        members.groupBy("tile").agg(*_box()).where(F.col("points") > _CROWD), tiles=F.count("*")
     )
     if not found["tiles"]:
         return points.withColumn("proxy", position)
@@ -193,21 +244,21 @@ def with_proxy(points: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
     side = 2 * (radius_m + 2 * tile_side)
     corners = crowds.withColumns({axis: F.col(f"min_{axis}") for axis in _AXES})
     homes = corners.withColumn("cube", _cube(side)).drop(*_AXES)
-    chord = 2 * grid.EARTH_RADIUS_M * sin(radius_m / (2 * grid.EARTH_RADIUS_M))
+    chord = _chord(radius_m)
     near, far = _distances_to_box()
     on_rim = (
-        look_up(placed.withColumn("cube", _cubes_in_reach(side)), homes, [*keys, "cube"])
+        look_up(placed.withColumn("cube", _cubes_in_reach(side)), homes, ["cube"])
         .where((near <= chord + _SLACK_M) & (far >= chord - _SLACK_M))
-        .select(*tile, *STATION)
+        .select("tile", *STATION)
     )
-    crowded = look_up(members.select(*tile, *STATION), crowds.select(*tile), tile)
+    crowded = look_up(members.select("tile", *STATION), crowds.select("tile"), ["tile"])
     outlooks = materialise(
-        look_up(crowded, _as_other(on_rim), tile, "left", rows_per_salt=_PROBES_PER_SALT)
-        .groupBy(*tile, *STATION)
+        look_up(crowded, _as_other(on_rim), ["tile"], "left", rows_per_salt=_PROBES_PER_SALT)
+        .groupBy("tile", *STATION)
         .agg(F.bit_xor(F.when(_distance() <= radius_m, F.xxhash64(*OTHER))).alias("outlook"))
     )
-    alike = [*tile, "outlook"]
+    alike = ["tile", "outlook"]
     chosen = look_up(outlooks, outlooks.groupBy(*alike).agg(F.min(position).alias("proxy")), alike)
-    return points.join(chosen.select(*keys, *STATION, "proxy"), [*keys, *STATION], "left").select(
+    return points.join(chosen.select(*STATION, "proxy"), list(STATION), "left").select(
         *points.columns, F.coalesce("proxy", position).alias("proxy")
     )

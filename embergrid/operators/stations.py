@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
+from embergrid.operators.periods import Period, days_of, station_hours, working_periods
 from embergrid.operators.proximity import nearest, neighbour_medians
 from embergrid.operators.readings import (
     READING,
@@ -19,6 +20,7 @@ from embergrid.operators.readings import (
 )
 from embergrid.scaling.joins import look_up
 from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from embergrid.scaling.workspace import materialise
 
 NEIGHBOUR_RADIUS_M = 15_000.0
 MIN_NEIGHBOURS = 3
@@ -74,19 +76,15 @@ def coverage(stations: DataFrame, readings: DataFrame, first_day: date, last_day
     )
 
 
-def producer_health(stations: DataFrame, readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per producer and day of the period, how many of its positions were heard, and for how long.
+def producer_health(stations: DataFrame, readings: DataFrame, period: Period | None = None) -> DataFrame:
+    """Per producer and day, how many of its positions were heard, and for how long.
 
     ``dark_hours`` are those in which none of them was heard, which points to the producer's uplink
-    rather than to its sensors.
+    rather than to its sensors. Without a ``period``, the days are those on which the network was at work.
     """
     listed = stations.where(is_on_globe()).select("producer_id", *STATION).distinct()
-    station_days = (
-        station_readings(readings)
-        .where(F.col("event_date").between(first_day, last_day))
-        .groupBy(*STATION, "event_date")
-        .agg(clock.hours_of_day("event_time").alias("hours"))
-    )
+    station_days = materialise(station_hours(readings))
+    periods = [period] if period else working_periods(station_days, F.bit_count("hours"))
     heard = (
         look_up(station_days, listed, STATION)
         .groupBy("producer_id", "event_date")
@@ -95,7 +93,7 @@ def producer_health(stations: DataFrame, readings: DataFrame, first_day: date, l
     return (
         listed.groupBy("producer_id")
         .agg(F.count("*").alias("listed"))
-        .withColumn("event_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .withColumn("event_date", F.explode(days_of(periods)))
         .join(heard, ["producer_id", "event_date"], "left")
         .fillna({"heard": 0, "dark_hours": 24})
     )
@@ -122,6 +120,5 @@ def check_against_neighbours(
         [Quantile("own_temperature", "temperature")],
     )
     apart = F.abs(F.col("own_temperature") - F.col("neighbour_temperature")) > tolerance
-    return neighbour_medians(
-        own, ["event_date"], {"own_temperature": "neighbour_temperature"}, radius_m
-    ).withColumn("suspect", (F.col("neighbours") >= MIN_NEIGHBOURS) & apart)
+    compared = neighbour_medians(own, "event_date", {"own_temperature": "neighbour_temperature"}, radius_m)
+    return compared.withColumn("suspect", (F.col("neighbours") >= MIN_NEIGHBOURS) & apart)

@@ -17,9 +17,9 @@ def forecast_next_day_risk(
     return forecast.forecast_next_day(readings, test_from, output).predictions
 
 
-def next_day_outlook(spark: SparkSession, data_dir: str, day: date = date(2025, 1, 4)) -> DataFrame:
+def next_day_outlook(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Each region's expected mean index on the day after the history ends."""
-    return forecast.outlook(load(spark, data_dir, "readings"), day, new_folder(spark, "outlook"))
+    return forecast.outlook(load(spark, data_dir, "readings"), new_folder(spark, "outlook"), day).predictions
 
 
 def predict_high_risk_hour(

@@ -1,6 +1,6 @@
 WITH expected AS (
-  SELECT DISTINCT producer_id, latitude, longitude, DATE '2024-12-14' + unnest(range(21))::INT AS event_date
-  FROM stations WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+  SELECT DISTINCT producer_id, latitude, longitude, event_date
+  FROM stations, $working_days WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 )
 SELECT producer_id, event_date, count(DISTINCT (latitude, longitude)) AS listed,
   count(DISTINCT (latitude, longitude)) FILTER (event_time IS NOT NULL) AS heard,

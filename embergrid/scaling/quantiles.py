@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, NumericType
 
 from embergrid.functions.binding import reusable
 from embergrid.scaling.joins import look_up
@@ -41,14 +41,16 @@ def exact_quantiles(
     of_longs = rows.schema[quantiles[0].column].dataType == LongType()
     # Spark sorts rows by their keys to build sketches, and is fast if the first key tells most apart.
     groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    has_open = F.exists(F.array(*(q.name for q in quantiles)), _is_open)
     sketched, found = materialise_with(
         groups.agg(*(_bracket(q, of_longs) for q in quantiles), *aggregates).drop("_hash"),
-        unsettled=F.bool_or(F.exists(F.array(*(q.name for q in quantiles)), _is_open)),
+        unsettled=F.bool_or(has_open),
     )
     if not found["unsettled"]:
         return sketched.withColumns({q.name: F.col(q.name)["low"] for q in quantiles})
 
     brackets = F.posexplode(F.array(*(q.name for q in quantiles))).alias("_which", "_bracket")
+    rows = _near_open_groups(rows, sketched.where(has_open), keys)
     values = rows.select(*keys, F.array(*(q.column for q in quantiles)).alias("_values"))
     settled = _settle(values, sketched.select(*keys, brackets), keys)
     answers = settled.groupBy(*keys).agg(
@@ -61,6 +63,16 @@ def exact_quantiles(
     return look_up(sketched, answers, keys, "left").withColumns(exact).drop("_answers")
 
 
+def _near_open_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows within the groups' range of each numeric key, a filter that Spark moves towards the scan."""
+    numeric = [key for key in keys if isinstance(rows.schema[key].dataType, NumericType)]
+    if numeric:
+        ranges = groups.agg(*(F.struct(F.min(key), F.max(key)) for key in numeric)).first()
+        for key, (least, greatest) in zip(numeric, ranges):
+            rows = rows.where(F.col(key).between(least, greatest) | F.isnull(key))
+    return rows
+
+
 def _is_open(bracket: Column) -> Column:
     return bracket["low"] < bracket["high"]
 

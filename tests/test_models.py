@@ -17,6 +17,7 @@ from embergrid.operators.proximity import OTHER
 from embergrid.operators.readings import READING, STATION, with_event_time
 from embergrid.plans.learning import queries
 from embergrid.plans.statements import statement
+from embergrid.plans.stations.queries import producer_daily_health
 from embergrid.sources.tables import load
 from tests.support import assert_same_rows, frame, reading, rows_of, run_sql, write_tables
 
@@ -67,6 +68,62 @@ def test_early_warning_ranks_dangerous_hours_first(spark, data_dir, tmp_path):
     assert LogisticRegressionModel.load(str(tmp_path / "model")).numFeatures
 
 
+def test_early_warning_uses_no_reading_after_its_hour(spark, data_dir, tmp_path):
+    readings, noon = load(spark, data_dir, "readings"), "TIMESTAMP '2024-12-31 12:00:00Z'"
+    altered = with_other_humidity(readings, F.expr(f"event_time >= {noon}"))
+    before, after = (
+        forecast.warn_of_high_risk(rows, TEST_FROM, str(tmp_path / name)).predictions.drop("became_high")
+        for name, rows in (("before", readings), ("after", altered))
+    )
+    assert_same_rows(after.where(f"hour_start < {noon}"), rows_of(before.where(f"hour_start < {noon}")))
+    assert not after.exceptAll(before).where(f"hour_start = {noon}").isEmpty()
+
+
+def test_a_rule_of_thumb_is_stored_and_flagged_when_there_is_nothing_to_learn(spark, tmp_path):
+    predictions, _ = forecast.outlook(frame(spark, [reading()], "readings"), str(tmp_path))
+    assert_same_rows(predictions.select("event_date", "predicted_ffwi"), [(date(2025, 1, 4), 17.321785)])
+    assert json.loads((tmp_path / "metrics.json").read_text()) == {"fallback": True}
+    assert json.loads((tmp_path / "model" / "fallback.json").read_text())["rule"] == "late_ffwi"
+
+
+def test_outlook_and_producer_health_follow_the_data_and_not_a_stray_clock(spark, tmp_path):
+    hours = [hour for hour in range(5 * 24) if hour // 24 != 2]
+    rows = [reading((365 * 24 + 12 + hour) * 60, w=10.0 + hour % 7) for hour in [*hours, 5 * 24]]
+    rows += [(f"2036-02-07T{hour:02}:00:00", *reading()[1:]) for hour in range(9)] * 500
+    tables = write_tables(tmp_path, readings=rows, stations=[(1, 7, *reading()[1:3])])
+    assert rows_of(queries.next_day_outlook(spark, tables).select("event_date")) == [(date(2026, 1, 9),)]
+    health = producer_daily_health(spark, tables).select("event_date", "dark_hours")
+    assert_same_rows(health, [(date(2026, 1, day), 24 * (day == 6)) for day in range(4, 9)])
+
+
+def test_a_station_heard_only_by_night_is_judged_against_the_same_hours(spark, tmp_path):
+    rng, rows = random.Random(43), []
+    places = [(45.1 + y / 25, 7.1 + x / 25) for y, x in product(range(3), repeat=2)]
+    for (number, place), hour in product(enumerate(places), range(10 * 24)):
+        temperature = 50 - 12 * math.cos(hour * math.tau / 24) + rng.gauss(0, 0.5) + 7 * (number == 1)
+        if number > 1 or hour % 24 < 5:
+            rows.append(
+                reading((hour + 12) * 60, place, temperature, 60 + rng.gauss(0, 1), 15 + rng.gauss(0, 1))
+            )
+    tables = write_tables(
+        tmp_path, readings=rows, stations=[(n, 1, *place) for n, place in enumerate(places)]
+    )
+    (offset,) = queries.diagnose_sensor_faults(spark, tables).where("measure IS NOT NULL").collect()
+    assert (offset.station_id, offset.fault, round(offset.magnitude)) == (1, "miscalibrated", 7)
+
+
+def test_links_in_a_dense_area_wider_than_the_radius_equal_all_pairs(spark, tmp_path):
+    rng = random.Random(47)
+    places = [(45 + rng.random() / 4, 7 + rng.random() / 10) for _ in range(150)]
+    hours = [(place, hour) for place in places for hour in rng.sample(range(0, 800, 20), 31)]
+    tables = write_tables(
+        tmp_path, readings=[reading(hour * 60, at, rng.uniform(40, 70)) for at, hour in hours]
+    )
+    _, expected = run_sql(statement("station_links"), tables)
+    assert 1000 < len(expected) < 150 * 149 / 2
+    assert_same_rows(calibration.station_links(load(spark, tables, "readings")), expected)
+
+
 def test_humidity_estimates_are_close_and_blind_to_the_truth(spark, data_dir, tmp_path):
     readings, check_from = load(spark, data_dir, "readings"), date(2025, 1, 2)
     estimates, metrics = humidity.impute_humidity(readings, check_from, str(tmp_path / "a"))
@@ -170,7 +227,12 @@ def test_planted_faults_are_found_and_dated_but_a_gusty_site_is_not(spark, tmp_p
             w += 8 + 6 * math.sin(2 * day)
         elif number == 20 and day >= 15:
             continue
-        rows.append(reading((hour + 12) * 60, place, t, h, w))
+        elif number in (8, 16) and hour % 24 >= 6 and (number == 8 or day >= 9):
+            continue
+        elif number == 8 and day >= 10 and hour % 2:
+            h = None
+        row = reading((hour + 12) * 60, place, t, h, w)
+        rows.append(("clock not set", *row[1:]) if number == 10 and day >= 13 else row)
     rows += [(f"2036-02-07T{hour:02}:00:00", *places[20], 50.0 + hour, 60.0, 15.0) for hour in range(24)]
     listed = [(number, 1, *place) for number, place in enumerate(places)]
     faults = queries.diagnose_sensor_faults(
@@ -188,8 +250,13 @@ def test_planted_faults_are_found_and_dated_but_a_gusty_site_is_not(spark, tmp_p
         (18, "frozen", None): (5, 47),
         (4, "failing", None): (14, 0.5),
         (20, "silent", None): (15, 5),
+        (8, "intermittent", None): (0, 0.75),
+        (8, "failing", None): (10, 0.5),
+        (16, "intermittent", None): (9, 0.75),
+        (10, "bad_clock", None): (13, 7),
         (24, "never_heard", None): (0, 20),
     }
     assert {key[0] for key in found} == {key[0] for key in planted}
+    assert (10, "silent", None) not in found
     for key, figures in planted.items():
         assert found[key] == pytest.approx(figures, abs=1)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from embergrid import session
 from embergrid.operators import proximity
-from embergrid.scaling import joins
+from embergrid.scaling import joins, quantiles
 from embergrid.scaling.quantiles import Quantile, exact_quantiles
+from embergrid.scaling.sequences import with_neighbours
 from tests.support import assert_matches_statement, frame, reading, rows_of, write_tables
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -133,5 +134,37 @@ def test_searches_in_crowds_equal_all_pairs(spark, crowded_places, name):
 
 def test_a_crowd_shares_a_few_searches(spark, crowded_places):
     points = spark.read.parquet(f"{crowded_places}/readings.parquet").where("abs(latitude) < 1")
-    in_yard = proximity.with_proxy(points, [], 15_000).where("hypot(latitude, longitude - 30) < 0.005")
+    in_yard = proximity.with_proxy(points, 15_000).where("hypot(latitude, longitude - 30) < 0.005")
     assert in_yard.count() >= 700 > 5 * in_yard.select("proxy").distinct().count()
+
+
+def test_a_dense_area_wider_than_the_radius_is_searched_once_and_exactly(spark, tmp_path, monkeypatch):
+    rng = random.Random(17)
+    places = [(rng.random() * 0.3, 30 + rng.random() * 0.3) for _ in range(900)]
+    days = [(day, place) for day in range(3) for place in rng.sample(places, 700)]
+    tables = write_tables(
+        tmp_path, readings=[reading(1440 * d, at, rng.randrange(400, 700) / 10) for d, at in days]
+    )
+    searches, reach_of = [], proximity.reach_of
+    monkeypatch.setattr(proximity, "reach_of", lambda *args: searches.append(reach_of(*args)) or searches[-1])
+    pairs_of_a_day = sum(row[4] for row in assert_matches_statement(spark, "neighbour_check", tables)) / 3
+    assert len(searches) == 1 and searches[0].count() < pairs_of_a_day
+
+
+def test_a_burst_within_one_instant_is_spread_over_tasks(spark):
+    burst = spark.range(40_000).withColumns({"station": F.lit(1), "time": F.timestamp_seconds(F.lit(0))})
+    with session.settings(spark, NO_SHORTCUTS):
+        linked = with_neighbours(burst, ["station"], ["time", "id"], ["id"], bursts=True)
+        loads = rows_of(linked.where("previous.id = id - 1").groupBy(F.spark_partition_id()).count())
+    assert sum(n for _, n in loads) == 39_999 and max(n for _, n in loads) < 20_000
+
+
+def test_the_second_scan_for_a_large_group_is_narrowed_to_its_keys(spark, tmp_path, monkeypatch):
+    spark.range(9000).withColumn("k", F.greatest("id", F.lit(7000))).write.parquet(str(tmp_path / "rows"))
+    scans, settle = [], quantiles._settle
+    monkeypatch.setattr(
+        quantiles, "_settle", lambda values, *rest: scans.append(values) or settle(values, *rest)
+    )
+    medians = exact_quantiles(spark.read.parquet(str(tmp_path / "rows")), ["k"], [Quantile("median", "id")])
+    assert (7000, 3500) in rows_of(medians)
+    assert "LessThanOrEqual(k,7000)" in scans[0]._jdf.queryExecution().executedPlan().toString()
