@@ -4,11 +4,13 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators import enrichment, maintenance
+from embergrid.operators import enrichment, maintenance, upkeep, vetting
 from embergrid.plans.registry import all_queries
 from embergrid.session import build_session
 from embergrid.sources import compaction, envelope_log, exports, streams
@@ -17,12 +19,13 @@ from embergrid.sources.partitioned import DATE_PARTITIONS, PartitionedTable
 from embergrid.sources.tables import read_parquet, stream_parquet
 from embergrid.streaming import alerts, conditions, dashboard, ingest, intervals
 
-# Jobs that take stream records, an output folder and a trigger interval, and nothing else.
+# Jobs that take stream records, an output folder and a trigger interval, and need nothing else.
 _RECORD_JOBS = {
     "summarise-stream": intervals.summarise_stream,
     "count-batches": intervals.count_batches,
     "archive": ingest.archive_records,
     "split-rejects": ingest.split_rejects,
+    "take-in": ingest.take_in,
     "drop-resends": ingest.drop_resends,
     "peek": ingest.peek,
     "live-days": conditions.keep_daily_summary,
@@ -41,7 +44,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _run_record_job(job: Callable, spark: SparkSession, args: Namespace) -> None:
-    job(_records(spark, args), args.output, args.every)
+    job(_records(spark, args), args.output, args.every, **dict(args.set))
 
 
 def _above_baseline(spark: SparkSession, args: Namespace) -> None:
@@ -51,9 +54,13 @@ def _above_baseline(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Summarise the waiting records, then refresh the dashboard's days that got new files."""
-    serving = dashboard.feed_dashboard(_records(spark, args), args.output)
-    dashboard.daily_overview(serving.read()).orderBy("event_date", ascending=False).show()
+    """Summarise the records, and refresh the dashboard's days that get new files."""
+    if args.every:
+        with dashboard.live_dashboard(_records(spark, args), args.output, args.every) as chain:
+            chain.wait()
+    else:
+        serving = dashboard.feed_dashboard(_records(spark, args), args.output)
+        dashboard.daily_overview(serving.read()).orderBy("event_date", ascending=False).show()
 
 
 def _ingest_logs(spark: SparkSession, args: Namespace) -> None:
@@ -87,19 +94,35 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _daily_summary(spark: SparkSession, args: Namespace) -> None:
     """Summarise stored readings per region and day."""
-    maintenance.backfill_summary(read_parquet(spark, args.readings, "readings"), args.output)
+    store = maintenance.start_summaries if args.updatable else maintenance.backfill_summary
+    store(read_parquet(spark, args.readings, "readings"), args.output)
 
 
 def _update_summary(spark: SparkSession, args: Namespace) -> None:
-    """Bring the stored daily summary of a history up to date with new records."""
-    history = read_parquet(spark, args.history, "readings")
-    records = read_parquet(spark, args.records, "stream_records")
-    maintenance.update_summaries(history, records, args.table)
+    """Bring an updatable daily summary up to date with new records."""
+    maintenance.update_summaries(read_parquet(spark, args.records, "stream_records"), args.table)
+
+
+def _redrive(spark: SparkSession, args: Namespace) -> None:
+    """Move readings that were only badly packed out of the quarantine. Stop the job that writes it first."""
+    readings, quarantine = ingest.validated_tables(spark, args.folder)
+    upkeep.redrive(quarantine, readings)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Move archived records past their retention to cold storage. Stop the archive job first."""
+    archive = CatalogTable.declare(ingest.archive_table(spark, args.archive), args.name)
+    upkeep.expire(archive, ingest.archive_table(spark, args.cold), args.days)
+
+
+def _vet(spark: SparkSession, args: Namespace) -> None:
+    """Publish the readings that pass every quality check, and set the others aside for review."""
+    vetting.publish_trusted(read_parquet(spark, args.readings, "readings"), args.output)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild true daily summaries from the raw archive."""
-    archive = PartitionedTable(spark, args.archive, ingest.ARCHIVE_SCHEMA).read()
+    archive = ingest.archive_table(spark, args.archive).read()
     maintenance.rebuild_days(exports.select_day(archive, *args.day) if args.day else archive, args.output)
 
 
@@ -146,7 +169,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    result = all_queries()[args.name](spark, args.data_dir, **dict(args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -160,6 +183,32 @@ def _key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _typed(text: str):
+    """A number, date or time if the text is one, a tuple if it has commas, and else the text."""
+    if "," in text:
+        return tuple(map(_typed, text.split(",")))
+    for parse in (int, float, date.fromisoformat, datetime.fromisoformat):
+        with suppress(ValueError):
+            return parse(text)
+    return text
+
+
+def _add_parameters(job: ArgumentParser, function: Callable) -> None:
+    """Offer a function's optional parameters as ``--set NAME=VALUE``."""
+    optional = (p for p in inspect.signature(function).parameters.values() if p.default is not p.empty)
+    names = [parameter.name for parameter in optional if parameter.name != "every"]
+
+    def setting(text: str) -> tuple[str, object]:
+        name, value = _key_value(text)
+        if name not in names:
+            raise ArgumentTypeError(f"unknown parameter {name!r}")
+        return name, _typed(value)
+
+    job.set_defaults(set=[])
+    if names:
+        job.add_argument("--set", type=setting, action="append", metavar="NAME=VALUE", help=", ".join(names))
+
+
 def _headline(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "").replace("%", "%%")
 
@@ -189,15 +238,23 @@ def build_parser() -> ArgumentParser:
         return job
 
     for name, job in _RECORD_JOBS.items():
-        live(streamed(command(name, partial(_run_record_job, job), "source", "output", about=job)))
+        parsed = command(name, partial(_run_record_job, job), "source", "output", about=job)
+        _add_parameters(live(streamed(parsed)), job)
     live(streamed(command("above-baseline", _above_baseline, "source", "history", "output")))
-    streamed(command("dashboard", _dashboard, "source", "output"))
+    live(streamed(command("dashboard", _dashboard, "source", "output")))
     live(streamed(command("ingest-logs", _ingest_logs, "source", "output"), ["text", "parquet"]))
     live(streamed(command("deliver", _deliver, "source", "output"), ["parquet"]))
     live(streamed(command("refresh", _refresh, "source", "table", "output"), ["parquet"]))
     live(command("serve", _serve, "table", "output"))
-    command("daily-summary", _daily_summary, "readings", "output")
-    command("update-summary", _update_summary, "history", "records", "table")
+    command("daily-summary", _daily_summary, "readings", "output").add_argument(
+        "--updatable", action="store_true", help="also file the readings by date, for update-summary"
+    )
+    command("update-summary", _update_summary, "records", "table")
+    command("redrive", _redrive, "folder")
+    expire = command("expire", _expire, "archive", "cold")
+    expire.add_argument("--days", type=int, required=True, help="how many arrival dates stay")
+    expire.add_argument("--name", help="the archive's name in the catalog")
+    command("vet", _vet, "readings", "output")
     command("rebuild", _rebuild, "archive", "output").add_argument(
         "--day", nargs=3, metavar=("YEAR", "MONTH", "DAY"), help="rebuild only this day"
     )
@@ -216,6 +273,7 @@ def build_parser() -> ArgumentParser:
         chosen = names.add_parser(name, help=_headline(query))
         chosen.add_argument("data_dir")
         chosen.add_argument("--output", help="write Parquet to this new folder instead of printing")
+        _add_parameters(chosen, query)
     return parser
 
 

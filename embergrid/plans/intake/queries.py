@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators import audits, enrichment, maintenance
+from embergrid.operators import audits, enrichment, maintenance, upkeep
 from embergrid.operators.readings import MEASURES, STATION
 from embergrid.scaling.workspace import new_folder, spool
 from embergrid.sources.tables import follow, load
@@ -89,3 +89,18 @@ def resend_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, at which step delivery records fail to be enriched."""
     return enrichment.failure_report(load(spark, data_dir, "delivery_batches"))
+
+
+def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the readings that were rejected only for their packaging."""
+    records = follow(spark, data_dir, "stream_records")
+    readings, quarantine = ingest.split_rejects(records, new_folder(spark, "validated"))
+    return upkeep.redrive(quarantine, readings)
+
+
+def expire_raw_archive(spark: SparkSession, data_dir: str, retention_days: int = 2) -> DataFrame:
+    """Archive the stream, move records past their retention to cold storage, and count both tables."""
+    archive = ingest.archive_records(follow(spark, data_dir, "stream_records"), new_folder(spark, "archive"))
+    cold = ingest.archive_table(spark, new_folder(spark, "cold-archive"))
+    upkeep.expire(archive, cold, retention_days)
+    return upkeep.retention_report(archive.scan(), cold.read())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators import index_checks, pooling, risk, risk_map, sketches
+from embergrid.operators import attribution, index_checks, pooling, risk, risk_map, sketches
 from embergrid.operators.readings import risk_readings
 from embergrid.scaling.workspace import new_folder
 from embergrid.sources.partitioned import PartitionedTable
@@ -95,3 +95,8 @@ def track_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def steps_to_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest way from each cell of elevated risk to a high-risk cell."""
     return risk_map.steps_to_danger(_cells(spark, data_dir))
+
+
+def explain_risk_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's change in risk since the day before is due to each measure."""
+    return attribution.explain_change(load(spark, data_dir, "readings"))

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.operators import series, sketches, stations
+from embergrid.operators import series, sketches, stations, vetting
 from embergrid.operators.readings import station_readings
+from embergrid.scaling.workspace import new_folder
 from embergrid.sources.tables import load
 
 REPORTING_PERIOD = (date(2024, 12, 14), date(2025, 1, 3))
@@ -25,11 +26,11 @@ def station_coverage(
 
 
 def producer_daily_health(
-    spark: SparkSession, data_dir: str, period: tuple[date, date] = REPORTING_PERIOD
+    spark: SparkSession, data_dir: str, period: tuple[date, date] | None = None
 ) -> DataFrame:
     """Per producer and day, its stations heard and the hours in which none was."""
     listed, readings = load(spark, data_dir, "stations"), load(spark, data_dir, "readings")
-    return stations.producer_health(listed, readings, *period)
+    return stations.producer_health(listed, readings, period)
 
 
 def match_positions_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,9 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that send at least 2% of a day's readings."""
     return sketches.heavy_senders(station_readings(load(spark, data_dir, "readings")))
+
+
+def publish_trusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every reading a verdict, publish the trusted ones, and report daily risk before and after."""
+    tables = vetting.publish_trusted(load(spark, data_dir, "readings"), new_folder(spark, "vetted-history"))
+    return vetting.vetting_report(*tables)

@@ -1,17 +1,23 @@
 """The command line."""
 
+import os
+from datetime import timezone
+
 import pytest
 
 from embergrid import cli
 from embergrid.operators.maintenance import summary_table
 from embergrid.plans.statements import statement
-from tests.support import assert_same_rows, data_files, rows_of, run_sql
+from embergrid.streaming.ingest import archive_table
+from tests.live import HIGH, running, wait_until
+from tests.support import NOON, assert_same_rows, data_files, payload, reading, rows_of, run_sql
 
 
-@pytest.fixture
-def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    return lambda *words: cli.main([str(word) for word in words])
+@pytest.fixture(scope="module")
+def run(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cli, "build_session", lambda: spark)
+        yield lambda *words: cli.main([str(word) for word in words])
 
 
 def assert_stores(spark, folder, name, data_dir):
@@ -124,7 +130,60 @@ def test_a_stored_summary_is_updated(spark, run, tiny_dir, tmp_path):
     history, late, days = f"{tiny_dir}/readings.parquet", str(tmp_path / "late"), str(tmp_path / "days")
     records = spark.read.parquet(f"{tiny_dir}/stream_records.parquet")
     records.where("arrival_time >= TIMESTAMP '2025-01-04 00:00:00Z'").write.parquet(late)
-    run("daily-summary", history, days)
-    run("update-summary", history, late, days)
+    run("daily-summary", history, days, "--updatable")
+    run("update-summary", late, days)
     _, expected = run_sql(statement("upsert_late_summaries"), tiny_dir)
     assert_same_rows(summary_table(spark, days).read(), [row[:-2] for row in expected])
+
+
+@pytest.fixture(scope="module")
+def text_outcomes(side_by_side, run, tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("text")
+    (folder / "feed").mkdir()
+    (folder / "feed" / "1.json").write_text("\n".join([payload(reading(**HIGH)), "uplink alive", ""]))
+    os.utime(folder / "feed" / "1.json", (NOON.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+
+    def check(command):
+        history = [f"{tiny_dir}/readings.parquet"] * (command == "above-baseline")
+        run(command, folder / "feed", *history, folder / command, "--format", "text")
+        assert command in ("peek", "silences", "above-baseline") or data_files(folder / command)
+
+    return side_by_side(test_every_record_job_takes_text_files, check)
+
+
+@pytest.mark.parametrize("command", [*cli._RECORD_JOBS, "above-baseline", "dashboard"])
+def test_every_record_job_takes_text_files(request, text_outcomes, command):
+    text_outcomes[request.node.callspec.id].result()
+
+
+def test_the_dashboard_starts_on_an_empty_folder_and_serves_what_lands_later(spark, run, tmp_path):
+    feed, output = tmp_path / "feed", tmp_path / "output"
+    feed.mkdir()
+    with running(
+        spark, run, "dashboard", feed, output, "--format", "text", "--every", "100 milliseconds"
+    ) as job:
+        wait_until(lambda: len(spark.streams.active) == 2, job)
+        (tmp_path / "draft").write_text(payload(reading()))
+        (tmp_path / "draft").rename(feed / "1.json")
+        wait_until((output / "_checkpoint/commits/0").exists, job)
+        spark.streams.active[0].stop()
+        job.result(timeout=60)
+        assert not spark.streams.active
+    assert_same_rows(spark.read.parquet(f"{output}/serving").select("day", "AverageFFWI"), [(3, 17.321785)])
+
+
+def test_parameters_reach_a_query(spark, run, tiny_dir, tmp_path):
+    health = ["query", "producer_daily_health", tiny_dir, "--output", tmp_path / "health"]
+    run(*health, "--set", "period=2024-12-20,2024-12-21")
+    assert spark.read.parquet(f"{tmp_path}/health").select("event_date").distinct().count() == 2
+    with pytest.raises(SystemExit):
+        run(*health, "--set", "week=3")
+
+
+def test_records_are_taken_in_redriven_and_expired(spark, run, tiny_dir, tmp_path):
+    records = f"{tiny_dir}/stream_records.parquet"
+    run("take-in", records, tmp_path)
+    run("redrive", tmp_path)
+    run("expire", tmp_path / "archive", tmp_path / "cold", "--days", 1)
+    live, cold = (archive_table(spark, f"{tmp_path}/{name}").read().count() for name in ("archive", "cold"))
+    assert 0 < live < cold and live + cold == spark.read.parquet(records).count()
