@@ -57,7 +57,11 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint this also resets Spark's size estimate, which a loop of self-joins would
     square on every pass until planning stalls.
     """
-    folder = new_folder(rows.sparkSession, purpose)
+    return spool_to(rows, new_folder(rows.sparkSession, purpose))
+
+
+def spool_to(rows: DataFrame, folder: str) -> DataFrame:
+    """:func:`spool` to a new folder of the caller's choice."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
