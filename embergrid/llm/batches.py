@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from embergrid.functions.binding import as_column, expand
 
@@ -33,18 +33,31 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def computed(spark: SparkSession, kernel: Callable[..., Sequence], schema: str, *inputs: Column) -> Column:
-    """The columns of ``schema``, for use in a ``select``.
-
-    ``kernel`` takes an Arrow array for each input and returns an array or list for each column.
-    Other columns stay in the JVM, and filters on them still reach the scan.
-    """
+def batch_function(spark: SparkSession, kernel: Callable[..., pa.Array], result: DataType | str) -> Callable:
+    """A column function from a kernel of Arrow arrays. Nested calls of such run in one Python worker."""
     limit_batches(spark)
+
+    def run(*arrays: pa.Array) -> pa.Array:
+        return kernel(*arrays)
+
+    return F.arrow_udf(run, result)
+
+
+def struct_function(spark: SparkSession, kernel: Callable[..., Sequence], schema: str) -> Callable:
+    """:func:`batch_function` for a kernel that returns an array or list for each field of ``schema``."""
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
-    def run(*arrays: pa.Array) -> pa.Array:
+    def as_struct(*arrays: pa.Array) -> pa.Array:
         columns = [pa.array(values, field.type) for values, field in zip(kernel(*arrays), fields)]
         return pa.StructArray.from_arrays(columns, fields=fields)
 
-    return expand(F.arrow_udf(run, result)(*inputs))
+    return batch_function(spark, as_struct, result)
+
+
+def computed(spark: SparkSession, kernel: Callable[..., Sequence], schema: str, *inputs: Column) -> Column:
+    """The fields of a :func:`struct_function` as columns, for use in a ``select``.
+
+    Other columns stay in the JVM, and filters on them still reach the scan.
+    """
+    return expand(struct_function(spark, kernel, schema)(*inputs))

@@ -1,4 +1,8 @@
-"""Byte-level BPE encoding and decoding of a table of texts. Neither shuffles."""
+"""Byte-level BPE encoding and decoding, as column functions and for tables. Nothing is shuffled.
+
+Nest the column functions to chain them: ids then stay in one Python worker instead of crossing to the
+JVM and back between the steps.
+"""
 
 import hashlib
 from itertools import pairwise
@@ -8,46 +12,66 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embergrid.functions.binding import expand
 from embergrid.llm import ragged
-from embergrid.llm.batches import computed, text_of
+from embergrid.llm.batches import batch_function, computed, struct_function, text_of
 from embergrid.llm.vocabulary import Vocabulary, spell
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and the ``token_ids`` of the whole ``text``, one row for each row of ``docs``.
+def encode(spark: SparkSession, vocabulary: Vocabulary, text: Column | str) -> Column:
+    """The ids of a whole text, without special tokens.
 
-    There are no special tokens. A null or empty text has no ids. Among pairs of equal rank the
-    leftmost merges first. Null and repeated ids pass through, and no rows give no rows.
+    A null or empty text has none. Among pairs of equal rank the leftmost merges first.
     """
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        return [ragged.to_arrow(*vocabulary.encode(texts.to_pylist()))]
+    def kernel(texts: pa.Array) -> pa.Array:
+        return ragged.to_arrow(*vocabulary.encode(texts.to_pylist()))
 
-    return docs.select("doc_id", computed(docs.sparkSession, encode, "token_ids array<int>", text_of()))
+    return batch_function(spark, kernel, "array<int>")(text_of(text))
 
 
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``token_ids`` and the bytes that these stand for, ``decoded``.
+def decode(spark: SparkSession, vocabulary: Vocabulary, token_ids: Column | str) -> Column:
+    """A struct of the ``token_ids`` and the bytes that they stand for, ``decoded``.
 
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
     tokens = vocabulary.tokens
 
-    def decode(lists: pa.Array) -> list[pa.Array]:
+    def kernel(lists: pa.Array) -> list[pa.Array]:
         ids, bounds = ragged.from_arrow(lists)
         ids = ids.fill_null(-1).to_numpy()
-        return [spell(tokens, pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))), bounds)]
+        return [lists, spell(tokens, pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))), bounds)]
 
-    decoded = computed(encoded.sparkSession, decode, "decoded binary", F.col("token_ids"))
-    return encoded.select("doc_id", "token_ids", decoded)
+    return struct_function(spark, kernel, "token_ids array<int>, decoded binary")(token_ids)
 
 
-def ids_sha256(spark: SparkSession, token_ids: Column) -> Column:
-    """The hex SHA-256 of ids stored as little-endian unsigned 32-bit integers, to verify a token file."""
+def digests(spark: SparkSession, decoded: Column) -> Column:
+    """The columns ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` for a result of :func:`decode`.
 
-    def digest(lists: pa.Array) -> list[list[str]]:
-        ids, bounds = ragged.from_arrow(lists)
+    Ids are hashed as little-endian unsigned 32-bit integers, the way a token file stores them.
+    """
+
+    def kernel(rows: pa.Array) -> list:
+        ids, bounds = ragged.from_arrow(rows.field("token_ids"))
         stored = np.asarray(ids).astype("<u4")
-        return [[hashlib.sha256(stored[start:end]).hexdigest() for start, end in pairwise(bounds)]]
+        return [
+            np.diff(bounds),
+            [hashlib.sha256(stored[start:end]).hexdigest() for start, end in pairwise(bounds)],
+            [hashlib.sha256(content).hexdigest() for content in rows.field("decoded").to_pylist()],
+        ]
+
+    return computed(spark, kernel, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", decoded)
 
-    return computed(spark, digest, "ids_sha256 string", token_ids)
+
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` and the ``token_ids`` of each row's ``text``, by :func:`encode`.
+
+    Null and repeated ids pass through, and no rows give no rows.
+    """
+    token_ids = encode(docs.sparkSession, vocabulary, "text").alias("token_ids")
+    return docs.select("doc_id", expand(F.struct(token_ids)))
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``token_ids`` and ``decoded`` of each row, by :func:`decode`."""
+    return encoded.select("doc_id", expand(decode(encoded.sparkSession, vocabulary, "token_ids")))

@@ -30,13 +30,8 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; report its number of tokens and digests of both results."""
     vocabulary = multilingual_vocabulary()
-    encoded = bpe.encode_documents(load_spread(spark, sf_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        bpe.ids_sha256(spark, F.col("token_ids")),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    decoded = bpe.decode(spark, vocabulary, bpe.encode(spark, vocabulary, "text"))
+    return load_spread(spark, sf_dir, "documents").select("doc_id", bpe.digests(spark, decoded))
 
 
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_round_trip_query_matches_the_tiktoken_library(spark, data_dir, library_
     assert sorted(rows_of(result)) == [
         expected(*row) for row in stored(data_dir, "documents", "doc_id", "text")
     ]
-    assert plan_of(result).count("ArrowEvalPython") == 3
+    assert plan_of(result).count("ArrowEvalPython") == 1
 
 
 def test_filters_reach_the_scan_and_nothing_is_shuffled(spark, tiny_dir, vocabulary):
