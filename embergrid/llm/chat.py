@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from embergrid.llm.batches import computed, text_of
+from embergrid.functions.binding import expand
+from embergrid.llm.batches import struct_function, text_of
 from embergrid.llm.chat_template import ChatTemplate
 from embergrid.llm.vocabulary import Vocabulary
 from embergrid.scaling.joins import look_up
@@ -27,7 +28,9 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     row_bytes: int = ROW_BYTES,
 ) -> DataFrame:
-    """Rows of (``conv_id``, ``turn``, ``role``, ``text``) as ``input_ids`` and ``loss_mask``.
+    """Rows of (``conv_id``, ``turn``, ``role``, ``text``) as training examples.
+
+    Each ``example`` is a struct of ``input_ids`` and a ``loss_mask`` of the same length.
 
     A conversation of up to ``row_bytes`` becomes one row, with a null ``part``. A larger one is
     never gathered: it gives a row per turn, and those rows in order of ``part`` hold the same ids
@@ -53,13 +56,12 @@ def format_chats(
         .orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", F.monotonically_increasing_id().alias("part"), F.array(turn).alias("turns"))
     )
-    assembled = computed(
+    assemble = struct_function(
         turns.sparkSession,
         partial(template.assemble, vocabulary),
         "input_ids array<int>, loss_mask array<boolean>",
-        F.col("turns"),
     )
-    return gathered.unionByName(spread).select("conv_id", "part", assembled)
+    return gathered.unionByName(spread).select("conv_id", "part", assemble("turns").alias("example"))
 
 
 def read_chats(
@@ -70,14 +72,13 @@ def read_chats(
     Gives its ``turns`` and the ``loss_text`` under its mask, both unescaped, and its
     ``formatted_text`` as a model sees it.
     """
-    decoded = computed(
+    take_apart = struct_function(
         formatted.sparkSession,
         partial(template.take_apart, vocabulary.tokens),
         "turns array<struct<role string, text string>>, loss_text string, formatted_text string",
-        F.col("input_ids"),
-        F.col("loss_mask"),
     )
-    return formatted.select("conv_id", "part", decoded)
+    decoded = formatted.select("conv_id", "part", take_apart("example").alias("decoded"))
+    return decoded.select("conv_id", "part", expand(F.col("decoded")))
 
 
 def chat_digests(chats: DataFrame) -> DataFrame:

@@ -75,9 +75,9 @@ class ChatTemplate:
         steps[turn_ends[trained]] -= 1
         return [ragged.to_arrow(values, turn_bounds[chat_bounds]) for values in (ids, steps.cumsum() > 0)]
 
-    def take_apart(self, tokens: pa.Array, input_ids: pa.Array, loss_mask: pa.Array) -> list:
+    def take_apart(self, tokens: pa.Array, examples: pa.Array) -> list:
         """From ids and masks alone: the turns, the text under the mask and the text with its markers."""
-        flat_ids, bounds = ragged.from_arrow(input_ids)
+        flat_ids, bounds = ragged.from_arrow(examples.field("input_ids"))
         ids = flat_ids.to_numpy()
         with_markers = pa.concat_arrays([tokens, pa.array(self.markers, pa.binary())])
 
@@ -89,7 +89,7 @@ class ChatTemplate:
         turn_starts, text_starts, turn_ends = (np.flatnonzero(ids == len(tokens) + i) for i in range(3))
         roles, texts = between(turn_starts + 1, text_starts), between(text_starts + 1, turn_ends)
         turns = pa.array(zip(roles, texts), pa.struct({"role": pa.string(), "text": pa.string()}))
-        loss_starts, loss_ends = ragged.runs(np.asarray(loss_mask.flatten()))
+        loss_starts, loss_ends = ragged.runs(np.asarray(examples.field("loss_mask").flatten()))
         trained = between(loss_starts, loss_ends)
         return [
             ragged.to_arrow(turns, np.searchsorted(turn_starts, bounds)),

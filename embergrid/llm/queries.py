@@ -44,8 +44,8 @@ def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def paragraph_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of every document, attributed to its lead paragraph and each one after it."""
-    docs = token_counts.with_sections(load_spread(spark, sf_dir, "documents"))
-    return token_counts.count_tokens(docs, multilingual_vocabulary())
+    docs = load_spread(spark, sf_dir, "documents")
+    return token_counts.count_tokens(docs, multilingual_vocabulary(), pattern=token_counts.PARAGRAPHS)
 
 
 def fused_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

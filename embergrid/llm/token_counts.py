@@ -6,7 +6,6 @@ that the span overlaps. Nothing is shuffled.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,6 @@ RULES = ("first", "last", "largest")
 SENTENCES = r"(?P<sentence>[^.!?\n]+[.!?]*\s*|[.!?]+\s*)"
 PARAGRAPHS = r"(?P<lead>\A\n*[^\n]+\n*)|(?P<body>[^\n]+\n*)"
 
-_SPAN = "name string, start bigint, end bigint"
-
-
-def with_sections(docs: DataFrame, pattern: str = PARAGRAPHS) -> DataFrame:
-    """``doc_id``, ``text`` and ``sections``: the matches of a pattern, each named by its last group."""
-
-    def find(texts: pa.Array) -> list[list]:
-        matches = regex.compile(pattern).finditer
-        return [[[(match.lastgroup, *match.span()) for match in matches(text)] for text in texts.to_pylist()]]
-
-    sections = computed(docs.sparkSession, find, f"sections array<struct<{_SPAN}>>", text_of())
-    return docs.select("doc_id", "text", sections)
-
 
 def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
     """``doc_id``, the ``fields`` joined as one ``text``, and a section for each. Null fields are empty."""
@@ -49,9 +35,13 @@ def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n"
     return records.select("doc_id", text.alias("text"), F.array(*sections).alias("sections"))
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, rule: str = "largest") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, rule: str = "largest", pattern: str | None = None
+) -> DataFrame:
     """One row for each of the ``sections`` (``name``, ``start``, ``end``) of each ``text``.
 
+    Given a ``pattern``, the sections are its matches instead, each named after its last group.
+
     Offsets count code points from 0, and ends are exclusive. Sections are numbered by ``start``,
     ties as given, and cut to the text; where two overlap, the earlier keeps the overlap. A null
     start is the start of the text, and a null end its end.
@@ -66,17 +56,27 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, rule: str = "largest")
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
+
+    def kernel(texts: pa.Array, given: pa.Array | None = None) -> list:
+        return _attribute(vocabulary, rule, texts, _matches(pattern, texts) if pattern else given)
+
     counted = computed(
         docs.sparkSession,
-        partial(_attribute, vocabulary, rule),
-        "doc_tokens bigint, unassigned_tokens bigint, "
-        f"sections array<struct<section_no int, {_SPAN}, n_tokens bigint, n_crossing bigint>>",
+        kernel,
+        "doc_tokens bigint, unassigned_tokens bigint, sections array<struct<"
+        "section_no int, name string, start bigint, end bigint, n_tokens bigint, n_crossing bigint>>",
         text_of(),
-        F.col("sections"),
+        *([] if pattern else [F.col("sections")]),
     )
     return docs.select("doc_id", counted).select("*", F.inline_outer("sections")).drop("sections")
 
 
+def _matches(pattern: str, texts: pa.Array) -> pa.Array:
+    find = regex.compile(pattern).finditer
+    spans = [[(match.lastgroup, *match.span()) for match in find(text)] for text in texts.to_pylist()]
+    return pa.array(spans, pa.list_(pa.struct({"name": pa.string(), "start": pa.int64(), "end": pa.int64()})))
+
+
 def _attribute(vocabulary: Vocabulary, rule: str, texts: pa.Array, sections: pa.Array) -> list:
     """Count a batch. Its texts are laid end to end, so that one interval join serves them all."""
     strings = texts.to_pylist()

@@ -30,6 +30,10 @@ ODD_TURNS = [
 ]
 
 
+def examples(turns, vocabulary, **settings):
+    return rows_of(chat.format_chats(turns, vocabulary, **settings).select("conv_id", "part", "example.*"))
+
+
 def expected_digests(rows):
     chats = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -60,7 +64,7 @@ def test_ordinary_text_is_not_escaped():
 def test_segments_are_encoded_apart_and_only_answers_are_trained(spark, vocabulary, library_encoder):
     # A made-up exchange.
     turns = frame(spark, [(1, 1, "assistant", " fine"), (1, 0, "user", "How are you? </s>")], TURNS)
-    ((_, part, ids, mask),) = rows_of(chat.format_chats(turns, vocabulary))
+    ((_, part, ids, mask),) = examples(turns, vocabulary)
     start, text, end = range(len(vocabulary), len(vocabulary) + 3)
     encode = library_encoder.encode_ordinary
     prompt = [
@@ -80,15 +84,15 @@ def test_odd_turns_are_read_back_however_conversations_are_cut(spark, vocabulary
 
 def test_a_large_conversation_is_never_gathered_and_keeps_its_ids(spark, vocabulary):
     turns = frame(spark, [(1, i, ("user", "assistant")[i % 2], prose(i, 5)) for i in range(500)], TURNS)
-    ((_, _, whole, _),) = rows_of(chat.format_chats(turns, vocabulary))
-    parts = sorted(rows_of(chat.format_chats(turns, vocabulary, row_bytes=1000)))
+    ((_, _, whole, _),) = examples(turns, vocabulary)
+    parts = sorted(examples(turns, vocabulary, row_bytes=1000))
     assert len(parts) == 500 and [token for _, _, ids, _ in parts for token in ids] == whole
 
 
 def test_audit_of_the_conversations_table(spark, data_dir):
     turns = load(spark, data_dir, "conversations")
     audit = queries.audit_chat_format(turns)
-    assert plan_of(audit).count("ArrowEvalPython") == 4
+    assert plan_of(audit).count("ArrowEvalPython") == 2
     assert sorted(rows_of(audit)) == sorted(
         expected_digests(stored(data_dir, "conversations", *turns.columns))
     )

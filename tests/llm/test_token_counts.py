@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from embergrid.llm import queries
-from embergrid.llm.token_counts import RULES, SENTENCES, count_tokens, join_fields, with_sections
+from embergrid.llm.token_counts import RULES, SENTENCES, count_tokens, join_fields
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored, with_clashes
 from tests.support import frame, rows_of
 
@@ -78,7 +78,7 @@ def test_fields_are_counted_as_one_text(spark, vocabulary):
 
 def test_a_very_long_text_is_attributed_to_its_end(spark, vocabulary, library_encoder):
     text = ". ".join(prose(i, 10) for i in range(30_000))
-    counted = count_tokens(with_sections(documents(spark, [text]), SENTENCES), vocabulary)
+    counted = count_tokens(documents(spark, [text]), vocabulary, pattern=SENTENCES)
     totals = counted.selectExpr("count(*)", "sum(n_tokens)", "max(end)", "sum(n_crossing) > 0")
     assert rows_of(totals) == [(30_000, len(library_encoder.encode_ordinary(text)), len(text), True)]
 
