@@ -31,6 +31,7 @@ def with_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     prefixes = prefixes.select("key", F.struct(F.length("key").alias("length"), "tag").alias("level"))
     prefixes = materialise(prefixes.distinct())
+    # There are no more levels than the longest prefix has characters, times the tags.
     found = sorted(row.level for row in prefixes.select("level").distinct().collect())
     levels = literal_structs(found, "length int, tag string")
     words = [f"bits_{word}" for word in range(len(found) // 64 + 1)]

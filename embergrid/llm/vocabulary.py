@@ -67,7 +67,8 @@ class _PairTable:
 class Vocabulary:
     """Tokens by rank. A token's rank is its id, and the lower it is the sooner the token is merged.
 
-    It takes about 7 MB for 50,000 tokens, whatever the size of the corpus.
+    It takes about 7 MB for 50,000 tokens, whatever the size of the corpus. Which characters the pattern
+    takes for letters follows the Unicode version of the installed ``regex`` package.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
