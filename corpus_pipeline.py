@@ -8,7 +8,7 @@ null and repeated ids do no harm. An empty table gives an empty one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.llm.bpe import encode_documents
+from embergrid.llm.bpe import encode_and_verify
 from embergrid.llm.decontamination import drop_contaminated
 from embergrid.llm.jaccard import similarity_classes
 from embergrid.llm.language import document_evidence, identify_languages
@@ -50,9 +50,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row. A null text has no tokens."""
-    encoded = encode_documents(docs, multilingual_vocabulary())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Every row's ``token_ids``, their number, and whether they decode to its text. Null is empty."""
+    encoded = encode_and_verify(docs, multilingual_vocabulary())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "decodes_back")
 
 
 STAGES = [

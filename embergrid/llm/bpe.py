@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,3 +76,15 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``decoded`` of each row, by :func:`decode`."""
     return encoded.select("doc_id", expand(decode(encoded.sparkSession, vocabulary, "token_ids")))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_documents`, with whether each row ``decodes_back`` to its text, in the same pass."""
+
+    def kernel(texts: pa.Array) -> list[pa.Array]:
+        ids, bounds = vocabulary.encode(texts.to_pylist())
+        decoded = spell(vocabulary.tokens, ids, bounds)
+        return [ragged.to_arrow(ids, bounds), pc.equal(decoded, texts.cast(pa.binary()))]
+
+    schema = "token_ids array<int>, decodes_back boolean"
+    return docs.select("doc_id", computed(docs.sparkSession, kernel, schema, text_of()))

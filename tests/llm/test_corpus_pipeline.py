@@ -12,7 +12,9 @@ from tests.support import frame, rows_of
 
 @pytest.fixture(scope="module")
 def survivors(spark, tiny_dir):
-    return rows_of(corpus_pipeline.run(spark, tiny_dir).orderBy("doc_id"))
+    rows = rows_of(corpus_pipeline.run(spark, tiny_dir).orderBy("doc_id"))
+    assert all(decodes_back for *_, decodes_back in rows)
+    return [row[:-1] for row in rows]
 
 
 def test_the_run_encodes_most_documents_and_no_text_twice(survivors, tiny_dir, library_encoder):
