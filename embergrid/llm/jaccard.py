@@ -4,11 +4,13 @@
 2. A set with too many shingles that no other has can link to nothing, and is put aside.
 3. The other sets are sorted in one global order, rarest shingle first. Two similar sets then share
    a shingle among their first few, their prefix.
-4. Sets that share prefix shingles are gathered in blocks of bounded size.
-5. Blocks that share a prefix shingle are joined through a prefix tree.
-6. The links are closed into components.
+4. Sets that differ only in shingles of their own, like filled-in forms, are twins. One stands for all.
+5. Sets that share prefix shingles are gathered in blocks of bounded size.
+6. Blocks that share a prefix shingle are joined through a prefix tree.
+7. The links are closed into components.
 
-No step samples or caps what could link, and no step lists the pairs of a group.
+No step samples or caps what could link, and no step lists the pairs of a group. Copies and twins cost
+linear time in any number. Only near copies that differ in shared shingles must meet block by block.
 """
 
 from functools import partial
@@ -57,8 +59,9 @@ def similarity_classes(
     profiles = spool(_shingled(docs, width, 100 - percent + _SCREEN_MARGIN), "shingle-profiles")
     sets = materialise(_screened_sets(profiles, percent))
     ordered = spool(_ordered_sets(docs, sets.where("linkable"), width, percent), "ordered-sets")
-    links = materialise(_join_in_blocks(ordered, percent, block_sets))
-    return look_up(profiles.drop("shingles"), _classes(sets, links), ["fingerprint"], "left").select(
+    twins = materialise(_twins(ordered, percent))
+    links = materialise(_join_in_blocks(_without_twins(ordered, twins), percent, block_sets))
+    return look_up(profiles.drop("shingles"), _classes(sets, twins, links), ["fingerprint"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -145,6 +148,36 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
     )
 
 
+def _twins(ordered: DataFrame, percent: int) -> DataFrame:
+    """The sets that equal another in size and shared shingles, and so link to the same third ones.
+
+    The least of them is their ``stand_in``, for ``all_copies`` documents. They are ``mutual`` if they
+    also link to each other.
+    """
+    n_shared = F.size("shingles").cast("long")
+    outlines = ordered.select(
+        "set_id",
+        "copies",
+        F.struct("n_shingles", F.xxhash64("shingles"), F.xxhash64(n_shared, "shingles")).alias("outline"),
+        (n_shared * (100 + percent) >= F.col("n_shingles") * 2 * percent).alias("mutual"),
+    )
+    groups = (
+        outlines.groupBy("outline")
+        .agg(F.min("set_id").alias("stand_in"), F.sum("copies").alias("all_copies"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    return look_up(outlines, groups, ["outline"]).select("set_id", "stand_in", "all_copies", "mutual")
+
+
+def _without_twins(ordered: DataFrame, twins: DataFrame) -> DataFrame:
+    return (
+        ordered.join(broadcast_if_small(twins), "set_id", "left")
+        .where(F.isnull("stand_in") | (F.col("stand_in") == F.col("set_id")))
+        .withColumn("copies", F.coalesce("all_copies", "copies"))
+        .select(*ordered.columns)
+    )
+
+
 def _place_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """Each set's ``block``, and the ``buckets`` of sets with which it shares a prefix shingle.
 
@@ -195,17 +228,20 @@ def _join_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataFr
     )
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(sets: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """``component_id`` and ``n_links`` by ``fingerprint``, for the sets with a copy or a link."""
     roots = component_roots(links.select(F.col("set_id").alias("node"), F.col("anchor").alias("link")))
-    degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    degrees = links.groupBy(F.col("set_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    alike = F.when(F.col("mutual"), F.col("all_copies")).otherwise(F.col("copies"))
     members = materialise(
-        sets.join(roots.withColumnRenamed("node", "set_id").join(degrees, "set_id"), "set_id", "left")
+        sets.join(twins, "set_id", "left")
+        .withColumn("node", F.coalesce("stand_in", "set_id"))
+        .transform(look_up, roots.join(degrees, "node"), ["node"], "left")
         .select(
             "fingerprint",
             "doc_id",
-            F.coalesce("root", "set_id").alias("root"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("root", F.when(F.col("mutual"), F.col("node")), "set_id").alias("root"),
+            (F.coalesce("n_links", F.lit(0)) + alike - 1).alias("n_links"),
         )
         .where("n_links > 0")
     )

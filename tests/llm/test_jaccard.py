@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from embergrid.llm import queries
+from embergrid.llm import jaccard, queries
 from embergrid.llm.jaccard import similarity_classes
 from embergrid.llm.prefix_tree import build_tree, similar_sets
 from embergrid.scaling import joins
@@ -74,6 +75,8 @@ def awkward_corpus():
         *(edited(prose("crowd", 120), i, i % 5) for i in range(150)),
         *(edited(prose(i // 3, 70), i, i % 3) for i in range(90)),
         *(f"{passage} {prose(i, i % 14)}" for i in range(60)),
+        *(f"{prose(f'form {n}', 60)} {prose(f'{n} {i}', n)}" for n in (1, 4, 5, 10, 12) for i in range(4)),
+        *(prose(f"form {n}", 60) for n in (4, 10)),
         *(long_text, edited(long_text, 1, 200), f"{long_text[:200_000]} {prose('tail', 30_000)}"),
     ]
     random.Random(1).shuffle(texts)
@@ -95,6 +98,17 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(
     assert sorted(rows_of(found)) == by_all_pairs(texts, width, percent)
 
 
+def test_a_crowd_of_filled_in_forms_is_one_set_in_the_tree_join(spark, monkeypatch):
+    joined, join = [], jaccard._join_in_blocks
+    monkeypatch.setattr(
+        jaccard, "_join_in_blocks", lambda sets, *rest: joined.append(sets) or join(sets, *rest)
+    )
+    text = F.concat(F.lit(f"{prose('form', 60)} "), "id")
+    found = similarity_classes(spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 9_999, 10_000)]
+    assert joined[0].count() == 1
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(1, 14), prose(2, 14)
     docs = documents(spark, [one, one, one, other, prose(3, 14)], [5, 5, None, 5, None])
