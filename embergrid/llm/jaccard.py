@@ -28,7 +28,8 @@ from embergrid.llm.prefix_tree import join_blocks
 from embergrid.llm.words import NON_BLANK, shingles, split_words
 from embergrid.scaling.components import component_roots
 from embergrid.scaling.joins import broadcast_if_small, join_on, look_up, salted_join
-from embergrid.scaling.workspace import materialise, spool
+from embergrid.scaling.workspace import materialise, shared_folder, spool_to
+from embergrid.sources.files import OwnFolder
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -56,12 +57,19 @@ def similarity_classes(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     docs = docs.select("doc_id", "text")
-    profiles = spool(_shingled(docs, width, 100 - percent + _SCREEN_MARGIN), "shingle-profiles")
-    sets = materialise(_screened_sets(profiles, percent))
-    ordered = spool(_ordered_sets(docs, sets.where("linkable"), width, percent), "ordered-sets")
-    twins = materialise(_twins(ordered, percent))
-    links = materialise(_join_in_blocks(_without_twins(ordered, twins), percent, block_sets))
-    return look_up(profiles.drop("shingles"), _classes(sets, twins, links), ["fingerprint"], "left").select(
+    scratch = OwnFolder(docs.sparkSession, shared_folder(docs.sparkSession))
+    try:
+        profiles = spool_to(
+            _shingled(docs, width, 100 - percent + _SCREEN_MARGIN), f"{scratch.path}/profiles"
+        )
+        sets = materialise(_screened_sets(profiles, percent))
+        ordered = _ordered_sets(docs, sets.where("linkable"), width, percent, scratch.path)
+        twins = materialise(_twins(ordered, percent))
+        links = materialise(_join_in_blocks(_without_twins(ordered, twins), percent, block_sets))
+        fingerprints = materialise(profiles.drop("shingles"))
+    finally:
+        scratch.remove()
+    return look_up(fingerprints, _classes(sets, twins, links), ["fingerprint"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -128,16 +136,17 @@ def _screened_sets(profiles: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _ordered_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def _ordered_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, scratch: str) -> DataFrame:
     """The ``shingles`` that each set shares with another, rarest first, if there are enough to link."""
     texts = join_on(docs, broadcast_if_small(sets.select("doc_id")), ["doc_id"], "left_semi")
     whole = _shingled(texts, width).drop("doc_id").join(sets.drop("doc_id", "linkable"), "fingerprint")
-    whole = spool(whole.dropDuplicates(["fingerprint"]).drop("fingerprint"), "whole-sets")
+    whole = spool_to(whole.dropDuplicates(["fingerprint"]).drop("fingerprint"), f"{scratch}/whole")
 
     postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    return (
-        salted_join(postings, spool(frequencies, "frequencies"), ["shingle"], rows_per_key="frequency")
+    frequencies = spool_to(frequencies, f"{scratch}/frequencies")
+    ordered = (
+        salted_join(postings, frequencies, ["shingle"], rows_per_key="frequency")
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"))
@@ -146,6 +155,7 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
         .withColumns({"shingles": F.col("shared.shingle"), "frequencies": F.col("shared.frequency")})
         .drop("shared")
     )
+    return spool_to(ordered, f"{scratch}/ordered")
 
 
 def _twins(ordered: DataFrame, percent: int) -> DataFrame:
@@ -193,7 +203,7 @@ def _place_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataF
     )
     members = materialise(
         salted_join(
-            prefixes, spool(buckets.where("n_sets > 1"), "buckets"), ["shingle"], rows_per_key="n_sets"
+            prefixes, materialise(buckets.where("n_sets > 1")), ["shingle"], rows_per_key="n_sets"
         )
         .groupBy("set_id", "n_shingles")
         .agg(F.min("leader").alias("home"), F.collect_set("bucket").alias("buckets"))
