@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StructType
 
 from embergrid.functions.binding import as_column, expand
 
-BATCH_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Kernels travel with their tasks, so executors need not have this package installed.

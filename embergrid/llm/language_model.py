@@ -18,6 +18,7 @@ ROWS_PER_LANGUAGE = 2_000
 MAX_LANGUAGES = 128
 
 _BUCKET_BITS = 17
+_SLICE_BYTES = 256 * 1024
 # The share of trigrams in any language that are noise, such as names and quotations.
 _NOISE = 0.01
 # Weights are integers in this many parts of a nat, so a text's score does not depend on its batch.
@@ -32,12 +33,15 @@ class LanguageModel(NamedTuple):
 
     def score(self, texts: pa.Array) -> list:
         """Each text's number of letter bytes and its log-likelihoods, the last for an unknown language."""
-        buckets, bounds = _trigrams(texts)
-        scores = np.zeros((len(texts), len(self.languages) + 1))
-        for language, weights in enumerate(self.weights):
-            # A byte lies in three trigrams, but is only one piece of evidence.
-            scores[:, language] = ragged.sums(weights[buckets], bounds) / (3 * _UNITS)
-        return [np.diff(bounds), ragged.to_arrow(scores.ravel(), np.arange(len(texts) + 1) * scores.shape[1])]
+        n_letters = np.zeros(len(texts), np.int64)
+        totals = np.zeros((len(texts), len(self.languages) + 1), np.int64)
+        for buckets, bounds in _trigrams(texts):
+            n_letters += np.diff(bounds)
+            for language, weights in enumerate(self.weights):
+                totals[:, language] += ragged.sums(weights[buckets], bounds)
+        # A byte lies in three trigrams, but is only one piece of evidence.
+        scores = totals.ravel() / (3 * _UNITS)
+        return [n_letters, ragged.to_arrow(scores, np.arange(len(texts) + 1) * totals.shape[1])]
 
 
 def language_code(tag: Column) -> Column:
@@ -76,17 +80,21 @@ def fit_language_model(
     return LanguageModel(languages, np.rint(_UNITS * np.log(odds)).astype(np.int16))
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the three bytes around each letter byte, and the bounds of each text's buckets."""
+def _trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bucket of the three bytes around each letter byte, and the bounds of each text's buckets.
+
+    They come in slices, so that a huge text needs little more memory than itself.
+    """
     data, origins = fold(pc.utf8_lower(texts), ALPHABETIC)
-    letters = np.flatnonzero(np.frombuffer(data, np.uint8) != SPACE)
-    buckets = scatter(eight_bytes_at(data, letters - 1) & 0xFFFFFF, _BUCKET_BITS)
-    return buckets, np.searchsorted(letters, origins)
+    for start in range(0, len(data), _SLICE_BYTES):
+        letters = start + np.flatnonzero(np.frombuffer(data, np.uint8)[start : start + _SLICE_BYTES] != SPACE)
+        buckets = scatter(eight_bytes_at(data, letters - 1) & 0xFFFFFF, _BUCKET_BITS)
+        yield buckets, np.searchsorted(letters, origins)
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        buckets, bounds = _trigrams(batch["text"])
-        languages = np.repeat(batch["language"].to_numpy().astype(np.int64), np.diff(bounds))
-        cells, counts = np.unique(languages << _BUCKET_BITS | buckets, return_counts=True)
-        yield pa.record_batch({"cell": cells, "n": counts})
+        for buckets, bounds in _trigrams(batch["text"]):
+            languages = np.repeat(batch["language"].to_numpy().astype(np.int64), np.diff(bounds))
+            cells, counts = np.unique(languages << _BUCKET_BITS | buckets, return_counts=True)
+            yield pa.record_batch({"cell": cells, "n": counts})
