@@ -74,32 +74,30 @@ def raise_alerts(
     journal = Journal(spark, output, schema, "arrival_time")
     columns, order = table.columns[:-1], ["arrival_time", "sequence_no"]
     action = F.when(F.col("ffwi") >= raise_at, "raise").when(F.col("ffwi") < clear_below, "clear")
+    previous_action = F.coalesce("previous.action", F.lit("clear"))
+    changes = F.isnotnull("sequence_no") & (F.col("action") != previous_action)
+    stays_alerted = F.isnull("next") & (F.col("action") == "raise")
 
     def step(trigger: Trigger) -> Revision:
-        since = trigger.arrivals.first
-        decisive = timely_readings(trigger.batch.rows).withColumn("action", action).where(
-            F.isnotnull("action")
-        )
-        scores = materialise(decisive.select(*columns))
+        since, stations = trigger.arrivals.first, list(STATION)
+        readings = timely_readings(trigger.batch.rows).withColumn("action", action)
+        scores = materialise(readings.where(F.isnotnull("action")).select(*columns))
+        touched = broadcast_if_small(scores.select(*stations).distinct())
         journal.add(trigger.batch, scores, trigger.arrivals.hours)
         if trigger.before is not None and since <= trigger.before:
-            filed = journal.read(hours_between(since, trigger.now))
+            filed = journal.read(hours_between(since, trigger.now)).join(touched, stations, "left_semi")
             scores = filed.where(F.col("arrival_time") >= clock.instant(since)).select(*columns)
 
-        logged = _stored_since(table, "arrival_time", since)
-        opening = _alerted_before(logged, trigger.carried).withColumns(
-            {"action": F.lit("raise"), "arrival_time": clock.instant(since - 1)}
-        )
+        logged = _stored_since(table, "arrival_time", since).join(touched, stations, "left_semi")
+        alerted = _alerted_before(logged, trigger.carried.join(touched, stations, "left_semi"))
+        opening = alerted.withColumns({"action": F.lit("raise"), "arrival_time": clock.instant(since - 1)})
         history = scores.unionByName(opening, allowMissingColumns=True)
-        changes = F.isnotnull("sequence_no") & (
-            F.col("action") != F.coalesce("previous.action", F.lit("clear"))
-        )
-        stays_alerted = F.isnull("next") & (F.col("action") == "raise")
         telling = materialise(
-            with_neighbours(history, STATION, order, ["action"], bursts=True).where(changes | stays_alerted)
+            with_neighbours(history, stations, order, ["action"], bursts=True).where(changes | stays_alerted)
         )
         wanted = telling.where(changes).withColumn("arrival_date", clock.utc_date("arrival_time"))
-        return Revision(logged, wanted, telling.where(stays_alerted).select(*STATION))
+        untouched = trigger.carried.join(touched, stations, "left_anti")
+        return Revision(logged, wanted, untouched.union(telling.where(stays_alerted).select(*stations)))
 
     return RevisingJob(table, ["sequence_no"], step, "latitude double, longitude double").run(records, every)
 
