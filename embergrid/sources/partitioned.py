@@ -116,11 +116,7 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of some ``partitions`` without listing the other folders."""
-        if partitions is None:
-            paths = [] if self.is_empty() else [self.path]
-        else:
-            paths = [f"{self.path}/{name}" for name in self.stored(partitions)]
-        if not paths:
+        if not (paths := self._folders(partitions)):
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return self.real_rows(reader.parquet(*paths))
@@ -130,14 +126,14 @@ class PartitionedTable:
         rows = found.select(*self.columns)
         return rows.where(F.isnotnull(self.columns[0])) if self.shrinks else rows
 
-    def read_files(self) -> DataFrame:
-        """One row per data file, with its ``path``, ``length`` and partition columns."""
+    def read_files(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The ``path``, ``length`` and partition columns of the data files, of all or some partitions."""
         fields = StructType.fromDDL(self.schema)
         keys = ", ".join(f"{name} {fields[name].dataType.simpleString()}" for name in self.partition_by)
         schema = f"{files.LISTING_SCHEMA}, {keys}"
-        if self.is_empty():
+        if not (paths := self._folders(partitions)):
             return no_rows(self.spark, schema)
-        return self.spark.read.load(self.path, "binaryFile", schema)
+        return self.spark.read.load(paths, "binaryFile", schema, basePath=self.path)
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition gets one file and a large one many writers."""
@@ -230,6 +226,11 @@ class PartitionedTable:
             rows = join_on(rows, _with_key_among(stored, rows, key).select(*key), key, "left_anti")
         self.append(rows)
 
+    def _folders(self, partitions: Sequence[str] | None) -> list[str]:
+        if partitions is None:
+            return [] if self.is_empty() else [self.path]
+        return [f"{self.path}/{name}" for name in self.stored(partitions)]
+
     def _apply(self, stage: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
         self._write(arrange(self.spark.read.schema(self.schema).parquet(stage)), "overwrite")
         files.create_text(self.spark, f"{stage}/_APPLIED")

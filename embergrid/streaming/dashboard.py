@@ -1,8 +1,7 @@
 """Keeping the dashboard's serving table in step with the files that land in a summary table."""
 
-import threading
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from embergrid.sources.catalog import CatalogTable
 from embergrid.sources.exports import export_result
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.streaming.intervals import RECORD_COLUMNS, summarise_stream, summary_job
-from embergrid.streaming.runner import Handler, MicroBatch, cached, run_batches, start_batches
+from embergrid.streaming.runner import MicroBatch, cached, run_batches, start_batches
 
 _UNDATED_SCHEMA = (
     "notification_id bigint, pos int, bucket string, object_key string, status int, sent_date date"
@@ -61,7 +60,10 @@ def landing_notifications(table: PartitionedTable) -> DataFrame:
     """A stream with one notification for each data file that appears in a table's folder."""
     files.create_folder(table.spark, table.path)
     reader = table.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    listing = reader.load(table.path, "binaryFile", files.LISTING_SCHEMA)
+    return _as_notifications(reader.load(table.path, "binaryFile", files.LISTING_SCHEMA), table)
+
+
+def _as_notifications(listing: DataFrame, table: PartitionedTable) -> DataFrame:
     key = F.substring_index("path", "/", -len(table.partition_by) - 1)
     stored_object = F.struct(
         F.struct(F.lit(table.path).alias("name")).alias("bucket"),
@@ -86,55 +88,48 @@ def feed_dashboard(records: DataFrame, output: str, hold_back: int = 1) -> Parti
 
 @dataclass(frozen=True)
 class LiveDashboard:
-    """The running stages of :func:`live_dashboard`, in order, and the table that they serve."""
+    """The running chain of :func:`live_dashboard`, and the table that it serves."""
 
     serving: PartitionedTable
-    stages: list[StreamingQuery]
+    query: StreamingQuery
 
     def catch_up(self) -> None:
         """Wait until all records that have landed so far are served."""
-        for stage in self.stages:
-            # The first wait may end on a poll that began before the files landed.
-            stage.processAllAvailable()
-            stage.processAllAvailable()
+        # The first wait may end on a poll that began before the files landed.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
 
     def wait(self) -> None:
-        """Wait until a stage is stopped, or raise its error."""
-        while not any(stage.awaitTermination(1) for stage in self.stages):
-            pass
+        """Wait until the chain is stopped, or raise the error of a stage."""
+        self.query.awaitTermination()
 
 
 @contextmanager
 def live_dashboard(records: DataFrame, output: str, every: str) -> Iterator[LiveDashboard]:
     """Keep both stages of :func:`feed_dashboard` running for the length of a ``with`` block.
 
-    Source and output may be empty at first. No batch is held back, so a record is served even if
-    no other follows it. Leaving the block stops every stage, and raises the error of a failed one.
+    Each trigger summarises its records and then refreshes the days that got files, listing no others.
+    So the stages stop and fail together, and a day is never read while it is being replaced. Source
+    and output may be empty at first. No batch is held back: a record is served even if none follows.
     """
     summary = summary_job(records.sparkSession, f"{output}/summary", hold_back=0)
-    refresh = _Refresh(CatalogTable.declare(summary.table), output)
-    # The stages take turns, so that a day is never read while its files are being replaced.
-    turn = threading.Lock()
-
-    with ExitStack() as running:
-
-        def start_stage(stream: DataFrame, handle: Handler, folder: str) -> StreamingQuery:
-            def in_turn(batch: MicroBatch) -> None:
-                with turn:
-                    handle(batch)
-
-            stage = start_batches(stream, in_turn, folder, every)
-            running.callback(stage.stop)
-            return stage
-
-        stages = [
-            start_stage(records.select(*RECORD_COLUMNS), summary.handle, summary.table.path),
-            start_stage(landing_notifications(summary.table), refresh.handle, output),
-        ]
-        yield LiveDashboard(refresh.serving, stages)
-        for stage in stages:
-            if error := stage.exception():
-                raise error
+    source = CatalogTable.declare(summary.table)
+    refresh = _Refresh(source, output)
+    if not summary.table.is_empty():
+        # An earlier run may have stopped between its stages.
+        refresh_days(landing_notifications(summary.table), source, output)
+
+    def both_stages(batch: MicroBatch) -> None:
+        landed = summary.table.read_files(summary.handle(batch)["partitions"])
+        refresh.handle(replace(batch, rows=_as_notifications(landed, summary.table)))
+
+    query = start_batches(records.select(*RECORD_COLUMNS), both_stages, summary.table.path, every)
+    try:
+        yield LiveDashboard(refresh.serving, query)
+        if error := query.exception():
+            raise error
+    finally:
+        query.stop()
 
 
 def daily_overview(serving: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class IntervalJob:
     """Stores ``summarise(prepare(records))`` interval by interval.
 
     Each ledger note names the ``newest`` interval seen so far and the last one ``written``, and
-    reports ``records_in`` and ``rows_out``.
+    reports ``records_in``, ``rows_out`` and the ``partitions`` that got files.
     """
 
     table: PartitionedTable
@@ -62,17 +62,18 @@ class IntervalJob:
         self._write_held_back()
         return self.table
 
-    def handle(self, batch: MicroBatch) -> None:
-        """Handle one micro-batch, unless that has been done."""
-        if self._ledger.get(batch.number):
-            return
-        note = {**self._note(batch.number - 1), "records_in": 0, "rows_out": 0}
+    def handle(self, batch: MicroBatch) -> dict:
+        """Handle one micro-batch, unless that has been done, and return its note."""
+        if note := self._ledger.get(batch.number):
+            return note
+        note = {**self._note(batch.number - 1), "records_in": 0, "rows_out": 0, "partitions": []}
         if arrivals := arrivals_of(batch.rows):
-            note = self._take_in(batch, arrivals, note)
+            note |= self._take_in(batch, arrivals, note)
         self._ledger.put(batch.number, note)
         log.info(
             "micro-batch %d: %d records in, %d rows out", batch.number, note["records_in"], note["rows_out"]
         )
+        return note
 
     def _note(self, number: int) -> dict:
         return self._ledger.get(f"{number}-flushed") or self._ledger.get(number) or _START
@@ -93,18 +94,19 @@ class IntervalJob:
             reopened = older.where(F.col("micro_batch") == batch.number).select("batch_start").distinct()
             due = due.unionByName(older.join(broadcast_if_small(reopened), "batch_start", "left_semi"))
         may_be_stored = batch.maybe_replayed or first <= max(before["written"], self._seen_before_run)
-        rows_out = self._write(batch.number, due, may_be_stored) if first <= written else 0
-        return {"newest": newest, "written": written, "records_in": arrivals.records, "rows_out": rows_out}
+        outcome = self._write(batch.number, due, may_be_stored) if first <= written else {}
+        return {"newest": newest, "written": written, "records_in": arrivals.records, **outcome}
 
-    def _write(self, number: int, entries: DataFrame, may_be_stored: bool) -> int:
-        """Store the results of some intervals' entries, and count their rows on the way."""
+    def _write(self, number: int, entries: DataFrame, may_be_stored: bool) -> dict:
+        """Store the results of some intervals' entries, noting their rows and partitions on the way."""
         rows = self.summarise(entries).withColumn("micro_batch", F.lit(number).cast("long"))
-        rows, counted = materialise_with(rows, n=F.count("*"))
+        names = F.concat_ws(" ", F.collect_set(self.table.partition_name()))
+        rows, seen = materialise_with(rows, n=F.count("*"), names=names)
         if may_be_stored:
             self.table.upsert(rows, self.key)
         else:
             self.table.append(rows)
-        return counted["n"]
+        return {"rows_out": seen["n"], "partitions": sorted(seen["names"].split())}
 
     def _write_held_back(self) -> None:
         number = self._ledger.last_number()
@@ -112,10 +114,10 @@ class IntervalJob:
         if last["written"] < last["newest"]:
             held = last["written"] + 1, last["newest"]
             entries = self._journal.read(_hours(*held)).where(_within(*held))
-            rows_out = self._write(number, entries, may_be_stored=True)
-            note = {**last, "written": last["newest"], "records_in": 0, "rows_out": rows_out}
+            outcome = self._write(number, entries, may_be_stored=True)
+            note = {**last, "written": last["newest"], "records_in": 0, **outcome}
             self._ledger.put(f"{number}-flushed", note)
-            log.info("end of run: %d rows out", rows_out)
+            log.info("end of run: %d rows out", note["rows_out"])
 
 
 def _hours(first: int, last: int) -> range:

@@ -30,7 +30,7 @@ class MicroBatch:
             table.append(rows)
 
 
-Handler = Callable[[MicroBatch], None]
+Handler = Callable[[MicroBatch], object]
 
 
 class Ledger:

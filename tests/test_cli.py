@@ -162,10 +162,10 @@ def test_the_dashboard_starts_on_an_empty_folder_and_serves_what_lands_later(spa
     with running(
         spark, run, "dashboard", feed, output, "--format", "text", "--every", "100 milliseconds"
     ) as job:
-        wait_until(lambda: len(spark.streams.active) == 2, job)
+        wait_until(lambda: spark.streams.active, job)
         (tmp_path / "draft").write_text(payload(reading()))
         (tmp_path / "draft").rename(feed / "1.json")
-        wait_until((output / "_checkpoint/commits/0").exists, job)
+        wait_until((output / "summary/_checkpoint/commits/0").exists, job)
         spark.streams.active[0].stop()
         job.result(timeout=60)
         assert not spark.streams.active

@@ -206,13 +206,16 @@ def test_an_earlier_reading_withdraws_the_only_alert_of_a_day(spark, tmp_path):
     assert_same_rows(log.read().select("sequence_no", "action"), [(1, "raise"), (2, "clear"), (3, "raise")])
 
 
-def test_a_failed_stage_fails_and_stops_the_live_chain(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(dashboard, "export_result", lambda *args: 1 / 0)
-    records = Inbox(spark, tmp_path).land([record(1, 0, reading())])
-    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        with dashboard.live_dashboard(records, str(tmp_path / "output"), "100 milliseconds") as chain:
+def test_a_failed_stage_stops_the_live_chain_and_a_restart_serves_its_day(spark, tmp_path, monkeypatch):
+    records, output = Inbox(spark, tmp_path).land([record(1, 0, reading())]), str(tmp_path / "output")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(dashboard, "export_result", lambda *args: 1 / 0)
+        with dashboard.live_dashboard(records, output, "100 milliseconds") as chain:
             chain.wait()
     assert not spark.streams.active
+    with dashboard.live_dashboard(records, output, "100 milliseconds") as chain:
+        chain.catch_up()
+        assert rows_of(chain.serving.read().select("day", "reading_count")) == [(3, 1)]
 
 
 def test_bare_lines_keep_their_numbers_through_a_restart_and_a_crash(spark, tmp_path, assert_crashes):
