@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
+from embergrid.sources import files
 from embergrid.sources.partitioned import NULL_FOLDER, PartitionedTable
 from embergrid.streaming.runner import MicroBatch
 
@@ -63,10 +64,15 @@ class Journal:
             self._table.append(entries)
 
     def read(self, hours: Iterable[int]) -> DataFrame:
-        """The entries of the partitions that can hold these hours. No other folder is listed."""
-        self._table.recover()
-        names = {_partition(hour, label) for hour in hours for label in (hour, NULL_FOLDER)}
-        return self._table.read(sorted(names))
+        """The entries of the partitions that can hold these hours. No other day's folder is listed."""
+        table = self._table
+        table.recover()
+        wanted = {_partition(hour, label) for hour in hours for label in (hour, NULL_FOLDER)}
+        days = {name.partition("/")[0] for name in wanted}
+        found = {
+            f"{day}/{name}" for day in days for name in files.children(table.spark, f"{table.path}/{day}")
+        }
+        return table.read(sorted(wanted & found))
 
     def compact(self, hour: int) -> None:
         """Rewrite a finished hour's files, of which there is one for each trigger, in order of time."""
