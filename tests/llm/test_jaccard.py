@@ -101,12 +101,12 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(
 def test_a_crowd_of_filled_in_forms_is_one_set_in_the_tree_join(spark, monkeypatch):
     joined, join = [], jaccard._join_in_blocks
     monkeypatch.setattr(
-        jaccard, "_join_in_blocks", lambda sets, *rest: joined.append(sets) or join(sets, *rest)
+        jaccard, "_join_in_blocks", lambda sets, *rest: joined.append(sets.count()) or join(sets, *rest)
     )
     text = F.concat(F.lit(f"{prose('form', 60)} "), "id")
     found = similarity_classes(spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text")))
     assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 9_999, 10_000)]
-    assert joined[0].count() == 1
+    assert joined == [1]
 
 
 def test_null_and_repeated_ids(spark):
