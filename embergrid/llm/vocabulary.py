@@ -11,13 +11,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from embergrid.llm import ragged
+from embergrid.llm.pieces import SPLIT_PATTERN, split_pieces
 from embergrid.llm.words import scatter
 
-# The pattern that the rank files were trained with: contractions, letters, digits, signs, blanks.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # A piece goes into the narrowest matrix that holds its bytes.
@@ -67,8 +65,7 @@ class _PairTable:
 class Vocabulary:
     """Tokens by rank. A token's rank is its id, and the lower it is the sooner the token is merged.
 
-    It takes about 7 MB for 50,000 tokens, whatever the size of the corpus. Which characters the pattern
-    takes for letters follows the Unicode version of the installed ``regex`` package.
+    It takes about 7 MB for 50,000 tokens, whatever the size of the corpus.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -86,7 +83,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, flat, and their bounds. Each distinct piece is merged only once."""
-        split = list(map(regex.compile(self.pattern).findall, texts))
+        split = split_pieces(pa.array(texts, pa.large_string()), self.pattern)
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         piece_ids, starts, lengths = self._encode_pieces(pieces.dictionary.cast(pa.binary()))
         used = pieces.indices.to_numpy()
@@ -109,9 +106,8 @@ class Vocabulary:
         buckets = np.where(whole, -1, np.searchsorted(MATRIX_WIDTHS, sizes))
         for bucket, width in enumerate(MATRIX_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
-            places, filled = ragged.ranges(
-                bounds[rows], sizes[rows]
-            ), np.arange(width + 1) < sizes[rows, None]
+            places = ragged.ranges(bounds[rows], sizes[rows])
+            filled = np.arange(width + 1) < sizes[rows, None]
             matrix = np.full(filled.shape, _NONE, np.int32)
             matrix[filled] = cells[places]
             cells[places] = self._merge_rows(matrix)[filled]

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from embergrid.llm.vocabulary import MULTILINGUAL_RANKS, SPLIT_PATTERN, multilingual_vocabulary
+from embergrid.llm.pieces import SPLIT_PATTERN
+from embergrid.llm.vocabulary import MULTILINGUAL_RANKS, multilingual_vocabulary
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@ import random
 import struct
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,6 +27,13 @@ def test_any_text_gets_the_ids_of_the_tiktoken_library(vocabulary, library_encod
     assert encoded(vocabulary, *texts) == library_encoder.encode_ordinary_batch(texts)
 
 
+def test_every_letter_digit_and_blank_is_split_as_the_tiktoken_library_does(vocabulary, library_encoder):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    # After a sign the apostrophe joins it; after a letter or digit it starts a contraction.
+    texts = ["'s".join(characters[start : start + 500]) + "'s" for start in range(0, len(characters), 500)]
+    assert encoded(vocabulary, *texts) == library_encoder.encode_ordinary_batch(texts)
+
+
 def test_pieces_on_both_sides_of_every_matrix_width(vocabulary, library_encoder):
     draw = random.Random(1)
     sizes = [width + step for width in (*MATRIX_WIDTHS, 3000) for step in (-1, 0, 1)]
