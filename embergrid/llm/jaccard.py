@@ -5,12 +5,13 @@
 3. The other sets are sorted in one global order, rarest shingle first. Two similar sets then share
    a shingle among their first few, their prefix.
 4. Sets that differ only in shingles of their own, like filled-in forms, are twins. One stands for all.
-5. Sets that share prefix shingles are gathered in blocks of bounded size.
-6. Blocks that share a prefix shingle are joined through a prefix tree.
-7. The links are closed into components.
+5. In a crowd of near copies, those close to its common core are proven to link: its inner circle.
+6. Sets that share prefix shingles are gathered in blocks of bounded size.
+7. Blocks that share a prefix shingle are joined through a prefix tree, unless they are of one circle.
+8. The links are closed into components.
 
-No step samples or caps what could link, and no step lists the pairs of a group. Copies and twins cost
-linear time in any number. Only near copies that differ in shared shingles must meet block by block.
+No step samples or caps what could link, and no step lists the pairs of a group. Copies, twins and
+circles cost linear time in any number. Only the sets on a crowd's fringe must meet it block by block.
 """
 
 from functools import partial
@@ -24,19 +25,24 @@ from pyspark.sql import functions as F
 
 from embergrid.llm import ragged
 from embergrid.llm.batches import computed, text_of
+from embergrid.llm.crowds import CIRCLE_SCHEMA, inner_circles
 from embergrid.llm.prefix_tree import join_blocks
 from embergrid.llm.words import NON_BLANK, shingles, split_words
 from embergrid.scaling.components import component_roots
 from embergrid.scaling.joins import broadcast_if_small, join_on, look_up, salted_join
-from embergrid.scaling.workspace import materialise, shared_folder, spool_to
+from embergrid.scaling.workspace import materialise, materialise_with, no_rows, shared_folder, spool_to
 from embergrid.sources.files import OwnFolder
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 500_000
+# Up to this many blocks of near copies are joined sooner than their inner circle is found.
+CROWD_BLOCKS = 32
 # Screening looks at this many per cent more of a set's shingles than it must prove unique.
 _SCREEN_MARGIN = 10
+# The circle of the sets that are in none. It is less than any set id.
+_OUTSIDE = -1
 
 
 def similarity_classes(
@@ -54,6 +60,23 @@ def similarity_classes(
     never names a component. No rows give no rows. Shingles are compared by 64-bit hashes, and whole
     sets by 128-bit ones.
     """
+    return _self_join(docs, width, percent, block_sets, count_links=True)
+
+
+def near_duplicate_groups(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """The same components as :func:`similarity_classes`, with only whether a row is ``linked`` at all.
+
+    Without counts, the near copies in a crowd need not be compared once each is known to link to
+    its central text. Nulls, repeats and empty tables are treated alike.
+    """
+    classes = _self_join(docs, width, percent, block_sets, count_links=False)
+    return classes.select("doc_id", "n_shingles", "component_id", (F.col("n_links") > 0).alias("linked"))
+
+
+def _self_join(docs: DataFrame, width: int, percent: int, block_sets: int, count_links: bool) -> DataFrame:
+    """The steps of the join. Without ``count_links``, ``n_links`` is right only in being 0 or not."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     docs = docs.select("doc_id", "text")
@@ -65,7 +88,7 @@ def similarity_classes(
         sets = materialise(_screened_sets(profiles, percent))
         ordered = _ordered_sets(docs, sets.where("linkable"), width, percent, scratch.path)
         twins = materialise(_twins(ordered, percent))
-        links = materialise(_join_in_blocks(_without_twins(ordered, twins), percent, block_sets))
+        links = materialise(_join_in_blocks(_without_twins(ordered, twins), percent, block_sets, count_links))
         fingerprints = materialise(profiles.drop("shingles"))
     finally:
         scratch.remove()
@@ -188,11 +211,11 @@ def _without_twins(ordered: DataFrame, twins: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Each set's ``block``, and the ``buckets`` of sets with which it shares a prefix shingle.
+def _homes(ordered: DataFrame, percent: int) -> tuple[DataFrame, int]:
+    """Each set's ``home``, and the ``buckets`` of sets with which it shares a prefix shingle.
 
     Shingles with the same holders make one bucket. A set's home is the least set in any of its
-    buckets, which brings near copies together. A crowded home is salted into several blocks.
+    buckets, which brings near copies together. The size of the fullest bucket is returned too.
     """
     prefix = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(percent) + 1).cast("int"))
     prefixes = ordered.select("set_id", "n_shingles", F.explode(prefix).alias("shingle"))
@@ -201,40 +224,72 @@ def _place_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataF
         F.min("set_id").alias("leader"),
         F.bit_xor(F.xxhash64("set_id")).alias("bucket"),
     )
-    members = materialise(
-        salted_join(
-            prefixes, materialise(buckets.where("n_sets > 1")), ["shingle"], rows_per_key="n_sets"
-        )
+    buckets, sizes = materialise_with(buckets.where("n_sets > 1"), fullest=F.max("n_sets"))
+    homes = materialise(
+        salted_join(prefixes, buckets, ["shingle"], rows_per_key="n_sets")
         .groupBy("set_id", "n_shingles")
         .agg(F.min("leader").alias("home"), F.collect_set("bucket").alias("buckets"))
     )
+    return homes, sizes["fullest"] or 0
+
+
+def _place_in_blocks(homes: DataFrame, circles: DataFrame, block_sets: int) -> DataFrame:
+    """Each set's ``circle``, ``block`` and ``buckets``.
+
+    A block holds sets of one circle, or sets of one home that are in none. Large ones are salted.
+    """
+    circle = F.coalesce("circle", F.lit(_OUTSIDE))
+    members = homes.join(broadcast_if_small(circles.select("set_id", "circle")), "set_id", "left")
+    party = F.xxhash64(circle, F.coalesce("circle", "home"))
+    members = members.withColumns({"party": party, "circle": circle})
     load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)
-    crowded = members.groupBy("home").agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    return look_up(members, crowded, ["home"], "left").select("set_id", block.alias("block"), "buckets")
+    large = members.groupBy("party").agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1")
+    block = F.xxhash64("party", F.pmod(F.xxhash64("set_id"), "n_blocks")).alias("block")
+    return look_up(members, large, ["party"], "left").select("set_id", "circle", block, "buckets")
 
 
-def _join_in_blocks(ordered: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Run the prefix-tree join once for each two blocks that meet in a bucket, and within each block.
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Each two blocks, ``tree`` and ``probe``, that share a bucket and are not of one circle.
 
-    A set is in one block, so each link is found exactly once.
+    A block outside the circles also meets itself. Blocks are paired with whole circles first, so
+    the pairs within a circle are never formed.
     """
-    placed = _place_in_blocks(ordered, percent, block_sets)
-    visits = placed.select("block", F.explode("buckets").alias("bucket")).distinct()
-    meetings = (
-        visits.withColumnRenamed("block", "tree")
-        .join(visits.withColumnRenamed("block", "probe"), "bucket")
-        .where(F.col("tree") <= F.col("probe"))
-        .select("tree", "probe")
-        .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("tree", "probe"))))
+    visits = placed.select("circle", "block", F.explode("buckets").alias("bucket")).distinct()
+    trees = visits.withColumnsRenamed({"block": "tree", "circle": "own_circle"})
+    probes = visits.withColumnRenamed("block", "probe")
+    from_outside = (
+        trees.where(F.col("own_circle") == _OUTSIDE)
+        .join(probes, "bucket")
+        .where((F.col("circle") != _OUTSIDE) | (F.col("tree") <= F.col("probe")))
+    )
+    between_circles = (
+        trees.where(F.col("own_circle") != _OUTSIDE)
+        .join(visits.select("bucket", "circle").distinct(), "bucket")
+        .where(F.col("own_circle") < F.col("circle"))
+        .join(probes, ["bucket", "circle"])
     )
-    seats = placed.drop("buckets").join(meetings, "block")
+    return from_outside.select("tree", "probe").union(between_circles.select("tree", "probe")).distinct()
+
+
+def _join_in_blocks(ordered: DataFrame, percent: int, block_sets: int, count_links: bool) -> DataFrame:
+    """The links within circles, and those that the prefix-tree join finds at each meeting of blocks.
+
+    A set is in one block, so each link is found exactly once.
+    """
+    homes, fullest_bucket = _homes(ordered, percent)
+    if fullest_bucket > CROWD_BLOCKS * block_sets:
+        circles = inner_circles(ordered, homes, percent, block_sets, mutual=count_links)
+    else:
+        circles = no_rows(ordered.sparkSession, CIRCLE_SCHEMA)
+    placed = _place_in_blocks(homes, circles, block_sets)
+    meetings = _meetings(placed).withColumn("block", F.explode(F.array_distinct(F.array("tree", "probe"))))
+    seats = placed.select("set_id", "block").join(meetings, "block")
     return (
         ordered.join(seats, "set_id")
         .withColumn("stored", F.col("block") == F.col("tree"))
         .groupBy("tree", "probe")
         .applyInArrow(lambda rows: join_blocks(percent, rows), "set_id bigint, anchor bigint, n_links bigint")
+        .unionByName(circles.withColumnsRenamed({"circle": "anchor", "n_others": "n_links"}))
     )
 
 

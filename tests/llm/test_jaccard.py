@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from embergrid.llm import jaccard, queries
-from embergrid.llm.jaccard import similarity_classes
+from embergrid.llm.jaccard import near_duplicate_groups, similarity_classes
 from embergrid.llm.prefix_tree import build_tree, similar_sets
 from embergrid.scaling import joins
 from tests.llm.texts import (
@@ -109,6 +109,47 @@ def test_a_crowd_of_filled_in_forms_is_one_set_in_the_tree_join(spark, monkeypat
     assert joined == [1]
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 1)
+
+
+def crowds_with_fringes():
+    """Two crowds of overlapping texts and a third apart, with copies from barely to heavily edited."""
+    words = prose("crowds", 130).split()
+    originals = [" ".join(words[:120]), " ".join(words[10:]), prose("apart", 80)]
+    texts = [edited(text, f"{n} {i}", i % 6) for n, text in enumerate(originals) for i in range(150)]
+    texts += [*texts[:40], *ODD_TEXTS]
+    random.Random(2).shuffle(texts)
+    return texts
+
+
+def test_circles_and_their_fringes_have_the_links_of_all_pairs(spark, small_crowds):
+    texts = crowds_with_fringes()
+    found = similarity_classes(documents(spark, texts), block_sets=16)
+    assert sorted(rows_of(found)) == by_all_pairs(texts, 5, 80)
+
+
+def test_groups_without_counts_are_the_components_of_all_pairs(spark, small_crowds):
+    texts = [*crowds_with_fringes(), *awkward_corpus()]
+    found = near_duplicate_groups(with_clashes(documents(spark, texts), "linked", "circle"), block_sets=16)
+    assert sorted(rows_of(found)) == [(*row, n_links > 0) for *row, n_links in by_all_pairs(texts, 5, 80)]
+
+
+@pytest.mark.parametrize("join, n_edits", [(similarity_classes, 2), (near_duplicate_groups, 4)])
+def test_the_blocks_of_a_crowd_of_edited_copies_never_meet(spark, monkeypatch, join, n_edits):
+    met, meetings = [], jaccard._meetings
+    monkeypatch.setattr(
+        jaccard, "_meetings", lambda placed: met.append(meetings(placed).count()) or meetings(placed)
+    )
+    words, draw = prose("original", 200).split(), random.Random(3)
+    changes = [set(), *(set(draw.sample(range(200), n_edits)) for _ in range(2_999))]
+    texts = [" ".join("edit" if i in places else word for i, word in enumerate(words)) for places in changes]
+    found = join(documents(spark, texts), block_sets=32)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 3_000)]
+    assert met == [0]
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(1, 14), prose(2, 14)
     docs = documents(spark, [one, one, one, other, prose(3, 14)], [5, 5, None, 5, None])
