@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embergrid.llm.bpe import encode_and_verify
 from embergrid.llm.decontamination import drop_contaminated
-from embergrid.llm.jaccard import similarity_classes
+from embergrid.llm.jaccard import near_duplicate_groups
 from embergrid.llm.language import document_evidence, identify_languages
 from embergrid.llm.language_model import fit_language_model
 from embergrid.llm.quality import judge_documents
@@ -36,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null id counts as the greatest. Texts without words are in no group and stay.
     """
-    grouped = similarity_classes(_keyed(docs)).where("n_links > 0")
+    grouped = near_duplicate_groups(_keyed(docs)).where("linked")
     tallies = grouped.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("first")).count()
     unrepeated = _without(docs, tallies.where("NOT first OR count > 1"))
     repeated = _matching(docs, tallies.where("first AND count > 1"), "left_semi")
