@@ -57,9 +57,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         by_path.groupBy(*urls.columns)
         .agg(F.max(F.when(top.isNotNull(), fit)).alias("best"))
         .unionByName(in_domains.where(F.isnull("domain")).drop("domain"), allowMissingColumns=True)
-        .select(
-            "page_id", "host", "path", "best.rule", F.coalesce(
-                "best.verdict", F.lit(default)
-            ).alias("verdict")
-        )
+        .withColumn("verdict", F.coalesce("best.verdict", F.lit(default)))
+        .select("page_id", "host", "path", "best.rule", "verdict")
     )
