@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets become one set.
 2. A set with too many shingles that no other has can link to nothing, and is put aside.
 3. The other sets are sorted in one global order, rarest shingle first. Two similar sets then share
-   a shingle among their first few, their prefix.
+   a shingle among their first few, their prefix, and both have enough shingles left after it.
 4. Sets that differ only in shingles of their own, like filled-in forms, are twins. One stands for all.
 5. In a crowd of near copies, those close to its common core are proven to link: its inner circle.
 6. Sets that share prefix shingles are gathered in blocks of bounded size.
@@ -126,6 +126,11 @@ def _least_overlap(percent: int) -> Column:
     return F.expr(f"(n_shingles * {percent} + 99) DIV 100")
 
 
+def _suffices(overlap: Column, other_size: Column, percent: int) -> Column:
+    """Whether a set links to one of ``other_size`` with which it has ``overlap`` shingles in common."""
+    return overlap.cast("long") * (100 + percent) >= (F.col("n_shingles") + other_size) * percent
+
+
 def _screened_sets(profiles: DataFrame, percent: int) -> DataFrame:
     """The distinct sets that have copies or may be ``linkable``, each with a ``set_id``.
 
@@ -192,7 +197,7 @@ def _twins(ordered: DataFrame, percent: int) -> DataFrame:
         "set_id",
         "copies",
         F.struct("n_shingles", F.xxhash64("shingles"), F.xxhash64(n_shared, "shingles")).alias("outline"),
-        (n_shared * (100 + percent) >= F.col("n_shingles") * 2 * percent).alias("mutual"),
+        _suffices(n_shared, F.col("n_shingles"), percent).alias("mutual"),
     )
     groups = (
         outlines.groupBy("outline")
@@ -216,17 +221,29 @@ def _homes(ordered: DataFrame, percent: int) -> tuple[DataFrame, int]:
 
     Shingles with the same holders make one bucket. A set's home is the least set in any of its
     buckets, which brings near copies together. The size of the fullest bucket is returned too.
+
+    Two sets need only meet at their first common shingle, so they overlap by no more than either has
+    ``remaining`` from there. For the smaller of the two, that would suffice against its own size. A
+    shingle without such a holder makes no bucket, which keeps apart texts that only share a passage.
     """
     prefix = F.slice("shingles", 1, (F.size("shingles") - _least_overlap(percent) + 1).cast("int"))
-    prefixes = ordered.select("set_id", "n_shingles", F.explode(prefix).alias("shingle"))
+    size, remaining = F.col("n_shingles"), F.col("remaining")
+    prefixes = (
+        ordered.select("set_id", size, F.size("shingles").alias("n_shared"), prefix.alias("prefix"))
+        .select("set_id", size, "n_shared", F.posexplode("prefix").alias("place", "shingle"))
+        .select("set_id", size, "shingle", (F.col("n_shared") - F.col("place")).alias("remaining"))
+    )
     buckets = prefixes.groupBy("shingle").agg(
         F.count("*").alias("n_sets"),
         F.min("set_id").alias("leader"),
         F.bit_xor(F.xxhash64("set_id")).alias("bucket"),
+        F.min(F.when(_suffices(remaining, size, percent), size)).alias("least_size"),
     )
-    buckets, sizes = materialise_with(buckets.where("n_sets > 1"), fullest=F.max("n_sets"))
+    buckets = buckets.where("n_sets > 1 AND least_size IS NOT NULL")
+    buckets, sizes = materialise_with(buckets, fullest=F.max("n_sets"))
     homes = materialise(
         salted_join(prefixes, buckets, ["shingle"], rows_per_key="n_sets")
+        .where(_suffices(remaining, F.col("least_size"), percent))
         .groupBy("set_id", "n_shingles")
         .agg(F.min("leader").alias("home"), F.collect_set("bucket").alias("buckets"))
     )

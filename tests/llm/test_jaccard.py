@@ -84,9 +84,8 @@ def awkward_corpus():
 
 
 @pytest.mark.parametrize(
-    "width, percent, block_sets, broadcast_bytes", [
-        (3, 90, 256, 1 << 25), (5, 80, 9, -1), (1, 50, 40, 1 << 25)
-    ]
+    "width, percent, block_sets, broadcast_bytes",
+    [(3, 90, 256, 1 << 25), (5, 80, 9, -1), (1, 50, 40, 1 << 25)],
 )
 def test_classes_and_link_counts_equal_those_of_all_pairs(
     spark, monkeypatch, width, percent, block_sets, broadcast_bytes
@@ -150,6 +149,31 @@ def test_the_blocks_of_a_crowd_of_edited_copies_never_meet(spark, monkeypatch, j
     assert met == [0]
 
 
+def test_texts_that_only_share_a_long_passage_share_no_bucket_for_it(spark, monkeypatch):
+    placed, homes = [], jaccard._homes
+    monkeypatch.setattr(jaccard, "_homes", lambda *args: placed.append(homes(*args)) or placed[-1])
+
+    def phrase(name, n_words):
+        return " ".join(f"{name}-{i}" for i in range(n_words))
+
+    # Each text has each of its three closing phrases in common with one other, so none are twins.
+    closings = ((f"a{i // 2}", f"b{(i + 1) // 2}", f"c{i % 1_500}") for i in range(3_000))
+    texts = [" ".join([phrase("passage", 164), *(phrase(name, 12) for name in names)]) for names in closings]
+    found = similarity_classes(documents(spark, texts))
+    assert rows_of(found.groupBy("n_links").count()) == [(0, 3_000)]
+    assert [fullest_bucket for _, fullest_bucket in placed] == [2]
+
+
+@pytest.mark.parametrize("percent", [60, 80, 100])
+def test_small_sets_on_and_around_the_threshold_lose_no_link(spark, percent):
+    draw, texts = random.Random(percent), []
+    for family in range(150):
+        words = [f"{family}-{i}" for i in range(10)]
+        texts += [" ".join(draw.sample(words, draw.randint(6, 10))) for _ in range(4)]
+    found = similarity_classes(documents(spark, texts), width=1, percent=percent, block_sets=1)
+    assert sorted(rows_of(found)) == by_all_pairs(texts, 1, percent)
+
+
 def test_null_and_repeated_ids(spark):
     one, other = prose(1, 14), prose(2, 14)
     docs = documents(spark, [one, one, one, other, prose(3, 14)], [5, 5, None, 5, None])
