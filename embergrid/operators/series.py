@@ -17,18 +17,15 @@ from embergrid.operators.readings import (
     station_readings,
 )
 from embergrid.scaling.joins import look_up
-from embergrid.scaling.sequences import SLICE_SECONDS, spans, with_neighbours
+from embergrid.scaling.sequences import greatest_per_instant, spans, with_neighbours
 
 _HOUR_MICROS = HOUR * MICROS
 
 
 def station_series(readings: DataFrame) -> DataFrame:
-    """One valid reading per station and event time: the greatest, as a ``measures`` struct."""
-    return (
-        station_readings(filter_valid(readings))
-        .groupBy("event_time", *STATION)
-        .agg(F.max(F.struct(*MEASURES)).alias("measures"))
-    )
+    """One valid reading per station and event time: the greatest, as a ``measures`` struct, by ``_slice``."""
+    rows = station_readings(filter_valid(readings)).withColumn("measures", F.struct(*MEASURES))
+    return greatest_per_instant(rows, STATION, "event_time", "measures")
 
 
 def gaps(readings: DataFrame, longer_than: int = 3 * HOUR) -> DataFrame:
@@ -88,7 +85,7 @@ def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     """Stretches of at least ``min_length`` consecutive readings with the same three measures.
 
     A count first rules out the stations that never repeat their measures often enough. For the
-    others, runs are found within short time slices. Only those that touch the edge of their slice
+    others, runs are found within time slices. Only those that touch the edge of their slice
     can go on in another, and only they are brought together per station.
     """
     long_enough = F.col("reading_count") >= min_length
@@ -103,7 +100,7 @@ def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     single = station_series(look_up(readings, suspects, STATION)).select(
         *STATION,
         "measures",
-        clock.slot("event_time", SLICE_SECONDS).alias("slice"),
+        F.col("_slice").alias("slice"),
         F.col("event_time").alias("first_time"),
         F.col("event_time").alias("last_time"),
         F.lit(1).alias("reading_count"),
@@ -122,20 +119,21 @@ def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
 
 def spikes(readings: DataFrame, jump: float = 12.0, reach: int = 2 * HOUR) -> DataFrame:
     """Readings over ``jump`` degrees above, or below, both neighbours within ``reach`` seconds."""
-    series = station_series(readings).select(*STATION, "event_time", "measures.temperature")
+    rows = station_readings(filter_valid(readings))
+    series = greatest_per_instant(rows, STATION, "event_time", "temperature")
     rises = [F.col("temperature") - F.col(f"{side}.temperature") for side in ("previous", "next")]
-    return (
-        with_neighbours(series, STATION, ["event_time"], ["event_time", "temperature"])
-        .where(clock.micros_between("previous.event_time", "event_time") <= reach * MICROS)
-        .where(clock.micros_between("event_time", "next.event_time") <= reach * MICROS)
-        .where((F.least(*rises) > jump) | (F.greatest(*rises) < -jump))
-        .select(
-            *STATION,
-            "event_time",
-            "temperature",
-            F.col("previous.temperature").alias("previous_temperature"),
-            F.col("next.temperature").alias("next_temperature"),
-        )
+    is_spike = (
+        (clock.micros_between("previous.event_time", "event_time") <= reach * MICROS)
+        & (clock.micros_between("event_time", "next.event_time") <= reach * MICROS)
+        & ((F.least(*rises) > jump) | (F.greatest(*rises) < -jump))
+    )
+    found = with_neighbours(series, STATION, ["event_time"], ["event_time", "temperature"], where=is_spike)
+    return found.select(
+        *STATION,
+        "event_time",
+        "temperature",
+        F.col("previous.temperature").alias("previous_temperature"),
+        F.col("next.temperature").alias("next_temperature"),
     )
 
 
@@ -181,7 +179,7 @@ def time_at_risk(readings: DataFrame, level: float = HIGH_READING) -> DataFrame:
 
     A score holds until the station's next reading, for an hour at most.
     """
-    scores = risk_readings(readings).groupBy(*STATION, "event_time").agg(F.max("ffwi").alias("ffwi"))
+    scores = greatest_per_instant(risk_readings(readings), STATION, "event_time", "ffwi")
     held = F.least(clock.micros_between("event_time", "next.event_time"), F.lit(_HOUR_MICROS))
     until_midnight = DAY * MICROS - F.pmod(F.unix_micros("event_time"), F.lit(DAY * MICROS))
     today_and_tomorrow = F.array(F.least(held, until_midnight), held - until_midnight)

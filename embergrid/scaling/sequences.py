@@ -1,38 +1,106 @@
 """Neighbours in time, for series too long to sort in one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
+from embergrid.scaling.joins import look_up
+from embergrid.scaling.workspace import materialise_with
 
-SLICE_SECONDS = clock.MINUTE
+BUSY_DAY_ROWS = 10_000
+ROWS_PER_TASK = 250_000
+# A slice's number is its first minute, followed by this many bits that spread the series over tasks.
+_SPREAD_BITS = 16
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """A cut of each series into whole days, or into minutes on the days when it is busy.
+
+    ``tasks`` is how many should share the slices, so that a task's load does not grow with the input.
+    """
+
+    keys: Sequence[str]
+    time: str
+    busy_days: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Slicing":
+        """The cut that suits ``rows``, from their count per series and day."""
+        counts = rows.groupBy(*keys, clock.slot(time, clock.DAY).alias("_day")).count()
+        days, totals = materialise_with(counts, rows=F.sum("count"))
+        busy = days.where(F.col("count") > BUSY_DAY_ROWS).select(*keys, "_day", F.lit(True).alias("_busy"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return cls(keys, time, busy, max(cores, (totals["rows"] or 0) // ROWS_PER_TASK))
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, a number that rises with time, and whether the row's day is ``_busy``."""
+        dated = rows.withColumn("_day", clock.slot(self.time, clock.DAY))
+        busy, midnight = F.isnotnull("_busy"), F.col("_day") * (clock.DAY // clock.MINUTE)
+        minute = F.when(busy, clock.slot(self.time, clock.MINUTE)).otherwise(midnight)
+        number = F.shiftleft(minute, _SPREAD_BITS) + F.pmod(F.hash(*self.keys), F.lit(1 << _SPREAD_BITS))
+        marked = look_up(dated, self.busy_days, [*self.keys, "_day"], "left")
+        return marked.select(*rows.columns, number.alias("_slice"), busy.alias("_busy"))
+
+
+def slice_start() -> Column:
+    """The instant at which a ``_slice`` of a :class:`Slicing` begins."""
+    return F.timestamp_seconds(F.shiftright("_slice", _SPREAD_BITS) * clock.MINUTE)
+
+
+def greatest_per_instant(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """The greatest ``value`` of each series at each ``time``, with its ``_slice`` of a :class:`Slicing`.
+
+    Rows leave arranged by slice, so a window within slices needs no further shuffle. Those of busy
+    days combine beforehand, so that a clock that stands still overloads no task.
+    """
+    slicing = Slicing.of(rows, keys, time)
+    sliced, instant = slicing.cut(rows.select(*keys, time, value)), ["_slice", *keys, time]
+
+    def greatest(some: DataFrame) -> DataFrame:
+        return some.groupBy(*instant).agg(F.max(value).alias(value))
+
+    fewer = sliced.where("NOT _busy").select(*instant, value).union(greatest(sliced.where("_busy")))
+    return greatest(fewer.repartition(slicing.tasks, "_slice"))
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], bursts: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    bursts: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: structs with ``columns`` of the adjacent rows, or null.
 
     ``order`` starts with a timestamp and must be unique within a series. This is ``lag`` and
     ``lead`` over ``keys``, but no task sorts a whole series. Rows first find their neighbours
-    within a one-minute slice. Only the first and last row of each slice then meet, at most 2,880 a
-    day however fast a station sends; the others stay spread by slice.
+    within a slice: the ``_slice`` that they come with, or else their minute. Only the first and last
+    row of each slice then meet, at most 2,880 a day however fast a station sends; the others stay
+    spread by slice. ``where`` filters the result, and drops those others before they move again.
 
     With ``bursts``, when one minute may hold any number of rows, slices are ranges of equal size
     instead. That costs one more shuffle, and reads ``rows`` twice.
     """
     if bursts:
         sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    elif "_slice" in rows.columns:
+        sliced = rows
     else:
-        sliced = rows.withColumn("_slice", clock.slot(order[0], SLICE_SECONDS))
+        sliced = rows.withColumn("_slice", clock.slot(order[0], clock.MINUTE))
+    wanted = F.lit(True) if where is None else where
     own = F.struct(*columns)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
     is_inner = F.isnotnull("previous") & F.isnotnull("next")
     return (
         sliced.withColumns({"previous": F.lag(own).over(in_slice), "next": F.lead(own).over(in_slice)})
+        .where(~is_inner | wanted)
         .withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
         .withColumns(
             {
@@ -40,6 +108,7 @@ def with_neighbours(
                 "next": F.coalesce("next", F.lead(own).over(across_slices)),
             }
         )
+        .where(wanted)
         .drop("_slice", "_inner_slice")
     )
 

@@ -51,18 +51,18 @@ def materialise_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return stored, {key: metrics.get(i) for i, key in enumerate(aggregates)}
 
 
-def spool(rows: DataFrame, purpose: str) -> DataFrame:
+def spool(rows: DataFrame, purpose: str, **file_options: str) -> DataFrame:
     """Write rows as a new table in the shared folder, and return them as read back.
 
     Unlike a checkpoint this also resets Spark's size estimate, which a loop of self-joins would
     square on every pass until planning stalls.
     """
-    return spool_to(rows, new_folder(rows.sparkSession, purpose))
+    return spool_to(rows, new_folder(rows.sparkSession, purpose), **file_options)
 
 
-def spool_to(rows: DataFrame, folder: str) -> DataFrame:
+def spool_to(rows: DataFrame, folder: str, **file_options: str) -> DataFrame:
     """:func:`spool` to a new folder of the caller's choice."""
-    rows.write.parquet(folder)
+    rows.write.options(**file_options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

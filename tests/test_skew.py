@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from embergrid import session
-from embergrid.operators import proximity
-from embergrid.scaling import joins, quantiles
+from embergrid.operators import proximity, vetting
+from embergrid.scaling import joins, quantiles, sequences
 from embergrid.scaling.quantiles import Quantile, exact_quantiles
 from embergrid.scaling.sequences import with_neighbours
 from tests.support import assert_matches_statement, frame, reading, rows_of, write_tables
@@ -99,6 +99,28 @@ def test_sliced_series_equal_whole_ones(spark, busy_stations, name):
     assert assert_matches_statement(spark, name, busy_stations)
 
 
+@pytest.mark.parametrize(
+    "name", ["stuck_sensor_runs", "temperature_spikes", "hours_at_high_risk", "publish_trusted_history"]
+)
+def test_a_mix_of_days_minutes_and_split_slices_equals_whole_series(spark, busy_stations, monkeypatch, name):
+    monkeypatch.setattr(sequences, "BUSY_DAY_ROWS", 200)
+    monkeypatch.setattr(vetting, "ROWS_PER_TASK", 8)
+    assert assert_matches_statement(spark, name, busy_stations)
+
+
+def test_findings_too_many_to_broadcast_add_no_shuffle_of_the_readings(spark, tmp_path, monkeypatch):
+    zigzag = [reading(60 * hour, t=40.0 + 20 * (hour % 2)) for hour in range(100)]
+    joined, salted_join = [], joins.salted_join
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    monkeypatch.setattr(
+        joins, "salted_join", lambda rows, *rest: joined.extend(rows.columns) or salted_join(rows, *rest)
+    )
+    tables = write_tables(tmp_path, readings=zigzag * 2)
+    report = assert_matches_statement(spark, "publish_trusted_history", tables)
+    assert [sum(counts) for counts in zip(*(row[2:9] for row in report))] == [0, 0, 100, 0, 98, 0, 2]
+    assert "timestamp_text" not in joined
+
+
 @pytest.fixture(scope="module")
 def crowded_places(tmp_path_factory):
     """A jittering yard amid ordinary stations, a ring at its rim, the date line and a pole."""
