@@ -16,10 +16,11 @@ from embergrid.operators.readings import (
     risk_readings,
     station_readings,
 )
-from embergrid.scaling.joins import look_up
+from embergrid.scaling.joins import look_up, measured
 from embergrid.scaling.sequences import greatest_per_instant, spans, with_neighbours
 
 _HOUR_MICROS = HOUR * MICROS
+_FINGERPRINT_BITS = 40
 
 
 def station_series(readings: DataFrame) -> DataFrame:
@@ -81,6 +82,22 @@ def _join_runs(pieces: DataFrame, part: str, origin: str) -> DataFrame:
     )
 
 
+def _of_repeating_stations(readings: DataFrame, times: int) -> DataFrame:
+    """The readings of at least those stations that report the same valid measures that many ``times``.
+
+    Only a short fingerprint of each reading is shuffled. Two that collide merely keep a station more.
+    Where repeats are too common to broadcast, ruling stations out would cost more than it saves.
+    """
+    fingerprint = F.shiftrightunsigned(F.xxhash64(*STATION, *MEASURES), 64 - _FINGERPRINT_BITS)
+    prints = filter_valid(readings).select(*STATION, fingerprint.alias("fingerprint"))
+    counts = prints.groupBy("fingerprint").count()
+    repeated, few = measured(counts.where(F.col("count") >= times).select("fingerprint"))
+    if not few:
+        return readings
+    suspects = prints.join(F.broadcast(repeated), "fingerprint", "left_semi").select(*STATION).distinct()
+    return look_up(readings, suspects, STATION)
+
+
 def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     """Stretches of at least ``min_length`` consecutive readings with the same three measures.
 
@@ -89,15 +106,7 @@ def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     can go on in another, and only they are brought together per station.
     """
     long_enough = F.col("reading_count") >= min_length
-    suspects = (
-        filter_valid(readings)
-        .groupBy(*STATION, F.xxhash64(*MEASURES))
-        .agg(F.count("*").alias("reading_count"))
-        .where(long_enough)
-        .select(*STATION)
-        .distinct()
-    )
-    single = station_series(look_up(readings, suspects, STATION)).select(
+    single = station_series(_of_repeating_stations(readings, min_length)).select(
         *STATION,
         "measures",
         F.col("_slice").alias("slice"),

@@ -20,33 +20,45 @@ _SPREAD_BITS = 16
 class Slicing:
     """A cut of each series into whole days, or into minutes on the days when it is busy.
 
-    ``tasks`` is how many should share the slices, so that a task's load does not grow with the input.
+    Series are hashed to a fixed number of lanes, and those of one lane are cut alike. Counting them
+    thus moves one number per lane and day, however many series there are. ``tasks`` is how many should
+    share the slices, so that a task's load does not grow with the input.
     """
 
     keys: Sequence[str]
     time: str
     busy_days: DataFrame
+    n_rows: int
     tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Slicing":
-        """The cut that suits ``rows``, from their count per series and day."""
-        counts = rows.groupBy(*keys, clock.slot(time, clock.DAY).alias("_day")).count()
+        """The cut that suits ``rows``, from their count per lane and day."""
+        counts = rows.groupBy(_slice_number(keys, time, clock.DAY).alias("_day")).count()
         days, totals = materialise_with(counts, rows=F.sum("count"))
-        busy = days.where(F.col("count") > BUSY_DAY_ROWS).select(*keys, "_day", F.lit(True).alias("_busy"))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return cls(keys, time, busy, max(cores, (totals["rows"] or 0) // ROWS_PER_TASK))
+        busy = days.where(F.col("count") > BUSY_DAY_ROWS).select("_day", F.lit(True).alias("_busy"))
+        cores, n_rows = rows.sparkSession.sparkContext.defaultParallelism, totals["rows"] or 0
+        return cls(keys, time, busy, n_rows, max(cores, n_rows // ROWS_PER_TASK))
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, a number that rises with time, and whether the row's day is ``_busy``."""
-        dated = rows.withColumn("_day", clock.slot(self.time, clock.DAY))
-        busy, midnight = F.isnotnull("_busy"), F.col("_day") * (clock.DAY // clock.MINUTE)
-        minute = F.when(busy, clock.slot(self.time, clock.MINUTE)).otherwise(midnight)
-        number = F.shiftleft(minute, _SPREAD_BITS) + F.pmod(F.hash(*self.keys), F.lit(1 << _SPREAD_BITS))
-        marked = look_up(dated, self.busy_days, [*self.keys, "_day"], "left")
+        dated = rows.withColumn("_day", _slice_number(self.keys, self.time, clock.DAY))
+        busy = F.isnotnull("_busy")
+        number = F.when(busy, _slice_number(self.keys, self.time, clock.MINUTE)).otherwise(F.col("_day"))
+        marked = look_up(dated, self.busy_days, ["_day"], "left")
         return marked.select(*rows.columns, number.alias("_slice"), busy.alias("_busy"))
 
 
+def _slice_number(keys: Sequence[str], time: str, seconds: int) -> Column:
+    first_minute = clock.slot(time, seconds) * (seconds // clock.MINUTE)
+    return F.shiftleft(first_minute, _SPREAD_BITS) + F.pmod(F.hash(*keys), F.lit(1 << _SPREAD_BITS))
+
+
+def slice_lane() -> Column:
+    """The lane of a ``_slice`` of a :class:`Slicing`, which is the same for all slices of a series."""
+    return F.pmod("_slice", F.lit(1 << _SPREAD_BITS))
+
+
 def slice_start() -> Column:
     """The instant at which a ``_slice`` of a :class:`Slicing` begins."""
     return F.timestamp_seconds(F.shiftright("_slice", _SPREAD_BITS) * clock.MINUTE)

@@ -89,6 +89,13 @@ def watch_reads(monkeypatch) -> set[Path]:
     return opened
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes a local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    source = context.env().metricsSystem().getSourcesByName("executor").head()
+    return source.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
