@@ -61,5 +61,5 @@ def sql_fire_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all readings as a log of keyed envelopes, and read both layers back."""
     folder = new_folder(spark, "published")
-    write_envelope_log(load(spark, data_dir, "readings"), folder)
+    write_envelope_log(load(spark, data_dir, "readings"), folder, compressed=True)
     return parse_readings(read_envelope_log(spark, folder), "Data").drop("malformed")

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from embergrid.functions.payloads import ENVELOPE_SCHEMA, encode_payload
 from embergrid.sources.streams import PARTITION_KEYS, number_split_lines
 
+# Tasks cannot share a compressed file, so each file is kept short.
+LINES_PER_COMPRESSED_FILE = 100_000
+
 
 def to_envelopes(readings: DataFrame) -> DataFrame:
     """Each reading as JSON ``Data`` with a ``PartitionKey`` from 1 to 100.
@@ -21,9 +24,13 @@ def to_envelopes(readings: DataFrame) -> DataFrame:
     return payloads.withColumn("PartitionKey", key.cast("string"))
 
 
-def write_envelope_log(readings: DataFrame, folder: str) -> None:
-    """Append readings to a folder of log files."""
-    to_envelopes(readings).write.mode("append").json(folder)
+def write_envelope_log(readings: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Append readings to a folder of log files, plain or ``compressed`` with gzip like rotated logs.
+
+    Plain lines take about six times the room. The readers in this module take either kind.
+    """
+    options = {"compression": "gzip", "maxRecordsPerFile": LINES_PER_COMPRESSED_FILE} if compressed else {}
+    to_envelopes(readings).write.mode("append").options(**options).json(folder)
 
 
 def read_envelope_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -160,15 +160,17 @@ def ingest_logs(
     )
     reason = F.when(F.isnull("payload"), "bad_envelope").otherwise(reject_reason())
     rejected = F.isnotnull("reason")
+    shipped = "line_no" in lines.columns
 
     def store(batch: MicroBatch) -> None:
-        numbered = batch.rows if "line_no" in lines.columns else number_lines(batch.rows)
+        numbered = batch.rows if shipped else number_lines(batch.rows)
         judged = (
             with_event_time(parse_readings(unwrap_envelopes(numbered)))
             .withColumn("reason", reason)
             .select(*readings.columns, "reason", F.when(rejected, F.col("line_text")).alias("line_text"))
         )
-        with cached(judged.distinct()) as rows:
+        # Lines that were numbered here cannot repeat, so only shipped ones are shuffled to find copies.
+        with cached(judged.distinct() if shipped else judged) as rows:
             readings.insert_missing(rows.where(~rejected), key)
             quarantine.insert_missing(rows.where(rejected), key)
 

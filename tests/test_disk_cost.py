@@ -1,5 +1,6 @@
 """What the jobs over the whole history shuffle, sort and store per reading. All readings are made up."""
 
+import gzip
 import random
 from collections import Counter
 
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from embergrid import session
 from embergrid.operators import series, vetting
 from embergrid.scaling import joins, sequences, tasks
+from embergrid.sources import envelope_log
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import load
+from embergrid.streaming import ingest
 from tests.support import assert_matches_statement, reading, rows_of, shuffled_bytes, write_tables
 
 STATIONS, HOURS = 500, 72
@@ -71,3 +74,29 @@ def test_no_task_sorts_more_vetted_readings_than_fit_in_memory(spark, history, t
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.files.minPartitionNum") is None
     assert loads.total() == READINGS and max(loads.values()) < 2 * share
+
+
+def test_compressed_logs_hold_the_same_lines_in_short_files(spark, history, tmp_path, monkeypatch):
+    monkeypatch.setattr(envelope_log, "LINES_PER_COMPRESSED_FILE", 10_000)
+    readings = load(spark, history, "readings")
+    envelope_log.write_envelope_log(readings, str(tmp_path / "plain"))
+    envelope_log.write_envelope_log(readings, str(tmp_path / "packed"), compressed=True)
+    plain = b"".join(path.read_bytes() for path in sorted(tmp_path.glob("plain/part-*")))
+    packed = [path.read_bytes() for path in sorted(tmp_path.glob("packed/part-*"))]
+    assert b"".join(map(gzip.decompress, packed)) == plain
+    assert len(packed) == 4 and sum(map(len, packed)) < len(plain) / 4
+
+    lines = envelope_log.stream_log_files(spark, str(tmp_path / "packed"))
+    stored = ingest.ingest_logs(lines, str(tmp_path / "output"))[0].read()
+    assert sorted(rows_of(stored.select(*readings.columns))) == sorted(rows_of(readings))
+    numbers = stored.groupBy("log_file").agg(F.max("line_no"), F.count_distinct("line_no")).drop("log_file")
+    assert sorted(rows_of(numbers)) == [(6000, 6000)] + [(10_000, 10_000)] * 3
+
+
+def test_lines_of_log_files_are_shuffled_only_on_their_way_to_the_table(spark, history, tmp_path):
+    envelope_log.write_envelope_log(load(spark, history, "readings"), str(tmp_path / "logs"))
+    lines, at_start = envelope_log.stream_log_files(spark, str(tmp_path / "logs")), shuffled_bytes(spark)
+    table, _ = ingest.ingest_logs(lines, str(tmp_path / "output"))
+    ingested = shuffled_bytes(spark)
+    assert len(rows_of(table.balanced(table.read()))) == READINGS
+    assert ingested - at_start < 1.2 * (shuffled_bytes(spark) - ingested)
