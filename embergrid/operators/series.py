@@ -1,6 +1,7 @@
 """Each station's readings in time order: gaps, frozen values, spikes, resampling and exposure.
 
-The functions take raw readings. None of them sorts a whole station in one task.
+The functions take raw readings. None of them sorts a whole station in one task. Where several look at
+the same readings, a ``slicing`` from :func:`slice_stations` spares each of them a count of its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,18 +16,24 @@ from embergrid.operators.readings import (
     filter_valid,
     risk_readings,
     station_readings,
+    with_event_time,
 )
 from embergrid.scaling.joins import look_up, measured
-from embergrid.scaling.sequences import greatest_per_instant, spans, with_neighbours
+from embergrid.scaling.sequences import Slicing, greatest_per_instant, spans, with_neighbours
 
 _HOUR_MICROS = HOUR * MICROS
 _FINGERPRINT_BITS = 40
 
 
-def station_series(readings: DataFrame) -> DataFrame:
+def slice_stations(readings: DataFrame) -> Slicing:
+    """The cut in time that suits each station's readings, valid or not."""
+    return Slicing.of(with_event_time(readings.select("timestamp_text", *STATION)), STATION, "event_time")
+
+
+def station_series(readings: DataFrame, slicing: Slicing | None = None) -> DataFrame:
     """One valid reading per station and event time: the greatest, as a ``measures`` struct, by ``_slice``."""
     rows = station_readings(filter_valid(readings)).withColumn("measures", F.struct(*MEASURES))
-    return greatest_per_instant(rows, STATION, "event_time", "measures")
+    return greatest_per_instant(rows, STATION, "event_time", "measures", slicing)
 
 
 def gaps(readings: DataFrame, longer_than: int = 3 * HOUR) -> DataFrame:
@@ -98,7 +105,7 @@ def _of_repeating_stations(readings: DataFrame, times: int) -> DataFrame:
     return look_up(readings, suspects, STATION)
 
 
-def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
+def stuck_runs(readings: DataFrame, min_length: int = 6, slicing: Slicing | None = None) -> DataFrame:
     """Stretches of at least ``min_length`` consecutive readings with the same three measures.
 
     A count first rules out the stations that never repeat their measures often enough. For the
@@ -106,7 +113,7 @@ def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     can go on in another, and only they are brought together per station.
     """
     long_enough = F.col("reading_count") >= min_length
-    single = station_series(_of_repeating_stations(readings, min_length)).select(
+    single = station_series(_of_repeating_stations(readings, min_length), slicing).select(
         *STATION,
         "measures",
         F.col("_slice").alias("slice"),
@@ -126,10 +133,12 @@ def stuck_runs(readings: DataFrame, min_length: int = 6) -> DataFrame:
     )
 
 
-def spikes(readings: DataFrame, jump: float = 12.0, reach: int = 2 * HOUR) -> DataFrame:
+def spikes(
+    readings: DataFrame, jump: float = 12.0, reach: int = 2 * HOUR, slicing: Slicing | None = None
+) -> DataFrame:
     """Readings over ``jump`` degrees above, or below, both neighbours within ``reach`` seconds."""
     rows = station_readings(filter_valid(readings))
-    series = greatest_per_instant(rows, STATION, "event_time", "temperature")
+    series = greatest_per_instant(rows, STATION, "event_time", "temperature", slicing)
     rises = [F.col("temperature") - F.col(f"{side}.temperature") for side in ("previous", "next")]
     is_spike = (
         (clock.micros_between("previous.event_time", "event_time") <= reach * MICROS)

@@ -1,7 +1,7 @@
 """Neighbours in time, for series too long to sort in one task."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,23 +22,30 @@ class Slicing:
 
     Series are hashed to a fixed number of lanes, and those of one lane are cut alike. Counting them
     thus moves one number per lane and day, however many series there are. ``tasks`` is how many should
-    share the slices, so that a task's load does not grow with the input.
+    share the slices, so that a task's load does not grow with the input. No slice of rows that have a
+    time holds more than ``largest``. A cut that suits some rows also suits any subset of them.
     """
 
     keys: Sequence[str]
     time: str
-    busy_days: DataFrame
+    days: DataFrame
     n_rows: int
     tasks: int
+    largest: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Slicing":
         """The cut that suits ``rows``, from their count per lane and day."""
         counts = rows.groupBy(_slice_number(keys, time, clock.DAY).alias("_day")).count()
-        days, totals = materialise_with(counts, rows=F.sum("count"))
-        busy = days.where(F.col("count") > BUSY_DAY_ROWS).select("_day", F.lit(True).alias("_busy"))
+        largest = F.max(F.when(F.isnotnull("_day"), F.col("count")))
+        days, totals = materialise_with(counts, rows=F.sum("count"), largest=largest)
         cores, n_rows = rows.sparkSession.sparkContext.defaultParallelism, totals["rows"] or 0
-        return cls(keys, time, busy, n_rows, max(cores, n_rows // ROWS_PER_TASK))
+        return cls(keys, time, days, n_rows, max(cores, n_rows // ROWS_PER_TASK), totals["largest"] or 0)
+
+    @property
+    def busy_days(self) -> DataFrame:
+        """The days of each lane that are cut into minutes."""
+        return self.days.where(F.col("count") > BUSY_DAY_ROWS).select("_day", F.lit(True).alias("_busy"))
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, a number that rises with time, and whether the row's day is ``_busy``."""
@@ -48,15 +55,34 @@ class Slicing:
         marked = look_up(dated, self.busy_days, ["_day"], "left")
         return marked.select(*rows.columns, number.alias("_slice"), busy.alias("_busy"))
 
+    def count_slices(self, rows: DataFrame) -> tuple[DataFrame, "Slicing"]:
+        """The ``count`` of each ``_slice`` that is not null, and this cut with its exact ``largest``.
+
+        ``rows`` are those that the cut was made of. Their whole days are counted already, so only the
+        lanes that have a busy day are looked at again.
+        """
+        whole_days = self.days.where(F.col("count") <= BUSY_DAY_ROWS).withColumnRenamed("_day", "_slice")
+        if self.largest <= BUSY_DAY_ROWS:
+            return whole_days.dropna(), self
+        lanes = self.busy_days.select(slice_lane("_day").alias("_lane")).distinct()
+        of_busy_lanes = rows.join(F.broadcast(lanes), _lane(self.keys) == F.col("_lane"), "left_semi")
+        counts = self.cut(of_busy_lanes).where("_busy").groupBy("_slice").count()
+        slices, totals = materialise_with(whole_days.union(counts).dropna(), largest=F.max("count"))
+        return slices, replace(self, largest=totals["largest"])
+
+
+def _lane(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(1 << _SPREAD_BITS))
+
 
 def _slice_number(keys: Sequence[str], time: str, seconds: int) -> Column:
     first_minute = clock.slot(time, seconds) * (seconds // clock.MINUTE)
-    return F.shiftleft(first_minute, _SPREAD_BITS) + F.pmod(F.hash(*keys), F.lit(1 << _SPREAD_BITS))
+    return F.shiftleft(first_minute, _SPREAD_BITS) + _lane(keys)
 
 
-def slice_lane() -> Column:
+def slice_lane(number: str = "_slice") -> Column:
     """The lane of a ``_slice`` of a :class:`Slicing`, which is the same for all slices of a series."""
-    return F.pmod("_slice", F.lit(1 << _SPREAD_BITS))
+    return F.pmod(number, F.lit(1 << _SPREAD_BITS))
 
 
 def slice_start() -> Column:
@@ -64,20 +90,24 @@ def slice_start() -> Column:
     return F.timestamp_seconds(F.shiftright("_slice", _SPREAD_BITS) * clock.MINUTE)
 
 
-def greatest_per_instant(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def greatest_per_instant(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, slicing: Slicing | None = None
+) -> DataFrame:
     """The greatest ``value`` of each series at each ``time``, with its ``_slice`` of a :class:`Slicing`.
 
-    Rows leave arranged by slice, so a window within slices needs no further shuffle. Those of busy
-    days combine beforehand, so that a clock that stands still overloads no task.
+    Rows leave arranged by slice, so a window within slices needs no further shuffle. If a minute may
+    hold more than a quiet day, those of busy days combine beforehand, so that a clock that stands
+    still overloads no task. That takes a scan, and so does the count unless a ``slicing`` is given.
     """
-    slicing = Slicing.of(rows, keys, time)
+    slicing = slicing or Slicing.of(rows, keys, time)
     sliced, instant = slicing.cut(rows.select(*keys, time, value)), ["_slice", *keys, time]
 
     def greatest(some: DataFrame) -> DataFrame:
         return some.groupBy(*instant).agg(F.max(value).alias(value))
 
-    fewer = sliced.where("NOT _busy").select(*instant, value).union(greatest(sliced.where("_busy")))
-    return greatest(fewer.repartition(slicing.tasks, "_slice"))
+    if slicing.largest > BUSY_DAY_ROWS:
+        sliced = sliced.where("NOT _busy").select(*instant, value).union(greatest(sliced.where("_busy")))
+    return greatest(sliced.repartition(slicing.tasks, "_slice"))
 
 
 def with_neighbours(

@@ -89,11 +89,20 @@ def watch_reads(monkeypatch) -> set[Path]:
     return opened
 
 
-def shuffled_bytes(spark: SparkSession) -> int:
-    """How many bytes a local session has written to shuffles so far."""
+def _executor_counter(spark: SparkSession, name: str) -> int:
     context = spark.sparkContext._jsc.sc()
     source = context.env().metricsSystem().getSourcesByName("executor").head()
-    return source.metricRegistry().counter("shuffleBytesWritten").getCount()
+    return source.metricRegistry().counter(name).getCount()
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes a local session has written to shuffles so far."""
+    return _executor_counter(spark, "shuffleBytesWritten")
+
+
+def rows_read(spark: SparkSession) -> int:
+    """How many rows a local session has read from files so far."""
+    return _executor_counter(spark, "recordsRead")
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

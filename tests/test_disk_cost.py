@@ -14,7 +14,7 @@ from embergrid.sources import envelope_log
 from embergrid.sources.partitioned import PartitionedTable
 from embergrid.sources.tables import load
 from embergrid.streaming import ingest
-from tests.support import assert_matches_statement, reading, rows_of, shuffled_bytes, write_tables
+from tests.support import assert_matches_statement, reading, rows_of, rows_read, shuffled_bytes, write_tables
 
 STATIONS, HOURS = 500, 72
 READINGS = STATIONS * HOURS
@@ -76,6 +76,27 @@ def test_no_task_sorts_more_vetted_readings_than_fit_in_memory(spark, history, t
     assert loads.total() == READINGS and max(loads.values()) < 2 * share
 
 
+def test_the_steps_of_vetting_share_their_counts(spark, history, tmp_path):
+    before = rows_read(spark)
+    vetting.publish_trusted(load(spark, history, "readings"), str(tmp_path))
+    assert rows_read(spark) - before < 11.5 * READINGS
+
+
+@pytest.mark.parametrize("clock_stands_still", [False, True])
+def test_odd_rows_beside_a_busy_station_keep_their_verdicts(spark, tmp_path, monkeypatch, clock_stands_still):
+    monkeypatch.setattr(sequences, "BUSY_DAY_ROWS", 100)
+    monkeypatch.setattr(vetting, "ROWS_PER_TASK", 500)
+    busy = [reading(0 if clock_stands_still else n / 50, t=40 + n / 100) for n in range(3000)]
+    untimed = [(None, 1.0, 1.0, 50.0, 40.0, 10.0)] * 600
+    odd = [reading(5, (None, 1.0)), reading(5, t=None), (None,) * 6, *[reading(-1440, (2.0, 2.0))] * 2]
+    tables, before = write_tables(tmp_path, readings=busy + untimed + odd), rows_read(spark)
+    report = assert_matches_statement(spark, "publish_trusted_history", tables)
+    totals = [sum(counts) for counts in zip(*(row[2:9] for row in report))]
+    superseded, passes = (3000, 17) if clock_stands_still else (1, 13)
+    assert totals == [2, 601, superseded, 0, 0, 0, 3002 - superseded]
+    assert rows_read(spark) - before < passes * sum(totals)
+
+
 def test_compressed_logs_hold_the_same_lines_in_short_files(spark, history, tmp_path, monkeypatch):
     monkeypatch.setattr(envelope_log, "LINES_PER_COMPRESSED_FILE", 10_000)
     readings = load(spark, history, "readings")
