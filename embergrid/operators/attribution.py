@@ -1,12 +1,13 @@
 """Splitting a change in fire risk among the three measures, by Shapley values."""
 
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions import clock
-from embergrid.functions.binding import expand
 from embergrid.functions.fire_index import ffwi
 from embergrid.operators.readings import MEASURES, STATION, filter_valid, station_readings
 from embergrid.operators.regions import per_region
@@ -26,38 +27,52 @@ def explain_change(readings: DataFrame) -> DataFrame:
     effect is the change from switching it to its later value, averaged over all orders of switching,
     so the effects add up to the whole. A pair is skipped if some mix of its values has no index.
     """
-    hour = clock.slot("event_time", clock.HOUR).alias("hour")
-    day_before = Window.partitionBy(*STATION, F.pmod("hour", F.lit(24))).orderBy("hour")
-    pairs = (
+    # Whether a mix has an index does not depend on its wind.
+    scorable = reduce(and_, (F.isnotnull(_index(mix)) for mix in _MIXES if not mix[-1]))
+    return per_region(
+        _with_day_before(_last_of_each_hour(readings)).where(scorable),
+        [clock.utc_date(F.timestamp_seconds(F.col("hour") * clock.HOUR)).alias("event_date")],
+        F.count("*").alias("pairs"),
+        _mean(_index(_MIXES[-1]) - _index(_MIXES[0])).alias("ffwi_change"),
+        *(_mean(_effect(measure)).alias(name) for measure, name in enumerate(_EFFECTS)),
+    )
+
+
+def _last_of_each_hour(readings: DataFrame) -> DataFrame:
+    """The measures of each station's last valid reading in every clock ``hour``; of several, the greatest."""
+    into_hour = F.pmod(F.unix_micros("event_time"), F.lit(clock.HOUR * clock.MICROS))
+    return (
         station_readings(filter_valid(readings))
-        .groupBy(*STATION, "event_date", hour)
-        .agg(F.max(F.struct("event_time", *MEASURES)).alias("later"))
-        .withColumn("earlier", F.lag(F.struct("hour", "later.*")).over(day_before))
-        .where(F.col("earlier.hour") == F.col("hour") - 24)
+        .groupBy(*STATION, clock.slot("event_time", clock.HOUR).alias("hour"))
+        .agg(F.max(F.struct(into_hour, *MEASURES)).alias("last"))
+        .select(*STATION, "hour", *(f"last.{name}" for name in MEASURES))
     )
 
-    def index_of(mix: tuple[int, ...]) -> Column:
-        values = (f"{'later' if is_later else 'earlier'}.{name}" for is_later, name in zip(mix, MEASURES))
-        return ffwi(*values).alias(_name(mix))
 
-    scored = pairs.select(*STATION, "event_date", expand(F.struct(*map(index_of, _MIXES))))
-    return per_region(
-        scored.dropna(subset=list(map(_name, _MIXES))),
-        ["event_date"],
-        F.count("*").alias("pairs"),
-        _mean(F.col(_name(_MIXES[-1])) - F.col(_name(_MIXES[0]))).alias("ffwi_change"),
-        *(_mean(_effect(measure)).alias(name) for measure, name in enumerate(_EFFECTS)),
+def _with_day_before(hours: DataFrame) -> DataFrame:
+    """The hours that their station also reported a day before, with the ``earlier_`` measures.
+
+    All hours of a station, which are 24 a day at most, go to one task. They compress well together,
+    and the pairs of a day combine before the next shuffle.
+    """
+    # A window normalises floating-point keys, and would shuffle again after a repartition by coordinates.
+    station = F.hash(*STATION)
+    day_before = Window.partitionBy(station, *STATION, F.pmod("hour", F.lit(24))).orderBy("hour")
+    return (
+        hours.repartition(station)
+        .withColumns({f"earlier_{name}": F.lag(name).over(day_before) for name in ("hour", *MEASURES)})
+        .where(F.col("earlier_hour") == F.col("hour") - 24)
     )
 
 
-def _name(mix: tuple[int, ...]) -> str:
-    return "mix_" + "".join(map(str, mix))
+def _index(mix: tuple[int, ...]) -> Column:
+    return ffwi(*(name if is_later else f"earlier_{name}" for is_later, name in zip(mix, MEASURES)))
 
 
 def _effect(measure: int) -> Column:
     def gain(mix: tuple[int, ...]) -> Column:
         switched = (*mix[:measure], 1, *mix[measure + 1 :])
-        return F.col(_name(switched)) - F.col(_name(mix))
+        return _index(switched) - _index(mix)
 
     return sum(_ORDER_SHARES[sum(mix)] * gain(mix) for mix in _MIXES if not mix[measure])
 

@@ -97,6 +97,29 @@ def test_odd_rows_beside_a_busy_station_keep_their_verdicts(spark, tmp_path, mon
     assert rows_read(spark) - before < passes * sum(totals)
 
 
+def test_explaining_a_change_in_risk_shuffles_narrow_rows(spark, history):
+    before = shuffled_bytes(spark)
+    explained = assert_matches_statement(spark, "explain_risk_change", history)
+    assert sum(row[2] for row in explained) == STATIONS * (HOURS - 24)
+    assert shuffled_bytes(spark) - before < 75 * READINGS
+
+
+def test_hours_are_paired_despite_repeats_nulls_and_odd_places(spark, tmp_path):
+    repeated = [reading(0), reading(59, w=5.0), reading(59, w=6.0), reading(1440, w=7.0)] * 2
+    signed_zeros = [reading(0, (0.0, -0.0)), reading(1440, (-0.0, 0.0), t=70.0)]
+    before_epoch = [
+        (f"1969-12-{day}T23:{minute}:00", 1.0, 1.0, 70.0, 80.0, float(day - minute / 2))
+        for day in (30, 31)
+        for minute in (10, 50)
+    ]
+    day_missed = [reading(0, (2.0, 2.0)), reading(2880, (2.0, 2.0))]
+    mix_without_index = [reading(0, (3.0, 3.0), t=-40.0), reading(1440, (3.0, 3.0), h=60.0)]
+    incomplete = [reading(0, (None, 1.0)), reading(1440, (None, 1.0)), reading(1441, t=None), (None,) * 6]
+    rows = repeated + signed_zeros + before_epoch + day_missed + mix_without_index + incomplete
+    explained = assert_matches_statement(spark, "explain_risk_change", write_tables(tmp_path, readings=rows))
+    assert {row[0]: row[2] for row in explained} == {"45.6_-78.0": 1, "0.0_0.0": 1, "1.0_1.0": 1}
+
+
 def test_compressed_logs_hold_the_same_lines_in_short_files(spark, history, tmp_path, monkeypatch):
     monkeypatch.setattr(envelope_log, "LINES_PER_COMPRESSED_FILE", 10_000)
     readings = load(spark, history, "readings")
