@@ -14,10 +14,16 @@ ROWS_PER_SALT = 1_000_000
 _SALTED_KEYS = 100_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal ``keys``, null included, and keep the left side's key columns."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, never_null: bool = False
+) -> DataFrame:
+    """Join on equal ``keys``, null included, and keep the left side's key columns.
+
+    For a lone integer key that is ``never_null``, Spark builds a far smaller hash table.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    pairs = ((F.col(key), F.col(other)) for key, other in renamed.items())
+    matches = [key == other if never_null else key.eqNullSafe(other) for key, other in pairs]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -43,6 +49,7 @@ def look_up(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    never_null: bool = False,
 ) -> DataFrame:
     """Inner or left join of possibly skewed ``rows`` to a ``table`` with few rows per key.
 
@@ -50,7 +57,7 @@ def look_up(
     """
     table, small = measured(table)
     if small:
-        return join_on(rows, F.broadcast(table), keys, how)
+        return join_on(rows, F.broadcast(table), keys, how, never_null)
     return salted_join(rows, table, keys, how, rows_per_salt)
 
 

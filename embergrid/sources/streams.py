@@ -60,12 +60,13 @@ def is_bare_text(records: DataFrame) -> bool:
 def number_records(lines: DataFrame, so_far: int) -> tuple[DataFrame, int]:
     """A micro-batch of text lines as whole stream records, and the last number given out.
 
-    Numbers follow on from ``so_far``, in order of arrival, file name and line.
+    Numbers follow on from ``so_far``, in order of arrival, file name and line. Added columns stay.
     """
     numbered, count = number_split_lines(lines, _TEXT_SPLIT, Window.orderBy(*_TEXT_SPLIT))
     number = F.col("line_no") + so_far
     key = (F.pmod(number, F.lit(PARTITION_KEYS)) + 1).cast("string")
-    columns = number.alias("sequence_no"), "arrival_time", key.alias("partition_key"), "payload"
+    content = lines.drop(*_TEXT_SPLIT).columns
+    columns = number.alias("sequence_no"), "arrival_time", key.alias("partition_key"), *content
     return numbered.select(*columns), so_far + count
 
 
@@ -76,10 +77,17 @@ def number_split_lines(lines: DataFrame, split: Sequence[str], in_order: WindowS
     sizes are brought together to find where each starts. Also returns the number of lines.
     """
     counted = lines.withColumn("counter", F.monotonically_increasing_id())
+    ends = F.min("counter").alias("first"), F.max("counter").alias("last")
     sizes, totals = materialise_with(
-        counted.groupBy(*split).agg(F.count("*").alias("lines"), F.max("counter").alias("last")),
-        lines=F.sum("lines"),
+        counted.groupBy(*split).agg(F.count("*").alias("lines"), *ends), lines=F.sum("lines")
     )
-    shifts = sizes.select(*split, (F.sum("lines").over(in_order) - F.col("last")).alias("shift"))
-    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
-    return look_up(counted, shifts, split).select(*lines.columns, line_no), totals["lines"] or 0
+    # A hash is cheaper to look up than a path. Should two splits share one, the counter tells them apart.
+    split_hash = F.xxhash64(*split).alias("split_hash")
+    shift = (F.sum("lines").over(in_order) - F.col("last")).alias("shift")
+    shifts = sizes.select(split_hash, "first", "last", shift)
+    numbered = (
+        look_up(counted.select("*", split_hash), shifts, ["split_hash"], never_null=True)
+        .where(F.col("counter").between(F.col("first"), F.col("last")))
+        .select(*lines.columns, (F.col("counter") + F.col("shift")).alias("line_no"))
+    )
+    return numbered, totals["lines"] or 0

@@ -121,13 +121,15 @@ def take_in(
     archive = CatalogTable.declare(archive_table(records.sparkSession, f"{output}/archive"))
     readings, quarantine = validated_tables(records.sparkSession, output)
 
+    def prepare(rows: DataFrame) -> DataFrame:
+        return _judged(rows).drop("malformed", "event_time")
+
     def store(batch: MicroBatch) -> None:
-        with cached(_judged(batch.rows)) as rows:
-            _archive_visibly(batch, rows, archive)
-            _split(batch, rows, readings, quarantine)
+        _archive_visibly(batch, batch.rows, archive)
+        _split(batch, batch.rows, readings, quarantine)
 
     archive.recover_partitions()
-    run_batches(records, store, output, every)
+    run_batches(records, store, output, every, prepare)
     return archive, readings, quarantine
 
 

@@ -3,7 +3,7 @@
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import count
 
@@ -31,6 +31,7 @@ class MicroBatch:
 
 
 Handler = Callable[[MicroBatch], object]
+Preparation = Callable[[DataFrame], DataFrame]
 
 
 class Ledger:
@@ -77,21 +78,30 @@ def finish(query: StreamingQuery) -> None:
             query.stop()
 
 
-def start_batches(stream: DataFrame, handle: Handler, output: str, every: str | None) -> StreamingQuery:
-    """Start a query that gives each micro-batch to ``handle``. Bare lines of text are numbered first."""
+def start_batches(
+    stream: DataFrame, handle: Handler, output: str, every: str | None, prepare: Preparation | None = None
+) -> StreamingQuery:
+    """Start a query that gives each micro-batch to ``handle``. Bare lines of text are numbered first.
+
+    ``prepare`` adds columns to each row, and its result is cached while ``handle`` runs. Lines are then
+    counted and numbered from that cache, so their files are read only once.
+    """
     handled = count()
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        if streams.is_bare_text(rows):
-            rows = _numbered(rows, number, Ledger(stream.sparkSession, output))
-        handle(MicroBatch(rows, number, maybe_replayed=next(handled) == 0))
+        with cached(prepare(rows)) if prepare else nullcontext(rows) as records:
+            if streams.is_bare_text(records):
+                records = _numbered(records, number, Ledger(stream.sparkSession, output))
+            handle(MicroBatch(records, number, maybe_replayed=next(handled) == 0))
 
     return start(stream.writeStream.foreachBatch(on_batch), output, every)
 
 
-def run_batches(stream: DataFrame, handle: Handler, output: str, every: str | None) -> None:
+def run_batches(
+    stream: DataFrame, handle: Handler, output: str, every: str | None, prepare: Preparation | None = None
+) -> None:
     """:func:`start_batches`, and wait for the query."""
-    finish(start_batches(stream, handle, output, every))
+    finish(start_batches(stream, handle, output, every, prepare))
 
 
 def _numbered(lines: DataFrame, number: int, ledger: Ledger) -> DataFrame:

@@ -12,9 +12,18 @@ from embergrid.operators import series, vetting
 from embergrid.scaling import joins, sequences, tasks
 from embergrid.sources import envelope_log
 from embergrid.sources.partitioned import PartitionedTable
+from embergrid.sources.streams import record_stream
 from embergrid.sources.tables import load
 from embergrid.streaming import ingest
-from tests.support import assert_matches_statement, reading, rows_of, rows_read, shuffled_bytes, write_tables
+from tests.support import (
+    assert_matches_statement,
+    payload,
+    reading,
+    rows_of,
+    rows_read,
+    shuffled_bytes,
+    write_tables,
+)
 
 STATIONS, HOURS = 500, 72
 READINGS = STATIONS * HOURS
@@ -144,3 +153,38 @@ def test_lines_of_log_files_are_shuffled_only_on_their_way_to_the_table(spark, h
     ingested = shuffled_bytes(spark)
     assert len(rows_of(table.balanced(table.read()))) == READINGS
     assert ingested - at_start < 1.2 * (shuffled_bytes(spark) - ingested)
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """Two text files of sound, repeated, empty and deliberately broken lines, and each line's outcome."""
+    lines = [
+        (payload(reading()), "valid"),
+        (payload(reading()), "valid"),
+        ("", "malformed"),
+        (' {"timestamp": ', "malformed"),
+        (payload((None,) * 6), "missing_measure"),
+        (payload(reading(1440, t=99.0)), "out_of_range"),
+    ] * 100
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    for name in ("a.txt", "b.txt"):
+        (folder / name).write_text("".join(f"{line}\n" for line, _ in lines))
+    return str(folder), lines * 2
+
+
+def test_taking_in_text_files_reads_each_line_once(spark, inbox, tmp_path):
+    (folder, lines), before = inbox, rows_read(spark)
+    ingest.take_in(record_stream(spark, folder, "text"), str(tmp_path / "output"))
+    assert len(lines) <= rows_read(spark) - before < 1.1 * len(lines)
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_odd_lines_are_numbered_in_order_across_splits(spark, inbox, tmp_path, monkeypatch, hashes_collide):
+    folder, lines = inbox
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *split: F.pmod(F.hash(*split), F.lit(2)))
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        tables = ingest.take_in(record_stream(spark, folder, "text"), str(tmp_path / "output"))
+    outcomes = ingest.record_outcomes(*tables).select(F.col("record_id").cast("long"), "payload", "outcome")
+    assert sorted(rows_of(outcomes)) == [(number, *line) for number, line in enumerate(lines, 1)]
